@@ -1,0 +1,119 @@
+"""Parquet tables that are changed month by month instead of being rewritten."""
+
+import json
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from spokeflow.functions.dates import year_month
+from spokeflow.sources import folders
+
+PARTITION_COLUMN = "year_month"
+UNDATED = 0
+
+
+@dataclass(frozen=True)
+class MonthlyTable:
+    """A table with one partition per month of `date`, numbered like 202305. It takes one writer at a time.
+
+    Overwriting a partition is not atomic, and its new rows often come from its old ones. They are therefore
+    first saved beside the table, with a note of their months. The note stays until the months are in place and
+    `on_change` has returned, so whoever writes next can finish what a stopped run began.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType | str
+    date: Column
+    on_change: Callable[[list[int]], None] | None = None
+
+    def months(self) -> set[int]:
+        """The months that have, or once had, rows."""
+        return {*folders.partition_values(self.spark, self.path, PARTITION_COLUMN), *self._pending_months()}
+
+    def read(self, months: Collection[int] | None = None) -> DataFrame:
+        """The whole table or some months of it, including a change that is not yet in place."""
+        wanted = self.months() if months is None else self.months() & set(months)
+        pending = wanted & set(self._pending_months())
+        rows = self._scan(*(f"{self.path}/{PARTITION_COLUMN}={month}" for month in sorted(wanted - pending)))
+        return rows.union(self._scan(self._pending_rows).where(self._month.isin(pending))) if pending else rows
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        self._write(self._clustered(rows), "static")
+
+    def replace_months(self, rows: DataFrame, months: Collection[int]) -> None:
+        """Make `rows` the whole content of `months`. Call `recover` first if they are read from this table."""
+        self.recover()
+        if months:
+            self._clustered(rows).write.mode("overwrite").parquet(self._pending_rows)
+            folders.write_text(self.spark, self._pending_note, json.dumps(sorted(months)))
+            self.recover()
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], key_fixes_month: bool = False) -> None:
+        """Put `rows` in place of all stored rows with the same `key`, rewriting only the months concerned.
+
+        Unless `key_fixes_month`, the key and date of all stored rows are scanned for months that rows leave.
+        """
+        self.recover()
+        rows = rows.persist()
+        try:
+            months = self._months_of(rows)
+            if months and not key_fixes_month:
+                months |= self._months_of(self.read().join(rows, list(key), "left_semi"))
+            self.replace_months(self.read(months).join(rows, list(key), "left_anti").unionByName(rows), months)
+        finally:
+            rows.unpersist()
+
+    def recover(self) -> None:
+        """Put a saved change in place, if there is one. This can be repeated without harm."""
+        months = self._pending_months()
+        if not months:
+            return
+        rows = self._scan(self._pending_rows)
+        # Dynamic overwriting passes over months without new rows.
+        replaced = set(months) & set(folders.partition_values(self.spark, self.path, PARTITION_COLUMN))
+        if replaced:
+            for month in replaced - self._months_of(rows):
+                rows.limit(0).write.mode("overwrite").parquet(f"{self.path}/{PARTITION_COLUMN}={month}")
+        self._write(rows.withColumn(PARTITION_COLUMN, self._month), "dynamic")
+        if self.on_change:
+            self.on_change(months)
+        folders.write_text(self.spark, self._pending_note, "[]")
+
+    @property
+    def _month(self) -> Column:
+        return F.coalesce(year_month(self.date), F.lit(UNDATED))
+
+    @property
+    def _pending_rows(self) -> str:
+        return f"{self.path}/_pending/rows"
+
+    @property
+    def _pending_note(self) -> str:
+        return f"{self.path}/_pending/months.json"
+
+    def _months_of(self, rows: DataFrame) -> set[int]:
+        return {month for (month,) in rows.select(self._month).distinct().collect()}
+
+    def _pending_months(self) -> list[int]:
+        note = folders.read_text(self.spark, self._pending_note)
+        # A note that was cut short belongs to a change that has not begun, or is already complete.
+        return json.loads(note) if note.endswith("]") else []
+
+    def _scan(self, *paths: str) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Bring each month's rows together for well-sized files. Rebalancing splits a large month over tasks."""
+        monthly = rows.withColumn(PARTITION_COLUMN, self._month)
+        return monthly.hint("rebalance", PARTITION_COLUMN).sortWithinPartitions(PARTITION_COLUMN)
+
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(self.path, partitionBy=PARTITION_COLUMN)
