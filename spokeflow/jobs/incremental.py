@@ -26,8 +26,10 @@ class Quarantine:
         self.table = MonthlyTable(warehouse.spark, path, SCHEMAS[UPDATES], utc_date(F.col("exported_at")))
 
     def take_from(self, updates: DataFrame) -> None:
-        """Add those of `updates` that cannot be merged."""
-        self.table.upsert(unassignable_updates(updates).distinct(), ["update_id"], key_fixes_month=True)
+        """Add those of `updates` that cannot be merged and are not here yet."""
+        self.table.recover()
+        unseen = unassignable_updates(updates).join(self.table.read(), "update_id", "left_anti").distinct()
+        self.table.upsert(unseen, ["update_id"], key_fixes_month=True)
 
 
 class Summary(Protocol):

@@ -59,7 +59,8 @@ class MonthlyTable:
         Unless `key_fixes_month`, the key and date of all stored rows are scanned for months that rows leave.
         """
         self.recover()
-        rows = rows.persist()
+        # Partitioned once for both joins. Spark also cannot cache the sorted output of a stream without this.
+        rows = rows.repartition(*key).persist()
         try:
             months = self._months_of(rows)
             if months and not key_fixes_month:

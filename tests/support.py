@@ -50,7 +50,10 @@ def add_file(folder: Path | str, table: str, rows: Iterable[Mapping]) -> None:
     table_folder = Path(folder) / f"{table}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table]))
-    pq.write_table(content, table_folder / f"part-{len(list(table_folder.iterdir()))}.parquet")
+    name = f"part-{len(list(table_folder.iterdir()))}.parquet"
+    # A running stream must not see the file before it is complete.
+    pq.write_table(content, table_folder / f".{name}")
+    (table_folder / f".{name}").rename(table_folder / name)
 
 
 def write_inputs(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
@@ -80,11 +83,13 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
         (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist()
         for column in (table.select(list(columns)) if columns else table).columns
     ]
+    return sorted(zip(*values), key=lambda row: [_sort_key(value) for value in row])
 
-    def order(row: tuple) -> list:
-        return [(value is not None, float(f"{value:.7g}") if isinstance(value, float) else value) for value in row]
 
-    return sorted(zip(*values), key=order)
+def _sort_key(value) -> tuple:
+    if isinstance(value, float):
+        return (2, 0) if math.isnan(value) else (1, float(f"{value:.7g}"))
+    return (0, 0) if value is None else (1, value)
 
 
 def _agree(one, other) -> bool:
