@@ -65,7 +65,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(args.rows, truncate=60)
+        result.orderBy(*range(1, len(result.columns) + 1)).show(args.rows, truncate=60)
     return 0
 
 

@@ -27,12 +27,18 @@ ANALYTICS_TABLES = tuple(TRIP_COUNT_COLUMNS)
 
 
 def build_analytics_layer(warehouse: Warehouse) -> None:
-    """Replace all analytics tables. Related tables share one aggregation of the fact, five in all."""
+    """Replace all analytics tables together. If any fails, the published ones stay as they are."""
+    with warehouse.new_edition(ANALYTICS) as draft:
+        _write_tables(warehouse, draft)
+
+
+def _write_tables(warehouse: Warehouse, draft: str) -> None:
+    """Related tables share one aggregation of the fact, five in all."""
     fact, stations = read_partitioned_fact(warehouse), read_model(warehouse, "dim_stations")
     measures = summaries.trip_measures(fact)
 
     def store(table: str, rows: DataFrame) -> None:
-        warehouse.overwrite_table(ANALYTICS, table, rows)
+        warehouse.overwrite_table(draft, table, rows)
 
     def calendar_tables() -> None:
         hours = checkpointed(summaries.roll_up(measures, "date", "trip_hour"))
@@ -50,7 +56,7 @@ def build_analytics_layer(warehouse: Warehouse) -> None:
     def station_tables() -> None:
         station_months = summaries.top_stations(measures, stations)
         store("top_stations", station_months)
-        stored = warehouse.load_table(ANALYTICS, "top_stations", station_months.schema)
+        stored = warehouse.load_table(draft, "top_stations", station_months.schema)
         store("station_demand_supply_gap", summaries.station_demand_supply_gap(stored))
 
     def route_table() -> None:

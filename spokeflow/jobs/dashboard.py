@@ -68,11 +68,12 @@ def panels(warehouse: Warehouse, settings: DashboardSettings) -> dict[str, Calla
 def refresh_dashboard_data(
     warehouse: Warehouse, landmarks: DataFrame, settings: DashboardSettings = DashboardSettings()
 ) -> list[str]:
-    """Replace every panel's dataset and the map's landmarks. Returns the names of the datasets."""
+    """Replace every panel's dataset and the map's landmarks, all together. Returns the names of the datasets."""
     datasets = {**panels(warehouse, settings), "landmarks": lambda: landmarks}
 
-    def store(name: str) -> None:
-        warehouse.overwrite_table(DASHBOARD, name, datasets[name]())
+    def store(draft: str, name: str) -> None:
+        warehouse.overwrite_table(draft, name, datasets[name]())
 
-    run_together(warehouse.spark, [partial(store, name) for name in datasets])
+    with warehouse.new_edition(DASHBOARD) as draft:
+        run_together(warehouse.spark, [partial(store, draft, name) for name in datasets])
     return list(datasets)

@@ -69,9 +69,3 @@ def read_history(warehouse: Warehouse) -> DataFrame:
     """Every stored rule result, with its `run_time`, `run_number` and `suite`."""
     history = warehouse.spark.read.parquet(warehouse.path(QUALITY, HISTORY_TABLE))
     return history.withColumn("run_number", F.col("run_number").cast("long"))
-
-
-def last_passing_run(warehouse: Warehouse) -> int | None:
-    """The number of the latest run that the gate let through."""
-    runs = read_history(warehouse).where(F.col("suite") == STAGING_SUITE).groupBy("run_number")
-    return runs.agg(F.bool_and("success").alias("passed")).where("passed").agg(F.max("run_number")).first()[0]

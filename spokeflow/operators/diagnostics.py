@@ -8,7 +8,7 @@ from spokeflow.functions.names import name_key
 from spokeflow.functions.numbers import percent
 from spokeflow.operators.spelling import closest_station
 from spokeflow.operators.staging import SIDES, repair_station_key, stations_by_name
-from spokeflow.operators.timelines import now_and_before
+from spokeflow.operators.timelines import Running
 
 
 def duplicate_rentals(raw_trips: DataFrame) -> DataFrame:
@@ -75,10 +75,10 @@ def station_name_suggestions(raw_trips: DataFrame, stations: DataFrame, max_edit
     """Every name recorded at an unresolved end, with the listed station within `max_edits` edits, if any."""
     unresolved = (
         trip_ends(raw_trips, stations)
-        .where(F.col("station_id").isNull())
-        .groupBy(name_key("recorded_name").alias("recorded_name"))
-        .agg(F.count("*").alias("reference_count"))
+        .select(F.when(F.col("station_id").isNull(), name_key("recorded_name")).alias("recorded_name"))
         .where(F.col("recorded_name") != "")
+        .groupBy("recorded_name")
+        .agg(F.count("*").alias("reference_count"))
     )
     listed = stations_by_name(stations).where(F.col("name_key") != "")
     return closest_station(unresolved, "recorded_name", listed, max_edits)
@@ -88,19 +88,18 @@ def trip_time_conflicts(raw_trips: DataFrame) -> DataFrame:
     """Distinct trips whose times contradict each other or the duration, or whose bike was still on another trip."""
     start, end, duration = F.col("start_date"), F.col("end_date"), F.col("duration")
     trips = raw_trips.where((start > 0) & end.isNotNull()).select("rental_id", "bike_id", start, end, duration)
-    busy_starts = (
-        now_and_before(trips.where(F.col("bike_id").isNotNull()), "bike_id", "start_date", end, F.max)
-        .where(F.col("before") > start)
-        .select("bike_id", "start_date", F.lit(True).alias("busy"))
-    )
+    # Trips without a bike get scattered stand-in keys and no value, so they pass through in the same scan.
+    has_bike = F.col("bike_id").isNotNull()
+    keyed = trips.withColumn("key", F.coalesce("bike_id", F.xxhash64(start)))
     agrees = F.try_add(start, F.try_multiply(duration, F.lit(MICROS_PER_SECOND))).eqNullSafe(end)
     return (
-        trips.join(busy_starts, ["bike_id", "start_date"], "left")
+        Running("key", "start_date", F.when(has_bike, end), F.max)
+        .per_row(keyed)
         .select(
             *trips.columns,
             (end < start).alias("ends_before_start"),
             (duration.isNotNull() & ~agrees).alias("duration_mismatch"),
-            F.col("busy").isNotNull().alias("overlaps_earlier"),
+            (has_bike & F.col("before").isNotNull() & (F.col("before") > start)).alias("overlaps_earlier"),
         )
         .where(F.col("ends_before_start") | F.col("duration_mismatch") | F.col("overlaps_earlier"))
         .distinct()

@@ -7,7 +7,7 @@ from spokeflow.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, midnigh
 from spokeflow.functions.numbers import per_dock
 from spokeflow.operators.medians import exact_median
 from spokeflow.operators.star import dated_trips
-from spokeflow.operators.timelines import daily_balance, now_and_before
+from spokeflow.operators.timelines import Running, daily_balance
 from spokeflow.sources.scratch import checkpointed
 
 
@@ -30,7 +30,8 @@ def consecutive_rides(fact: DataFrame) -> DataFrame:
         F.bitwise_not("end_station_id").alias("inverted_destination"),
     )
     return (
-        now_and_before(trips, "bike_id", "start", ride, F.max)
+        Running("bike_id", "start", ride, F.max)
+        .per_instant(trips)
         .where(F.col("before").isNotNull())
         .select(
             "bike_id",

@@ -12,7 +12,7 @@ from spokeflow.operators.ranking import top_per_group
 from spokeflow.operators.routes import one_way_trips
 from spokeflow.sources.scratch import checkpointed
 
-STEPS_PER_CHECKPOINT = 10
+STEPS_PER_CHECKPOINT = 7
 
 
 def _edges(fact: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def _page_rank(edges: DataFrame, stations: DataFrame, damping: float, tolerance:
 
 
 def station_flow_rank(
-    fact: DataFrame, stations: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
+    fact: DataFrame, stations: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
     """Where bikes tend to collect: every station's weighted PageRank, with its one-way trips out and in."""
     if not (0 <= damping < 1 and tolerance >= 1e-14):

@@ -8,7 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.geo import EARTH_RADIUS_KM
+from spokeflow.functions.geo import EARTH_RADIUS_KM, cartesian_km
 from spokeflow.operators.star import located_stations
 from spokeflow.operators.summaries import station_traffic
 
@@ -18,12 +18,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MOVE_COLUMNS = ("year", "month", "from_station_id", "to_station_id", "bikes", "distance_m")
 
 
-def _metres_from(station: int, latitudes: np.ndarray, longitudes: np.ndarray) -> np.ndarray:
-    """Great-circle distances, rounded to whole metres, between positions in radians."""
-    north = np.sin((latitudes - latitudes[station]) / 2) ** 2
-    east = np.sin((longitudes - longitudes[station]) / 2) ** 2
-    haversine = np.minimum(north + np.cos(latitudes) * np.cos(latitudes[station]) * east, 1)
-    return np.floor(2000 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(haversine)) + 0.5)
+def _nearest(points: np.ndarray, here: int, candidates: np.ndarray) -> tuple[int, int]:
+    """The first of the closest `candidates`, and its great-circle distance in whole metres."""
+    offsets = points[candidates] - points[here]
+    half_chords = np.minimum(np.sqrt(np.einsum("ij,ij->i", offsets, offsets)) / (2 * EARTH_RADIUS_KM), 1)
+    metres = np.floor(2000 * EARTH_RADIUS_KM * np.arcsin(half_chords) + 0.5)
+    closest = metres.argmin()
+    return candidates[closest], int(metres[closest])
 
 
 def _plan_month(month: tuple, balances: pd.DataFrame) -> pd.DataFrame:
@@ -33,24 +34,24 @@ def _plan_month(month: tuple, balances: pd.DataFrame) -> pd.DataFrame:
     from a station to its nearest counterpart, and on from there, finds such pairs without listing all pairs.
     """
     balances = balances.sort_values("station_id")
-    ids, remaining = balances["station_id"].to_numpy(), balances["balance"].to_numpy(copy=True)
-    latitudes, longitudes = np.radians(balances["latitude"].to_numpy()), np.radians(balances["longitude"].to_numpy())
+    ids, points = balances["station_id"].tolist(), balances[["x", "y", "z"]].to_numpy()
+    remaining = balances["balance"].to_numpy(copy=True)
+    givers, takers = np.flatnonzero(remaining > 0), np.flatnonzero(remaining < 0)
     moves, walk = [], []
-    while remaining.max() > 0 > remaining.min():
-        walk = walk or [remaining.argmax()]
+    while len(givers) and len(takers):
+        walk = walk or [givers[0]]
         here = walk[-1]
-        counterparts = remaining < 0 if remaining[here] > 0 else remaining > 0
-        metres = np.where(counterparts, _metres_from(here, latitudes, longitudes), np.inf)
-        nearest = metres.argmin()
+        nearest, metres = _nearest(points, here, takers if remaining[here] > 0 else givers)
         if walk[-2:] != [nearest, here]:
             walk.append(nearest)
             continue
         del walk[-2:]
         giver, taker = (here, nearest) if remaining[here] > 0 else (nearest, here)
         bikes = min(remaining[giver], -remaining[taker])
+        moves.append((*month, ids[giver], ids[taker], bikes, metres))
         remaining[giver] -= bikes
         remaining[taker] += bikes
-        moves.append((*month, ids[giver], ids[taker], bikes, int(metres[nearest])))
+        givers, takers = givers[remaining[givers] > 0], takers[remaining[takers] < 0]
     return pd.DataFrame(moves, columns=MOVE_COLUMNS, dtype="int64")
 
 
@@ -60,11 +61,12 @@ def rebalancing_moves(measures: DataFrame, stations: DataFrame) -> DataFrame:
     Trips are first reduced to one balance per station and month, so a month's plan is made from no more
     rows than the station list has. Stations without usable coordinates take no part.
     """
+    points = located_stations(stations).select("station_id", *cartesian_km(F.col("latitude"), F.col("longitude")))
     balances = (
         station_traffic(measures, "year", "month")
         .select("year", "month", "station_id", (F.col("trips_ended") - F.col("trips_started")).alias("balance"))
         .where(F.col("balance") != 0)
-        .join(located_stations(stations), "station_id")
+        .join(points.toDF("station_id", "x", "y", "z"), "station_id")
     )
     # Months are few bytes but much work. A fixed partition count keeps Spark from merging them into one task.
     spread = balances.repartition(balances.sparkSession.sparkContext.defaultParallelism, "year", "month")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spokeflow.functions.dates import MICROS_PER_HOUR
 from spokeflow.functions.numbers import floor_div, total
 from spokeflow.operators.fleet import consecutive_rides
-from spokeflow.operators.timelines import now_and_before
+from spokeflow.operators.timelines import Running
 from spokeflow.sources.scratch import checkpointed
 
 # Parts of the day between which a station's share of the demand differs, with their UTC hours.
@@ -76,7 +76,8 @@ def _spells(changes: DataFrame, stations: DataFrame) -> DataFrame:
     hour_passed = F.pmod("instant", F.lit(MICROS_PER_HOUR)) / MICROS_PER_HOUR
     readings = [(F.col(f"before_{part}") + F.col(part) * hour_passed).alias(part) for part in DAY_PARTS]
     turns = checkpointed(
-        now_and_before(changes, "station_id", "instant", F.col("change"), F.sum)
+        Running("station_id", "instant", F.col("change"), F.sum)
+        .per_instant(changes)
         .join(stations.select("station_id", "docks_count"), "station_id")
         .withColumn("state", _state(stock_before + F.col("now")))
         .where(F.col("state") != _state(stock_before))
@@ -85,7 +86,8 @@ def _spells(changes: DataFrame, stations: DataFrame) -> DataFrame:
         .select("station_id", "instant", "state", *readings)
     )
     return (
-        now_and_before(turns, "station_id", "instant", F.struct("instant", "state", *DAY_PARTS), F.max)
+        Running("station_id", "instant", F.struct("instant", "state", *DAY_PARTS), F.max)
+        .per_instant(turns)
         .where(F.col("before").isNotNull())
         .select(
             "station_id",

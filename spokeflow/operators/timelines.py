@@ -1,64 +1,110 @@
 """Running figures over time that no single key can funnel into one task.
 
-A window over all rows of a key would hand one task the whole history of a hot bike or station. Here rows are
-first combined per instant, then ordered only within short slices of time. What one slice passes on to the
+A window over all rows of a key would hand one task the whole history of a hot bike or station. Such rows are
+instead combined per instant first, then ordered only within short slices of time. What one slice passes on to the
 next is worked out on a table with one row per slice. The results are exact.
+
+Instants are epoch microseconds, and neither they nor the keys may be null.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.functions.dates import MICROS_PER_DAY, utc_date, utc_hour
-from spokeflow.functions.numbers import int_div
+from spokeflow.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date
+from spokeflow.functions.numbers import floor_div, int_div
 
-SLICE_MICROS = 14 * MICROS_PER_DAY
+# With more hot keys than this, all keys are sliced rather than listed.
+MAX_LISTED_HOT_KEYS = 200
 
 
-def now_and_before(
-    rows: DataFrame,
-    key: str,
-    instant: str,
-    value: Column,
-    combine: Callable[[str], Column],
-    slice_micros: int = SLICE_MICROS,
-) -> DataFrame:
-    """One row per `key` and `instant` (epoch microseconds), both of which must be filled.
+@dataclass(frozen=True)
+class Running:
+    """A running aggregate of `value` along each key's instants.
 
-    `now` combines `value` over the rows of that instant, and `before` over all earlier rows of the key.
-    `combine` is an aggregate that can be applied in stages, such as `F.max` or `F.sum`. `rows` is read twice.
+    `combine` must be applicable in stages, as `F.max` and `F.sum` are. The rows are counted per key first. Keys with
+    at most `hot_rows` rows take one plain window, which saves a shuffle; only the others are sliced.
     """
-    sliced = rows.select(key, int_div(F.col(instant), slice_micros).alias("slice"), instant, value.alias("now"))
-    instants = sliced.groupBy(key, "slice", instant).agg(combine("now").alias("now"))
-    earlier_slices = Window.partitionBy(key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = (
-        sliced.groupBy(key, "slice")
-        .agg(combine("now").alias("now"))
-        .withColumn("now", combine("now").over(earlier_slices))
-        .where(F.col("now").isNotNull())
-    )
-    # A carried row has no instant, which sorts it to the front of its slice.
-    earlier_rows = Window.partitionBy(key, "slice").orderBy(instant).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        instants.unionByName(carried_in, allowMissingColumns=True)
-        .select(key, instant, "now", combine("now").over(earlier_rows).alias("before"))
-        .where(F.col(instant).isNotNull())
-    )
+
+    key: str
+    instant: str
+    value: Column
+    combine: Callable[[Column | str], Column]
+    hot_rows: int = 10_000
+    slice_micros: int = MICROS_PER_DAY
+
+    def per_instant(self, rows: DataFrame) -> DataFrame:
+        """One row per key and instant: `now` combines that instant's values, and `before` all earlier ones."""
+
+        def plain(cold: DataFrame) -> DataFrame:
+            instants = cold.select(self.key, self.instant, self.value.alias("now")).repartition(self.key)
+            instants = instants.groupBy(self.key, self.instant).agg(self.combine("now").alias("now"))
+            return instants.withColumn("before", self._over_earlier("now", self.instant))
+
+        return self._by_size(rows, plain, self._sliced)
+
+    def per_row(self, rows: DataFrame) -> DataFrame:
+        """The rows with `before`, which combines their key's values at strictly earlier instants.
+
+        Exact copies of a row may be merged into one.
+        """
+
+        def plain(cold: DataFrame) -> DataFrame:
+            return cold.withColumn("before", self._over_earlier(self.value, self.instant))
+
+        def sliced(hot: DataFrame) -> DataFrame:
+            return hot.distinct().join(self._sliced(hot).drop("now"), [self.instant, self.key], "left")
+
+        return self._by_size(rows, plain, sliced).select(*rows.columns, "before")
+
+    def _by_size(self, rows: DataFrame, plain: Callable, sliced: Callable) -> DataFrame:
+        hot = rows.groupBy(self.key).count().where(F.col("count") > self.hot_rows)
+        hot_keys = [row[self.key] for row in hot.orderBy(self.key).limit(MAX_LISTED_HOT_KEYS + 1).collect()]
+        if not hot_keys:
+            return plain(rows)
+        if len(hot_keys) > MAX_LISTED_HOT_KEYS:
+            return sliced(rows)
+        is_hot = F.col(self.key).isin(hot_keys)
+        return plain(rows.where(~is_hot)).unionByName(sliced(rows.where(is_hot)))
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        time_slice = int_div(F.col(self.instant), self.slice_micros).alias("slice")
+        rows = rows.select(self.key, self.instant, time_slice, self.value.alias("now"))
+        instants = rows.groupBy(self.instant, "slice", self.key).agg(self.combine("now").alias("now"))
+        carried_in = (
+            rows.groupBy("slice", self.key)
+            .agg(self.combine("now").alias("now"))
+            .withColumn("now", self._over_earlier("now", "slice"))
+        )
+        # A carried row has no instant, which sorts it to the front of its slice.
+        earlier = Window.partitionBy("slice", self.key).orderBy(self.instant).rowsBetween(Window.unboundedPreceding, -1)
+        return (
+            instants.unionByName(carried_in, allowMissingColumns=True)
+            .select(self.key, self.instant, "now", self.combine("now").over(earlier).alias("before"))
+            .where(F.col(self.instant).isNotNull())
+        )
+
+    def _over_earlier(self, value: Column | str, order: str) -> Column:
+        earlier = Window.partitionBy(self.key).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+        return self.combine(value).over(earlier)
 
 
 def daily_balance(events: DataFrame, *keys: str) -> DataFrame:
-    """Follow a balance that starts every date at 0 and moves by `change` at `instant` (epoch microseconds).
+    """Follow a balance that starts every date at 0 and moves by `change` at `instant`, in slices of an hour.
 
     Changes at one instant apply together. Returns, per `keys` and `date`, the `lowest` and `highest`
     balance after any instant, the first instant `highest_at` of the highest, and the `closing` balance.
     """
     steps = events.groupBy(*keys, "instant").agg(F.sum("change").alias("change"))
-    steps = steps.withColumns({"date": utc_date(F.col("instant")), "hour": utc_hour(F.col("instant"))})
-    within_hour = Window.partitionBy(*keys, "date", "hour").orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
+    # Time comes first in both windows, because a sort is fastest when its first column has many values.
+    within_hour = Window.partitionBy("hour", *keys).orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
+    within_date = Window.partitionBy("date", *keys).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
     hours = (
-        steps.withColumn("balance", F.sum("change").over(within_hour))
-        .groupBy(*keys, "date", "hour")
+        steps.withColumn("hour", floor_div(F.col("instant"), MICROS_PER_HOUR))
+        .withColumn("balance", F.sum("change").over(within_hour))
+        .groupBy("hour", *keys)
         .agg(
             F.sum("change").alias("change"),
             F.min("balance").alias("lowest"),
@@ -66,11 +112,11 @@ def daily_balance(events: DataFrame, *keys: str) -> DataFrame:
             F.max_by("instant", F.struct("balance", -F.col("instant"))).alias("highest_at"),
         )
     )
-    within_date = Window.partitionBy(*keys, "date").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
     highest = F.col("opening") + F.col("highest")
     return (
-        hours.withColumn("opening", F.sum("change").over(within_date) - F.col("change"))
-        .groupBy(*keys, "date")
+        hours.withColumn("date", utc_date(F.col("hour") * MICROS_PER_HOUR))
+        .withColumn("opening", F.sum("change").over(within_date) - F.col("change"))
+        .groupBy("date", *keys)
         .agg(
             F.min(F.col("opening") + F.col("lowest")).alias("lowest"),
             F.max(highest).alias("highest"),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.numbers import total
 from spokeflow.jobs import analytics, dashboard, load, models, refresh
-from spokeflow.jobs.validation import last_passing_run
 from spokeflow.operators import suites
 from spokeflow.operators.quality import key_profile
 from spokeflow.operators.updates import with_updates_appended
@@ -221,9 +220,9 @@ def gated_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.in_scratch(spark)
     trips, listed = read_source(spark, data_dir, TRIPS), read_source(spark, data_dir, STATIONS)
-    for delivery in (trips, with_updates_appended(trips, read_source(spark, data_dir, UPDATES))):
-        refresh.refresh_from(warehouse, delivery, listed)
-    run = last_passing_run(warehouse)
+    deliveries = trips, with_updates_appended(trips, read_source(spark, data_dir, UPDATES))
+    reports = [refresh.refresh_from(warehouse, delivery, listed) for delivery in deliveries]
+    run = max((report.run_number for report in reports if report.published), default=None)
     if run is None:
         monthly = summaries.monthly_summaries(spark, data_dir).limit(0)
     else:

@@ -15,6 +15,7 @@ from spokeflow.plans.analytics import (
 )
 from spokeflow.plans.durations import HOURLY_DURATIONS_SQL
 from spokeflow.plans.models import DATED_TRIPS_SQL
+from spokeflow.sources.scratch import checkpointed
 
 _YEARS = f"""
 SELECT year, sum(trip_count)::BIGINT AS trip_count, avg(avg_duration_minutes::DECIMAL(9, 2)) AS avg_duration_minutes,
@@ -103,7 +104,7 @@ GROUP BY ALL
 
 def available_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years and months that the dashboard's filters can offer."""
-    hourly = hourly_counts(spark, data_dir)
+    hourly = checkpointed(hourly_counts(spark, data_dir))
     # The hours within the route window have the same months as the far larger route table.
     recent = hourly.where(F.col("date") >= summaries.route_window_start(timed_trips(spark, data_dir)))
     return trends.available_periods(durations.hourly_durations(hourly), recent)

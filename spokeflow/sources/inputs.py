@@ -72,6 +72,7 @@ def stream_source(spark: SparkSession, data_dir: str, table: str, files_per_batc
 
     `files_per_batch` sets the pace at which a backlog is worked off; every file is read.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark ignores a file that turns up with a time stamp a week behind the newest one.
+    reader = spark.readStream.schema(SCHEMAS[table]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # A stream refuses the plain path of a single file, but takes a pattern that matches file or folder.
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")

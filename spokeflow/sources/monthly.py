@@ -36,7 +36,7 @@ class MonthlyTable:
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The whole table or some months of it, including a change that is not yet in place."""
-        wanted = self.months() if months is None else self.months() & set(months)
+        wanted = self.months() if months is None else self.months().intersection(months)
         pending = wanted & set(self._pending_months())
         rows = self._scan(*(f"{self.path}/{PARTITION_COLUMN}={month}" for month in sorted(wanted - pending)))
         return rows.union(self._scan(self._pending_rows).where(self._month.isin(pending))) if pending else rows
@@ -56,7 +56,7 @@ class MonthlyTable:
     def upsert(self, rows: DataFrame, key: Sequence[str], key_fixes_month: bool = False) -> None:
         """Put `rows` in place of all stored rows with the same `key`, rewriting only the months concerned.
 
-        Unless `key_fixes_month`, the key and date of all stored rows are scanned for months that rows leave.
+        Unless `key_fixes_month`, a row may move, and the table is searched for the month that it leaves.
         """
         self.recover()
         # Partitioned once for both joins. Spark also cannot cache the sorted output of a stream without this.
@@ -64,7 +64,7 @@ class MonthlyTable:
         try:
             months = self._months_of(rows)
             if months and not key_fixes_month:
-                months |= self._months_of(self.read().join(rows, list(key), "left_semi"))
+                months |= self._months_of(self._stored_with_keys_of(rows, key))
             self.replace_months(self.read(months).join(rows, list(key), "left_anti").unionByName(rows), months)
         finally:
             rows.unpersist()
@@ -97,6 +97,11 @@ class MonthlyTable:
     def _pending_note(self) -> str:
         return f"{self.path}/_pending/months.json"
 
+    def _stored_with_keys_of(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Keys mostly rise with time, so their range lets the scan skip most of the table."""
+        lowest, highest = rows.agg(F.min(key[0]), F.max(key[0])).first()
+        return self.read().where(F.col(key[0]).between(lowest, highest)).join(rows, list(key), "left_semi")
+
     def _months_of(self, rows: DataFrame) -> set[int]:
         return {month for (month,) in rows.select(self._month).distinct().collect()}
 

@@ -1,5 +1,7 @@
 """The folder in which the jobs keep their tables, as plain Parquet under `ROOT/LAYER/TABLE`."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,10 @@ QUALITY = "quality"
 CURRENT = "current"
 LIVE = "live"
 
+# People read these layers while they are being rebuilt, so each alternates between two subfolders.
+SERVED_LAYERS = (ANALYTICS, DASHBOARD)
+SLOTS = ("blue", "green")
+
 
 class IncompleteTable(RuntimeError):
     """A table is missing, or the job that was replacing it did not finish."""
@@ -34,23 +40,39 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"))
 
     def path(self, layer: str, table: str) -> str:
-        """The folder of a table."""
+        """The folder of a table; in a served layer, that of the edition published last."""
+        if layer in SERVED_LAYERS:
+            edition, slot = max(self._editions(layer))
+            if not edition:
+                raise IncompleteTable(f"Nothing has been published in {self.root}/{layer} yet")
+            layer = slot
         return f"{self.root}/{layer}/{table}"
 
-    def has_table(self, layer: str, table: str) -> bool:
-        """Whether the last write of the table ran to its end."""
-        return folders.exists(self.spark, f"{self.path(layer, table)}/_SUCCESS")
-
     def overwrite_table(self, layer: str, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Replace all that the table holds with `rows`."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(layer, table), partitionBy=partition_by)
+        path = self.path(layer, table)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path, partitionBy=partition_by)
         # Clusters may be set up to leave this marker out.
-        folders.touch(self.spark, f"{self.path(layer, table)}/_SUCCESS")
+        folders.touch(self.spark, f"{path}/_SUCCESS")
 
     def load_table(self, layer: str, table: str, schema: StructType | str | None = None) -> DataFrame:
         """A table written by `overwrite_table`. The remains of a stopped write are refused."""
-        if not self.has_table(layer, table):
-            raise IncompleteTable(f"{self.path(layer, table)} has not been written completely; run its job again")
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.path(layer, table))
+        path = self.path(layer, table)
+        if not folders.exists(self.spark, f"{path}/_SUCCESS"):
+            raise IncompleteTable(f"{path} has not been written completely; run its job again")
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
+
+    @contextmanager
+    def new_edition(self, layer: str) -> Iterator[str]:
+        """A draft of a served layer, to be used as the layer's name while writing all of its tables.
+
+        When the block completes, readers switch to all new tables at once. Until then, and if it fails,
+        they keep the old ones.
+        """
+        (_, draft), (published, _) = sorted(self._editions(layer))
+        yield draft
+        folders.write_text(self.spark, f"{self.root}/{draft}/_EDITION", str(published + 1))
+
+    def _editions(self, layer: str) -> list[tuple[int, str]]:
+        slots = [f"{layer}/{slot}" for slot in SLOTS]
+        return [(int(folders.read_text(self.spark, f"{self.root}/{slot}/_EDITION") or 0), slot) for slot in slots]

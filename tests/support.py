@@ -45,7 +45,7 @@ def station(station_id: int, name: str | None, docks: int | None = 10, latitude=
     return {"id": station_id, "name": name, "docks_count": docks, "latitude": latitude, "longitude": longitude}
 
 
-def add_file(folder: Path | str, table: str, rows: Iterable[Mapping]) -> None:
+def add_file(folder: Path | str, table: str, rows: Iterable[Mapping]) -> Path:
     """Add one more file to an input table. Columns that a row lacks are null."""
     table_folder = Path(folder) / f"{table}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
@@ -53,7 +53,7 @@ def add_file(folder: Path | str, table: str, rows: Iterable[Mapping]) -> None:
     name = f"part-{len(list(table_folder.iterdir()))}.parquet"
     # A running stream must not see the file before it is complete.
     pq.write_table(content, table_folder / f".{name}")
-    (table_folder / f".{name}").rename(table_folder / name)
+    return (table_folder / f".{name}").rename(table_folder / name)
 
 
 def write_inputs(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:

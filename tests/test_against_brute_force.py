@@ -11,23 +11,27 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.names import WHITE_SPACE
 from spokeflow.operators.medians import exact_median
-from spokeflow.operators.timelines import now_and_before
+from spokeflow.operators.timelines import Running
 from spokeflow.plans import analytics, diagnostics, fleet, models, routes, stations
 from tests.datasets import BICYCLE
 from tests.support import assert_same, rows_of, run_sql, sample_dir, station, trip
 
 
 @pytest.mark.parametrize("combine, naive", [(F.max, max), (F.sum, sum)])
-def test_running_figures_carry_across_slices(spark, combine, naive):
+@pytest.mark.parametrize("hot_rows", [0, 100, 10_000], ids=["all keys hot", "one key hot", "no key hot"])
+def test_running_figures(spark, combine, naive, hot_rows):
     rng = random.Random(1)
-    rows = [(rng.choice([0, rng.randrange(40)]), rng.randrange(-300, 300), rng.randrange(-99, 99)) for _ in range(1500)]
-    expected = []
-    for key, instant in sorted({row[:2] for row in rows}):
-        now = [value for k, t, value in rows if k == key and t == instant]
-        before = [value for k, t, value in rows if k == key and t < instant]
-        expected.append((key, instant, naive(now), naive(before) if before else None))
-    frame = spark.createDataFrame(rows, "key long, t long, value long")
-    assert rows_of(now_and_before(frame, "key", "t", F.col("value"), combine, slice_micros=16)) == expected
+    rows = [(rng.choice([0, rng.randrange(300)]), rng.randrange(-99, 99), rng.randrange(-99, 99)) for _ in range(2000)]
+
+    def combined(values: list[int]) -> int | None:
+        return naive(values) if values else None
+
+    now = {(key, t): combined([x for k, u, x in rows if k == key and u == t]) for key, t, _ in rows}
+    before = {(key, t): combined([x for k, u, x in rows if k == key and u < t]) for key, t in now}
+    frame = spark.createDataFrame(rows, "key long, t long, x long")
+    running = Running("key", "t", F.col("x"), combine, hot_rows, slice_micros=16)
+    assert rows_of(running.per_instant(frame)) == sorted((*at, now[at], before[at]) for at in now)
+    assert set(rows_of(running.per_row(frame))) == {(*row, before[row[:2]]) for row in rows}
 
 
 def test_exact_median(spark):

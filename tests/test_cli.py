@@ -1,5 +1,6 @@
 from spokeflow import cli
 from spokeflow.plans.catalog import QUERIES
+from spokeflow.sources.warehouse import Warehouse
 from tests.support import rows_of, trip, update
 
 
@@ -22,14 +23,14 @@ def test_a_closed_gate_has_its_own_exit_status(spark, handmade_dir, tmp_path):
 
 def test_all_jobs_share_one_warehouse(spark, inputs, tmp_path):
     source = inputs([trip(1, "2022-01-01 17:00")], cycle_hire_updates=[update(1, trip(2, "2022-01-01 18:00"))])
-    commands = "refresh", "dashboard --flow-hour 17 --flow-stations 1", "load-trips", "merge-updates", "stream fact_trips"
-    for command in commands:
+    dashboard = "dashboard --flow-hour 17 --flow-stations 1"
+    for command in ("refresh", dashboard, "load-trips", "merge-updates", "stream fact_trips"):
         assert cli.main([*command.split(), "--source", source, "--target", str(tmp_path)]) == 0
 
-    def stored(table: str, column: str) -> list[tuple]:
-        return rows_of(spark.read.parquet(str(tmp_path / table)), column)
+    def stored(layer: str, table: str, column: str) -> list[tuple]:
+        return rows_of(spark.read.parquet(Warehouse(spark, str(tmp_path)).path(layer, table)), column)
 
-    assert stored("analytics/daily_summaries", "trip_count") == [(1,)]
-    assert stored("dashboard/top_imbalanced_stations", "utilization_net") == [(-0.1,)]
-    assert stored("current/daily_summaries", "trip_count") == [(2,)]
-    assert stored("live/fact_trips", "rental_id") == [(1,)]
+    assert stored("analytics", "daily_summaries", "trip_count") == [(1,)]
+    assert stored("dashboard", "top_imbalanced_stations", "utilization_net") == [(-0.1,)]
+    assert stored("current", "daily_summaries", "trip_count") == [(2,)]
+    assert stored("live", "fact_trips", "rental_id") == [(1,)]

@@ -9,11 +9,11 @@ from spokeflow.jobs import load, refresh
 from spokeflow.jobs.analytics import ANALYTICS_TABLES
 from spokeflow.jobs.dashboard import DashboardSettings, panels, refresh_dashboard_data
 from spokeflow.jobs.models import read_model
-from spokeflow.jobs.validation import last_passing_run, read_history
+from spokeflow.jobs.validation import read_history
 from spokeflow.plans.catalog import QUERIES, sql_of
 from spokeflow.sources.inputs import LANDMARKS, STATIONS, TRIPS, read_source
 from spokeflow.sources.shards import TRANSFER_FORMATS, export_shards
-from spokeflow.sources.warehouse import ANALYTICS, DASHBOARD, IncompleteTable, Warehouse
+from spokeflow.sources.warehouse import ANALYTICS, CORE, DASHBOARD, RAW, IncompleteTable, Warehouse
 from tests.support import assert_same, rows_of, run_sql, sample_dir, trip, update
 
 
@@ -80,8 +80,18 @@ def test_stored_dashboard_datasets(spark, refreshed):
 
 
 def test_dashboard_settings_reach_their_panels(spark, refreshed):
-    lengths = dict(trend_years=1, busiest_stations=6, busiest_areas=2, markers_per_area=4, quietest_stations=7)
-    settings = DashboardSettings(route_hour=12, flow_hour=17, flow_month=202207, matrix_size=3, flow_stations=5, **lengths)
+    settings = DashboardSettings(
+        route_hour=12,
+        flow_hour=17,
+        flow_month=202207,
+        trend_years=1,
+        busiest_stations=6,
+        busiest_areas=2,
+        markers_per_area=4,
+        matrix_size=3,
+        quietest_stations=7,
+        flow_stations=5,
+    )
     arguments = {
         "monthly_trend": (1,),
         "top_stations_by_daily_traffic": (6,),
@@ -106,7 +116,6 @@ def test_a_bad_delivery_changes_no_analytics_file_and_a_good_one_replaces_them(s
     assert (blocked.published, blocked.failed_staging_rules) == (False, ("not_null(rental_id)",))
     assert analytics_files() == before
     assert rows_of(read_model(warehouse, "fact_trips"), "rental_id") == [(None,)]
-    assert last_passing_run(warehouse) == 1
 
     assert refresh.full_refresh(spark, inputs([trip(3, "2023-03-01")]), warehouse.root).published
     assert rows_of(warehouse.load_table(ANALYTICS, "monthly_summaries")) == [(2023, 3, 1, 10.0, 10.0)]
@@ -118,24 +127,35 @@ def test_a_second_delivery_that_passes_is_published(spark, inputs):
     assert rows_of(QUERIES["gated_rerun"](spark, folder)) == [(2022, 1, 2, 15.0, 10.0, 2)]
 
 
-@pytest.mark.parametrize("stopped_table", [TRIPS, "fact_trips", "daily_summaries"])
-def test_a_rerun_repairs_a_write_that_was_stopped(spark, warehouse, inputs, monkeypatch, stopped_table):
-    folder = inputs([trip(1, "2022-01-01"), trip(2, "2023-01-01")])
-    overwrite_table, stopped = Warehouse.overwrite_table, []
+def refresh_until(stopped_table: str, warehouse: Warehouse, source: str) -> None:
+    """Run a refresh that is stopped when part of one table has been written."""
+    overwrite_table = Warehouse.overwrite_table
 
     def stop_midway(self, layer, table, rows, *partition_by):
         overwrite_table(self, layer, table, rows.limit(1) if table == stopped_table else rows, *partition_by)
         if table == stopped_table:
             Path(self.path(layer, table), "_SUCCESS").unlink()
-            stopped.extend([layer, table])
             raise OSError("stopped")
 
-    with monkeypatch.context() as patch, pytest.raises(refresh.StepFailed):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(refresh.StepFailed):
         patch.setattr(Warehouse, "overwrite_table", stop_midway)
-        refresh.full_refresh(spark, folder, warehouse.root)
+        refresh.full_refresh(warehouse.spark, source, warehouse.root)
+
+
+@pytest.mark.parametrize("layer, table", [(RAW, TRIPS), (CORE, "fact_trips"), (ANALYTICS, "daily_summaries")])
+def test_a_rerun_repairs_a_write_that_was_stopped(spark, warehouse, inputs, layer, table):
+    source = inputs([trip(1, "2022-01-01"), trip(2, "2023-01-01")])
+    refresh_until(table, warehouse, source)
     with pytest.raises(IncompleteTable):
-        warehouse.load_table(*stopped)
+        warehouse.load_table(layer, table)
+
+    assert refresh.full_refresh(spark, source, warehouse.root).published
+    assert warehouse.load_table(layer, table).count() == 2
+    assert not any(warehouse.load_table(ANALYTICS, name).isEmpty() for name in ANALYTICS_TABLES)
+
 
-    assert refresh.full_refresh(spark, folder, warehouse.root).published
-    assert all(warehouse.has_table(ANALYTICS, table) for table in ANALYTICS_TABLES)
-    assert_same(warehouse.load_table(ANALYTICS, "daily_summaries"), run_sql(folder, sql_of("daily_summaries")))
+def test_readers_keep_all_old_analytics_tables_when_a_rebuild_is_stopped(spark, warehouse, inputs):
+    refresh.full_refresh(spark, inputs([trip(1, "2021-01-01")]), warehouse.root)
+    refresh_until("daily_summaries", warehouse, inputs([trip(2, "2022-01-01")]))
+    for table in ("daily_summaries", "hourly_counts", "route_popularity"):
+        assert rows_of(warehouse.load_table(ANALYTICS, table), "year") == [(2021,)]

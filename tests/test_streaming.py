@@ -1,5 +1,6 @@
 """The live tables end up the same whatever the batches, their order, and the stops between them."""
 
+import os
 import time
 from pathlib import Path
 
@@ -46,6 +47,13 @@ def test_late_files_restarts_and_replays(inputs, warehouse, table):
         assert_same(Quarantine(warehouse, LIVE).table.read(), unassignable)
 
 
+def test_a_file_with_an_old_time_stamp_is_not_passed_over(inputs, warehouse):
+    source = inputs([trip(1, "2022-01-01")])
+    live.fact_trips(warehouse, source).wait()
+    os.utime(add_file(source, TRIPS, [trip(2, "2021-01-01")]), (1e9, 1e9))
+    assert rows_of(live.fact_trips(warehouse, source).wait(), "rental_id") == [(1,), (2,)]
+
+
 def test_a_failed_write_is_raised_and_made_good_on_restart(inputs, warehouse, monkeypatch):
     source = inputs([trip(1, "2022-01-01 08:00")])
 
