@@ -14,7 +14,7 @@ from spokeflow.operators.star import dated_trips
 from spokeflow.sources.scratch import checkpointed
 
 TEST_DAYS = 28
-LEVEL_DAYS = 56
+LEVEL_DAYS = 112
 PATTERN_HALF_LIFE_WEEKS = 8
 # Whole weeks, so that earlier years line up by weekday.
 YEAR_DAYS = 364

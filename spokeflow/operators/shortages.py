@@ -26,6 +26,8 @@ DAY_PARTS = {
     "night": (*range(20, 24), *range(0, 6)),
 }
 EMPTY, FULL, AVAILABLE = "empty", "full", "available"
+# This many imagined trips, at the pace that ignores shortages, steady the estimate for stations with few real ones.
+PRIOR_TRIPS = 10
 
 
 def stock_changes(fact: DataFrame) -> DataFrame:
@@ -106,17 +108,24 @@ def _demand_shares(changes: DataFrame, spells: DataFrame) -> DataFrame:
         .groupBy("station_id", F.when(F.col("change") < 0, EMPTY).otherwise(FULL).alias("state"))
         .agg(*(F.count_if(_in_part(part)).alias(f"served_{part}") for part in DAY_PARTS))
     )
+    could_serve = F.col("state") != F.col("shortage")
     opportunities = (
         spells.withColumn("shortage", F.explode(F.lit([EMPTY, FULL])))
-        .where(F.col("state") != F.col("shortage"))
-        .groupBy("station_id", F.col("shortage").alias("state"))
-        .agg(*(total(part).alias(part) for part in DAY_PARTS))
+        .groupBy("station_id", "shortage")
+        .agg(
+            *(total(F.when(could_serve, F.col(part))).alias(f"open_{part}") for part in DAY_PARTS),
+            *(total(part).alias(f"all_{part}") for part in DAY_PARTS),
+        )
+        .withColumnRenamed("shortage", "state")
     )
-    shares = [
-        (F.col(f"served_{part}") / F.greatest(part, f"served_{part}", F.lit(1))).alias(f"share_{part}")
-        for part in DAY_PARTS
-    ]
-    return served.join(opportunities, ["station_id", "state"]).select("station_id", "state", *shares)
+
+    def share(part: str) -> Column:
+        trips = F.col(f"served_{part}")
+        prior_opportunities = F.try_divide(PRIOR_TRIPS * F.col(f"all_{part}"), trips)
+        estimate = F.try_divide(trips + PRIOR_TRIPS, F.col(f"open_{part}") + prior_opportunities)
+        return F.coalesce(estimate, F.lit(0.0)).alias(f"share_{part}")
+
+    return served.join(opportunities, ["station_id", "state"]).select("station_id", "state", *map(share, DAY_PARTS))
 
 
 def unmet_demand_estimate(fact: DataFrame, stations: DataFrame) -> DataFrame:
