@@ -8,15 +8,20 @@ BAND_LABELS = ("Under 5 min", "5-15 min", "15-30 min", "30-45 min", "45-60 min",
 BAND_LIMITS = (5, 15, 30, 45, 60)
 
 
-def band_of_trip(seconds: Column) -> Column:
+def _first_true(conditions: list[str]) -> Column:
+    cases = " ".join(f"WHEN {condition} THEN {band}" for band, condition in enumerate(conditions, 1))
+    return F.expr(f"CASE {cases} ELSE {len(BAND_LABELS)} END")
+
+
+def band_of_trip(seconds: str) -> Column:
     """Band 1 to 6 of a trip. A limit belongs to the band below it, but 5 minutes is not "Under 5 min"."""
     first, *others = (limit * 60 for limit in BAND_LIMITS)
-    return 1 + (seconds >= first).cast("int") + sum((seconds > limit).cast("int") for limit in others)
+    return _first_true([f"{seconds} < {first}", *(f"{seconds} <= {limit}" for limit in others)])
 
 
-def band_of_mean(minutes: Column) -> Column:
+def band_of_mean(minutes: str) -> Column:
     """Band 1 to 6 of a mean duration. Every limit, 5 minutes too, belongs to the band below it."""
-    return 1 + sum((minutes > limit).cast("int") for limit in BAND_LIMITS)
+    return _first_true([f"{minutes} <= {limit}" for limit in BAND_LIMITS])
 
 
 def band_label(band: Column) -> Column:

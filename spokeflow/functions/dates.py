@@ -7,21 +7,43 @@ plays no role and no zone rules are looked up per row.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokeflow.functions.numbers import floor_div, int_div
-
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
+_CALENDAR_FIELDS = {
+    "year": "year({date})",
+    "quarter": "quarter({date})",
+    "month": "month({date})",
+    "week": "(dayofyear({date}) + 7 - dayofweek({date})) div 7",
+    "day": "dayofmonth({date})",
+    "weekday": "dayofweek({date})",
+}
+
 
-def utc_date(micros: Column) -> Column:
+def _whole_periods(micros: str, period: int) -> str:
+    """Rounds down even before 1970, where `div` alone would round up."""
+    return f"({micros}) div {period} - int(({micros}) % {period} < 0)"
+
+
+def utc_date(micros: str) -> Column:
     """The date of an instant given in epoch microseconds."""
-    return F.date_from_unix_date(floor_div(micros, MICROS_PER_DAY).cast("int"))
+    return F.expr(f"date_from_unix_date(int({_whole_periods(micros, MICROS_PER_DAY)}))")
+
+
+def epoch_hour(micros: str) -> Column:
+    """The clock hour of an instant given in epoch microseconds, counted from the epoch."""
+    return F.expr(_whole_periods(micros, MICROS_PER_HOUR))
 
 
-def utc_hour(micros: Column) -> Column:
-    """The hour of day, 0 to 23, of an instant given in epoch microseconds."""
-    return int_div(F.pmod(micros, F.lit(MICROS_PER_DAY)), MICROS_PER_HOUR)
+def date_of(timestamp: str) -> Column:
+    """The date of a timestamp."""
+    return utc_date(f"unix_micros({timestamp})")
+
+
+def hour_of(timestamp: str) -> Column:
+    """The hour of day, 0 to 23, of a timestamp."""
+    return F.expr(f"pmod(unix_micros({timestamp}), {MICROS_PER_DAY}) div {MICROS_PER_HOUR}")
 
 
 def midnight_micros(date: Column) -> Column:
@@ -29,11 +51,6 @@ def midnight_micros(date: Column) -> Column:
     return F.unix_date(date).cast("long") * MICROS_PER_DAY
 
 
-def sunday_week(date: Column | str) -> Column:
-    """Week 0 to 53 of the calendar year: week 1 begins on the year's first Sunday."""
-    return int_div(F.dayofyear(date) + 7 - F.dayofweek(date), 7)
-
-
 def is_weekend(date: Column | str) -> Column:
     """Whether the date is a Saturday or Sunday."""
     return F.weekday(date) >= 5
@@ -44,16 +61,9 @@ def year_month(date: Column | str) -> Column:
     return F.year(date) * 100 + F.month(date)
 
 
-_CALENDAR_FIELDS = {
-    "year": F.year,
-    "quarter": F.quarter,
-    "month": F.month,
-    "week": sunday_week,
-    "day": F.dayofmonth,
-    "weekday": F.dayofweek,
-}
-
+def calendar(date: str, *fields: str) -> list[Column]:
+    """The named calendar fields of a date as bigint columns.
 
-def calendar(date: Column | str, *fields: str) -> list[Column]:
-    """The named calendar fields of a date as bigint columns. `weekday` runs from Sunday 1."""
-    return [_CALENDAR_FIELDS[field](date).cast("long").alias(field) for field in fields]
+    `weekday` runs from Sunday 1. `week` runs from 0 to 53, with week 1 beginning on the year's first Sunday.
+    """
+    return [F.expr(f"bigint({_CALENDAR_FIELDS[field].format(date=date)}) AS {field}") for field in fields]

@@ -3,27 +3,24 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EARTH_RADIUS_KM = 6371.0
+EARTH_RADIUS_KM = 6371
 
 
-def is_usable_position(latitude: Column, longitude: Column) -> Column:
-    """Whether a position is on the globe and not the (0, 0) placeholder; null if it is incomplete."""
-    return latitude.between(-90, 90) & longitude.between(-180, 180) & ((latitude != 0) | (longitude != 0))
+def is_usable_position(latitude: str, longitude: str) -> Column:
+    """True for a complete position that is on the globe and not the (0, 0) placeholder."""
+    return F.expr(f"abs({latitude}) <= 90 AND abs({longitude}) <= 180 AND ({latitude} <> 0 OR {longitude} <> 0)")
 
 
-def distance_km(latitude: Column, longitude: Column, other_latitude: Column, other_longitude: Column) -> Column:
-    """Great-circle distance by the haversine formula."""
-    north = F.sin(F.radians(other_latitude - latitude) / 2)
-    east = F.sin(F.radians(other_longitude - longitude) / 2)
-    haversine = north * north + F.cos(F.radians(latitude)) * F.cos(F.radians(other_latitude)) * east * east
-    return F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine))) * (2 * EARTH_RADIUS_KM)
+def distance_km(latitude: str, longitude: str, other_latitude: str, other_longitude: str) -> Column:
+    """Great-circle distance by the haversine formula; null if a coordinate is."""
+    north = f"pow(sin(radians({other_latitude} - {latitude}) / 2), 2)"
+    east = f"pow(sin(radians({other_longitude} - {longitude}) / 2), 2)"
+    haversine = f"{north} + cos(radians({latitude})) * cos(radians({other_latitude})) * {east}"
+    return F.expr(f"2 * {EARTH_RADIUS_KM} * asin(sqrt(if({haversine} > 1, 1, {haversine})))")
 
 
-def cartesian_km(latitude: Column, longitude: Column) -> tuple[Column, Column, Column]:
+def cartesian_km(latitude: str, longitude: str) -> list[Column]:
     """The position as x, y and z from the Earth's centre, which have no seam at poles or date line."""
-    north, east = F.radians(latitude), F.radians(longitude)
-    return (
-        F.cos(north) * F.cos(east) * EARTH_RADIUS_KM,
-        F.cos(north) * F.sin(east) * EARTH_RADIUS_KM,
-        F.sin(north) * EARTH_RADIUS_KM,
-    )
+    north, east = f"radians({latitude})", f"radians({longitude})"
+    directions = f"cos({north}) * cos({east})", f"cos({north}) * sin({east})", f"sin({north})"
+    return [F.expr(f"{direction} * {EARTH_RADIUS_KM}") for direction in directions]

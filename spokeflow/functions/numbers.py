@@ -9,25 +9,20 @@ def int_div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def floor_div(dividend: Column, divisor: int) -> Column:
-    """Integer quotient by a positive constant, rounded down."""
-    return int_div(dividend, divisor) - (dividend % divisor < 0).cast("long")
-
-
-def rounded_quotient(dividend: Column, divisor: Column) -> Column:
+def rounded_quotient(dividend: str, divisor: str) -> Column:
     """Exact quotient of two integers to 2 decimals, halves away from zero; null for divisor 0.
 
     Rounding a double would misplace ties such as 1.005. Only the remainder is scaled up, so
     that sums over trillions of rows cannot overflow.
     """
-    divisor = F.when(divisor != 0, divisor)
-    half_hundredths = int_div(dividend % divisor * 200, divisor)
-    return (int_div(dividend, divisor) * 100 + half_hundredths - int_div(half_hundredths, 2)) / 100
+    dividend, divisor = f"({dividend})", f"if({divisor} = 0, NULL, {divisor})"
+    half_hundredths = f"({dividend} % {divisor} * 200 div {divisor})"
+    return F.expr(f"({dividend} div {divisor} * 100 + {half_hundredths} - {half_hundredths} div 2) / 100")
 
 
-def rounded_minutes(seconds: Column, trips: Column | int = 1) -> Column:
+def rounded_minutes(seconds: str, trips: str = "1") -> Column:
     """Minutes per trip to 2 decimals, given the seconds of `trips` trips; null without trips."""
-    return rounded_quotient(seconds, F.lit(trips) * 60)
+    return rounded_quotient(seconds, f"({trips}) * 60")
 
 
 def percent(part: Column, whole: Column) -> Column:
@@ -35,13 +30,12 @@ def percent(part: Column, whole: Column) -> Column:
     return F.try_divide(part * 100.0, whole)
 
 
-def mean_of_rounded(value: Column | str) -> Column:
+def mean_of_rounded(value: str) -> Column:
     """Aggregate: the mean of values that have 2 decimals.
 
     They are summed as whole hundredths, so equal means compare as equal.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    return F.try_divide(F.sum(F.rint(value * 100).cast("long")), F.count(value) * 100)
+    return F.expr(f"try_divide(sum(bigint(rint({value} * 100))), count({value}) * 100)")
 
 
 def total(value: Column | str) -> Column:

@@ -23,7 +23,7 @@ class Quarantine:
 
     def __init__(self, warehouse: Warehouse, layer: str):
         path = warehouse.path(layer, "quarantined_updates")
-        self.table = MonthlyTable(warehouse.spark, path, SCHEMAS[UPDATES], utc_date(F.col("exported_at")))
+        self.table = MonthlyTable(warehouse.spark, path, SCHEMAS[UPDATES], utc_date("exported_at"))
 
     def take_from(self, updates: DataFrame) -> None:
         """Add those of `updates` that cannot be merged and are not here yet."""
@@ -49,7 +49,7 @@ class TripStore:
     """
 
     def __init__(self, warehouse: Warehouse, summaries_kept: Sequence[Summary] = ()):
-        path, start_date = warehouse.path(CURRENT, "trips"), utc_date(F.col("start_date"))
+        path, start_date = warehouse.path(CURRENT, "trips"), utc_date("start_date")
         self.table = MonthlyTable(warehouse.spark, path, STORED_TRIP_SCHEMA, start_date, self._refresh_summaries)
         self.quarantine = Quarantine(warehouse, CURRENT)
         self._summaries = summaries_kept

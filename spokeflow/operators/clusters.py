@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.dates import utc_hour
+from spokeflow.functions.dates import hour_of
 from spokeflow.operators.star import dated_trips
 from spokeflow.sources.scratch import checkpointed
 
@@ -16,7 +16,7 @@ MAX_ATTEMPTS = 20
 
 def departure_profiles(fact: DataFrame) -> DataFrame:
     """Each start station's `departures`, and as `profile` their 24 fractions by hour of day."""
-    hour = utc_hour(F.unix_micros("trip_start_ts")).alias("hour")
+    hour = hour_of("trip_start_ts").alias("hour")
     fractions = ", ".join(f"sum(if(hour = {value}, count, 0)) / sum(count)" for value in HOURS)
     return (
         dated_trips(fact)
@@ -48,7 +48,8 @@ def _assign(profiles: DataFrame, k: int) -> DataFrame:
 
 def station_usage_clusters(fact: DataFrame, k: int = 4) -> DataFrame:
     """Each start station's cluster, out of `k` or as many as there are profiles, and its distance from the centre."""
-    profiles = checkpointed(departure_profiles(fact))
+    # K-means picks its starting points by row position, so a fixed order makes reruns agree.
+    profiles = checkpointed(departure_profiles(fact).orderBy("station_id"))
     assigned = _assign(profiles, min(k, profiles.select("profile").distinct().count()))
     means = ", ".join(f"avg(profile[{hour}])" for hour in HOURS)
     centres = assigned.groupBy("cluster_id").agg(F.expr(f"array({means})").alias("centre"))

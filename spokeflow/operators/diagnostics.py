@@ -34,7 +34,7 @@ def trip_ends(raw_trips: DataFrame, stations: DataFrame) -> DataFrame:
         )
         for side in SIDES
     ]
-    recorded = raw_trips.select(utc_date(F.col("start_date")).alias("trip_start"), F.inline(F.array(*ends)))
+    recorded = raw_trips.select(utc_date("start_date").alias("trip_start"), F.inline(F.array(*ends)))
     recorded = recorded.withColumn("station_id", F.col("recorded_id"))
     return repair_station_key(recorded, stations, "station_id", "recorded_name")
 

@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.dates import is_weekend, utc_hour
+from spokeflow.functions.dates import hour_of, is_weekend
 from spokeflow.operators.routes import ROUTE, with_distance
 from spokeflow.operators.star import MAX_TRIP_SECONDS, MIN_TRIP_SECONDS, routed_trips
 from spokeflow.sources.scratch import checkpointed
@@ -29,7 +29,7 @@ UNTRAINED_SECONDS = 900
 
 def _with_kind_of_day(trips: DataFrame) -> DataFrame:
     weekend = is_weekend("trip_start")
-    commute = ~weekend & utc_hour(F.unix_micros("trip_start_ts")).between(*COMMUTE_HOURS)
+    commute = ~weekend & hour_of("trip_start_ts").between(*COMMUTE_HOURS)
     return trips.withColumns({"weekend": weekend.cast("double"), "commute": commute.cast("double")})
 
 

@@ -32,7 +32,7 @@ def duration_kpis(observations: DataFrame, threshold: int = 30) -> DataFrame:
         percent(F.count_if(minutes <= threshold), F.count("*")).alias("pct_within"),
         percent(F.count_if(minutes > threshold), F.count("*")).alias("pct_over"),
         F.median(minutes).alias("median"),
-        mean_of_rounded(minutes).alias("mean"),
+        mean_of_rounded("duration_min").alias("mean"),
         has_all_months().alias("is_full"),
     )
     year = F.col("year")
@@ -71,7 +71,7 @@ def top_duration_year(observations: DataFrame) -> DataFrame:
 def duration_band_distribution(observations: DataFrame, year: int | None = None) -> DataFrame:
     """Observations in each of the six bands, for period 'All' and every year, or for one `year` alone."""
     banded = observations.select(
-        band_of_mean(F.col("duration_min")).alias("band"),
+        band_of_mean("duration_min").alias("band"),
         F.explode(F.array(F.lit("All"), F.col("year").cast("string"))).alias("period"),
     )
     always_shown = observations.sparkSession.sql("SELECT 'All' AS period")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.dates import utc_hour
+from spokeflow.functions.dates import hour_of
 
 YEAR_10000_MICROS = 253_402_300_800_000_000
 
@@ -32,7 +32,7 @@ def enriched_trips(fact: DataFrame, stations: DataFrame) -> DataFrame:
             "end_station_id",
             F.col("station_name").alias("start_station_name"),
             F.col("trip_start_ts").alias("start_ts"),
-            utc_hour(start).alias("hour"),
+            hour_of("trip_start_ts").alias("hour"),
             (F.weekday("trip_start") + 1).cast("long").alias("weekday"),
         )
     )

@@ -8,7 +8,7 @@ with older weeks fading. Both come from one table of daily counts, and only from
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.dates import utc_hour
+from spokeflow.functions.dates import hour_of
 from spokeflow.functions.numbers import int_div, total
 from spokeflow.operators.star import dated_trips
 from spokeflow.sources.scratch import checkpointed
@@ -69,7 +69,7 @@ def _backtest(trips: DataFrame, series: DataFrame, test_days: int) -> DataFrame:
 
 def hourly_demand_forecast(fact: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     """Network-wide departures, predicted and actual, in every hour of the last `test_days` dates."""
-    trips = dated_trips(fact).withColumn("trip_hour", utc_hour(F.unix_micros("trip_start_ts")))
+    trips = dated_trips(fact).withColumn("trip_hour", hour_of("trip_start_ts"))
     hours = fact.sparkSession.range(0, 24, numPartitions=1).toDF("trip_hour")
     return _backtest(trips, hours, test_days).select("date", "trip_hour", "actual_trips", "predicted_trips")
 

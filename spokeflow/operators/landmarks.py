@@ -23,7 +23,7 @@ _CUBE = ["level", *_AXES]
 
 def _in_cubes(points: DataFrame, latitude: str, longitude: str, radius_km: float) -> DataFrame:
     edge = F.pow(2, F.col("level")) * radius_km
-    position = cartesian_km(F.col(latitude), F.col(longitude))
+    position = cartesian_km(latitude, longitude)
     return points.withColumns({axis: F.floor(km / edge) for axis, km in zip(_AXES, position)})
 
 
@@ -34,14 +34,14 @@ def _with_surrounding_cubes(points: DataFrame) -> DataFrame:
 
 
 def _distance() -> Column:
-    return distance_km(F.col("origin_latitude"), F.col("origin_longitude"), F.col("latitude"), F.col("longitude"))
+    return distance_km("origin_latitude", "origin_longitude", "latitude", "longitude")
 
 
 def nearby_stations(landmarks: DataFrame, stations: DataFrame, radius_km: float) -> DataFrame:
     """`number`, `station_id` and `km` for at least each landmark's nearest station and all within `radius_km`."""
     top_level = max(0, math.ceil(math.log2(math.pi * EARTH_RADIUS_KM / radius_km)))
     every_level = F.explode(F.sequence(F.lit(0), F.lit(top_level)))
-    origins = landmarks.where(is_usable_position(F.col("latitude"), F.col("longitude"))).select(
+    origins = landmarks.where(is_usable_position("latitude", "longitude")).select(
         "number", F.col("latitude").alias("origin_latitude"), F.col("longitude").alias("origin_longitude")
     )
     indexed = _in_cubes(located_stations(stations).withColumn("level", every_level), "latitude", "longitude", radius_km)

@@ -61,7 +61,7 @@ def rebalancing_moves(measures: DataFrame, stations: DataFrame) -> DataFrame:
     Trips are first reduced to one balance per station and month, so a month's plan is made from no more
     rows than the station list has. Stations without usable coordinates take no part.
     """
-    points = located_stations(stations).select("station_id", *cartesian_km(F.col("latitude"), F.col("longitude")))
+    points = located_stations(stations).select("station_id", *cartesian_km("latitude", "longitude"))
     balances = (
         station_traffic(measures, "year", "month")
         .select("year", "month", "station_id", (F.col("trips_ended") - F.col("trips_started")).alias("balance"))

@@ -60,7 +60,7 @@ def top_routes(fact: DataFrame, stations: DataFrame, n: int = 10) -> DataFrame:
         "rank",
         *(f"{side}_{field}" for side in SIDES for field in ("station_id", *labels)),
         "trip_count",
-        rounded_minutes(F.col("seconds"), F.col("trip_count")).alias("avg_duration_minutes"),
+        rounded_minutes("seconds", "trip_count").alias("avg_duration_minutes"),
     )
 
 
@@ -100,7 +100,7 @@ def with_distance(routes: DataFrame, stations: DataFrame) -> DataFrame:
     position = {name: F.col(name) for name in ("latitude", "longitude")}
     coordinates = [f"{side}_{name}" for side in SIDES for name in position]
     located = label_ends(routes, located_stations(stations), **position)
-    return located.withColumn("distance_km", distance_km(*map(F.col, coordinates))).drop(*coordinates)
+    return located.withColumn("distance_km", distance_km(*coordinates)).drop(*coordinates)
 
 
 def route_travel_times(fact: DataFrame, stations: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ are thereby allowed for.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.functions.dates import MICROS_PER_HOUR
-from spokeflow.functions.numbers import floor_div, total
+from spokeflow.functions.dates import MICROS_PER_HOUR, epoch_hour
+from spokeflow.functions.numbers import int_div, total
 from spokeflow.operators.fleet import consecutive_rides
 from spokeflow.operators.timelines import Running
 from spokeflow.sources.scratch import checkpointed
@@ -33,7 +33,7 @@ PRIOR_TRIPS = 10
 def stock_changes(fact: DataFrame) -> DataFrame:
     """Every bike put into (+1) or taken from (-1) a station at an `instant`, `by_rider` or by van."""
     left, found = F.unix_micros("left_at"), F.unix_micros("found_at")
-    halfway = F.when(~F.col("from_station_id").eqNullSafe(F.col("to_station_id")), left + floor_div(found - left, 2))
+    halfway = F.when(~F.col("from_station_id").eqNullSafe(F.col("to_station_id")), left + int_div(found - left, 2))
 
     def change(station: str, instant: Column, bikes: int, by_rider: bool) -> Column:
         fields = {"station_id": F.col(station), "instant": instant, "change": bikes, "by_rider": by_rider}
@@ -50,7 +50,7 @@ def stock_changes(fact: DataFrame) -> DataFrame:
         .where(left <= found)
         .select(F.inline(changes))
         .dropna(subset=["station_id", "instant"])
-        .withColumn("hour", floor_div(F.col("instant"), MICROS_PER_HOUR))
+        .withColumn("hour", epoch_hour("instant"))
     )
 
 
@@ -83,7 +83,7 @@ def _spells(changes: DataFrame, stations: DataFrame) -> DataFrame:
         .join(stations.select("station_id", "docks_count"), "station_id")
         .withColumn("state", _state(stock_before + F.col("now")))
         .where(F.col("state") != _state(stock_before))
-        .withColumn("hour", floor_div(F.col("instant"), MICROS_PER_HOUR))
+        .withColumn("hour", epoch_hour("instant"))
         .join(_network_clock(changes), "hour")
         .select("station_id", "instant", "state", *readings)
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.dates import calendar, utc_date
+from spokeflow.functions.dates import calendar, date_of
 from spokeflow.functions.geo import is_usable_position
 from spokeflow.functions.names import full_area
 from spokeflow.functions.numbers import total
@@ -38,8 +38,7 @@ def dim_stations(staged_stations: DataFrame) -> DataFrame:
 
 def located_stations(stations: DataFrame) -> DataFrame:
     """Id and position of the stations whose coordinates can be used for distances."""
-    usable = is_usable_position(F.col("latitude"), F.col("longitude"))
-    return stations.where(usable).select("station_id", "latitude", "longitude")
+    return stations.where(is_usable_position("latitude", "longitude")).select("station_id", "latitude", "longitude")
 
 
 def docked_stations(stations: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ def docked_stations(stations: DataFrame) -> DataFrame:
 
 def dim_dates(staged_trips: DataFrame) -> DataFrame:
     """Every date on which a trip started or ended, and one null row if any such time is missing."""
-    both_dates = [utc_date(F.unix_micros(f"{side}_date")) for side in SIDES]
+    both_dates = [date_of(f"{side}_date") for side in SIDES]
     dates = staged_trips.select(F.explode(F.array(*both_dates)).alias("date")).distinct()
     return dates.select("date", *calendar("date", "year", "month", "day", "weekday"))
 
@@ -87,7 +86,7 @@ def unlabelled_facts(staged_trips: DataFrame) -> DataFrame:
     """The fact without station names and areas, which is all that an aggregation needs."""
     return staged_trips.select(
         "rental_id",
-        *(utc_date(F.unix_micros(f"{side}_date")).alias(f"trip_{side}") for side in SIDES),
+        *(date_of(f"{side}_date").alias(f"trip_{side}") for side in SIDES),
         *(F.col(f"{side}_date").alias(f"trip_{side}_ts") for side in SIDES),
         "duration",
         "bike_id",

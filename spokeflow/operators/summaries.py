@@ -9,39 +9,39 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.functions.bands import band_label, band_of_trip
-from spokeflow.functions.dates import calendar, utc_hour
+from spokeflow.functions.dates import calendar, hour_of
 from spokeflow.functions.names import local_area
-from spokeflow.functions.numbers import int_div, rounded_minutes, rounded_quotient, total
+from spokeflow.functions.numbers import rounded_minutes, rounded_quotient, total
 from spokeflow.operators.star import label_ends, valid_trips
 
 ROUTE_WINDOW_MONTHS = 12
 
+# Each measure's value on a single trip, and the aggregate that combines it.
+_MEASURES = {
+    "trips": ("bigint(1)", "sum"),
+    "trips_with_id": ("bigint(rental_id IS NOT NULL)", "sum"),
+    "seconds": ("duration", "sum"),
+    "shortest": ("duration", "min"),
+    "longest": ("duration", "max"),
+}
+
 
 def trip_measures(fact: DataFrame) -> DataFrame:
     """Each valid trip with the keys it can be grouped by and measures that add up in stages."""
     return valid_trips(fact).select(
         F.col("trip_start").alias("date"),
-        utc_hour(F.unix_micros("trip_start_ts")).alias("trip_hour"),
+        hour_of("trip_start_ts").alias("trip_hour"),
         "duration",
         "start_station_id",
         "end_station_id",
-        F.lit(1).cast("long").alias("trips"),
-        F.col("rental_id").isNotNull().cast("long").alias("trips_with_id"),
-        F.col("duration").alias("seconds"),
-        F.col("duration").alias("shortest"),
-        F.col("duration").alias("longest"),
+        *(F.expr(f"{value} AS {name}") for name, (value, _) in _MEASURES.items()),
     )
 
 
 def roll_up(measures: DataFrame, *keys: Column | str) -> DataFrame:
     """The same measures, combined into one row per value of `keys`."""
-    return measures.groupBy(*keys).agg(
-        F.sum("trips").alias("trips"),
-        F.sum("trips_with_id").alias("trips_with_id"),
-        F.sum("seconds").alias("seconds"),
-        F.min("shortest").alias("shortest"),
-        F.max("longest").alias("longest"),
-    )
+    combined = [F.expr(f"{aggregate}({name}) AS {name}") for name, (_, aggregate) in _MEASURES.items()]
+    return measures.groupBy(*keys).agg(*combined)
 
 
 def _dated(measures: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def _dated(measures: DataFrame) -> DataFrame:
 
 
 def _mean_minutes() -> Column:
-    return rounded_minutes(F.col("seconds"), F.col("trips")).alias("avg_duration_minutes")
+    return rounded_minutes("seconds", "trips").alias("avg_duration_minutes")
 
 
 def _period_figures() -> list[Column]:
@@ -57,7 +57,7 @@ def _period_figures() -> list[Column]:
     return [
         F.col("trips_with_id").alias("trip_count"),
         _mean_minutes(),
-        rounded_minutes(F.col("shortest")).alias("min_duration_minutes"),
+        rounded_minutes("shortest").alias("min_duration_minutes"),
     ]
 
 
@@ -67,7 +67,7 @@ def daily_summaries(measures: DataFrame) -> DataFrame:
         "date",
         *calendar("date", "year", "month", "weekday"),
         *_period_figures(),
-        rounded_minutes(F.col("longest")).alias("max_duration_minutes"),
+        rounded_minutes("longest").alias("max_duration_minutes"),
     )
 
 
@@ -94,7 +94,7 @@ def hourly_counts(measures: DataFrame) -> DataFrame:
 
 def trip_duration_histogram(measures: DataFrame) -> DataFrame:
     """Trips per month, hour of departure and duration to the nearest minute, halves up."""
-    minute = int_div(F.col("duration") + 30, 60).alias("duration_minutes_bin")
+    minute = F.expr("(duration + 30) div 60 AS duration_minutes_bin")
     return (
         _dated(measures)
         .groupBy(*calendar("date", "year", "month"), "trip_hour", minute)
@@ -104,14 +104,14 @@ def trip_duration_histogram(measures: DataFrame) -> DataFrame:
 
 def duration_band(measures: DataFrame) -> DataFrame:
     """Each month's trips by duration band, with the band's share and mean. Empty bands have no row."""
-    bands = roll_up(_dated(measures), *calendar("date", "year", "month"), band_of_trip(F.col("duration")).alias("band"))
+    bands = roll_up(_dated(measures), *calendar("date", "year", "month"), band_of_trip("duration").alias("band"))
     month_trips = F.sum("trips").over(Window.partitionBy("year", "month"))
     return bands.withColumn("month_trips", month_trips).select(
         "year",
         "month",
         band_label(F.col("band")).alias("duration_band"),
         F.col("trips").alias("trip_count"),
-        rounded_quotient(F.col("trips") * 100, F.col("month_trips")).alias("pct_of_total"),
+        rounded_quotient("trips * 100", "month_trips").alias("pct_of_total"),
         _mean_minutes(),
     )
 
@@ -123,7 +123,7 @@ def return_to_origin(measures: DataFrame) -> DataFrame:
         _dated(measures)
         .groupBy(*calendar("date", "year", "month"))
         .agg(total(returned).alias("same_station_trips"), F.sum("trips").alias("total_trips"))
-        .withColumn("pct_same_station_trips", rounded_quotient(F.col("same_station_trips") * 100, F.col("total_trips")))
+        .withColumn("pct_same_station_trips", rounded_quotient("same_station_trips * 100", "total_trips"))
     )
 
 
@@ -139,11 +139,11 @@ def station_traffic(measures: DataFrame, *periods: str) -> DataFrame:
         .select("*", F.posexplode(F.array("start_station_id", "end_station_id")).alias("side", "station_id"))
         .where(F.col("station_id").isNotNull())
     )
-    started, ended = (total(F.when(F.col("side") == side, F.col("trips"))) for side in (0, 1))
-    seconds_from, seconds_to = (total(F.when(F.col("side") == side, F.col("seconds"))) for side in (0, 1))
+    started, ended = (f"sum(if(side = {side}, trips, 0))" for side in (0, 1))
+    seconds_from, seconds_to = (f"sum(if(side = {side}, seconds, 0))" for side in (0, 1))
     return ends.groupBy("station_id", *periods).agg(
-        started.alias("trips_started"),
-        ended.alias("trips_ended"),
+        F.expr(f"{started} AS trips_started"),
+        F.expr(f"{ended} AS trips_ended"),
         rounded_minutes(seconds_from, started).alias("avg_duration_from_station"),
         rounded_minutes(seconds_to, ended).alias("avg_duration_to_station"),
     )
@@ -167,16 +167,15 @@ def top_stations(measures: DataFrame, stations: DataFrame) -> DataFrame:
 
 def station_demand_supply_gap(station_months: DataFrame) -> DataFrame:
     """Net inflow of bikes per station and month, in total and per dock, from `top_stations`."""
-    net_inflow = F.col("trips_ended") - F.col("trips_started")
-    return station_months.select(
+    return station_months.withColumn("net_inflow", F.col("trips_ended") - F.col("trips_started")).select(
         "year",
         "month",
         "station_id",
         "station_name",
         "trips_started",
         "trips_ended",
-        net_inflow.alias("net_inflow"),
-        rounded_quotient(net_inflow, F.col("docks_count")).alias("inflow_ratio_per_dock"),
+        "net_inflow",
+        rounded_quotient("net_inflow", "docks_count").alias("inflow_ratio_per_dock"),
     )
 
 

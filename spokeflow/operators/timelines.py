@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date
-from spokeflow.functions.numbers import floor_div, int_div
+from spokeflow.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_hour, utc_date
+from spokeflow.functions.numbers import int_div
 
 # With more hot keys than this, all keys are sliced rather than listed.
 MAX_LISTED_HOT_KEYS = 200
@@ -102,7 +102,7 @@ def daily_balance(events: DataFrame, *keys: str) -> DataFrame:
     within_hour = Window.partitionBy("hour", *keys).orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
     within_date = Window.partitionBy("date", *keys).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
     hours = (
-        steps.withColumn("hour", floor_div(F.col("instant"), MICROS_PER_HOUR))
+        steps.withColumn("hour", epoch_hour("instant"))
         .withColumn("balance", F.sum("change").over(within_hour))
         .groupBy("hour", *keys)
         .agg(
@@ -114,7 +114,7 @@ def daily_balance(events: DataFrame, *keys: str) -> DataFrame:
     )
     highest = F.col("opening") + F.col("highest")
     return (
-        hours.withColumn("date", utc_date(F.col("hour") * MICROS_PER_HOUR))
+        hours.withColumn("date", utc_date(f"hour * {MICROS_PER_HOUR}"))
         .withColumn("opening", F.sum("change").over(within_date) - F.col("change"))
         .groupBy("date", *keys)
         .agg(

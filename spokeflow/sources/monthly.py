@@ -58,6 +58,10 @@ class MonthlyTable:
 
         Unless `key_fixes_month`, a row may move, and the table is searched for the month that it leaves.
         """
+        if not self.months() and not self.on_change:
+            # The first batch, often the whole backlog, has no stored rows to lose and is written only once.
+            self._write(self._clustered(rows), "dynamic")
+            return
         self.recover()
         # Partitioned once for both joins. Spark also cannot cache the sorted output of a stream without this.
         rows = rows.repartition(*key).persist()

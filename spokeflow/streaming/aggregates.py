@@ -6,8 +6,8 @@ None has a watermark, because rentals come months late and must still count. Sta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.dates import MICROS_PER_HOUR
-from spokeflow.functions.numbers import floor_div, per_dock
+from spokeflow.functions.dates import MICROS_PER_HOUR, epoch_hour
+from spokeflow.functions.numbers import per_dock
 from spokeflow.operators.fleet import dock_events
 from spokeflow.operators.staging import SIDES, repair_station_key
 from spokeflow.operators.suites import HAS_END_STATION, HAS_RENTAL_ID, HAS_START_STATION, LASTS_AT_MOST_A_DAY
@@ -15,7 +15,7 @@ from spokeflow.operators.suites import HAS_END_STATION, HAS_RENTAL_ID, HAS_START
 
 def station_hourly_flow(fact: DataFrame, stations: DataFrame) -> DataFrame:
     """Arrivals, departures and net flow per station and clock hour. An arrival counts when it happens."""
-    hour_start = F.timestamp_micros(floor_div(F.col("instant"), MICROS_PER_HOUR) * MICROS_PER_HOUR)
+    hour_start = F.timestamp_micros(epoch_hour("instant") * MICROS_PER_HOUR)
     return (
         dock_events(fact)
         .groupBy("station_id", hour_start.alias("hour_start"))

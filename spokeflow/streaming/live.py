@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from spokeflow.functions.dates import utc_date
+from spokeflow.functions.dates import date_of, utc_date
 from spokeflow.jobs.incremental import Quarantine
 from spokeflow.jobs.models import FACT_PARTITION
 from spokeflow.operators import staging, star, summaries
@@ -75,10 +75,6 @@ def _staged_trips(warehouse: Warehouse, source: str, stations: DataFrame) -> Dat
     return staging.stg_cycle_hire(stream_source(warehouse.spark, source, TRIPS), stations)
 
 
-def _date_of(timestamp: str) -> Column:
-    return utc_date(F.unix_micros(timestamp))
-
-
 def fact_trips(warehouse: Warehouse, source: str, interval: str | None = None) -> LiveTable:
     """Repair trips as they arrive and append them to a fact table, exactly once by the file sink's own log."""
     stations = _stations(warehouse, source)
@@ -104,14 +100,14 @@ def station_flow(warehouse: Warehouse, source: str, interval: str | None = None)
     stations = _stations(warehouse, source)
     flows = aggregates.station_hourly_flow(star.unlabelled_facts(_staged_trips(warehouse, source, stations)), stations)
     key = ["station_id", "hour_start"]
-    return _keep_current(flows, warehouse, "station_flow", interval, key=key, date=_date_of("hour_start"))
+    return _keep_current(flows, warehouse, "station_flow", interval, key=key, date=date_of("hour_start"))
 
 
 def bike_positions(warehouse: Warehouse, source: str, interval: str | None = None) -> LiveTable:
     """Every bike's last known station. Retired bikes stay in old months, which are not rewritten."""
     stations = _stations(warehouse, source)
     positions = aggregates.bike_positions(star.unlabelled_facts(_staged_trips(warehouse, source, stations)), stations)
-    date = _date_of("docked_at")
+    date = date_of("docked_at")
     return _keep_current(
         positions, warehouse, "bike_positions", interval, key=["bike_id"], date=date, key_fixes_month=False
     )
@@ -121,7 +117,7 @@ def quality_monitor(warehouse: Warehouse, source: str, interval: str | None = No
     """The verdict on every export of the update feed."""
     updates = stream_source(warehouse.spark, source, UPDATES)
     verdicts = aggregates.export_verdicts(updates, _stations(warehouse, source))
-    date = _date_of("export_time")
+    date = date_of("export_time")
     return _keep_current(verdicts, warehouse, "quality_monitor", interval, key=["export_time"], date=date)
 
 
@@ -129,7 +125,7 @@ def latest_rentals(warehouse: Warehouse, source: str, interval: str | None = Non
     """Each rental's current version in the update feed. Updates without a rental go to the layer's quarantine."""
     updates = stream_source(warehouse.spark, source, UPDATES)
     versions = latest_versions(updates).select(*TRIP_COLUMNS, "update_id", "exported_at", "version_count")
-    date = utc_date(F.col("start_date"))
+    date = utc_date("start_date")
     rentals = _keep_current(
         versions, warehouse, "latest_rentals", interval, key=["rental_id"], date=date, key_fixes_month=False
     )

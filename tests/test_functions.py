@@ -18,24 +18,24 @@ def evaluate(spark, schema, rows, expression):
 def test_quotients_round_halves_away_from_zero(spark):
     pairs = [(n, d) for n in range(-220, 221) for d in (-200, -8, 3, 8, 40, 200)] + [(9 * 10**16 + 7, 36 * 10**13)]
     expected = [math.copysign(int(abs(Fraction(n, d)) * 100 + Fraction(1, 2)), n * d) / 100 for n, d in pairs]
-    assert evaluate(spark, "n long, d long", pairs, numbers.rounded_quotient(F.col("n"), F.col("d"))) == expected
+    assert evaluate(spark, "n long, d long", pairs, numbers.rounded_quotient("n", "d")) == expected
 
 
 def test_quotient_by_zero_or_null_is_null(spark):
-    quotient = numbers.rounded_quotient(F.col("n"), F.col("d"))
+    quotient = numbers.rounded_quotient("n", "d")
     assert evaluate(spark, "n long, d long", [(1, 0), (1, None), (None, 1)], quotient) == [None] * 3
 
 
 def test_weeks_start_on_sunday(spark):
     days = [date(2000, 1, 1) + timedelta(days=n) for n in range(29 * 366)]
-    assert evaluate(spark, "d date", days, dates.sunday_week("d")) == [int(day.strftime("%U")) for day in days]
+    assert evaluate(spark, "d date", days, *dates.calendar("d", "week")) == [int(day.strftime("%U")) for day in days]
 
 
 def test_dates_and_hours_ignore_the_session_time_zone(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
     instants = [-dates.MICROS_PER_DAY - 1, -dates.MICROS_PER_DAY, -1, 0, 1, 1_684_367_999_999_999]
-    fields = F.struct(dates.utc_date(F.col("t")), dates.utc_hour(F.col("t")))
+    fields = F.struct(dates.date_of("timestamp_micros(t)"), dates.hour_of("timestamp_micros(t)"))
     moments = [EPOCH + timedelta(microseconds=instant) for instant in instants]
     assert evaluate(session, "t long", instants, fields) == [(moment.date(), moment.hour) for moment in moments]
 
@@ -55,11 +55,11 @@ def test_the_two_meanings_of_area(spark):
 
 def test_five_minutes_is_banded_differently_for_trips_and_means(spark):
     seconds = [299, 300, 900, 901, 1800, 2700, 3600, 3601]
-    assert evaluate(spark, "s long", seconds, bands.band_of_trip(F.col("s"))) == [1, 2, 2, 3, 3, 4, 5, 6]
-    assert evaluate(spark, "s long", seconds, bands.band_of_mean(F.col("s") / 60)) == [1, 1, 2, 3, 3, 4, 5, 6]
+    assert evaluate(spark, "s long", seconds, bands.band_of_trip("s")) == [1, 2, 2, 3, 3, 4, 5, 6]
+    assert evaluate(spark, "s long", seconds, bands.band_of_mean("s / 60")) == [1, 1, 2, 3, 3, 4, 5, 6]
 
 
 def test_distances_across_the_date_line_and_the_globe(spark):
     pairs = [(0.0, 179.5, 0.0, -179.5), (46.8, -27.4, -46.8, 152.6), (1.0, 1.0, 1.0, 1.0), (1.0, None, 1.0, 1.0)]
-    found = evaluate(spark, "a double, b double, c double, d double", pairs, geo.distance_km(*map(F.col, "abcd")))
+    found = evaluate(spark, "a double, b double, c double, d double", pairs, geo.distance_km(*"abcd"))
     assert found == [pytest.approx(6371 * math.pi / 180), pytest.approx(6371 * math.pi), 0, None]
