@@ -1,4 +1,4 @@
-"""Column expressions shared by the operators, all made of Spark built-ins.
+"""Column expressions and a lookup join that the other packages share, all made of Spark built-ins.
 
 The longer formulas take their operands as SQL text, usually just a column name. Spark parses such a formula
 in one step, where the Column API would call into the JVM for each of its operations.

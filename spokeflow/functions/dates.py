@@ -22,7 +22,7 @@ _CALENDAR_FIELDS = {
 
 
 def _whole_periods(micros: str, period: int) -> str:
-    """Rounds down even before 1970, where `div` alone would round up."""
+    """The floor of the quotient, also before 1970, where `div` alone would be one too high."""
     return f"({micros}) div {period} - int(({micros}) % {period} < 0)"
 
 

@@ -1,9 +1,9 @@
 """Keeping the trips and their summaries current from the update feed, without a full rebuild."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -12,7 +12,7 @@ from spokeflow.operators import staging, star, summaries
 from spokeflow.operators.updates import latest_versions, newer_than_stored, unassignable_updates
 from spokeflow.sources import folders
 from spokeflow.sources.inputs import SCHEMAS, TRIPS, UPDATES
-from spokeflow.sources.monthly import UNDATED, MonthlyTable
+from spokeflow.sources.monthly import MonthlyTable
 from spokeflow.sources.warehouse import CURRENT, IncompleteTable, Warehouse
 
 STORED_TRIP_SCHEMA = StructType([*SCHEMAS[TRIPS], StructField("update_id", LongType())])
@@ -102,13 +102,18 @@ class DailySummaries:
         return summaries.daily_summaries(summaries.trip_measures(fact))
 
 
-def _first_found(table: MonthlyTable, months: Iterable[int], *aggregates: Column) -> tuple | None:
-    """The `aggregates` of the first of `months` that has rows, which is usually the only one read."""
-    for month in months:
-        if month != UNDATED:
-            count, *values = table.read([month]).agg(F.count("*"), *aggregates).first()
-            if count:
-                return tuple(values)
+def _day_and_month(rows: DataFrame, date: Column) -> Row | None:
+    """An aggregated date as its epoch `day` and its `month`; None without dated rows."""
+    found = rows.agg(F.unix_date(date).alias("day"), year_month(date).alias("month")).first()
+    return None if found.day is None else found
+
+
+def _window_start(trips: MonthlyTable) -> Row | None:
+    """Where the route table begins. Only the latest month that has trips needs to be read."""
+    start = F.add_months(F.max(trips.date), -summaries.ROUTE_WINDOW_MONTHS)
+    for month in sorted(trips.months(), reverse=True):
+        if found := _day_and_month(trips.read([month]), start):
+            return found
     return None
 
 
@@ -129,32 +134,21 @@ class RoutePopularity:
 
     def rebuild(self, trips: MonthlyTable) -> None:
         """Summarise the whole window."""
-        since, window = self._window(trips)
-        self.table.overwrite(self._summarise(trips.read(window), since))
+        self.table.overwrite(self._summarise(trips, trips.months(), _window_start(trips)))
 
     def refresh(self, trips: MonthlyTable, months: list[int]) -> None:
         """Redo the changed months within the window, and those that the window's start has moved across."""
-        since, window = self._window(trips)
-        stale = window & set(months)
-        stored_start = F.min(self.table.date)
-        span = year_month(F.least(stored_start, since)), year_month(F.greatest(stored_start, since))
-        edge = _first_found(self.table, sorted(self.table.months()), stored_start != since, *span)
-        if edge is None or not window:
-            stale = window | self.table.months()
-        elif edge[0]:
-            stale |= {month for month in window | self.table.months() if edge[1] <= month <= edge[2]}
-        self.table.replace_months(self._summarise(trips.read(stale & window), since), stale)
-
-    @staticmethod
-    def _window(trips: MonthlyTable) -> tuple[Column, set[int]]:
-        """The window's first date as a constant, and the months of trips that it reaches."""
-        start = F.add_months(F.max(trips.date), -summaries.ROUTE_WINDOW_MONTHS)
-        found = _first_found(trips, sorted(trips.months(), reverse=True), F.unix_date(start), year_month(start))
-        if found is None:
-            return F.lit(None).cast("date"), set()
-        first_day, first_month = found
-        return F.date_from_unix_date(F.lit(first_day)), {month for month in trips.months() if month >= first_month}
-
-    def _summarise(self, raw_trips: DataFrame, since: Column) -> DataFrame:
+        start, old_start = _window_start(trips), _day_and_month(self.table.read(), F.min(self.table.date))
+        stale = all_months = trips.months() | self.table.months()
+        if start and old_start:
+            stale = {month for month in months if month >= start.month}
+            if start != old_start:
+                first, last = sorted((start.month, old_start.month))
+                stale |= {month for month in all_months if first <= month <= last}
+        self.table.replace_months(self._summarise(trips, stale, start), stale)
+
+    def _summarise(self, trips: MonthlyTable, months: set[int], start: Row | None) -> DataFrame:
+        raw_trips = trips.read([month for month in months if start and month >= start.month])
         fact = star.unlabelled_facts(staging.stg_cycle_hire(raw_trips, self._stations))
+        since = F.date_from_unix_date(F.lit(start.day if start else None))
         return summaries.route_popularity(summaries.trip_measures(fact), self._stations, since)

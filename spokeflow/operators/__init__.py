@@ -1,5 +1,5 @@
 """Transforms from DataFrames to DataFrames. They know neither paths nor table names.
 
-No join carries a broadcast hint. Spark broadcasts the station list because it finds it smaller than
-`spark.sql.autoBroadcastJoinThreshold`; beyond that it shuffles, and adaptive execution splits hot keys.
+Most only describe a plan. Those that iterate, reuse an intermediate result, or choose their plan by the data
+run Spark jobs when they are called.
 """

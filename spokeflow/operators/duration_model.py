@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.dates import hour_of, is_weekend
+from spokeflow.functions.joins import look_up
 from spokeflow.operators.routes import ROUTE, with_distance
 from spokeflow.operators.star import MAX_TRIP_SECONDS, MIN_TRIP_SECONDS, routed_trips
 from spokeflow.sources.scratch import checkpointed
@@ -80,7 +81,7 @@ class DurationModel:
         bounded = F.least(F.greatest(seconds, F.lit(MIN_TRIP_SECONDS)), F.lit(MAX_TRIP_SECONDS))
         return (
             _with_route_features(_with_kind_of_day(trips), stations)
-            .join(self.corrections, list(ROUTE), "left")
+            .transform(look_up, self.corrections, list(ROUTE))
             .select(*trips.columns, bounded.alias("predicted_seconds"))
         )
 

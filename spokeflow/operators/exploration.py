@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.dates import hour_of
+from spokeflow.functions.joins import look_up
 
 YEAR_10000_MICROS = 253_402_300_800_000_000
 
@@ -22,7 +23,7 @@ def enriched_trips(fact: DataFrame, stations: DataFrame) -> DataFrame:
     names = stations.select(F.col("station_id").alias("start_station_id"), "station_name")
     return (
         fact.where((start > 0) & (start < YEAR_10000_MICROS))
-        .join(names, "start_station_id", "left")
+        .transform(look_up, names, "start_station_id")
         .select(
             "rental_id",
             "trip_start",

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, midnight_micros
+from spokeflow.functions.joins import look_up
 from spokeflow.functions.numbers import per_dock
 from spokeflow.operators.medians import exact_median
 from spokeflow.operators.star import dated_trips
@@ -110,7 +111,7 @@ def station_daily_swing(fact: DataFrame, stations: DataFrame) -> DataFrame:
     lowest, highest = F.least("lowest", F.lit(0)), F.greatest("highest", F.lit(0))
     return (
         daily_balance(dock_events(fact), "station_id")
-        .join(stations.select("station_id", "docks_count"), "station_id", "left")
+        .transform(look_up, stations.select("station_id", "docks_count"), "station_id")
         .select(
             "station_id",
             "date",

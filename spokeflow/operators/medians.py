@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeflow.functions.joins import look_up
 from spokeflow.functions.numbers import int_div
 
 BUCKETS_PER_DOUBLING = 256
@@ -30,5 +31,5 @@ def exact_median(rows: DataFrame, key: str, value: str) -> DataFrame:
         .select("*", F.posexplode(F.array(int_div(size - 1, 2), int_div(size, 2))).alias("middle", "position"))
     )
     middle_buckets = _holding_position(histogram, [key, "middle"], "bucket").select(key, "bucket", "middle", "position")
-    candidates = bucketed.groupBy(key, "bucket", value).count().join(middle_buckets, [key, "bucket"])
+    candidates = look_up(bucketed.groupBy(key, "bucket", value).count(), middle_buckets, [key, "bucket"], "inner")
     return _holding_position(candidates, [key, "middle"], value).groupBy(key).agg(F.avg(value).alias("median"))

@@ -13,6 +13,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeflow.functions.joins import look_up
 from spokeflow.functions.numbers import percent, total
 from spokeflow.operators.ranking import top_per_group
 
@@ -116,7 +117,7 @@ def _mark_rejections(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame,
         if lookup is None:
             flags.append(rule.rejects())
         else:
-            marked = marked.join(lookup.toDF(match), F.col(rule.column) == F.col(match), "left")
+            marked = look_up(marked, lookup.toDF(match), F.col(rule.column) == F.col(match))
             flags.append(rule.rejects(F.col(match).isNotNull()))
     return marked, flags
 

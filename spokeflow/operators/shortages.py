@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.functions.dates import MICROS_PER_HOUR, epoch_hour
+from spokeflow.functions.joins import look_up
 from spokeflow.functions.numbers import int_div, total
 from spokeflow.operators.fleet import consecutive_rides
 from spokeflow.operators.timelines import Running
@@ -80,11 +81,11 @@ def _spells(changes: DataFrame, stations: DataFrame) -> DataFrame:
     turns = checkpointed(
         Running("station_id", "instant", F.col("change"), F.sum)
         .per_instant(changes)
-        .join(stations.select("station_id", "docks_count"), "station_id")
+        .transform(look_up, stations.select("station_id", "docks_count"), "station_id")
         .withColumn("state", _state(stock_before + F.col("now")))
         .where(F.col("state") != _state(stock_before))
         .withColumn("hour", epoch_hour("instant"))
-        .join(_network_clock(changes), "hour")
+        .transform(look_up, _network_clock(changes), "hour")
         .select("station_id", "instant", "state", *readings)
     )
     return (
@@ -135,7 +136,7 @@ def unmet_demand_estimate(fact: DataFrame, stations: DataFrame) -> DataFrame:
     lost = F.coalesce(sum(F.col(part) * F.col(f"share_{part}") for part in DAY_PARTS), F.lit(0.0))
     return (
         spells.where(F.col("state") != AVAILABLE)
-        .join(_demand_shares(changes, spells), ["station_id", "state"], "left")
+        .transform(look_up, _demand_shares(changes, spells), ["station_id", "state"])
         .select(
             "station_id",
             "state",

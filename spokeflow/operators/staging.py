@@ -1,8 +1,9 @@
-"""Cleaning of the raw tables. No step shuffles, drops or multiplies trips, and all work on streams."""
+"""Cleaning of the raw tables. No step drops or multiplies trips, and all work on streams."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.functions.joins import look_up
 from spokeflow.functions.names import name_key, trimmed
 
 SIDES = ("start", "end")
@@ -39,16 +40,11 @@ def repair_station_key(rows: DataFrame, stations: DataFrame, id_column: str, nam
     # Both lookups have provably unique keys, so the optimizer drops them when the id goes unused.
     listed = stations.select(F.col("station_id").alias("listed_id")).distinct()
     named = stations_by_name(stations).withColumnRenamed("station_id", "named_id")
+    rows = look_up(rows, listed, F.col(id_column) == F.col("listed_id"))
     # Names are normalised only on the few rows whose id failed.
-    fallback_key = F.when(F.col("listed_id").isNull(), name_key(name_column))
-    return (
-        rows.join(listed, F.col(id_column) == F.col("listed_id"), "left")
-        .join(named, fallback_key == F.col("name_key"), "left")
-        .withColumns(
-            {id_column: F.coalesce("listed_id", "named_id"), f"{id_column}_replaced": F.col("named_id").isNotNull()}
-        )
-        .drop("listed_id", "name_key", "named_id")
-    )
+    rows = look_up(rows, named, F.when(F.col("listed_id").isNull(), name_key(name_column)) == F.col("name_key"))
+    repairs = {id_column: F.coalesce("listed_id", "named_id"), f"{id_column}_replaced": F.col("named_id").isNotNull()}
+    return rows.withColumns(repairs).drop("listed_id", "name_key", "named_id")
 
 
 def convert_times(raw_trips: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.dates import calendar, date_of
 from spokeflow.functions.geo import is_usable_position
+from spokeflow.functions.joins import look_up
 from spokeflow.functions.names import full_area
 from spokeflow.functions.numbers import total
 from spokeflow.operators.staging import SIDES, STATION_ATTRIBUTES
@@ -78,7 +79,7 @@ def label_ends(rows: DataFrame, stations: DataFrame, **labels: Column) -> DataFr
     for side in SIDES:
         key = f"{side}_station_id"
         columns = [label.alias(f"{side}_{name}") for name, label in labels.items()]
-        rows = rows.join(stations.select(F.col("station_id").alias(key), *columns), key, "left")
+        rows = look_up(rows, stations.select(F.col("station_id").alias(key), *columns), key)
     return rows
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokeflow.functions.dates import year_month
+from spokeflow.functions.joins import look_up
 from spokeflow.sources import folders
 
 PARTITION_COLUMN = "year_month"
@@ -63,13 +64,14 @@ class MonthlyTable:
             self._write(self._clustered(rows), "dynamic")
             return
         self.recover()
-        # Partitioned once for both joins. Spark also cannot cache the sorted output of a stream without this.
+        # Spark fails to cache the sorted output of a streaming aggregation unless it is shuffled first.
         rows = rows.repartition(*key).persist()
         try:
             months = self._months_of(rows)
             if months and not key_fixes_month:
                 months |= self._months_of(self._stored_with_keys_of(rows, key))
-            self.replace_months(self.read(months).join(rows, list(key), "left_anti").unionByName(rows), months)
+            kept = look_up(self.read(months), rows.select(*key), list(key), "left_anti")
+            self.replace_months(kept.unionByName(rows), months)
         finally:
             rows.unpersist()
 
@@ -104,7 +106,8 @@ class MonthlyTable:
     def _stored_with_keys_of(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Keys mostly rise with time, so their range lets the scan skip most of the table."""
         lowest, highest = rows.agg(F.min(key[0]), F.max(key[0])).first()
-        return self.read().where(F.col(key[0]).between(lowest, highest)).join(rows, list(key), "left_semi")
+        in_range = self.read().where(F.col(key[0]).between(lowest, highest))
+        return look_up(in_range, rows.select(*key), list(key), "left_semi")
 
     def _months_of(self, rows: DataFrame) -> set[int]:
         return {month for (month,) in rows.select(self._month).distinct().collect()}

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.dates import MICROS_PER_HOUR, epoch_hour
+from spokeflow.functions.joins import look_up
 from spokeflow.functions.numbers import per_dock
 from spokeflow.operators.fleet import dock_events
 from spokeflow.operators.staging import SIDES, repair_station_key
@@ -21,7 +22,7 @@ def station_hourly_flow(fact: DataFrame, stations: DataFrame) -> DataFrame:
         .groupBy("station_id", hour_start.alias("hour_start"))
         .agg(F.count_if(F.col("change") > 0).alias("inflow"), F.count_if(F.col("change") < 0).alias("outflow"))
         .withColumn("net_flow", F.col("inflow") - F.col("outflow"))
-        .join(stations.select("station_id", "docks_count"), "station_id", "left")
+        .transform(look_up, stations.select("station_id", "docks_count"), "station_id")
         .withColumn("net_per_dock", per_dock(F.col("net_flow")))
         .drop("docks_count")
     )
@@ -34,7 +35,7 @@ def bike_positions(fact: DataFrame, stations: DataFrame) -> DataFrame:
         fact.dropna(subset=["bike_id", "trip_end_ts", "end_station_id"])
         .groupBy("bike_id")
         .agg(F.bitwise_not(latest["inverted_id"]).alias("station_id"), latest["trip_end_ts"].alias("docked_at"))
-        .join(stations, "station_id", "left")
+        .transform(look_up, stations.select("station_id", "station_name"), "station_id")
         .select("bike_id", "station_id", "station_name", "docked_at")
     )
 

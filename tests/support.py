@@ -12,9 +12,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from spokeflow.functions.joins import BROADCAST_LIMIT_SETTING
 from spokeflow.sources.inputs import SCHEMAS
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def sample_dir(scale: str) -> str:

@@ -13,8 +13,9 @@ from spokeflow.functions.names import WHITE_SPACE
 from spokeflow.operators.medians import exact_median
 from spokeflow.operators.timelines import Running
 from spokeflow.plans import analytics, diagnostics, fleet, models, routes, stations
-from tests.datasets import BICYCLE
-from tests.support import assert_same, rows_of, run_sql, sample_dir, station, trip
+from spokeflow.plans.catalog import QUERIES, sql_of
+from tests.datasets import BICYCLE, messy
+from tests.support import assert_same, rows_of, run_sql, sample_dir, station, trip, write_inputs
 
 
 @pytest.mark.parametrize("combine, naive", [(F.max, max), (F.sum, sum)])
@@ -34,6 +35,12 @@ def test_running_figures(spark, combine, naive, hot_rows):
     assert set(rows_of(running.per_row(frame))) == {(*row, before[row[:2]]) for row in rows}
 
 
+def test_timelines_of_a_bike_with_a_third_of_all_trips(spark, tmp_path):
+    folder = write_inputs(tmp_path, messy(seed=3, size=5 * Running.hot_rows))
+    for name in ("bike_relocations", "station_dwell_times", "trip_time_conflicts"):
+        assert_same(QUERIES[name](spark, folder), run_sql(folder, sql_of(name)))
+
+
 def test_exact_median(spark):
     rng = random.Random(2)
     groups = [[0.0], [0.0, 1e9], [5.0] * 100, [1000 + n / 1e6 for n in range(500)], [1.0, 1.0, 2.0, 2.0]]

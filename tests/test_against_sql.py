@@ -7,10 +7,10 @@ import pytest
 from spokeflow.plans.catalog import QUERIES, sql_of
 from spokeflow.sources.inputs import LANDMARKS, RULES, STATIONS
 from tests import datasets
-from tests.support import assert_same, run_sql, sample_dir, write_inputs
+from tests.support import NO_BROADCASTS, assert_same, run_sql, sample_dir, write_inputs
 
 # The messy tables are also queried far from UTC, and with the joins that a large station list would get.
-UNUSUAL_SETTINGS = {"spark.sql.session.timeZone": "Pacific/Chatham", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+UNUSUAL_SETTINGS = {"spark.sql.session.timeZone": "Pacific/Chatham", **NO_BROADCASTS}
 
 
 @pytest.fixture(scope="module")

@@ -5,19 +5,25 @@ from types import SimpleNamespace
 
 import pytest
 
+from spokeflow.functions.joins import BROADCAST_LIMIT_SETTING
+from spokeflow.operators import staging, star
 from spokeflow.plans import analytics, diagnostics, exploration, models, routes, stations, utilization
 from spokeflow.plans.catalog import QUERIES
+from spokeflow.sources.inputs import TRIPS, read_source
 from spokeflow.sources.scratch import shared_folder
-from tests.support import sample_dir
+from tests.support import NO_BROADCASTS, sample_dir
 
 
 @pytest.fixture
 def plan_of(spark, capsys):
-    def explain(query, **settings: str) -> str:
+    def explain(query, settings=None, run: bool = False) -> str:
         session = spark.newSession()
-        for setting, value in {"maxMetadataStringLength": "2000", **settings}.items():
-            session.conf.set(f"spark.sql.{setting}", value)
-        query(session, sample_dir("sf0.01")).explain()
+        for setting, value in {"spark.sql.maxMetadataStringLength": "2000", **(settings or {})}.items():
+            session.conf.set(setting, value)
+        result = query(session, sample_dir("sf0.01"))
+        if run:
+            result.toArrow()
+        result.explain()
         return capsys.readouterr().out
 
     return explain
@@ -82,7 +88,24 @@ def test_an_unused_end_is_not_resolved(plan_of):
 
 def test_stations_are_broadcast_only_while_they_are_small(plan_of):
     assert "SortMergeJoin" not in plan_of(models.fact_trips)
-    assert "Broadcast" not in plan_of(models.fact_trips, autoBroadcastJoinThreshold="100")
+    assert "Broadcast" not in plan_of(models.fact_trips, {**NO_BROADCASTS, BROADCAST_LIMIT_SETTING: "100"})
+
+
+def test_hot_keys_are_split_in_every_join_when_stations_are_too_many_to_broadcast(plan_of):
+    tiny_partitions = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+
+    def fact_from_many_files(session, folder):
+        listed = models.dim_stations(session, folder)
+        trips = read_source(session, folder, TRIPS).repartition(8, "rental_id")
+        return star.fact_trips(staging.stg_cycle_hire(trips, listed), listed)
+
+    assert plan_of(fact_from_many_files, {**NO_BROADCASTS, **tiny_partitions}, run=True).count("Join(skew=true)") == 6
 
 
 def test_top_rows_per_group_are_picked_before_the_shuffle(plan_of):
