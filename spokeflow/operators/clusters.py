@@ -1,5 +1,7 @@
 """Types of station, by k-means on the hours at which their bikes leave."""
 
+from itertools import islice
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,6 +13,8 @@ from spokeflow.sources.scratch import checkpointed
 
 HOURS = range(24)
 MAX_ITERATIONS = 300
+# A single run can settle on a few outliers, or leave a cluster empty.
+RUNS_COMPARED = 3
 MAX_ATTEMPTS = 20
 
 
@@ -34,16 +38,16 @@ def _distance(point: Column | str, other: Column | str) -> Column:
 
 
 def _assign(profiles: DataFrame, k: int) -> DataFrame:
-    """Add `cluster_id`, using all `k` ids. K-means runs until no station moves, and again if a cluster dies out."""
+    """Add `cluster_id` from the best of a few k-means runs. Each goes on until no station moves."""
     if k < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     profiles = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    for seed in range(MAX_ATTEMPTS):
-        k_means = KMeans(predictionCol="cluster_id", k=k, maxIter=MAX_ITERATIONS, tol=0.0)
-        model = k_means.setInitSteps(k).setSeed(seed).fit(profiles)
-        if all(model.summary.clusterSizes):
-            return model.transform(profiles)
-    raise RuntimeError(f"K-means left one of {k} clusters empty in each of {MAX_ATTEMPTS} attempts")
+    k_means = KMeans(predictionCol="cluster_id", k=k, initSteps=k, maxIter=MAX_ITERATIONS, tol=0.0)
+    models = (k_means.setSeed(seed).fit(profiles) for seed in range(MAX_ATTEMPTS))
+    candidates = list(islice((model for model in models if all(model.summary.clusterSizes)), RUNS_COMPARED))
+    if not candidates:
+        raise RuntimeError(f"K-means left one of {k} clusters empty in each of {MAX_ATTEMPTS} attempts")
+    return min(candidates, key=lambda model: model.summary.trainingCost).transform(profiles)
 
 
 def station_usage_clusters(fact: DataFrame, k: int = 4) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Demand forecasts, backtested on the latest weeks of trips.
+"""Demand forecasts, for the coming weeks or, as a backtest, for the latest weeks of trips.
 
 A forecast is a level times a weekly pattern. The level is the network's recent trips per week, scaled by how
 demand moved over the same season of earlier years. The pattern is each weekday's and key's share of the trips,
-with older weeks fading. Both come from one table of daily counts, and only from days before the test period.
+with older weeks fading. Both come from one table of daily counts, and only from days before the forecast period.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from spokeflow.functions.numbers import int_div, total
 from spokeflow.operators.star import dated_trips
 from spokeflow.sources.scratch import checkpointed
 
-TEST_DAYS = 28
+FORECAST_DAYS = 28
 LEVEL_DAYS = 112
 PATTERN_HALF_LIFE_WEEKS = 8
 # Whole weeks, so that earlier years line up by weekday.
@@ -22,59 +22,63 @@ YEAR_DAYS = 364
 SEASON_PRIOR_TRIPS = 1
 
 
-def _weekly_level(history_days: int, test_days: int) -> Column:
-    """Aggregate over training counts, where `age` 1 is the last training day: trips per week to expect."""
-    age, trips = F.col("age"), F.col("actual_trips")
+def _weekly_level(history_days: int, days: int) -> Column:
+    """Aggregate over training counts, where `age` 1 is the last training day: trips per week in the next `days`."""
+    age, trips = F.col("age"), F.col("trips")
     recent = total(F.when(age <= LEVEL_DAYS, trips)) / min(max(history_days, 1), LEVEL_DAYS)
-    years_ago = int_div(age + test_days - 1, YEAR_DAYS)
+    years_ago = int_div(age + days - 1, YEAR_DAYS)
     age_then = age - years_ago * YEAR_DAYS
     comparable = years_ago.between(1, (history_days - LEVEL_DAYS) // YEAR_DAYS)
     leading_up = total(F.when(comparable & age_then.between(1, LEVEL_DAYS), trips)) / LEVEL_DAYS
-    following = total(F.when(comparable & (age_then < 1), trips)) / test_days
+    following = total(F.when(comparable & (age_then < 1), trips)) / days
     return 7 * recent * (following + SEASON_PRIOR_TRIPS) / (leading_up + SEASON_PRIOR_TRIPS)
 
 
-def _backtest(trips: DataFrame, series: DataFrame, test_days: int) -> DataFrame:
-    """Actual and predicted trips on each test date for every value in the one column of `series`."""
-    (key,) = series.columns
-    day = F.unix_date("trip_start").alias("day")
-    counts = checkpointed(trips.groupBy(day, key).agg(F.count("*").alias("actual_trips")))
-    first_day, last_day = counts.agg(F.min("day"), F.max("day")).first()
-    if last_day is None:
-        series, first_day, last_day = series.limit(0), 0, 0
-    first_test_day = last_day - test_days + 1
-    history_days = first_test_day - first_day
+def _forecast(trips: DataFrame, series: DataFrame, days: int, backtest: bool) -> DataFrame:
+    """Actual and predicted trips on each of `days` dates for every value in the one column of `series`."""
+    if not 0 < days <= YEAR_DAYS - LEVEL_DAYS:
+        raise ValueError(f"A forecast covers 1 to {YEAR_DAYS - LEVEL_DAYS} days")
+    (key,), day = series.columns, F.col("day")
+    counts = checkpointed(trips.groupBy(F.unix_date("trip_start").alias("day"), key).agg(F.count("*").alias("trips")))
+    # A start at the epoch comes from a reset clock, and says nothing about how long the history is.
+    earliest, latest = counts.agg(F.coalesce(F.min(F.when(day > 0, day)), F.min(day)), F.max(day)).first()
+    if latest is None:
+        series, earliest, latest = series.limit(0), 0, 0
+    first_day = latest + 1 - (days if backtest else 0)
+    history_days = first_day - earliest
 
-    training = counts.where(F.col("day") < first_test_day).withColumn("age", first_test_day - F.col("day"))
+    training = counts.where(day < first_day).withColumn("age", first_day - day)
     weeks_ago = int_div(F.col("age") - 1, 7)
     # An incomplete oldest week would favour some weekdays.
     in_whole_week = weeks_ago < max(history_days // 7, 1)
-    weight = total(F.when(in_whole_week, F.col("actual_trips") * F.pow(0.5, weeks_ago / PATTERN_HALF_LIFE_WEEKS)))
-    trips_per_weight = training.agg(F.try_divide(_weekly_level(history_days, test_days), weight)).scalar()
-    weekday = F.pmod("day", F.lit(7))
+    weight = total(F.when(in_whole_week, F.col("trips") * F.pow(0.5, weeks_ago / PATTERN_HALF_LIFE_WEEKS)))
+    trips_per_weight = training.agg(F.try_divide(_weekly_level(history_days, days), weight)).scalar()
+    weekday = F.pmod(day, F.lit(7))
     pattern = training.groupBy(key, weekday.alias("weekday")).agg(weight.alias("weight"))
     return (
-        series.withColumn("day", F.explode(F.sequence(F.lit(first_test_day), F.lit(last_day))))
+        series.withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(first_day + days - 1))))
         .withColumn("weekday", weekday)
         .join(pattern, [key, "weekday"], "left")
-        .join(counts.where(F.col("day") >= first_test_day), [key, "day"], "left")
+        .join(counts.where(day >= first_day), [key, "day"], "left")
         .select(
             key,
-            F.date_from_unix_date("day").alias("date"),
-            F.coalesce("actual_trips", F.lit(0)).alias("actual_trips"),
+            F.date_from_unix_date(day).alias("date"),
+            F.when(day <= latest, F.coalesce("trips", F.lit(0))).alias("actual_trips"),
             F.coalesce(F.col("weight") * trips_per_weight, F.lit(0.0)).alias("predicted_trips"),
         )
     )
 
 
-def hourly_demand_forecast(fact: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
-    """Network-wide departures, predicted and actual, in every hour of the last `test_days` dates."""
+def hourly_demand_forecast(fact: DataFrame, days: int = FORECAST_DAYS, backtest: bool = True) -> DataFrame:
+    """Network-wide departures in every hour of the last `days` dates or, without `backtest`, of the next."""
     trips = dated_trips(fact).withColumn("trip_hour", hour_of("trip_start_ts"))
     hours = fact.sparkSession.range(0, 24, numPartitions=1).toDF("trip_hour")
-    return _backtest(trips, hours, test_days).select("date", "trip_hour", "actual_trips", "predicted_trips")
+    return _forecast(trips, hours, days, backtest).select("date", "trip_hour", "actual_trips", "predicted_trips")
 
 
-def station_demand_forecast(fact: DataFrame, stations: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
-    """Every listed station's departures, predicted and actual, on each of the last `test_days` dates."""
+def station_demand_forecast(
+    fact: DataFrame, stations: DataFrame, days: int = FORECAST_DAYS, backtest: bool = True
+) -> DataFrame:
+    """Every listed station's departures on each of the last `days` dates or, without `backtest`, of the next."""
     trips = dated_trips(fact).withColumnRenamed("start_station_id", "station_id")
-    return _backtest(trips, stations.select("station_id"), test_days)
+    return _forecast(trips, stations.select("station_id"), days, backtest)

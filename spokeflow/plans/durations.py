@@ -27,7 +27,7 @@ DURATION_KPIS_SQL = f"""
 WITH observations AS ({HOURLY_DURATIONS_SQL}),
 years AS (
     SELECT year, count(DISTINCT month) AS months, median(duration_min) AS median,
-           100 * avg((duration_min > 30)::INT) AS pct_over, avg(duration_min::DECIMAL(9, 2)) AS mean
+           100 * sum((duration_min > 30)::INT) / count(*) AS pct_over, avg(duration_min::DECIMAL(9, 2)) AS mean
     FROM observations GROUP BY year
 ),
 latest AS (SELECT * FROM years WHERE months = 12 ORDER BY year DESC LIMIT 1),
@@ -38,7 +38,7 @@ SELECT pct_within_30, median_minutes, latest.year AS latest_full_year, latest.me
        latest.pct_over - previous.pct_over AS pct_over_30_change,
        longest.year AS top_year, longest.mean AS top_year_minutes
 FROM (
-    SELECT 100 * avg((duration_min <= 30)::INT) AS pct_within_30, median(duration_min) AS median_minutes
+    SELECT 100 * sum((duration_min <= 30)::INT) / count(*) AS pct_within_30, median(duration_min) AS median_minutes
     FROM observations
 )
 LEFT JOIN latest ON true LEFT JOIN previous ON true LEFT JOIN longest ON true

@@ -24,14 +24,20 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str, one_in: int = 100
     return sketches.approx_frequent_routes(fact, one_in)
 
 
-def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Network-wide departures per hour, forecast for the last four weeks from the trips before them."""
-    return forecasts.hourly_demand_forecast(timed_trips(spark, data_dir))
+def hourly_demand_forecast(spark: SparkSession, data_dir: str, backtest: bool = True) -> DataFrame:
+    """Network-wide departures per hour, forecast for the last four weeks from the trips before them.
 
+    Without `backtest`, the coming four weeks are forecast from all trips.
+    """
+    return forecasts.hourly_demand_forecast(timed_trips(spark, data_dir), backtest=backtest)
 
-def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's daily departures, forecast for the last four weeks from the trips before them."""
-    return forecasts.station_demand_forecast(*resolved_trips(spark, data_dir))
+
+def station_demand_forecast(spark: SparkSession, data_dir: str, backtest: bool = True) -> DataFrame:
+    """Each station's daily departures, forecast for the last four weeks from the trips before them.
+
+    Without `backtest`, the coming four weeks are forecast from all trips.
+    """
+    return forecasts.station_demand_forecast(*resolved_trips(spark, data_dir), backtest=backtest)
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:

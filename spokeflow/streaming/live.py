@@ -62,8 +62,13 @@ def _keep_current(
 ) -> LiveTable:
     """After each batch, upsert the rows of an aggregation that the batch has changed."""
     table = MonthlyTable(warehouse.spark, warehouse.path(LIVE, name), changes.schema, date)
-    writer = changes.writeStream.outputMode("update")
-    writer = writer.foreachBatch(lambda rows, _batch_id: table.upsert(rows, key, key_fixes_month))
+
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        # A batch comes in a session without adaptive execution. The union moves it to the table's session,
+        # where writes are rebalanced into well-sized files.
+        table.upsert(table.read(months=[]).unionByName(batch), key, key_fixes_month)
+
+    writer = changes.writeStream.outputMode("update").foreachBatch(upsert)
     return LiveTable([_start(writer, warehouse, name, interval)], table.read)
 
 

@@ -1,6 +1,7 @@
 """Estimates are as accurate as they claim to be, and models never see the period they are judged on."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -93,6 +94,12 @@ def test_a_steady_weekly_pattern_is_forecast_exactly(spark, inputs):
         forecast = result_of(query, spark, inputs(trips))
         assert forecast.predicted_trips.tolist() == pytest.approx(forecast.actual_trips.tolist())
 
+        coming = result_of(partial(query, backtest=False), spark, inputs([*trips, trip(2, start=0)]))
+        per_day = coming.groupby("date").predicted_trips.sum()
+        assert coming.actual_trips.isna().all()
+        assert list(per_day.index) == list(pd.date_range(days[-1] + DAY, periods=28))
+        assert per_day.tolist() == pytest.approx([1 + day.weekday() for day in per_day.index])
+
 
 def test_the_duration_model_beats_the_median(spark):
     trips = valid_trips(sample_dir("sf0.001")).dropna(subset=ROUTE)

@@ -47,6 +47,13 @@ def test_late_files_restarts_and_replays(inputs, warehouse, table):
         assert_same(Quarantine(warehouse, LIVE).table.read(), unassignable)
 
 
+def test_a_small_month_is_stored_as_one_file(inputs, warehouse):
+    source = inputs([trip(day, f"2022-01-{day}") for day in range(10, 30)])
+    assert len(live.hourly_counts(warehouse, source).wait().inputFiles()) == 1
+    add_file(source, TRIPS, [trip(day, f"2022-02-{day}") for day in range(10, 28)])
+    assert len(live.hourly_counts(warehouse, source).wait().inputFiles()) == 2
+
+
 def test_a_file_with_an_old_time_stamp_is_not_passed_over(inputs, warehouse):
     source = inputs([trip(1, "2022-01-01")])
     live.fact_trips(warehouse, source).wait()
