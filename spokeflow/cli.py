@@ -2,9 +2,12 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import fields
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -61,7 +64,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run one query straight from the source, and print its first rows or store them all."""
-    result = QUERIES[args.name](spark, args.source)
+    result = QUERIES[args.name](spark, args.source, **dict(args.parameters))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -69,10 +72,24 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _parameter(assignment: str) -> tuple[str, object]:
+    """Read NAME=VALUE, where the value is a number, true, false, a date like 2022-06-01, or else text."""
+    name, _, text = assignment.partition("=")
+    for parse in (json.loads, date.fromisoformat):
+        with suppress(ValueError):
+            return name, parse(text)
+    return name, text
+
+
+def _parameters_of(query: str) -> list[str]:
+    _spark, _data_dir, *names = inspect.signature(QUERIES[query]).parameters
+    return names
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spokeflow", description="Bike-share analytics on Spark")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="List the queries.")
+    commands.add_parser("list", help="List the queries and their parameters.")
 
     def add_command(name: str, run, has_target: bool = True) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -98,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = add_command("query", _query, has_target=False)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
+    query.add_argument("--set", dest="parameters", action="append", default=[], type=_parameter, metavar="NAME=VALUE")
     query.add_argument("--output", help="new folder in which to store the result as Parquet")
     query.add_argument("--rows", type=int, default=20, help="rows to print without --output")
     return parser
@@ -105,11 +123,14 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. Returns 0, or `EXIT_GATE_CLOSED` when validation held back the analytics tables."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "list":
         for name, query in QUERIES.items():
-            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+            print(f"{name}({', '.join(_parameters_of(name))}): {inspect.getdoc(query).splitlines()[0]}")
         return 0
+    if args.command == "query" and (unknown := dict(args.parameters).keys() - _parameters_of(args.name)):
+        parser.error(f"{args.name} has no parameter {', '.join(sorted(unknown))}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spokeflow").setLevel(logging.INFO)
     return args.run(create_session(), args)

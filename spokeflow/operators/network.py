@@ -13,6 +13,8 @@ from spokeflow.operators.routes import one_way_trips
 from spokeflow.sources.scratch import checkpointed
 
 STEPS_PER_CHECKPOINT = 7
+# Each jump doubles the distance covered, so this many outlast any path.
+MAX_JUMPS = 64
 
 
 def _edges(fact: DataFrame) -> DataFrame:
@@ -129,11 +131,13 @@ def station_zones(fact: DataFrame, stations: DataFrame) -> DataFrame:
     station, partner, onward = F.col("station_id"), F.col("partner"), F.col("onward")
     rooted = F.when(onward == station, F.least(station, partner)).otherwise(partner)
     links = _with_partners_partner(checkpointed(strongest_ties(fact))).select(station, rooted.alias("partner"))
-    while True:
+    for _ in range(MAX_JUMPS):
         jumped = _with_partners_partner(links)
         links = checkpointed(jumped.select(station, onward.alias("partner"), (onward != partner).alias("moved")))
-        if not links.where("moved").count():
+        if links.where("moved").isEmpty():
             break
+    else:
+        raise RuntimeError("The ties between stations form a circle")
     roots = stations.join(links, "station_id", "left").select(station, F.coalesce(partner, station).alias("root"))
     zone = Window.partitionBy("root")
     return roots.select(station, F.min(station).over(zone).alias("zone_id"), F.count("*").over(zone).alias("zone_size"))

@@ -11,6 +11,7 @@ from spokeflow.jobs import analytics, dashboard, load, models, refresh
 from spokeflow.operators import suites
 from spokeflow.operators.quality import key_profile
 from spokeflow.operators.updates import with_updates_appended
+from spokeflow.operators.utilization import MORNING_PEAK_HOUR
 from spokeflow.plans import analytics as summaries
 from spokeflow.plans import durations, routes, stations, trends, utilization
 from spokeflow.plans._sql import on_trips
@@ -169,9 +170,27 @@ BUILD_ANALYTICS_LAYER_SQL = " UNION ALL ".join(
 
 
 def refresh_dashboard_data(
-    spark: SparkSession, data_dir: str, settings: dashboard.DashboardSettings = dashboard.DashboardSettings()
+    spark: SparkSession,
+    data_dir: str,
+    hour: int = MORNING_PEAK_HOUR,
+    year_month: int | None = None,
+    n: int = 10,
+    areas: int = 5,
 ) -> DataFrame:
-    """Store the data behind every dashboard panel from stored analytics tables, and count its rows."""
+    """Store the data behind every dashboard panel from stored analytics tables, and count its rows.
+
+    `n` is the length of all station lists. The job itself can set each panel apart.
+    """
+    settings = dashboard.DashboardSettings(
+        route_hour=hour,
+        flow_hour=hour,
+        flow_month=year_month,
+        busiest_stations=n,
+        busiest_areas=areas,
+        matrix_size=n,
+        quietest_stations=n,
+        flow_stations=n,
+    )
     warehouse = _with_star_schema(spark, data_dir)
     analytics.build_analytics_layer(warehouse)
     datasets = dashboard.refresh_dashboard_data(warehouse, read_source(spark, data_dir, LANDMARKS), settings)

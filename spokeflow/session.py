@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Lets Spark drop a checkpoint of this session once nothing uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The tables share most of their steps. These two let them share the compiled code as well.
     "spark.sql.codegen.useIdInClassName": "false",

@@ -7,7 +7,9 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -94,10 +96,11 @@ def _sort_key(value) -> tuple:
     return (0, 0) if value is None else (1, value)
 
 
-def _agree(one, other) -> bool:
-    if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=1e-10, abs_tol=1e-10) or (math.isnan(one) and math.isnan(other))
-    return one == other
+def _comparable(table: pa.Table) -> pa.Table:
+    """Timestamps as numbers, and rows in an order in which exact columns take precedence over floats."""
+    columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns]
+    order = sorted(table.column_names, key=lambda name: pa.types.is_floating(table[name].type))
+    return pa.table(columns, table.column_names).sort_by([(name, "ascending") for name in order])
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -109,5 +112,11 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
 
     assert columns(actual) == columns(expected), f"{columns(actual)} instead of {columns(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
-    for found, wanted in zip(rows_of(actual), rows_of(expected)):
-        assert all(map(_agree, found, wanted)), f"{found} instead of {wanted}"
+    actual, expected = _comparable(actual), _comparable(expected)
+    for name, found, wanted in zip(actual.column_names, actual.columns, expected.columns):
+        if pa.types.is_floating(found.type):
+            agree = np.isclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-11, atol=1e-11, equal_nan=True)
+        else:
+            agree = pc.equal(found, wanted).fill_null(True).to_numpy()
+        wrong = np.flatnonzero(~agree | (found.is_null().to_numpy() != wanted.is_null().to_numpy()))[:1]
+        assert not len(wrong), f"{name}: {actual.take(wrong).to_pylist()} instead of {expected.take(wrong).to_pylist()}"

@@ -1,3 +1,5 @@
+import pytest
+
 from spokeflow import cli
 from spokeflow.plans.catalog import QUERIES
 from spokeflow.sources.warehouse import Warehouse
@@ -6,7 +8,7 @@ from tests.support import rows_of, trip, update
 
 def test_list_describes_every_query(capsys):
     assert cli.main(["list"]) == 0
-    assert [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+    assert [line.partition("(")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
 def test_query_prints_or_stores(spark, handmade_dir, tmp_path, capsys):
@@ -16,6 +18,14 @@ def test_query_prints_or_stores(spark, handmade_dir, tmp_path, capsys):
     assert rows_of(spark.read.parquet(str(tmp_path / "area"))) == [("North", 9)]
 
 
+def test_query_parameters(spark, handmade_dir, tmp_path):
+    query = ["query", "station_traffic_in_range", "--source", handmade_dir, "--output", str(tmp_path / "traffic")]
+    with pytest.raises(SystemExit):
+        cli.main([*query, "--set", "n=3"])
+    assert cli.main([*query, "--set", "first=2022-06-16", "--set", "last=2022-06-16"]) == 0
+    assert spark.read.parquet(str(tmp_path / "traffic")).groupBy().sum("trips_started").first() == (2,)
+
+
 def test_a_closed_gate_has_its_own_exit_status(spark, handmade_dir, tmp_path):
     assert cli.main(["refresh", "--source", handmade_dir, "--target", str(tmp_path)]) == cli.EXIT_GATE_CLOSED
     assert not (tmp_path / "analytics").exists()
