@@ -7,10 +7,22 @@ from spokeflow.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, midnigh
 from spokeflow.functions.joins import look_up
 from spokeflow.functions.numbers import per_dock
 from spokeflow.operators.medians import exact_median
-from spokeflow.operators.star import dated_trips
+from spokeflow.operators.star import valid_trips
 from spokeflow.operators.timelines import Running, daily_balance
 from spokeflow.sources.scratch import checkpointed
 
+# About 73,000 years. Beyond this, as at the ends of the 64-bit range, a time is a placeholder for "unknown",
+# and sums or differences of it would overflow.
+FARTHEST_MICROS = 2**61
+
+
+def _is_known(timestamp: str) -> Column:
+    return F.unix_micros(timestamp).between(-FARTHEST_MICROS, FARTHEST_MICROS)
+
+
+def _timed_trips(fact: DataFrame) -> DataFrame:
+    return valid_trips(fact).where(_is_known("trip_start_ts"))
+
 
 def consecutive_rides(fact: DataFrame) -> DataFrame:
     """Where and when each bike was left by one ride and found by its next. Stations may be null.
@@ -19,8 +31,8 @@ def consecutive_rides(fact: DataFrame) -> DataFrame:
     the latest end wins, then the smallest start and end station, nulls last.
     """
     trips = (
-        dated_trips(fact)
-        .where(F.col("bike_id").isNotNull() & F.col("trip_end_ts").isNotNull())
+        _timed_trips(fact)
+        .where(F.col("bike_id").isNotNull() & _is_known("trip_end_ts"))
         .withColumn("start", F.unix_micros("trip_start_ts"))
     )
     # The greatest of these is the ride that counts at the latest start. Inverting the ids makes the smallest win.
@@ -81,7 +93,7 @@ def peak_concurrent_trips(fact: DataFrame) -> DataFrame:
     A trip that runs past midnight starts afresh on the next date, which makes all dates independent.
     """
     departure, arrival = _departure_and_arrival()
-    spans = dated_trips(fact).select(
+    spans = _timed_trips(fact).select(
         departure.alias("departure"),
         arrival.alias("arrival"),
         (midnight_micros(F.col("trip_start")) + MICROS_PER_DAY).alias("midnight"),
@@ -103,7 +115,7 @@ def dock_events(fact: DataFrame) -> DataFrame:
         _event(departure, -1, F.col("start_station_id").alias("station_id")),
         _event(arrival, 1, F.col("end_station_id").alias("station_id")),
     )
-    return dated_trips(fact).select(F.inline(events)).where(F.col("station_id").isNotNull())
+    return _timed_trips(fact).select(F.inline(events)).where(F.col("station_id").isNotNull())
 
 
 def station_daily_swing(fact: DataFrame, stations: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ class Running:
         def plain(cold: DataFrame) -> DataFrame:
             instants = cold.select(self.key, self.instant, self.value.alias("now")).repartition(self.key)
             instants = instants.groupBy(self.key, self.instant).agg(self.combine("now").alias("now"))
-            return instants.withColumn("before", self._over_earlier("now", self.instant))
+            return instants.withColumn("before", self._over_earlier_rows(self.instant, self.key))
 
         return self._by_size(rows, plain, self._sliced)
 
@@ -52,7 +52,8 @@ class Running:
         """
 
         def plain(cold: DataFrame) -> DataFrame:
-            return cold.withColumn("before", self._over_earlier(self.value, self.instant))
+            earlier = Window.partitionBy(self.key).orderBy(self.instant).rangeBetween(Window.unboundedPreceding, -1)
+            return cold.withColumn("before", self.combine(self.value).over(earlier))
 
         def sliced(hot: DataFrame) -> DataFrame:
             return hot.distinct().join(self._sliced(hot).drop("now"), [self.instant, self.key], "left")
@@ -76,19 +77,19 @@ class Running:
         carried_in = (
             rows.groupBy("slice", self.key)
             .agg(self.combine("now").alias("now"))
-            .withColumn("now", self._over_earlier("now", "slice"))
+            .withColumn("now", self._over_earlier_rows("slice", self.key))
         )
         # A carried row has no instant, which sorts it to the front of its slice.
-        earlier = Window.partitionBy("slice", self.key).orderBy(self.instant).rowsBetween(Window.unboundedPreceding, -1)
         return (
             instants.unionByName(carried_in, allowMissingColumns=True)
-            .select(self.key, self.instant, "now", self.combine("now").over(earlier).alias("before"))
+            .withColumn("before", self._over_earlier_rows(self.instant, "slice", self.key))
             .where(F.col(self.instant).isNotNull())
+            .select(self.key, self.instant, "now", "before")
         )
 
-    def _over_earlier(self, value: Column | str, order: str) -> Column:
-        earlier = Window.partitionBy(self.key).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-        return self.combine(value).over(earlier)
+    def _over_earlier_rows(self, order: str, *group: str) -> Column:
+        earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return self.combine("now").over(earlier)
 
 
 def daily_balance(events: DataFrame, *keys: str) -> DataFrame:

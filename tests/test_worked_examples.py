@@ -156,6 +156,13 @@ def test_trips_under_way_at_midnight_count_on_both_dates(spark, inputs):
     ]
 
 
+@pytest.mark.parametrize("query", [fleet.station_dwell_times, fleet.peak_concurrent_trips, fleet.station_daily_swing])
+def test_placeholder_times_count_as_unknown_instead_of_overflowing(spark, inputs, query):
+    trips = [trip(1, "2022-01-01 08:00", origin=1, destination=2), trip(2, "2022-01-01 09:00", origin=2, destination=1)]
+    placeholders = [trip(3, None, start_date=time, end_date=time) for time in (-(2**63), 2**63 - 1)]
+    assert rows_of(query(spark, inputs(trips + placeholders))) == rows_of(query(spark, inputs(trips))) != []
+
+
 def test_an_overlap_is_found_across_months_and_absurd_values_do_not_overflow(spark, inputs):
     trips = [
         trip(1, "2022-01-01", 200 * 86_400),
