@@ -11,26 +11,50 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from spokeflow.jobs.audit import check_models, reconcile_analytics
 from spokeflow.jobs.dashboard import DashboardSettings, refresh_dashboard_data
 from spokeflow.jobs.incremental import DailySummaries, RoutePopularity, TripStore
-from spokeflow.jobs.refresh import full_refresh
+from spokeflow.jobs.refresh import RefreshReport, full_refresh, resume_from_core, resume_from_raw
 from spokeflow.plans.catalog import QUERIES
 from spokeflow.session import create_session
 from spokeflow.sources.inputs import LANDMARKS, STATIONS, TRIPS, UPDATES, read_source
+from spokeflow.sources.scratch import checkpointed
 from spokeflow.sources.shards import DEFAULT_FORMAT, TRANSFER_FORMATS
-from spokeflow.sources.warehouse import Warehouse
+from spokeflow.sources.warehouse import ANALYTICS, CORE, RAW, Warehouse
 from spokeflow.streaming import live
 
 EXIT_GATE_CLOSED = 3
+EXIT_AUDIT_FAILED = 4
 
+_RESUMPTIONS = {RAW: resume_from_raw, CORE: resume_from_core}
+_AUDITS = {CORE: check_models, ANALYTICS: reconcile_analytics}
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Load, validate, build the star schema and, if the gate opens, publish the analytics tables."""
-    report = full_refresh(spark, args.source, args.target, args.transfer_format)
+
+def _conclude(report: RefreshReport) -> int:
     print(report)
     return 0 if report.published else EXIT_GATE_CLOSED
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load, validate, build the star schema and, if the gate opens, publish the analytics tables."""
+    return _conclude(full_refresh(spark, args.source, args.target, args.transfer_format))
+
+
+def _resume(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Finish a stopped refresh from the last layer that it completed."""
+    return _conclude(_RESUMPTIONS[args.layer](Warehouse(spark, args.target)))
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Test the keys of the core layer, or reconcile the analytics with it, and print what fails."""
+    results = checkpointed(_AUDITS[args.layer](Warehouse(spark, args.target)))
+    failures = results.where("NOT success")
+    if failed := failures.count():
+        failures.orderBy(failures.columns).show(failed, truncate=False)
+    print(f"{failed} of {results.count()} checks failed")
+    return EXIT_AUDIT_FAILED if failed else 0
+
+
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> int:
     """Replace the data behind the dashboard's panels from the published analytics tables."""
     settings = DashboardSettings(**{field.name: getattr(args, field.name) for field in fields(DashboardSettings)})
@@ -91,15 +115,18 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries and their parameters.")
 
-    def add_command(name: str, run, has_target: bool = True) -> argparse.ArgumentParser:
+    def add_command(name: str, run, has_source: bool = True, has_target: bool = True) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        command.add_argument("--source", required=True, help="folder of the input tables")
+        if has_source:
+            command.add_argument("--source", required=True, help="folder of the input tables")
         if has_target:
             command.add_argument("--target", required=True, help="folder of the warehouse")
         return command
 
     add_command("refresh", _refresh).add_argument("--transfer-format", choices=TRANSFER_FORMATS, default=DEFAULT_FORMAT)
+    add_command("resume", _resume, has_source=False).add_argument("layer", choices=_RESUMPTIONS)
+    add_command("audit", _audit, has_source=False).add_argument("layer", choices=_AUDITS)
 
     dashboard = add_command("dashboard", _dashboard)
     for field in fields(DashboardSettings):
@@ -122,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. Returns 0, or `EXIT_GATE_CLOSED` when validation held back the analytics tables."""
+    """Run a command. Returns 0, or `EXIT_GATE_CLOSED` or `EXIT_AUDIT_FAILED` when the data is at fault."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":

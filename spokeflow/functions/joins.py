@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.spokeflow.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+BYTES_PER_ID = 8
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -12,11 +13,30 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def as_lookup(table: DataFrame) -> DataFrame:
+    """`table` as the right side of any number of joins. It is broadcast only if it is within the session's limit.
+
+    Beyond the limit both sides are shuffled, and adaptive execution splits the hot keys of the left side. It can
+    do so only if `table` does not arrive partitioned by the key, as it would straight from an aggregation.
+    """
+    return F.broadcast(table) if estimated_bytes(table) <= _broadcast_limit(table) else table.hint("rebalance")
+
+
 def look_up(rows: DataFrame, table: DataFrame, on: Column | str | list[str], how: str = "left") -> DataFrame:
-    """Join `rows` to `table`, which is broadcast only if it is within the session's limit.
+    """Join `rows` to `table` in the way that `as_lookup` chooses."""
+    return rows.join(as_lookup(table), on, how)
+
+
+def prefilter(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """At least the `rows` whose id is in `ids`, a stored table with one integer column.
 
-    Beyond the limit both sides are shuffled, and adaptive execution splits the hot keys of `rows`. It can do
-    so only if `table` does not arrive partitioned by the key, as it would straight from an aggregation.
+    The ids are counted. If they can be broadcast, all other rows are dropped within the scan; if not, all stay,
+    because dropping them would cost the shuffle that it is meant to save.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return rows.join(F.broadcast(table) if estimated_bytes(table) <= limit else table.hint("rebalance"), on, how)
+    if ids.count() * BYTES_PER_ID > _broadcast_limit(ids):
+        return rows
+    return rows.join(F.broadcast(ids), ids.columns, "left_semi")

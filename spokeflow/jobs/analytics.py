@@ -1,10 +1,13 @@
 """The analytics layer: eleven tables from the stored star schema."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.jobs.concurrency import run_together
-from spokeflow.jobs.models import FACT_PARTITION, read_model, read_partitioned_fact
+from spokeflow.jobs.models import FACT_PARTITION, read_latest_fact_year, read_model, read_partitioned_fact
 from spokeflow.operators import summaries
 from spokeflow.sources.scratch import checkpointed
 from spokeflow.sources.warehouse import ANALYTICS, Warehouse
@@ -33,25 +36,35 @@ def build_analytics_layer(warehouse: Warehouse) -> None:
 
 
 def _write_tables(warehouse: Warehouse, draft: str) -> None:
-    """Related tables share one aggregation of the fact, five in all."""
+    """Related tables share one aggregation: three of the whole fact, and one of its latest years."""
     fact, stations = read_partitioned_fact(warehouse), read_model(warehouse, "dim_stations")
     measures = summaries.trip_measures(fact)
 
     def store(table: str, rows: DataFrame) -> None:
         warehouse.overwrite_table(draft, table, rows)
 
+    def store_summaries(rolled_up: DataFrame, *tables: Callable[[DataFrame], DataFrame]) -> None:
+        shared = checkpointed(rolled_up)
+        run_together(warehouse.spark, (partial(store, table.__name__, table(shared)) for table in tables))
+
     def calendar_tables() -> None:
-        hours = checkpointed(summaries.roll_up(measures, "date", "trip_hour"))
-        store("hourly_counts", summaries.hourly_counts(hours))
-        store("daily_summaries", summaries.daily_summaries(hours))
-        store("weekly_summaries", summaries.weekly_summaries(hours))
-        store("monthly_summaries", summaries.monthly_summaries(hours))
+        store_summaries(
+            summaries.roll_up(measures, "date", "trip_hour"),
+            summaries.hourly_counts,
+            summaries.daily_summaries,
+            summaries.weekly_summaries,
+            summaries.monthly_summaries,
+            summaries.return_to_origin,
+        )
 
     def duration_tables() -> None:
         month = F.trunc("date", "month").alias("date")
-        durations = checkpointed(summaries.roll_up(measures, month, "trip_hour", "duration"))
-        store("trip_duration_histogram", summaries.trip_duration_histogram(durations))
-        store("duration_band", summaries.duration_band(durations))
+        durations = summaries.roll_up(measures, month, "trip_hour", "duration")
+        store_summaries(
+            durations.select("date", "trip_hour", "duration", "trips", "seconds"),
+            summaries.trip_duration_histogram,
+            summaries.duration_band,
+        )
 
     def station_tables() -> None:
         station_months = summaries.top_stations(measures, stations)
@@ -60,18 +73,9 @@ def _write_tables(warehouse: Warehouse, draft: str) -> None:
         store("station_demand_supply_gap", summaries.station_demand_supply_gap(stored))
 
     def route_table() -> None:
-        since = summaries.route_window_start(fact)
+        since = summaries.route_window_start(read_latest_fact_year(warehouse))
         recent = summaries.trip_measures(fact.where(F.col(FACT_PARTITION) >= F.year(since)))
         store("route_popularity", summaries.route_popularity(recent, stations, since))
 
-    run_together(
-        warehouse.spark,
-        [
-            calendar_tables,
-            duration_tables,
-            station_tables,
-            route_table,
-            lambda: store("return_to_origin", summaries.return_to_origin(measures)),
-            lambda: store("station_static", stations),
-        ],
-    )
+    station_list = partial(store, "station_static", stations)
+    run_together(warehouse.spark, [calendar_tables, duration_tables, station_tables, route_table, station_list])

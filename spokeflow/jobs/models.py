@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.jobs.concurrency import run_together
 from spokeflow.operators import staging, star
+from spokeflow.sources.folders import partition_values
 from spokeflow.sources.warehouse import CORE, Warehouse
 
 VIEW, TABLE = "view", "table"
@@ -28,12 +29,18 @@ def materialize(warehouse: Warehouse, model: str, rows: DataFrame, partition_by:
         warehouse.overwrite_table(CORE, model, rows, partition_by)
 
 
-def build_star_schema(warehouse: Warehouse, raw_trips: DataFrame, raw_stations: DataFrame) -> None:
-    """Publish all five models."""
+def publish_staging(warehouse: Warehouse, raw_trips: DataFrame, raw_stations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Publish the two staging views in this session, and return the staged trips and stations."""
     stations = staging.stg_cycle_stations(raw_stations)
     trips = staging.stg_cycle_hire(raw_trips, stations)
     materialize(warehouse, "stg_cycle_stations", stations)
     materialize(warehouse, "stg_cycle_hire", trips)
+    return trips, stations
+
+
+def build_star_schema(warehouse: Warehouse, raw_trips: DataFrame, raw_stations: DataFrame) -> None:
+    """Publish all five models."""
+    trips, stations = publish_staging(warehouse, raw_trips, raw_stations)
     fact = star.fact_trips(trips, stations).withColumn(FACT_PARTITION, F.year("trip_start"))
     run_together(
         warehouse.spark,
@@ -50,6 +57,12 @@ def read_partitioned_fact(warehouse: Warehouse) -> DataFrame:
     return warehouse.load_table(CORE, "fact_trips", f"{star.FACT_SCHEMA}, {FACT_PARTITION} int")
 
 
+def read_latest_fact_year(warehouse: Warehouse) -> DataFrame:
+    """The stored trips of the latest start year. The year comes from the folder names, so no other is read."""
+    years = partition_values(warehouse.spark, warehouse.path(CORE, "fact_trips"), FACT_PARTITION)
+    return read_partitioned_fact(warehouse).where(F.col(FACT_PARTITION).isin(years[-1:]))
+
+
 def read_model(warehouse: Warehouse, model: str) -> DataFrame:
     """A published model. The views are those that this session published last."""
     if MODEL_KINDS[model] == VIEW:

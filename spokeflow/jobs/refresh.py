@@ -49,30 +49,44 @@ def _step(name: str) -> Iterator[None]:
         raise StepFailed(name) from error
 
 
-def refresh_from(
-    warehouse: Warehouse, trips: DataFrame, stations: DataFrame, transfer_format: str = DEFAULT_FORMAT
-) -> RefreshReport:
-    """Rebuild a warehouse from one delivery. Every step replaces its tables whole, so a rerun repairs a stop."""
-    with _step("load raw tables"):
-        load_raw_tables(warehouse, {TRIPS: trips, STATIONS: stations}, transfer_format)
-        raw = read_raw(warehouse, TRIPS), read_raw(warehouse, STATIONS)
-    with _step("validate raw trips"):
-        run = ValidationRun.begin(warehouse)
-        raw_failures = failed_rules(run.validate_raw_trips(*raw))
-    with _step("build star schema"):
-        build_star_schema(warehouse, *raw)
+def _gate_and_publish(run: ValidationRun, raw_failures: tuple[str, ...] = ()) -> RefreshReport:
     with _step("validate staged trips"):
-        staging_results = run.validate_staged_trips(*raw)
+        staging_results = run.validate_stored_fact()
     try:
         quality_gate(staging_results)
     except GateClosed as closed:
         log.warning("Run %d leaves the analytics tables as they are. %s", run.number, closed)
         return RefreshReport(run.number, raw_failures, closed.rules)
     with _step("build analytics layer"):
-        build_analytics_layer(warehouse)
+        build_analytics_layer(run.warehouse)
     return RefreshReport(run.number, raw_failures)
 
 
+def resume_from_core(warehouse: Warehouse) -> RefreshReport:
+    """Finish a refresh that had built the star schema. The gate applies as ever."""
+    return _gate_and_publish(ValidationRun.begin(warehouse))
+
+
+def resume_from_raw(warehouse: Warehouse) -> RefreshReport:
+    """Finish a refresh that had loaded the raw tables, without copying the sources again."""
+    with _step("validate raw trips"):
+        raw = read_raw(warehouse, TRIPS), read_raw(warehouse, STATIONS)
+        run = ValidationRun.begin(warehouse)
+        raw_failures = failed_rules(run.validate_raw_trips(*raw))
+    with _step("build star schema"):
+        build_star_schema(warehouse, *raw)
+    return _gate_and_publish(run, raw_failures)
+
+
+def refresh_from(
+    warehouse: Warehouse, trips: DataFrame, stations: DataFrame, transfer_format: str = DEFAULT_FORMAT
+) -> RefreshReport:
+    """Rebuild a warehouse from one delivery. Every step replaces its tables whole, so a rerun repairs a stop."""
+    with _step("load raw tables"):
+        load_raw_tables(warehouse, {TRIPS: trips, STATIONS: stations}, transfer_format)
+    return resume_from_raw(warehouse)
+
+
 def full_refresh(spark: SparkSession, source: str, target: str, transfer_format: str = DEFAULT_FORMAT) -> RefreshReport:
     """Rebuild the warehouse in folder `target` from the input tables in folder `source`."""
     with _step("read sources"):

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.jobs.models import read_model
 from spokeflow.operators import staging, suites
 from spokeflow.operators.quality import Rule, validate_suite
 from spokeflow.sources.folders import partition_values
@@ -64,6 +65,11 @@ class ValidationRun:
         stations = staging.stg_cycle_stations(raw_stations)
         return self.record(STAGING_SUITE, staging.stg_cycle_hire(raw_trips, stations), suites.staging_suite(stations))
 
+    def validate_stored_fact(self) -> DataFrame:
+        """Record the staging suite on the repaired trips as stored, which are the rows that analytics will read."""
+        rules = suites.staging_suite(read_model(self.warehouse, "dim_stations"))
+        return self.record(STAGING_SUITE, read_model(self.warehouse, "fact_trips"), rules)
+
 
 def read_history(warehouse: Warehouse) -> DataFrame:
     """Every stored rule result, with its `run_time`, `run_number` and `suite`."""

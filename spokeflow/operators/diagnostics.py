@@ -4,17 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.dates import MICROS_PER_SECOND, calendar, utc_date
+from spokeflow.functions.joins import prefilter
 from spokeflow.functions.names import name_key
 from spokeflow.functions.numbers import percent
+from spokeflow.operators.quality import check_unique
 from spokeflow.operators.spelling import closest_station
 from spokeflow.operators.staging import SIDES, repair_station_key, stations_by_name
 from spokeflow.operators.timelines import Running
+from spokeflow.sources.scratch import checkpointed
 
 
 def duplicate_rentals(raw_trips: DataFrame) -> DataFrame:
-    """Rental ids in more than one row. They are `conflicting` unless all their rows are exact copies."""
+    """Rental ids in more than one row. They are `conflicting` unless all their rows are exact copies.
+
+    The repeated ids are found from the id column alone, so that whole rows need be shuffled only for those.
+    """
+    repeated = checkpointed(check_unique(raw_trips, "rental_id").select("rental_id"))
     return (
-        raw_trips.where(F.col("rental_id").isNotNull())
+        prefilter(raw_trips, repeated)
+        .where(F.col("rental_id").isNotNull())
         .groupBy(raw_trips.columns)
         .count()
         .groupBy("rental_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.joins import look_up
+from spokeflow.functions.joins import as_lookup
 from spokeflow.functions.names import name_key, trimmed
 
 SIDES = ("start", "end")
@@ -32,19 +32,35 @@ def stations_by_name(stations: DataFrame) -> DataFrame:
     return stations.groupBy(name_key("station_name").alias("name_key")).agg(F.min("station_id").alias("station_id"))
 
 
+def _lookups(stations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stations by id and by name. Both keys are provably unique, so Spark drops the joins of an unused end."""
+    listed = stations.selectExpr("station_id AS listed_id").distinct()
+    named = stations_by_name(stations).withColumnRenamed("station_id", "named_id")
+    return as_lookup(listed), as_lookup(named)
+
+
+def _repair(rows: DataFrame, listed: DataFrame, named: DataFrame, id_column: str, name_column: str) -> DataFrame:
+    rows = rows.join(listed, F.col(id_column) == F.col("listed_id"), "left")
+    # Names are normalised only on the few rows whose id failed.
+    rows = rows.join(named, F.when(F.col("listed_id").isNull(), name_key(name_column)) == F.col("name_key"), "left")
+    repairs = {id_column: F.coalesce("listed_id", "named_id"), f"{id_column}_replaced": F.col("named_id").isNotNull()}
+    return rows.withColumns(repairs).drop("listed_id", "name_key", "named_id")
+
+
 def repair_station_key(rows: DataFrame, stations: DataFrame, id_column: str, name_column: str) -> DataFrame:
     """Resolve `id_column`: a listed id stays, else the name supplies one, else it becomes null.
 
     Adds the flag `<id_column>_replaced`, true where the name supplied the id.
     """
-    # Both lookups have provably unique keys, so the optimizer drops them when the id goes unused.
-    listed = stations.select(F.col("station_id").alias("listed_id")).distinct()
-    named = stations_by_name(stations).withColumnRenamed("station_id", "named_id")
-    rows = look_up(rows, listed, F.col(id_column) == F.col("listed_id"))
-    # Names are normalised only on the few rows whose id failed.
-    rows = look_up(rows, named, F.when(F.col("listed_id").isNull(), name_key(name_column)) == F.col("name_key"))
-    repairs = {id_column: F.coalesce("listed_id", "named_id"), f"{id_column}_replaced": F.col("named_id").isNotNull()}
-    return rows.withColumns(repairs).drop("listed_id", "name_key", "named_id")
+    return _repair(rows, *_lookups(stations), id_column, name_column)
+
+
+def repair_both_ends(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """`repair_station_key` for the start and the end station, with lookups that are prepared once."""
+    lookups = _lookups(stations)
+    for side in SIDES:
+        trips = _repair(trips, *lookups, f"{side}_station_id", f"{side}_station_name")
+    return trips
 
 
 def convert_times(raw_trips: DataFrame) -> DataFrame:
@@ -54,10 +70,7 @@ def convert_times(raw_trips: DataFrame) -> DataFrame:
 
 def stg_cycle_hire(raw_trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Trips with timestamps and resolved station ids. The names stay as recorded."""
-    trips = convert_times(raw_trips)
-    for side in SIDES:
-        trips = repair_station_key(trips, stations, f"{side}_station_id", f"{side}_station_name")
-    return trips.select(
+    return repair_both_ends(convert_times(raw_trips), stations).select(
         "rental_id",
         "start_date",
         "end_date",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.dates import calendar, date_of
 from spokeflow.functions.geo import is_usable_position
-from spokeflow.functions.joins import look_up
+from spokeflow.functions.joins import as_lookup
 from spokeflow.functions.names import full_area
 from spokeflow.functions.numbers import total
 from spokeflow.operators.staging import SIDES, STATION_ATTRIBUTES
@@ -76,10 +76,10 @@ def label_ends(rows: DataFrame, stations: DataFrame, **labels: Column) -> DataFr
 
     Labels are computed once per station, not per trip, and are null at an unresolved end.
     """
+    lookup = as_lookup(stations.select("station_id", *(label.alias(name) for name, label in labels.items())))
     for side in SIDES:
         key = f"{side}_station_id"
-        columns = [label.alias(f"{side}_{name}") for name, label in labels.items()]
-        rows = look_up(rows, stations.select(F.col("station_id").alias(key), *columns), key)
+        rows = rows.join(lookup.toDF(key, *(f"{side}_{name}" for name in labels)), key, "left")
     return rows
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spokeflow.functions.bands import band_label, band_of_trip
 from spokeflow.functions.dates import calendar, hour_of
 from spokeflow.functions.names import local_area
-from spokeflow.functions.numbers import rounded_minutes, rounded_quotient, total
+from spokeflow.functions.numbers import rounded_minutes, rounded_quotient
 from spokeflow.operators.star import label_ends, valid_trips
 
 ROUTE_WINDOW_MONTHS = 12
@@ -20,6 +20,7 @@ ROUTE_WINDOW_MONTHS = 12
 _MEASURES = {
     "trips": ("bigint(1)", "sum"),
     "trips_with_id": ("bigint(rental_id IS NOT NULL)", "sum"),
+    "round_trips": ("if(start_station_id = end_station_id, 1L, 0L)", "sum"),
     "seconds": ("duration", "sum"),
     "shortest": ("duration", "min"),
     "longest": ("duration", "max"),
@@ -104,7 +105,11 @@ def trip_duration_histogram(measures: DataFrame) -> DataFrame:
 
 def duration_band(measures: DataFrame) -> DataFrame:
     """Each month's trips by duration band, with the band's share and mean. Empty bands have no row."""
-    bands = roll_up(_dated(measures), *calendar("date", "year", "month"), band_of_trip("duration").alias("band"))
+    bands = (
+        _dated(measures)
+        .groupBy(*calendar("date", "year", "month"), band_of_trip("duration").alias("band"))
+        .agg(F.sum("trips").alias("trips"), F.sum("seconds").alias("seconds"))
+    )
     month_trips = F.sum("trips").over(Window.partitionBy("year", "month"))
     return bands.withColumn("month_trips", month_trips).select(
         "year",
@@ -118,11 +123,10 @@ def duration_band(measures: DataFrame) -> DataFrame:
 
 def return_to_origin(measures: DataFrame) -> DataFrame:
     """The monthly share of trips that end where they began. An unresolved end never matches."""
-    returned = F.when(F.col("start_station_id") == F.col("end_station_id"), F.col("trips"))
     return (
         _dated(measures)
         .groupBy(*calendar("date", "year", "month"))
-        .agg(total(returned).alias("same_station_trips"), F.sum("trips").alias("total_trips"))
+        .agg(F.sum("round_trips").alias("same_station_trips"), F.sum("trips").alias("total_trips"))
         .withColumn("pct_same_station_trips", rounded_quotient("same_station_trips * 100", "total_trips"))
     )
 

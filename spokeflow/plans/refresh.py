@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.functions.numbers import total
-from spokeflow.jobs import analytics, dashboard, load, models, refresh
+from spokeflow.jobs import analytics, audit, dashboard, load, models, refresh
 from spokeflow.operators import suites
 from spokeflow.operators.quality import key_profile
 from spokeflow.operators.updates import with_updates_appended
@@ -15,7 +15,7 @@ from spokeflow.operators.utilization import MORNING_PEAK_HOUR
 from spokeflow.plans import analytics as summaries
 from spokeflow.plans import durations, routes, stations, trends, utilization
 from spokeflow.plans._sql import on_trips
-from spokeflow.plans.models import DIM_DATES_SQL, DIM_STATIONS_SQL, FACT_TRIPS_SQL, STG_CYCLE_HIRE_SQL
+from spokeflow.plans.models import DATED_TRIPS_SQL, DIM_DATES_SQL, DIM_STATIONS_SQL, FACT_TRIPS_SQL, STG_CYCLE_HIRE_SQL
 from spokeflow.plans.quality import VALIDATE_STAGED_TRIPS_SQL
 from spokeflow.sources.inputs import LANDMARKS, STATIONS, TRIPS, UPDATES, read_source
 from spokeflow.sources.shards import DEFAULT_FORMAT
@@ -169,6 +169,31 @@ BUILD_ANALYTICS_LAYER_SQL = " UNION ALL ".join(
 )
 
 
+def reconcile_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the analytics tables, and check year by year that each counts the trips of the stored fact."""
+    warehouse = _with_star_schema(spark, data_dir)
+    analytics.build_analytics_layer(warehouse)
+    return audit.reconcile_analytics(warehouse)
+
+
+_ROUTE_WINDOW = "trip_start >= (SELECT make_timestamp(max(start_date))::DATE - INTERVAL 1 YEAR FROM cycle_hire_raw)"
+RECONCILE_ANALYTICS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, year, fact_trips, coalesce(counted, 0)::BIGINT AS table_trips,
+           fact_trips = table_trips AS success
+    FROM (SELECT year(trip_start) AS year, count(*) FILTER ({counts}) AS fact_trips FROM ({DATED_TRIPS_SQL}) GROUP BY 1)
+    LEFT JOIN (SELECT year, {_TRIP_TOTAL} AS counted FROM ({_ANALYTICS_SQL[table]}) GROUP BY 1) USING (year)
+    """
+    for counts, *tables in (
+        ("rental_id IS NOT NULL", "daily_summaries", "weekly_summaries", "monthly_summaries", "hourly_counts"),
+        ("start_station_id IS NOT NULL", "top_stations", "station_demand_supply_gap"),
+        ("true", "trip_duration_histogram", "duration_band", "return_to_origin"),
+        (_ROUTE_WINDOW, "route_popularity"),
+    )
+    for table in tables
+)
+
+
 def refresh_dashboard_data(
     spark: SparkSession,
     data_dir: str,

@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -41,10 +43,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
-    """The values, ascending, for which a table has a folder `column=VALUE`. No data is read."""
+    """The non-null values, ascending, for which a table has a folder `column=VALUE`. No data is read."""
     file_system, pattern = _locate(spark, f"{path}/{column}=*")
-    folders = file_system.globStatus(pattern) or []
-    return sorted(int(folder.getPath().getName().removeprefix(f"{column}=")) for folder in folders)
+    values = (folder.getPath().getName().removeprefix(f"{column}=") for folder in file_system.globStatus(pattern) or [])
+    return sorted(int(value) for value in values if value != _NULL_PARTITION)
 
 
 def unique_path(parent: str, purpose: str) -> str:

@@ -10,7 +10,7 @@ from spokeflow.functions.dates import MICROS_PER_HOUR, epoch_hour
 from spokeflow.functions.joins import look_up
 from spokeflow.functions.numbers import per_dock
 from spokeflow.operators.fleet import dock_events
-from spokeflow.operators.staging import SIDES, repair_station_key
+from spokeflow.operators.staging import repair_both_ends
 from spokeflow.operators.suites import HAS_END_STATION, HAS_RENTAL_ID, HAS_START_STATION, LASTS_AT_MOST_A_DAY
 
 
@@ -42,8 +42,7 @@ def bike_positions(fact: DataFrame, stations: DataFrame) -> DataFrame:
 
 def export_verdicts(updates: DataFrame, stations: DataFrame) -> DataFrame:
     """Every export judged by the staging rules, with the number of rows that each rule rejects."""
-    for side in SIDES:
-        updates = repair_station_key(updates, stations, f"{side}_station_id", f"{side}_station_name")
+    updates = repair_both_ends(updates, stations)
     rules = HAS_RENTAL_ID, LASTS_AT_MOST_A_DAY, HAS_START_STATION, HAS_END_STATION
     rejected = {rule: F.count_if(rule.rejects()) for rule in rules}
     return updates.groupBy(F.timestamp_micros("exported_at").alias("export_time")).agg(

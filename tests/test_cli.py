@@ -31,6 +31,22 @@ def test_a_closed_gate_has_its_own_exit_status(spark, handmade_dir, tmp_path):
     assert not (tmp_path / "analytics").exists()
 
 
+def test_audits_find_a_repeated_key_and_lost_files_and_resuming_restores_the_files(spark, inputs, tmp_path, capsys):
+    target = ["--target", str(tmp_path)]
+    assert cli.main(["refresh", "--source", inputs([trip(1, "2022-01-01")] * 2), *target]) == 0
+    assert cli.main(["audit", "core", *target]) == cli.EXIT_AUDIT_FAILED
+    assert "2 of 12 checks failed" in capsys.readouterr().out
+
+    for path in tmp_path.glob("analytics/*/duration_band/*.parquet"):
+        path.unlink()
+    assert cli.main(["audit", "analytics", *target]) == cli.EXIT_AUDIT_FAILED
+    report = capsys.readouterr().out
+    assert "duration_band" in report and "1 of 10 checks failed" in report
+
+    assert cli.main(["resume", "core", *target]) == 0
+    assert cli.main(["audit", "analytics", *target]) == 0
+
+
 def test_all_jobs_share_one_warehouse(spark, inputs, tmp_path):
     source = inputs([trip(1, "2022-01-01 17:00")], cycle_hire_updates=[update(1, trip(2, "2022-01-01 18:00"))])
     dashboard = "dashboard --flow-hour 17 --flow-stations 1"

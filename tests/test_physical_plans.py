@@ -91,6 +91,11 @@ def test_stations_are_broadcast_only_while_they_are_small(plan_of):
     assert "Broadcast" not in plan_of(models.fact_trips, {**NO_BROADCASTS, BROADCAST_LIMIT_SETTING: "100"})
 
 
+def test_repeated_rental_ids_are_broadcast_only_while_they_are_few(plan_of):
+    assert re.search("BroadcastHashJoin .* LeftSemi", plan_of(diagnostics.duplicate_rentals))
+    assert "Join" not in plan_of(diagnostics.duplicate_rentals, {BROADCAST_LIMIT_SETTING: "100"})
+
+
 def test_hot_keys_are_split_in_every_join_when_stations_are_too_many_to_broadcast(plan_of):
     tiny_partitions = {
         "spark.sql.shuffle.partitions": "64",

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from spokeflow.jobs import load, refresh
+from spokeflow.jobs import audit, load, refresh
 from spokeflow.jobs.analytics import ANALYTICS_TABLES
 from spokeflow.jobs.dashboard import DashboardSettings, panels, refresh_dashboard_data
 from spokeflow.jobs.models import read_model
@@ -159,3 +159,35 @@ def test_readers_keep_all_old_analytics_tables_when_a_rebuild_is_stopped(spark,
     refresh_until("daily_summaries", warehouse, inputs([trip(2, "2022-01-01")]))
     for table in ("daily_summaries", "hourly_counts", "route_popularity"):
         assert rows_of(warehouse.load_table(ANALYTICS, table), "year") == [(2021,)]
+
+
+@pytest.mark.parametrize(
+    "stopped_table, resume, kept_layer",
+    [("fact_trips", refresh.resume_from_raw, RAW), ("daily_summaries", refresh.resume_from_core, CORE)],
+)
+def test_a_resumed_refresh_keeps_the_completed_layer(warehouse, inputs, stopped_table, resume, kept_layer):
+    refresh_until(stopped_table, warehouse, inputs([trip(1, "2022-01-01"), trip(2, "2023-01-01"), trip(3, None)]))
+    kept_files = set(Path(warehouse.root, kept_layer).rglob("*"))
+    assert resume(warehouse).published
+    assert set(Path(warehouse.root, kept_layer).rglob("*")) == kept_files
+    assert rows_of(warehouse.load_table(ANALYTICS, "route_popularity"), "year", "trip_count") == [(2022, 1), (2023, 1)]
+
+
+def test_resuming_refuses_a_layer_that_is_not_complete(warehouse, inputs):
+    refresh_until("fact_trips", warehouse, inputs([trip(1, "2022-01-01"), trip(2, "2023-01-01")]))
+    with pytest.raises(refresh.StepFailed) as failure:
+        refresh.resume_from_core(warehouse)
+    assert isinstance(failure.value.__cause__, IncompleteTable)
+
+
+def test_resuming_does_not_pass_a_closed_gate_and_the_audit_shows_the_lag(spark, warehouse, inputs):
+    refresh.full_refresh(spark, inputs([trip(1, "2021-01-01")]), warehouse.root)
+    refresh.full_refresh(spark, inputs([trip(2, "2022-01-01"), trip(None, "2022-01-01")]), warehouse.root)
+    assert refresh.resume_from_core(warehouse).failed_staging_rules == ("not_null(rental_id)",)
+    reconciled = audit.reconcile_analytics(warehouse)
+    assert rows_of(reconciled.where(F.col("table_name").isin("daily_summaries", "duration_band"))) == [
+        ("daily_summaries", 2021, 0, 1, False),
+        ("daily_summaries", 2022, 1, 0, False),
+        ("duration_band", 2021, 0, 1, False),
+        ("duration_band", 2022, 2, 0, False),
+    ]
