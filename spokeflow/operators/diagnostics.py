@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.dates import MICROS_PER_SECOND, calendar, utc_date
-from spokeflow.functions.joins import prefilter
+from spokeflow.functions.joins import look_up, prefilter
 from spokeflow.functions.names import name_key
 from spokeflow.functions.numbers import percent
 from spokeflow.operators.quality import check_unique
@@ -32,8 +32,7 @@ def duplicate_rentals(raw_trips: DataFrame) -> DataFrame:
     )
 
 
-def trip_ends(raw_trips: DataFrame, stations: DataFrame) -> DataFrame:
-    """Two rows per trip, one per `side`: the station as recorded, as resolved, and whether its name did that."""
+def _recorded_ends(raw_trips: DataFrame) -> DataFrame:
     ends = [
         F.struct(
             F.lit(side).alias("side"),
@@ -42,17 +41,24 @@ def trip_ends(raw_trips: DataFrame, stations: DataFrame) -> DataFrame:
         )
         for side in SIDES
     ]
-    recorded = raw_trips.select(utc_date("start_date").alias("trip_start"), F.inline(F.array(*ends)))
-    recorded = recorded.withColumn("station_id", F.col("recorded_id"))
+    return raw_trips.select(utc_date("start_date").alias("trip_start"), F.inline(F.array(*ends)))
+
+
+def trip_ends(raw_trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Two rows per trip, one per `side`: the station as recorded, as resolved, and whether its name did that."""
+    recorded = _recorded_ends(raw_trips).withColumn("station_id", F.col("recorded_id"))
     return repair_station_key(recorded, stations, "station_id", "recorded_name")
 
 
+def _unlisted_ends(raw_trips: DataFrame, stations: DataFrame) -> DataFrame:
+    unlisted = F.col("station_id").isNull() | F.col("station_id_replaced")
+    return trip_ends(raw_trips, stations).where(F.col("recorded_id").isNotNull() & unlisted)
+
+
 def unknown_station_ids(raw_trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Recorded ids that the station list lacks: how often and when they occur, and how often the name helped."""
-    unlisted = F.col("station_id").isNull() | F.col("station_id_replaced")
     return (
-        trip_ends(raw_trips, stations)
-        .where(F.col("recorded_id").isNotNull() & unlisted)
+        _unlisted_ends(raw_trips, stations)
         .groupBy("side", "recorded_id")
         .agg(
             F.count("*").alias("trip_count"),
@@ -63,6 +69,45 @@ def unknown_station_ids(raw_trips: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def station_id_aliases(raw_trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """For each unlisted id, the station that its names resolve to most often, the smallest on a tie.
+
+    `unresolved_ends` are those that adopting the alias would rescue. An id whose names never resolve has no row.
+    """
+    named = F.when(F.col("station_id").isNotNull(), F.col("count"))
+    return (
+        _unlisted_ends(raw_trips, stations)
+        .groupBy("recorded_id", "station_id")
+        .count()
+        .groupBy("recorded_id")
+        .agg(
+            F.min_by("station_id", F.when(named.isNotNull(), F.struct(-named, "station_id"))).alias("station_id"),
+            F.max(named).alias("supporting_ends"),
+            percent(F.max(named), F.sum(named)).alias("agreement_percent"),
+            (F.sum("count") - F.sum(named)).alias("unresolved_ends"),
+        )
+        .where(F.col("supporting_ends").isNotNull())
+    )
+
+
+def station_name_conflicts(raw_trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Listed ids that were recorded with the name of another station. Staging trusts the id and says nothing.
+
+    Ends are counted per spelling first, so each spelling is normalised only once.
+    """
+    own_names = stations.select(F.col("station_id").alias("recorded_id"), name_key("station_name").alias("own_key"))
+    return (
+        _recorded_ends(raw_trips)
+        .groupBy("recorded_id", "recorded_name")
+        .agg(F.count("*").alias("ends"), F.min("trip_start").alias("first"), F.max("trip_start").alias("last"))
+        .transform(look_up, own_names, "recorded_id", "inner")
+        .withColumn("name_key", F.nullif(name_key("recorded_name"), F.col("own_key")))
+        .transform(look_up, stations_by_name(stations).where(F.col("name_key") != ""), "name_key", "inner")
+        .groupBy("recorded_id", F.col("station_id").alias("named_station_id"))
+        .agg(F.sum("ends").alias("end_count"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+    )
+
+
 def station_repair_report(raw_trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Per start month and side, how many station ids were kept, repaired by name or left unresolved."""
     resolved, repaired = F.count("station_id"), F.count_if("station_id_replaced")

@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.dates import hour_of, is_weekend
 from spokeflow.functions.joins import look_up
-from spokeflow.operators.routes import ROUTE, with_distance
+from spokeflow.operators.routes import MORNING_RUSH, ROUTE, with_distance
 from spokeflow.operators.star import MAX_TRIP_SECONDS, MIN_TRIP_SECONDS, routed_trips
 from spokeflow.sources.scratch import checkpointed
 
 TEST_DAYS = 90
-COMMUTE_HOURS = (6, 9)
 # Undocking and docking take about as long as riding this far.
 DOCKING_KM = 0.3
 # With this many trips, a route's own record counts half.
@@ -30,7 +29,7 @@ UNTRAINED_SECONDS = 900
 
 def _with_kind_of_day(trips: DataFrame) -> DataFrame:
     weekend = is_weekend("trip_start")
-    commute = ~weekend & hour_of("trip_start_ts").between(*COMMUTE_HOURS)
+    commute = ~weekend & hour_of("trip_start_ts").between(*MORNING_RUSH)
     return trips.withColumns({"weekend": weekend.cast("double"), "commute": commute.cast("double")})
 
 

@@ -12,6 +12,7 @@ from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from spokeflow.functions.joins import look_up
 from spokeflow.functions.numbers import percent, total
@@ -126,10 +127,12 @@ def _describe(position: int, rule: Rule) -> list[Column]:
     return [F.lit(position).alias("position"), F.lit(rule.kind).alias("rule"), F.lit(rule.column).alias("column_name")]
 
 
-def judge(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The counts and verdict of each rule, with its `position` in `rules`."""
+def judge(rows: DataFrame, rules: Sequence[Rule], *keys: str) -> DataFrame:
+    """The counts and verdict of each rule per value of `keys`, with its `position` in `rules`."""
     if not rules:
         raise ValueError("A suite needs at least one rule")
+    if keys and any(isinstance(rule, Unique) for rule in rules):
+        raise ValueError("Uniqueness is judged on a whole table, not per group")
     marked, flags = _mark_rejections(rows, [rule for rule in rules if not isinstance(rule, Unique)])
     row_counts = (F.count_if(flag) for flag in flags)
     verdicts = []
@@ -149,15 +152,16 @@ def judge(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
                 rule.passes(rejected).alias("success"),
             )
         )
-    return marked.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
+    return marked.groupBy(*keys).agg(F.array(*verdicts).alias("verdicts")).select(*keys, F.inline("verdicts"))
 
 
-def validate_suite(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One result per rule. Nulls count as missing, except under `NotNull`, which reports them as unexpected."""
+def validate_suite(rows: DataFrame, rules: Sequence[Rule], *keys: str) -> DataFrame:
+    """One result per rule and value of `keys`. Nulls count as missing, but `NotNull` reports them as unexpected."""
     elements, judged, unexpected = F.col("element_count"), F.col("judged_count"), F.col("unexpected_count")
     skips_nulls = F.col("rule") != NotNull.kind
     missing = F.when(skips_nulls, elements - judged)
-    return judge(rows, rules).select(
+    return judge(rows, rules, *keys).select(
+        *keys,
         "rule",
         "column_name",
         "mostly",
@@ -239,3 +243,23 @@ def key_profile(rows: DataFrame, key: str) -> DataFrame:
             F.count_if(filled & (F.col("count") > 1)).alias("repeated_keys"),
         )
     )
+
+
+def column_profile(rows: DataFrame) -> DataFrame:
+    """Nulls, values up to 0 and extremes of each integer or text column, from one scan. Text goes by its length."""
+
+    def figures(column: str, is_text: bool) -> Column:
+        value = (F.length(column) if is_text else F.col(column)).cast("long")
+        return F.struct(
+            F.lit(column).alias("column_name"),
+            F.lit("length" if is_text else "value").alias("measured"),
+            F.count("*").alias("row_count"),
+            (F.count("*") - F.count(column)).alias("null_count"),
+            F.count_if(value <= 0).alias("not_positive_count"),
+            F.min(value).alias("minimum"),
+            F.max(value).alias("maximum"),
+        )
+
+    fields = [field for field in rows.schema if isinstance(field.dataType, IntegralType | StringType)]
+    profiles = [figures(field.name, isinstance(field.dataType, StringType)) for field in fields]
+    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.functions.dates import calendar
+from spokeflow.functions.dates import calendar, hour_of, is_weekend
 from spokeflow.functions.geo import distance_km
 from spokeflow.functions.names import local_area
 from spokeflow.functions.numbers import percent, rounded_minutes
@@ -16,6 +16,10 @@ from spokeflow.sources.scratch import checkpointed
 ROUTE = ("start_station_id", "end_station_id")
 _ORIGIN, _DESTINATION = "start_station_name", "end_station_name"
 
+# The first and last UTC hour in which people set off to work, and back.
+MORNING_RUSH = (6, 9)
+EVENING_RUSH = (16, 19)
+
 
 def route_matrix(routes: DataFrame, hour: int = MORNING_PEAK_HOUR, n: int = 10) -> DataFrame:
     """Heat map cells, empty ones too, between the `n` top origins and the `n` top destinations in one hour.
@@ -95,6 +99,29 @@ def one_way_trips(fact: DataFrame) -> DataFrame:
     return routed_trips(fact).where(F.col("start_station_id") != F.col("end_station_id"))
 
 
+def commuter_corridors(fact: DataFrame, stations: DataFrame, n: int = 20) -> DataFrame:
+    """The `n` routes with the most `commutes`: the lesser of weekday morning trips out and evening trips back."""
+    hour = hour_of("trip_start_ts")
+    outward, homeward = hour.between(*MORNING_RUSH), hour.between(*EVENING_RUSH)
+    morning_route = [F.when(outward, F.col(a)).otherwise(F.col(b)).alias(a) for a, b in (ROUTE, ROUTE[::-1])]
+    corridors = (
+        one_way_trips(fact)
+        .where(~is_weekend("trip_start") & (outward | homeward))
+        .groupBy(*morning_route)
+        .agg(F.count_if(outward).alias("morning_trips"), F.count_if(homeward).alias("evening_returns"))
+        .withColumn("commutes", F.least("morning_trips", "evening_returns"))
+        .where(F.col("commutes") > 0)
+    )
+    busiest = top(corridors, n, F.desc("commutes"), *ROUTE)
+    return label_ends(busiest, stations, station_name=F.col("station_name")).select(
+        "rank",
+        *(f"{side}_station_{field}" for side in SIDES for field in ("id", "name")),
+        "morning_trips",
+        "evening_returns",
+        "commutes",
+    )
+
+
 def with_distance(routes: DataFrame, stations: DataFrame) -> DataFrame:
     """Add the straight-line `distance_km` of each row's route, null unless both positions are usable."""
     position = {name: F.col(name) for name in ("latitude", "longitude")}

@@ -3,6 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.functions.dates import MICROS_PER_HOUR, calendar, utc_date
+from spokeflow.functions.joins import prefilter
+from spokeflow.functions.numbers import total
+from spokeflow.sources.scratch import checkpointed
+
 
 def with_updates_appended(raw_trips: DataFrame, updates: DataFrame) -> DataFrame:
     """A full delivery from a source that only appends: the earlier trips plus every exported row, unmerged."""
@@ -31,3 +36,53 @@ def newer_than_stored(versions: DataFrame, stored_trips: DataFrame) -> DataFrame
     applied = stored_trips.select(F.col("rental_id").alias("stored_id"), F.col("update_id").alias("applied_id"))
     superseded = (F.col("rental_id") == F.col("stored_id")) & (F.col("update_id") <= F.col("applied_id"))
     return versions.join(applied.where(F.col("applied_id").isNotNull()), superseded, "left_anti")
+
+
+def update_lateness(updates: DataFrame) -> DataFrame:
+    """Per export date: the distinct updates, their redeliveries, and how long after the rental's end they came."""
+    hours_late = F.try_subtract("exported_at", "end_date") / MICROS_PER_HOUR
+    return (
+        updates.groupBy("update_id", "exported_at", "end_date")
+        .count()
+        .groupBy(utc_date("exported_at").alias("export_date"))
+        .agg(
+            F.count("*").alias("update_count"),
+            F.sum(F.col("count") - 1).alias("redeliveries"),
+            F.count_if(hours_late.isNull()).alias("without_end"),
+            F.count_if(hours_late > 24).alias("over_a_day_late"),
+            F.count_if(hours_late > 7 * 24).alias("over_a_week_late"),
+            F.max(hours_late).alias("max_hours_late"),
+        )
+    )
+
+
+def update_impact(raw_trips: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per start month that a merge would touch: the rows it would remove, and the rentals it would put there.
+
+    A correction that moves a rental is removed from one month and put into another.
+    """
+
+    def by_month(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("date", utc_date("start_date")).select("rental_id", *calendar("date", "year", "month"))
+
+    versions = checkpointed(by_month(latest_versions(updates.select("update_id", "rental_id", "start_date"))))
+    # Counting before the join folds all copies of a rental into one row per month.
+    replaced = checkpointed(
+        by_month(prefilter(raw_trips, versions.select("rental_id")))
+        .groupBy("rental_id", "year", "month")
+        .count()
+        .join(versions, "rental_id", "left_semi")
+    )
+    known = replaced.select("rental_id", F.lit(True).alias("is_known")).distinct()
+    arriving, corrected = F.count("rental_id"), F.count("is_known")
+    return (
+        versions.join(known, "rental_id", "left")
+        .unionByName(replaced.drop("rental_id"), allowMissingColumns=True)
+        .groupBy("year", "month")
+        .agg(
+            total("count").alias("removed_rows"),
+            corrected.alias("corrected_rentals"),
+            (arriving - corrected).alias("new_rentals"),
+            (arriving - total("count")).alias("row_change"),
+        )
+    )

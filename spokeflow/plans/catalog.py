@@ -20,6 +20,7 @@ from spokeflow.plans import (
     stations,
     streams,
     trends,
+    upkeep,
     utilization,
 )
 
@@ -34,6 +35,7 @@ _MODULES = (
     routes,
     utilization,
     fleet,
+    upkeep,
     quality,
     diagnostics,
     incremental,

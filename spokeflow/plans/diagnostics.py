@@ -8,6 +8,16 @@ from spokeflow.plans._sql import trim
 from spokeflow.plans.models import STG_CYCLE_HIRE_SQL
 from spokeflow.sources.inputs import TRIPS, read_source
 
+_RECORDED_ENDS = """
+SELECT start_date, unnest(['start', 'end']) AS side, unnest([start_station_id, end_station_id]) AS recorded_id,
+       unnest([start_station_name, end_station_name]) AS recorded_name
+FROM cycle_hire_raw"""
+_NAMED_ENDS = f"""
+SELECT *
+FROM (SELECT *, lower({trim("recorded_name")}) AS spelling FROM ({_RECORDED_ENDS}))
+LEFT JOIN (SELECT lower({trim("name")}) AS spelling, min(id) AS named_id FROM cycle_stations_raw GROUP BY 1)
+USING (spelling)"""
+
 
 def duplicate_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rental ids that are not unique, telling plain repeats from conflicting versions."""
@@ -33,16 +43,42 @@ SELECT side, recorded_id, count(*) AS trip_count,
            lower({trim("recorded_name")}) IN (SELECT lower({trim("name")}) FROM cycle_stations_raw)
        ) AS repaired_count,
        make_timestamp(min(start_date))::DATE AS first_seen, make_timestamp(max(start_date))::DATE AS last_seen
-FROM (
-    SELECT start_date, unnest(['start', 'end']) AS side, unnest([start_station_id, end_station_id]) AS recorded_id,
-           unnest([start_station_name, end_station_name]) AS recorded_name
-    FROM cycle_hire_raw
-)
+FROM ({_RECORDED_ENDS})
 WHERE recorded_id IS NOT NULL AND recorded_id NOT IN (SELECT id FROM cycle_stations_raw)
 GROUP BY side, recorded_id
 """
 
 
+def station_id_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed station that each unlisted id, such as a terminal code, stands for, learnt from its names."""
+    return diagnostics.station_id_aliases(read_source(spark, data_dir, TRIPS), station_list(spark, data_dir))
+
+
+STATION_ID_ALIASES_SQL = f"""
+WITH ends AS ({_NAMED_ENDS} WHERE recorded_id NOT IN (SELECT id FROM cycle_stations_raw)),
+totals AS (SELECT recorded_id, count(*) AS all_ends, count(named_id) AS named_ends FROM ends GROUP BY 1)
+SELECT recorded_id, named_id AS station_id, supporting_ends, 100 * supporting_ends / named_ends AS agreement_percent,
+       all_ends - named_ends AS unresolved_ends
+FROM (SELECT recorded_id, named_id, count(*) AS supporting_ends FROM ends WHERE named_id IS NOT NULL GROUP BY ALL)
+JOIN totals USING (recorded_id)
+QUALIFY row_number() OVER (PARTITION BY recorded_id ORDER BY supporting_ends DESC, named_id) = 1
+"""
+
+
+def station_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed station ids that trips carry with the name of another listed station, where one of the two is wrong."""
+    return diagnostics.station_name_conflicts(read_source(spark, data_dir, TRIPS), station_list(spark, data_dir))
+
+
+STATION_NAME_CONFLICTS_SQL = f"""
+SELECT recorded_id, named_id AS named_station_id, count(*) AS end_count,
+       make_timestamp(min(start_date))::DATE AS first_seen, make_timestamp(max(start_date))::DATE AS last_seen
+FROM ({_NAMED_ENDS}) JOIN cycle_stations_raw ON id = recorded_id
+WHERE named_id IS NOT NULL AND spelling <> '' AND spelling IS DISTINCT FROM lower({trim("name")})
+GROUP BY 1, 2
+"""
+
+
 def station_repair_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how many station ids were sound, repaired by name or left unresolved."""
     return diagnostics.station_repair_report(read_source(spark, data_dir, TRIPS), station_list(spark, data_dir))

@@ -1,14 +1,51 @@
-"""Trial runs of the incremental jobs: load the trips into a new warehouse, merge the updates, return a table."""
+"""The update feed: reports on what it carries, and trial runs that merge it into a new warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.jobs.incremental import DailySummaries, RoutePopularity, Summary, TripStore
+from spokeflow.operators import updates
 from spokeflow.plans._sql import on_trips
 from spokeflow.plans.analytics import DAILY_SUMMARIES_SQL, ROUTE_POPULARITY_SQL
 from spokeflow.sources.inputs import STATIONS, TRIPS, UPDATES, read_source
 from spokeflow.sources.warehouse import Warehouse
 
 
+def update_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each day's updates came and how many came twice, which tells how long figures stay provisional."""
+    return updates.update_lateness(read_source(spark, data_dir, UPDATES))
+
+
+UPDATE_LATENESS_SQL = """
+SELECT make_timestamp(exported_at)::DATE AS export_date, count(DISTINCT update_id) AS update_count,
+       count(*) - update_count AS redeliveries, count(DISTINCT update_id) FILTER (end_date IS NULL) AS without_end,
+       count(DISTINCT update_id) FILTER (hours_late > 24) AS over_a_day_late,
+       count(DISTINCT update_id) FILTER (hours_late > 168) AS over_a_week_late, max(hours_late) AS max_hours_late
+FROM (SELECT *, (exported_at - end_date) / 3.6e9 AS hours_late FROM cycle_hire_updates)
+GROUP BY 1
+"""
+
+
+def update_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the merge: per month, the rows it would remove and the corrected and new rentals it would add."""
+    return updates.update_impact(read_source(spark, data_dir, TRIPS), read_source(spark, data_dir, UPDATES))
+
+
+UPDATE_IMPACT_SQL = """
+SELECT year(make_timestamp(start_date)) AS year, month(make_timestamp(start_date)) AS month,
+       count(*) FILTER (fate = 'removed') AS removed_rows, count(*) FILTER (fate = 'corrected') AS corrected_rentals,
+       count(*) FILTER (fate = 'new') AS new_rentals, corrected_rentals + new_rentals - removed_rows AS row_change
+FROM (
+    SELECT start_date, 'removed' AS fate FROM cycle_hire_raw SEMI JOIN cycle_hire_updates USING (rental_id)
+    UNION ALL
+    SELECT start_date, CASE WHEN rental_id IN (SELECT rental_id FROM cycle_hire_raw) THEN 'corrected' ELSE 'new' END
+    FROM cycle_hire_updates
+    WHERE rental_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY update_id DESC) = 1
+)
+GROUP BY 1, 2
+"""
+
+
 def _load_and_merge(warehouse: Warehouse, data_dir: str, *summaries: Summary) -> TripStore:
     store = TripStore(warehouse, summaries)
     store.load(read_source(warehouse.spark, data_dir, TRIPS))

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeflow.functions.dates import calendar
 from spokeflow.jobs.validation import RAW_SUITE, STAGING_SUITE, ValidationRun, failed_rules, read_history
 from spokeflow.operators import quality, staging, suites
 from spokeflow.operators.updates import with_updates_appended
-from spokeflow.plans._inputs import station_list
+from spokeflow.plans._inputs import resolved_trips, station_list
 from spokeflow.plans.models import STG_CYCLE_HIRE_SQL
-from spokeflow.sources.inputs import RULE_VALUES, RULES, STATIONS, TRIPS, UPDATES, read_source
+from spokeflow.sources.inputs import RULE_VALUES, RULES, STATIONS, TRIP_COLUMNS, TRIPS, UPDATES, read_source
 from spokeflow.sources.warehouse import Warehouse
 
 # Rule, column, share that must pass, and the condition on which a row is rejected.
@@ -21,12 +22,14 @@ _RAW_RULES = _DURATION_RULE, _START_RULE, _END_RULE, _LISTED_RULE
 _STAGING_RULES = ("not_null", "rental_id", 1, "rental_id IS NULL"), *_RAW_RULES
 
 
-def _results_sql(rows: str, *rules: tuple) -> str:
+def _results_sql(rows: str, *rules: tuple, per: str = "") -> str:
+    keys, grouping = (f"{per},", f"GROUP BY {per}") if per else ("", "")
     counts = " UNION ALL ".join(
-        f"""SELECT '{rule}' AS rule, '{column}' AS column_name, {mostly}::DOUBLE AS mostly, count(*) AS element_count,
+        f"""SELECT {keys} '{rule}' AS rule, '{column}' AS column_name, {mostly}::DOUBLE AS mostly,
+                   count(*) AS element_count,
                    CASE WHEN rule <> 'not_null' THEN count(*) - count({column}) END AS missing_count,
                    count(*) FILTER ({rejected}) AS unexpected_count
-            FROM judged"""
+            FROM judged {grouping}"""
         for rule, column, mostly, rejected in rules
     )
     return f"""
@@ -105,6 +108,36 @@ SELECT *, bool_and(success) OVER () AS gate_open FROM ({_results_sql(STG_CYCLE_H
 """
 
 
+def quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging rules judged on each start month alone, to find a bad month that the overall shares hide."""
+    fact, stations = resolved_trips(spark, data_dir)
+    monthly = fact.select("*", *calendar("trip_start", "year", "month"))
+    return quality.validate_suite(monthly, suites.staging_suite(stations), "year", "month")
+
+
+QUALITY_BY_MONTH_SQL = _results_sql(
+    f"SELECT *, year(start_date) AS year, month(start_date) AS month FROM ({STG_CYCLE_HIRE_SQL})",
+    *_STAGING_RULES,
+    per="year, month",
+)
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls and extremes of every raw trip column, from which to choose the bounds of new rules."""
+    return quality.column_profile(read_source(spark, data_dir, TRIPS))
+
+
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{column}' AS column_name, '{"length" if column.endswith("_name") else "value"}' AS measured,
+           count(*) AS row_count, count(*) FILTER (x IS NULL) AS null_count,
+           count(*) FILTER (x <= 0) AS not_positive_count, min(x) AS minimum, max(x) AS maximum
+    FROM (SELECT {f"length({column})" if column.endswith("_name") else column} AS x FROM cycle_hire_raw)
+    """
+    for column in TRIP_COLUMNS
+)
+
+
 def suite_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules passed and failed in the raw and the staging suite, without storing anything."""
     trips, stations = read_source(spark, data_dir, TRIPS), station_list(spark, data_dir)

@@ -81,6 +81,32 @@ QUALIFY rank <= 10
 """
 
 
+def commuter_corridors(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The `n` routes most ridden out on weekday mornings and back in the evenings, which riders rebalance."""
+    return routes.commuter_corridors(*resolved_trips(spark, data_dir), n)
+
+
+COMMUTER_CORRIDORS_SQL = f"""
+WITH rush AS (
+    SELECT start_station_id, start_station_name, end_station_id, end_station_name,
+           count(*) FILTER (hour(trip_start_ts) BETWEEN 6 AND 9) AS morning_trips,
+           count(*) FILTER (hour(trip_start_ts) BETWEEN 16 AND 19) AS evening_trips
+    FROM ({ROUTED_TRIPS_SQL})
+    WHERE isodow(trip_start) <= 5 AND start_station_id <> end_station_id
+    GROUP BY ALL
+)
+SELECT row_number() OVER (ORDER BY commutes DESC, start_station_id, end_station_id) AS rank, *
+FROM (
+    SELECT there.* EXCLUDE (evening_trips), back.evening_trips AS evening_returns,
+           least(there.morning_trips, back.evening_trips) AS commutes
+    FROM rush there
+    JOIN rush back ON back.start_station_id = there.end_station_id AND back.end_station_id = there.start_station_id
+)
+WHERE commutes > 0
+QUALIFY rank <= 20
+"""
+
+
 def area_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips from area to area, and each pair's share of its origin."""
     return routes.area_flow_matrix(*resolved_trips(spark, data_dir))

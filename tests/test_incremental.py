@@ -1,11 +1,13 @@
 """Merging updates gives what a full rebuild gives, whatever the batches and wherever a run is stopped."""
 
 import itertools
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from spokeflow.functions.dates import utc_date
 from spokeflow.jobs.incremental import DailySummaries, RoutePopularity, TripStore
 from spokeflow.plans import incremental
 from spokeflow.sources import folders
@@ -120,6 +122,16 @@ def test_a_month_lost_while_it_was_being_replaced_is_still_read_and_then_restore
     assert rows_of(spark.read.parquet(table.path), "key", "day") == expected
 
 
+def test_the_dry_run_foretells_how_each_month_changes(spark, messy_dir):
+    def rows_per_month(trips) -> Counter:
+        return Counter(rows_of(trips.select(F.year(utc_date("start_date")), F.month(utc_date("start_date")))))
+
+    foretold = rows_per_month(read_source(spark, messy_dir, TRIPS))
+    for year, month, change in rows_of(incremental.update_impact(spark, messy_dir), "year", "month", "row_change"):
+        foretold[year, month] += change
+    assert foretold == rows_per_month(incremental.upsert_trip_updates(spark, messy_dir))
+
+
 def test_merging_needs_a_complete_load(spark, handmade_dir, tmp_path):
     with pytest.raises(IncompleteTable):
         TripStore(Warehouse(spark, str(tmp_path))).merge(read_source(spark, handmade_dir, UPDATES))

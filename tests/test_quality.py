@@ -6,7 +6,7 @@ from spokeflow.operators.quality import Between, InSet, NotNull, Unique
 from spokeflow.plans import quality as queries
 from spokeflow.plans._sql import on_trips
 from spokeflow.plans.refresh import SECOND_DELIVERY_SQL
-from tests.support import assert_same, rows_of, run_sql, sample_dir
+from tests.support import assert_same, rows_of, run_sql, sample_dir, trip
 
 
 @pytest.fixture
@@ -59,6 +59,18 @@ def test_the_gate_names_the_failed_rules(values):
     assert closed.value.rules == ("not_null(x)", "unique(x)")
 
 
+def test_a_bad_month_fails_although_the_whole_table_passes(spark, inputs):
+    folder = inputs([trip(n, "2022-01-01") for n in range(99)] + [trip(99, "2022-02-01", destination=None)])
+    assert queries.validate_staged_trips(spark, folder).first().gate_open
+    failures = queries.quality_by_month(spark, folder).where("NOT success")
+    assert rows_of(failures, "month", "rule", "column_name") == [(2, "not_null", "end_station_id")]
+
+
+def test_uniqueness_is_not_judged_per_group(values):
+    with pytest.raises(ValueError, match="whole table"):
+        quality.validate_suite(values, [Unique("x")], "x")
+
+
 def test_many_saved_rules_are_judged_over_several_scans(spark, messy_dir, monkeypatch):
     monkeypatch.setattr(suites, "RULES_PER_SCAN", 3)
     assert_same(queries.validate_rule_suites(spark, messy_dir), run_sql(messy_dir, queries.VALIDATE_RULE_SUITES_SQL))

@@ -174,3 +174,18 @@ def test_an_overlap_is_found_across_months_and_absurd_values_do_not_overflow(spa
     conflicts = diagnostics.trip_time_conflicts(spark, inputs(trips))
     flags = rows_of(conflicts, "rental_id", "ends_before_start", "duration_mismatch", "overlaps_earlier")
     assert flags == [(2, False, False, True), (3, False, False, True), (5, True, True, False)]
+
+
+def test_an_unlisted_id_stands_for_the_station_that_its_names_mostly_give(spark, inputs):
+    # Made-up recorded names, some misspelt on purpose.
+    names = ["depot"] * 3 + ["Elm Row, South"] + ["Dpeot", None] * 2
+    trips = [trip(None, None, origin=900, start_station_name=name) for name in names] + [trip(None, None, origin=901)]
+    assert rows_of(diagnostics.station_id_aliases(spark, inputs(trips))) == [(900, 4, 3, 75.0, 4)]
+
+
+def test_the_name_of_a_namesake_is_no_conflict(spark, inputs):
+    folder = inputs(
+        [trip(1, "2022-01-01", origin=9, destination=3, start_station_name="twin", end_station_name="twin")],
+        [station(9, "Twin"), station(7, "TWIN"), station(3, None)],
+    )
+    assert rows_of(diagnostics.station_name_conflicts(spark, folder)) == [(3, 7, 1, date(2022, 1, 1), date(2022, 1, 1))]
