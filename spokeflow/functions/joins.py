@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.spokeflow.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
-BYTES_PER_ID = 8
+BYTES_PER_NUMBER = 8
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -13,21 +13,25 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _broadcast_limit(table: DataFrame) -> int:
-    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+def _fits_broadcast(table: DataFrame, row_count: int | None) -> bool:
+    size = estimated_bytes(table) if row_count is None else row_count * len(table.columns) * BYTES_PER_NUMBER
+    return size <= int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def as_lookup(table: DataFrame) -> DataFrame:
+def as_lookup(table: DataFrame, row_count: int | None = None) -> DataFrame:
     """`table` as the right side of any number of joins. It is broadcast only if it is within the session's limit.
 
+    A list that is read from files is sized by those files. They say nothing about a table of numbers or dates that
+    was derived from the trips, which is sized by its `row_count` instead.
+
     Beyond the limit both sides are shuffled, and adaptive execution splits the hot keys of the left side. It can
     do so only if `table` does not arrive partitioned by the key, as it would straight from an aggregation.
     """
-    return F.broadcast(table) if estimated_bytes(table) <= _broadcast_limit(table) else table.hint("rebalance")
+    return F.broadcast(table) if _fits_broadcast(table, row_count) else table.hint("rebalance")
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Column | str | list[str], how: str = "left") -> DataFrame:
-    """Join `rows` to `table` in the way that `as_lookup` chooses."""
+    """Join `rows` to a list that is read from files, in the way that `as_lookup` chooses."""
     return rows.join(as_lookup(table), on, how)
 
 
@@ -37,6 +41,4 @@ def prefilter(rows: DataFrame, ids: DataFrame) -> DataFrame:
     The ids are counted. If they can be broadcast, all other rows are dropped within the scan; if not, all stay,
     because dropping them would cost the shuffle that it is meant to save.
     """
-    if ids.count() * BYTES_PER_ID > _broadcast_limit(ids):
-        return rows
-    return rows.join(F.broadcast(ids), ids.columns, "left_semi")
+    return rows.join(F.broadcast(ids), ids.columns, "left_semi") if _fits_broadcast(ids, ids.count()) else rows

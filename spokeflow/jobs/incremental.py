@@ -69,7 +69,7 @@ class TripStore:
         self.table.recover()
         self.quarantine.take_from(updates)
         versions = latest_versions(updates).select(STORED_TRIP_SCHEMA.names)
-        self.table.upsert(newer_than_stored(versions, self.table.read()), ["rental_id"])
+        self.table.upsert(newer_than_stored(versions, self.table.read_range_of(updates, "rental_id")), ["rental_id"])
 
     def _refresh_summaries(self, months: list[int]) -> None:
         for summary in self._summaries:

@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.dates import hour_of, is_weekend
-from spokeflow.functions.joins import look_up
 from spokeflow.operators.routes import MORNING_RUSH, ROUTE, with_distance
 from spokeflow.operators.star import MAX_TRIP_SECONDS, MIN_TRIP_SECONDS, routed_trips
-from spokeflow.sources.scratch import checkpointed
+from spokeflow.sources.scratch import checkpointed, counted_lookup
 
 TEST_DAYS = 90
 # Undocking and docking take about as long as riding this far.
@@ -80,7 +79,7 @@ class DurationModel:
         bounded = F.least(F.greatest(seconds, F.lit(MIN_TRIP_SECONDS)), F.lit(MAX_TRIP_SECONDS))
         return (
             _with_route_features(_with_kind_of_day(trips), stations)
-            .transform(look_up, self.corrections, list(ROUTE))
+            .join(counted_lookup(self.corrections), list(ROUTE), "left")
             .select(*trips.columns, bounded.alias("predicted_seconds"))
         )
 

@@ -17,25 +17,28 @@ def recent_trip_counts(fact: DataFrame, n: int = 10) -> DataFrame:
     return counts.orderBy(F.desc_nulls_last("trip_start")).limit(n)
 
 
-def enriched_trips(fact: DataFrame, stations: DataFrame) -> DataFrame:
-    """Trips that start after the epoch and before the year 10000, with start station name, hour and weekday."""
+def plausible_starts(fact: DataFrame) -> DataFrame:
+    """Trips that start after the epoch and before the year 10000, with the start's `hour` and `weekday`."""
     start = F.unix_micros("trip_start_ts")
+    return fact.where((start > 0) & (start < YEAR_10000_MICROS)).withColumns(
+        {"hour": hour_of("trip_start_ts"), "weekday": (F.weekday("trip_start") + 1).cast("long")}
+    )
+
+
+def enriched_trips(fact: DataFrame, stations: DataFrame) -> DataFrame:
+    """The `plausible_starts` with the name of their start station."""
     names = stations.select(F.col("station_id").alias("start_station_id"), "station_name")
-    return (
-        fact.where((start > 0) & (start < YEAR_10000_MICROS))
-        .transform(look_up, names, "start_station_id")
-        .select(
-            "rental_id",
-            "trip_start",
-            "trip_end",
-            "bike_id",
-            "start_station_id",
-            "end_station_id",
-            F.col("station_name").alias("start_station_name"),
-            F.col("trip_start_ts").alias("start_ts"),
-            hour_of("trip_start_ts").alias("hour"),
-            (F.weekday("trip_start") + 1).cast("long").alias("weekday"),
-        )
+    return look_up(plausible_starts(fact), names, "start_station_id").select(
+        "rental_id",
+        "trip_start",
+        "trip_end",
+        "bike_id",
+        "start_station_id",
+        "end_station_id",
+        F.col("station_name").alias("start_station_name"),
+        F.col("trip_start_ts").alias("start_ts"),
+        "hour",
+        "weekday",
     )
 
 

@@ -67,10 +67,13 @@ def station_dwell_times(fact: DataFrame) -> DataFrame:
     stays = checkpointed(
         consecutive_rides(fact)
         .where((F.col("from_station_id") == F.col("to_station_id")) & (micros >= 0))
-        .select(F.col("to_station_id").alias("station_id"), (micros / MICROS_PER_SECOND).alias("seconds"))
+        .groupBy(F.col("to_station_id").alias("station_id"), (micros / MICROS_PER_SECOND).alias("seconds"))
+        .count()
     )
     figures = stays.groupBy("station_id").agg(
-        F.count("*").alias("stay_count"), F.avg("seconds").alias("avg_seconds"), F.max("seconds").alias("max_seconds")
+        F.sum("count").alias("stay_count"),
+        (F.sum(F.col("seconds") * F.col("count")) / F.sum("count")).alias("avg_seconds"),
+        F.max("seconds").alias("max_seconds"),
     )
     return figures.join(exact_median(stays, "station_id", "seconds"), "station_id").select(
         "station_id", "stay_count", "avg_seconds", F.col("median").alias("median_seconds"), "max_seconds"

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.functions.joins import look_up
 from spokeflow.functions.numbers import int_div
+from spokeflow.sources.scratch import counted_lookup
 
 BUCKETS_PER_DOUBLING = 256
 
@@ -16,20 +16,20 @@ def _holding_position(counts: DataFrame, group: list[str], order: str) -> DataFr
     return counts.withColumn("position", position).where(F.col("position").between(0, F.col("count") - 1))
 
 
-def exact_median(rows: DataFrame, key: str, value: str) -> DataFrame:
+def exact_median(counts: DataFrame, key: str, value: str) -> DataFrame:
     """The `median` of the non-negative `value` per `key`, the middle two being averaged.
 
-    A first pass counts the values in narrow logarithmic buckets and finds the buckets that hold the middle.
-    A second pass orders the distinct values of those buckets alone. `rows` is read twice.
+    `counts` has each key's distinct values with their `count`, and is read twice. A first pass adds them up in
+    narrow logarithmic buckets and finds the buckets that hold the middle. A second orders those buckets alone.
     """
-    bucketed = rows.select(key, value, F.floor(F.log2(F.col(value) + 1.0) * BUCKETS_PER_DOUBLING).alias("bucket"))
+    bucketed = counts.withColumn("bucket", F.floor(F.log2(F.col(value) + 1.0) * BUCKETS_PER_DOUBLING))
     size = F.col("size")
     histogram = (
         bucketed.groupBy(key, "bucket")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .withColumn("size", F.sum("count").over(Window.partitionBy(key)))
         .select("*", F.posexplode(F.array(int_div(size - 1, 2), int_div(size, 2))).alias("middle", "position"))
     )
     middle_buckets = _holding_position(histogram, [key, "middle"], "bucket").select(key, "bucket", "middle", "position")
-    candidates = look_up(bucketed.groupBy(key, "bucket", value).count(), middle_buckets, [key, "bucket"], "inner")
+    candidates = bucketed.join(counted_lookup(middle_buckets), [key, "bucket"])
     return _holding_position(candidates, [key, "middle"], value).groupBy(key).agg(F.avg(value).alias("median"))

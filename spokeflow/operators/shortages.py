@@ -17,7 +17,7 @@ from spokeflow.functions.joins import look_up
 from spokeflow.functions.numbers import int_div, total
 from spokeflow.operators.fleet import consecutive_rides
 from spokeflow.operators.timelines import Running
-from spokeflow.sources.scratch import checkpointed
+from spokeflow.sources.scratch import checkpointed, counted_lookup
 
 # Parts of the day between which a station's share of the demand differs, with their UTC hours.
 DAY_PARTS = {
@@ -30,9 +30,11 @@ EMPTY, FULL, AVAILABLE = "empty", "full", "available"
 # This many imagined trips, at the pace that ignores shortages, steady the estimate for stations with few real ones.
 PRIOR_TRIPS = 10
 
+_SHORTAGE = ["station_id", "is_empty"]
+
 
 def stock_changes(fact: DataFrame) -> DataFrame:
-    """Every bike put into (+1) or taken from (-1) a station at an `instant`, `by_rider` or by van."""
+    """Per station and `instant`: the `change` of its stock by riders and vans, and its `rentals` and `returns`."""
     left, found = F.unix_micros("left_at"), F.unix_micros("found_at")
     halfway = F.when(~F.col("from_station_id").eqNullSafe(F.col("to_station_id")), left + int_div(found - left, 2))
 
@@ -51,6 +53,12 @@ def stock_changes(fact: DataFrame) -> DataFrame:
         .where(left <= found)
         .select(F.inline(changes))
         .dropna(subset=["station_id", "instant"])
+        .groupBy("station_id", "instant")
+        .agg(
+            F.sum("change").alias("change"),
+            F.count_if(F.col("by_rider") & (F.col("change") < 0)).alias("rentals"),
+            F.count_if(F.col("by_rider") & (F.col("change") > 0)).alias("returns"),
+        )
         .withColumn("hour", epoch_hour("instant"))
     )
 
@@ -61,8 +69,8 @@ def _in_part(part: str) -> Column:
 
 def _network_clock(changes: DataFrame) -> DataFrame:
     """For every `hour` with a change, per part of the day: the network's rentals in it and `before` it."""
-    is_rental = F.col("by_rider") & (F.col("change") < 0)
-    hours = changes.groupBy("hour").agg(*(F.count_if(is_rental & _in_part(part)).alias(part) for part in DAY_PARTS))
+    rentals = (total(F.when(_in_part(part), F.col("rentals"))).alias(part) for part in DAY_PARTS)
+    hours = changes.groupBy("hour").agg(*rentals)
     # One row per clock hour, however many trips there are.
     so_far = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
     return hours.withColumns({f"before_{part}": F.sum(part).over(so_far) - F.col(part) for part in DAY_PARTS})
@@ -85,7 +93,7 @@ def _spells(changes: DataFrame, stations: DataFrame) -> DataFrame:
         .withColumn("state", _state(stock_before + F.col("now")))
         .where(F.col("state") != _state(stock_before))
         .withColumn("hour", epoch_hour("instant"))
-        .transform(look_up, _network_clock(changes), "hour")
+        .join(counted_lookup(_network_clock(changes)), "hour", "left")
         .select("station_id", "instant", "state", *readings)
     )
     return (
@@ -103,21 +111,22 @@ def _spells(changes: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def _demand_shares(changes: DataFrame, spells: DataFrame) -> DataFrame:
-    """Per station and shortage `state`: the trips it would block per rental in the network, by part of the day."""
+    """The trips that a station blocks per rental in the network, by part of the day, while it `is_empty` or full."""
+    both_shortages = F.explode(F.lit([True, False]))
+    blockable = F.when(F.col("is_empty"), F.col("rentals")).otherwise(F.col("returns"))
     served = (
-        changes.where("by_rider")
-        .groupBy("station_id", F.when(F.col("change") < 0, EMPTY).otherwise(FULL).alias("state"))
-        .agg(*(F.count_if(_in_part(part)).alias(f"served_{part}") for part in DAY_PARTS))
+        changes.withColumn("is_empty", both_shortages)
+        .groupBy(_SHORTAGE)
+        .agg(*(total(F.when(_in_part(part), blockable)).alias(f"served_{part}") for part in DAY_PARTS))
     )
-    could_serve = F.col("state") != F.col("shortage")
+    could_serve = F.col("state") != F.when(F.col("is_empty"), EMPTY).otherwise(FULL)
     opportunities = (
-        spells.withColumn("shortage", F.explode(F.lit([EMPTY, FULL])))
-        .groupBy("station_id", "shortage")
+        spells.withColumn("is_empty", both_shortages)
+        .groupBy(_SHORTAGE)
         .agg(
             *(total(F.when(could_serve, F.col(part))).alias(f"open_{part}") for part in DAY_PARTS),
             *(total(part).alias(f"all_{part}") for part in DAY_PARTS),
         )
-        .withColumnRenamed("shortage", "state")
     )
 
     def share(part: str) -> Column:
@@ -126,7 +135,7 @@ def _demand_shares(changes: DataFrame, spells: DataFrame) -> DataFrame:
         estimate = F.try_divide(trips + PRIOR_TRIPS, F.col(f"open_{part}") + prior_opportunities)
         return F.coalesce(estimate, F.lit(0.0)).alias(f"share_{part}")
 
-    return served.join(opportunities, ["station_id", "state"]).select("station_id", "state", *map(share, DAY_PARTS))
+    return served.join(opportunities, _SHORTAGE).select(*_SHORTAGE, *map(share, DAY_PARTS))
 
 
 def unmet_demand_estimate(fact: DataFrame, stations: DataFrame) -> DataFrame:
@@ -136,7 +145,8 @@ def unmet_demand_estimate(fact: DataFrame, stations: DataFrame) -> DataFrame:
     lost = F.coalesce(sum(F.col(part) * F.col(f"share_{part}") for part in DAY_PARTS), F.lit(0.0))
     return (
         spells.where(F.col("state") != AVAILABLE)
-        .transform(look_up, _demand_shares(changes, spells), ["station_id", "state"])
+        .withColumn("is_empty", F.col("state") == EMPTY)
+        .join(counted_lookup(_demand_shares(changes, spells)), _SHORTAGE, "left")
         .select(
             "station_id",
             "state",

@@ -74,8 +74,9 @@ class Running:
         time_slice = int_div(F.col(self.instant), self.slice_micros).alias("slice")
         rows = rows.select(self.key, self.instant, time_slice, self.value.alias("now"))
         instants = rows.groupBy(self.instant, "slice", self.key).agg(self.combine("now").alias("now"))
+        # Going on from the instants lets Spark reuse their shuffle instead of reading the rows again.
         carried_in = (
-            rows.groupBy("slice", self.key)
+            instants.groupBy("slice", self.key)
             .agg(self.combine("now").alias("now"))
             .withColumn("now", self._over_earlier_rows("slice", self.key))
         )

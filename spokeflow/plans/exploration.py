@@ -34,7 +34,7 @@ WHERE trip_start_ts > TIMESTAMP '1970-01-01' AND year(trip_start) < 10000
 
 def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per hour of day."""
-    return exploration.trips_by(enriched_trips(spark, data_dir), "hour")
+    return exploration.trips_by(exploration.plausible_starts(timed_trips(spark, data_dir)), "hour")
 
 
 TRIPS_BY_HOUR_SQL = f"SELECT hour, count(*) AS trip_count FROM ({ENRICHED_TRIPS_SQL}) GROUP BY ALL"
@@ -42,7 +42,7 @@ TRIPS_BY_HOUR_SQL = f"SELECT hour, count(*) AS trip_count FROM ({ENRICHED_TRIPS_
 
 def trips_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per day of the week."""
-    return exploration.trips_by(enriched_trips(spark, data_dir), "weekday")
+    return exploration.trips_by(exploration.plausible_starts(timed_trips(spark, data_dir)), "weekday")
 
 
 TRIPS_BY_WEEKDAY_SQL = f"SELECT weekday, count(*) AS trip_count FROM ({ENRICHED_TRIPS_SQL}) GROUP BY ALL"

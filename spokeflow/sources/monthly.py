@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokeflow.functions.dates import year_month
-from spokeflow.functions.joins import look_up
+from spokeflow.functions.joins import as_lookup
 from spokeflow.sources import folders
 
 PARTITION_COLUMN = "year_month"
@@ -42,6 +42,13 @@ class MonthlyTable:
         rows = self._scan(*(f"{self.path}/{PARTITION_COLUMN}={month}" for month in sorted(wanted - pending)))
         return rows.union(self._scan(self._pending_rows).where(self._month.isin(pending))) if pending else rows
 
+    def read_range_of(self, rows: DataFrame, column: str) -> DataFrame:
+        """The stored rows within the range that `column` has in `rows`.
+
+        Ids mostly rise with time, so their range lets the scan skip most of the table.
+        """
+        return self.read().where(F.col(column).between(*rows.agg(F.min(column), F.max(column)).first()))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._write(self._clustered(rows), "static")
@@ -67,10 +74,11 @@ class MonthlyTable:
         # Spark fails to cache the sorted output of a streaming aggregation unless it is shuffled first.
         rows = rows.repartition(*key).persist()
         try:
-            months = self._months_of(rows)
+            rows_per_month = dict(rows.groupBy(self._month).count().collect())
+            months, keys = set(rows_per_month), as_lookup(rows.select(*key), sum(rows_per_month.values()))
             if months and not key_fixes_month:
-                months |= self._months_of(self._stored_with_keys_of(rows, key))
-            kept = look_up(self.read(months), rows.select(*key), list(key), "left_anti")
+                months |= self._months_of(self.read_range_of(rows, key[0]).join(keys, list(key), "left_semi"))
+            kept = self.read(months).join(keys, list(key), "left_anti")
             self.replace_months(kept.unionByName(rows), months)
         finally:
             rows.unpersist()
@@ -103,12 +111,6 @@ class MonthlyTable:
     def _pending_note(self) -> str:
         return f"{self.path}/_pending/months.json"
 
-    def _stored_with_keys_of(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Keys mostly rise with time, so their range lets the scan skip most of the table."""
-        lowest, highest = rows.agg(F.min(key[0]), F.max(key[0])).first()
-        in_range = self.read().where(F.col(key[0]).between(lowest, highest))
-        return look_up(in_range, rows.select(*key), list(key), "left_semi")
-
     def _months_of(self, rows: DataFrame) -> set[int]:
         return {month for (month,) in rows.select(self._month).distinct().collect()}
 

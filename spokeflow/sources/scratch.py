@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeflow.functions.joins import as_lookup
 from spokeflow.sources.folders import unique_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -32,3 +33,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def counted_lookup(table: DataFrame) -> DataFrame:
+    """Compute a table of numbers now, as the right side of a join that broadcasts it only if its rows are few."""
+    kept = checkpointed(table)
+    return as_lookup(kept, kept.count())

@@ -46,7 +46,8 @@ def test_exact_median(spark):
     groups = [[0.0], [0.0, 1e9], [5.0] * 100, [1000 + n / 1e6 for n in range(500)], [1.0, 1.0, 2.0, 2.0]]
     groups += [[rng.lognormvariate(5, 3) for _ in range(size)] for size in (2, 3, 10, 1001)]
     frame = spark.createDataFrame([(key, x) for key, group in enumerate(groups) for x in group], "key long, x double")
-    assert rows_of(exact_median(frame, "key", "x")) == list(enumerate(map(statistics.median, groups)))
+    counts = frame.groupBy("key", "x").count()
+    assert rows_of(exact_median(counts, "key", "x")) == list(enumerate(map(statistics.median, groups)))
 
 
 def edit_distance(one: str, other: str) -> int:

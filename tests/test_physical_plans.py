@@ -4,13 +4,16 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from spokeflow.functions.dates import utc_date
 from spokeflow.functions.joins import BROADCAST_LIMIT_SETTING
 from spokeflow.operators import staging, star
+from spokeflow.operators.timelines import Running
 from spokeflow.plans import analytics, diagnostics, exploration, models, routes, stations, utilization
 from spokeflow.plans.catalog import QUERIES
 from spokeflow.sources.inputs import TRIPS, read_source
-from spokeflow.sources.scratch import shared_folder
+from spokeflow.sources.scratch import counted_lookup, shared_folder
 from tests.support import NO_BROADCASTS, sample_dir
 
 
@@ -86,6 +89,31 @@ def test_an_unused_end_is_not_resolved(plan_of):
     assert "start_station_name" in scan and "end_station" not in scan
 
 
+def test_counts_by_time_read_only_the_start(plan_of):
+    (scan,) = trip_scans(plan_of(exploration.trips_by_weekday))
+    assert scan.endswith("struct<start_date:bigint>")
+
+
+def test_the_slices_of_hot_keys_share_one_scan(plan_of):
+    def all_keys_hot(session, folder):
+        trips = read_source(session, folder, TRIPS).where("bike_id IS NOT NULL AND start_date > 0")
+        running = Running("bike_id", "start_date", F.col("duration"), F.sum, hot_rows=0)
+        return running.per_instant(trips)
+
+    final_plan = plan_of(all_keys_hot, run=True).partition("Initial Plan")[0]
+    assert "ReusedExchange" in final_plan
+
+
+def test_a_derived_table_is_broadcast_by_its_rows_and_not_by_the_size_of_its_source(plan_of):
+    def with_weekday_totals(session, folder):
+        trips = read_source(session, folder, TRIPS).withColumn("weekday", F.dayofweek(utc_date("start_date")))
+        return trips.join(counted_lookup(trips.groupBy("weekday").count()), "weekday", "left")
+
+    # Seven weekdays and null, with two numbers each, make 128 bytes.
+    assert "BroadcastHashJoin" in plan_of(with_weekday_totals, {**NO_BROADCASTS, BROADCAST_LIMIT_SETTING: "128"})
+    assert "Broadcast" not in plan_of(with_weekday_totals, {**NO_BROADCASTS, BROADCAST_LIMIT_SETTING: "127"})
+
+
 def test_stations_are_broadcast_only_while_they_are_small(plan_of):
     assert "SortMergeJoin" not in plan_of(models.fact_trips)
     assert "Broadcast" not in plan_of(models.fact_trips, {**NO_BROADCASTS, BROADCAST_LIMIT_SETTING: "100"})
