@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeflow.llm.columns import whole_text
 from spokeflow.sources.folders import write_bytes
 from spokeflow.sources.scratch import scratch_path
 
@@ -43,11 +44,6 @@ def supply_library(spark: SparkSession) -> None:
         _supplied_contexts.add(spark.sparkContext)
 
 
-def whole_text() -> Column:
-    """The column `text` as valid UTF-8, and empty where it is null."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
-
-
 def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices, at least one, whose sizes add up to less than `limit` apart from their first item."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1

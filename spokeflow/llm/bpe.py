@@ -13,7 +13,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.llm.batches import map_batches, over_texts, pack, slices, unpack, whole_text
+from spokeflow.llm.batches import map_batches, over_texts, pack, slices, unpack
+from spokeflow.llm.columns import whole_text
 from spokeflow.llm.transducer import Merges, Transducer, Utf8Decoder
 from spokeflow.llm.vocabularies import ID_TYPE
 from spokeflow.llm.words import Memo, Words
@@ -46,7 +47,7 @@ def _segments(texts: pa.Array) -> Words:
     return Words(rows, coded.indices.to_numpy(), coded.dictionary, len(texts))
 
 
-class _Encoder:
+class Encoder:
     """Runs each distinct segment through a transducer that grows within the Python worker."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
@@ -65,6 +66,7 @@ class _Encoder:
         return Memo(lambda segments: map(encode_segment, segments))
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text."""
         segments = _segments(texts)
         return segments.spell(self._memo(segments.vocabulary))
 
@@ -91,7 +93,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     A null or empty text has no ids. Time is linear in a text's length, even if it is one endless word. Repeated rows
     and null ids stay as they are, and an empty table stays empty.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(ranks))
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(ranks))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spokeflow.llm.batches import map_batches, runs, slices, whole_text
+from spokeflow.llm.batches import map_batches, runs, slices
+from spokeflow.llm.columns import whole_text
 from spokeflow.llm.vocabularies import ID_TYPE
 from spokeflow.llm.words import Memo, spaced_words
 

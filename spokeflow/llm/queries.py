@@ -3,11 +3,11 @@
 Bulky outputs such as token ids are returned as digests, by which two runs can be compared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.llm import bpe, language, packing, quality, simhash
-from spokeflow.llm.tables import held_out, read_documents
+from spokeflow.llm import bpe, embeddings, language, licenses, packing, pii, quality, sharding, simhash, toxicity
+from spokeflow.llm.tables import held_out, read_documents, read_embeddings, read_labels
 from spokeflow.llm.vocabularies import ID_TYPE, vocabulary_path
 
 SHINGLE_WORDS = 3
@@ -16,6 +16,9 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
 SEQUENCE_TOKENS = 4096
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+SHARDS = 40
+SHARD_DIMENSIONS = ("lang", "source", "n_chars")
+MIN_COSINE = 0.9
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +64,59 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     base_failed = (~quality.BASE_POLICY.keeps(F.col("failure_bits"))).alias("base_failed")
     base = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *base, base_failed, "kept", "failure_bits", "policy_version")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model of the stored documents and their labels, which never sees a held-out label."""
+    return toxicity.fit_toxicity(read_documents(spark, data_dir), read_labels(spark, data_dir).where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, with its cue terms and nearest examples as evidence."""
+    scored = toxicity.score_toxicity(read_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    evidence = F.to_json(F.struct("cues", F.col("evidence").alias("nearest"))).alias("evidence")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted", evidence)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's license labels, and where the base phrases stand in it."""
+    return licenses.scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def kd_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 40 shards. They are balanced by bytes, so no place in a grown set is promised."""
+    docs = read_documents(spark, data_dir).withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))
+    manifest = sharding.assign_shards(docs, SHARD_DIMENSIONS, shards=SHARDS, carry=["text_crc32"])
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return manifest.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links and its group of near duplicates."""
+    return embeddings.near_duplicate_vectors(read_embeddings(spark, data_dir), MIN_COSINE)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that are proven by their form."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return pii.find_personal_data(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pii.SEED_KINDS),
+        F.sha2(listed(of_kinds(*pii.SEED_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.llm.batches import map_batches, pack, ranges, slices, unpack, whole_text
+from spokeflow.llm.batches import map_batches, pack, ranges, slices, unpack
+from spokeflow.llm.columns import whole_text
 
 PARTIAL_COUNT_ROWS = 500_000
 MEMO_BYTES = 32 << 20
@@ -109,7 +110,7 @@ class Memo:
         self._hashes, self._places = np.empty(0, np.uint32), np.empty(0, np.int32)
 
     def __call__(self, vocabulary: pa.Array) -> pa.Array:
-        words, hashes = vocabulary.cast(pa.binary()), _hashes(vocabulary)
+        words, hashes = vocabulary.cast(pa.binary()), word_hashes(vocabulary)
         order = np.argsort(hashes)
         slots = np.searchsorted(self._hashes, hashes[order])
         places, known = np.zeros(len(words), np.int32), np.zeros(len(words), bool)
@@ -133,7 +134,8 @@ class Memo:
         return results
 
 
-def _hashes(words: pa.Array) -> np.ndarray:
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 32-bit hash of each word that is the same in every process."""
     data, bounds = unpack(words)
     positions = np.arange(len(data), dtype=np.uint32) - np.repeat(bounds[:-1].astype(np.uint32), np.diff(bounds))
     sums = np.zeros(len(data) + 1, np.uint32)
