@@ -9,24 +9,24 @@ from contextlib import suppress
 from dataclasses import fields
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.jobs.audit import check_models, reconcile_analytics
-from spokeflow.jobs.dashboard import DashboardSettings, refresh_dashboard_data
-from spokeflow.jobs.incremental import DailySummaries, RoutePopularity, TripStore
-from spokeflow.jobs.refresh import RefreshReport, full_refresh, resume_from_core, resume_from_raw
+from spokeflow.jobs.dashboard import DashboardSettings, answer, refresh_dashboard_data
+from spokeflow.jobs.incremental import TripStore, daily_summaries, route_popularity
+from spokeflow.jobs.names import LAYER_OF, run_sql
+from spokeflow.jobs.refresh import RefreshReport, compact, full_refresh, incremental_refresh, resume
 from spokeflow.plans.catalog import QUERIES
 from spokeflow.session import create_session
 from spokeflow.sources.inputs import LANDMARKS, STATIONS, TRIPS, UPDATES, read_source
 from spokeflow.sources.scratch import checkpointed
 from spokeflow.sources.shards import DEFAULT_FORMAT, TRANSFER_FORMATS
-from spokeflow.sources.warehouse import ANALYTICS, CORE, RAW, Warehouse
+from spokeflow.sources.warehouse import ANALYTICS, CORE, Warehouse
 from spokeflow.streaming import live
 
 EXIT_GATE_CLOSED = 3
 EXIT_AUDIT_FAILED = 4
 
-_RESUMPTIONS = {RAW: resume_from_raw, CORE: resume_from_core}
 _AUDITS = {CORE: check_models, ANALYTICS: reconcile_analytics}
 
 
@@ -37,12 +37,23 @@ def _conclude(report: RefreshReport) -> int:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load, validate, build the star schema and, if the gate opens, publish the analytics tables."""
-    return _conclude(full_refresh(spark, args.source, args.target, args.transfer_format))
+    return _conclude(full_refresh(spark, args.source, args.target, args.transfer_format, args.delivery))
+
+
+def _update(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Merge the source's updates into a refreshed warehouse, and redo only the periods that they touch."""
+    return _conclude(incremental_refresh(Warehouse(spark, args.target), read_source(spark, args.source, UPDATES)))
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Finish a stopped refresh from the last layer that it completed."""
-    return _conclude(_RESUMPTIONS[args.layer](Warehouse(spark, args.target)))
+    """Finish a stopped refresh or update from the last layer that it completed."""
+    return _conclude(resume(Warehouse(spark, args.target), args.rebuild_analytics))
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Fold merged updates into the trip tables' own files, which makes reading them cheaper."""
+    compact(Warehouse(spark, args.target))
+    return 0
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -63,9 +74,8 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _trip_store(spark: SparkSession, args: argparse.Namespace) -> TripStore:
-    warehouse = Warehouse(spark, args.target)
-    routes = RoutePopularity(warehouse, read_source(spark, args.source, STATIONS))
-    return TripStore(warehouse, [DailySummaries(warehouse), routes])
+    routes = route_popularity(read_source(spark, args.source, STATIONS))
+    return TripStore(Warehouse(spark, args.target), [daily_summaries, routes])
 
 
 def _load_trips(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -86,16 +96,30 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Run one query straight from the source, and print its first rows or store them all."""
-    result = QUERIES[args.name](spark, args.source, **dict(args.parameters))
+def _deliver(result: DataFrame, args: argparse.Namespace) -> int:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.orderBy(*range(1, len(result.columns) + 1)).show(args.rows, truncate=60)
+        result.show(args.rows, truncate=60)
     return 0
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run one query from the source, or get a published table or one dashboard panel from a warehouse."""
+    if args.source:
+        result = QUERIES[args.name](spark, args.source, **dict(args.parameters))
+    elif args.name in LAYER_OF:
+        result = run_sql(Warehouse(spark, args.target), f"TABLE {args.name}")
+    else:
+        result = answer(Warehouse(spark, args.target), args.name, DashboardSettings(**dict(args.parameters)))
+    return _deliver(result if args.output else result.orderBy(*range(1, len(result.columns) + 1)), args)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run a Spark SQL statement that names the published tables."""
+    return _deliver(run_sql(Warehouse(spark, args.target), args.statement), args)
+
+
 def _parameter(assignment: str) -> tuple[str, object]:
     """Read NAME=VALUE, where the value is a number, true, false, a date like 2022-06-01, or else text."""
     name, _, text = assignment.partition("=")
@@ -124,8 +148,13 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--target", required=True, help="folder of the warehouse")
         return command
 
-    add_command("refresh", _refresh).add_argument("--transfer-format", choices=TRANSFER_FORMATS, default=DEFAULT_FORMAT)
-    add_command("resume", _resume, has_source=False).add_argument("layer", choices=_RESUMPTIONS)
+    refresh = add_command("refresh", _refresh)
+    refresh.add_argument("--transfer-format", choices=TRANSFER_FORMATS, default=DEFAULT_FORMAT)
+    refresh.add_argument("--delivery", type=int, help="a rising number; a retry with it skips finished layers")
+    add_command("update", _update)
+    resumption = add_command("resume", _resume, has_source=False)
+    resumption.add_argument("--rebuild-analytics", action="store_true", help="even if they are up to date")
+    add_command("compact", _compact, has_source=False)
     add_command("audit", _audit, has_source=False).add_argument("layer", choices=_AUDITS)
 
     dashboard = add_command("dashboard", _dashboard)
@@ -140,11 +169,17 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("table", choices=live.JOBS)
     stream.add_argument("--interval", help="such as '1 minute'; without it the job ends once it has caught up")
 
-    query = add_command("query", _query, has_target=False)
+    query = add_command("query", _query, has_source=False, has_target=False)
+    origin = query.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--source", help="folder of the input tables")
+    origin.add_argument("--target", help="folder of a warehouse; --set then takes the dashboard's settings")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
     query.add_argument("--set", dest="parameters", action="append", default=[], type=_parameter, metavar="NAME=VALUE")
-    query.add_argument("--output", help="new folder in which to store the result as Parquet")
-    query.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+    sql = add_command("sql", _sql, has_source=False)
+    sql.add_argument("statement")
+    for command in (query, sql):
+        command.add_argument("--output", help="new folder in which to store the result as Parquet")
+        command.add_argument("--rows", type=int, default=20, help="rows to print without --output")
     return parser
 
 
@@ -156,8 +191,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in QUERIES.items():
             print(f"{name}({', '.join(_parameters_of(name))}): {inspect.getdoc(query).splitlines()[0]}")
         return 0
-    if args.command == "query" and (unknown := dict(args.parameters).keys() - _parameters_of(args.name)):
-        parser.error(f"{args.name} has no parameter {', '.join(sorted(unknown))}")
+    if args.command == "query":
+        known = _parameters_of(args.name) if args.source else [field.name for field in fields(DashboardSettings)]
+        if unknown := dict(args.parameters).keys() - known:
+            parser.error(f"{args.name} has no parameter {', '.join(sorted(unknown))}; it takes {', '.join(known)}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spokeflow").setLevel(logging.INFO)
     return args.run(create_session(), args)

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+# The range of a timestamp.
+FIRST_MICROS, LAST_MICROS = -(2**63), 2**63 - 1
+FIRST_DAY, LAST_DAY = FIRST_MICROS // MICROS_PER_DAY, LAST_MICROS // MICROS_PER_DAY
 
 _CALENDAR_FIELDS = {
     "year": "year({date})",
@@ -26,9 +29,23 @@ def _whole_periods(micros: str, period: int) -> str:
     return f"({micros}) div {period} - int(({micros}) % {period} < 0)"
 
 
+def _date(units: str, per_day: int) -> str:
+    return f"date_from_unix_date(int({_whole_periods(units, per_day)}))"
+
+
 def utc_date(micros: str) -> Column:
     """The date of an instant given in epoch microseconds."""
-    return F.expr(f"date_from_unix_date(int({_whole_periods(micros, MICROS_PER_DAY)}))")
+    return F.expr(_date(micros, MICROS_PER_DAY))
+
+
+def date_of_hour(hour: str) -> Column:
+    """The date of a clock hour that is counted from the epoch."""
+    return F.expr(_date(hour, 24))
+
+
+def month_sql(micros: str) -> str:
+    """SQL for the month, such as 202305, of an instant given in epoch microseconds."""
+    return f"year({_date(micros, MICROS_PER_DAY)}) * 100 + month({_date(micros, MICROS_PER_DAY)})"
 
 
 def epoch_hour(micros: str) -> Column:
@@ -46,9 +63,30 @@ def hour_of(timestamp: str) -> Column:
     return F.expr(f"pmod(unix_micros({timestamp}), {MICROS_PER_DAY}) div {MICROS_PER_HOUR}")
 
 
+def wide(number: Column) -> Column:
+    """An integer in a type in which sums and differences of any instants cannot overflow."""
+    return number.cast("decimal(20,0)")
+
+
+def nearest_micros(micros: Column) -> Column:
+    """A `wide` instant as epoch microseconds; beyond the range of timestamps, the nearer end of that range."""
+    bounded = F.when(micros < FIRST_MICROS, FIRST_MICROS).when(micros > LAST_MICROS, LAST_MICROS).otherwise(micros)
+    return bounded.cast("long")
+
+
 def midnight_micros(date: Column) -> Column:
     """The first instant of a date, in epoch microseconds."""
-    return F.unix_date(date).cast("long") * MICROS_PER_DAY
+    return nearest_micros(wide(F.unix_date(date)) * MICROS_PER_DAY)
+
+
+def last_micros(date: Column) -> Column:
+    """The last instant of a date, in epoch microseconds."""
+    return nearest_micros(wide(F.unix_date(date) + 1) * MICROS_PER_DAY - 1)
+
+
+def timestamp_in_hour(hour: Column, micros: Column | int = 0) -> Column:
+    """The timestamp nearest to `micros` into a clock hour that is counted from the epoch."""
+    return F.timestamp_micros(nearest_micros(wide(hour) * MICROS_PER_HOUR + micros))
 
 
 def is_weekend(date: Column | str) -> Column:
@@ -56,11 +94,6 @@ def is_weekend(date: Column | str) -> Column:
     return F.weekday(date) >= 5
 
 
-def year_month(date: Column | str) -> Column:
-    """The date's month as one sortable number, such as 202305."""
-    return F.year(date) * 100 + F.month(date)
-
-
 def calendar(date: str, *fields: str) -> list[Column]:
     """The named calendar fields of a date as bigint columns.
 

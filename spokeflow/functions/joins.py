@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 BROADCAST_LIMIT_SETTING = "spark.spokeflow.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
@@ -35,10 +36,16 @@ def look_up(rows: DataFrame, table: DataFrame, on: Column | str | list[str], how
     return rows.join(as_lookup(table), on, how)
 
 
-def prefilter(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """At least the `rows` whose id is in `ids`, a stored table with one integer column.
+def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The `rows` within the range that `column` has in `others`. That range is computed now.
 
-    The ids are counted. If they can be broadcast, all other rows are dropped within the scan; if not, all stay,
-    because dropping them would cost the shuffle that it is meant to save.
+    Ids mostly rise with time, so the bounds let a scan skip most of a table. Only integer columns are filtered.
     """
-    return rows.join(F.broadcast(ids), ids.columns, "left_semi") if _fits_broadcast(ids, ids.count()) else rows
+    if not isinstance(others.schema[column].dataType, IntegralType):
+        return rows
+    return rows.where(F.col(column).between(*others.agg(F.min(column), F.max(column)).first()))
+
+
+def with_id_among(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The `rows` whose id occurs in `others`, a stored table. Its ids are broadcast only if they are few."""
+    return within_range_of(rows, others, column).join(as_lookup(others.select(column), others.count()), column, "semi")

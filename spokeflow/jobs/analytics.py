@@ -1,16 +1,22 @@
-"""The analytics layer: eleven tables from the stored star schema."""
+"""The analytics layer: eleven tables from the stored star schema, built whole or for the periods that changed."""
 
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeflow.functions.dates import LAST_DAY
+from spokeflow.functions.days import Days, month_of, month_span, week_span
 from spokeflow.jobs.concurrency import run_together
-from spokeflow.jobs.models import FACT_PARTITION, read_latest_fact_year, read_model, read_partitioned_fact
+from spokeflow.jobs.models import register
+from spokeflow.jobs.stored_trips import StoredTrips
 from spokeflow.operators import summaries
+from spokeflow.sources.editions import Edition
 from spokeflow.sources.scratch import checkpointed
-from spokeflow.sources.warehouse import ANALYTICS, Warehouse
+from spokeflow.sources.warehouse import ANALYTICS, CORE, Warehouse
+
+ROUTES = "route_popularity"
 
 # The tables, each with the column that counts its trips.
 TRIP_COUNT_COLUMNS = {
@@ -19,7 +25,7 @@ TRIP_COUNT_COLUMNS = {
     "monthly_summaries": "trip_count",
     "hourly_counts": "trip_count",
     "top_stations": "trips_started",
-    "route_popularity": "trip_count",
+    ROUTES: "trip_count",
     "trip_duration_histogram": "trip_count",
     "duration_band": "trip_count",
     "return_to_origin": "total_trips",
@@ -28,24 +34,34 @@ TRIP_COUNT_COLUMNS = {
 }
 ANALYTICS_TABLES = tuple(TRIP_COUNT_COLUMNS)
 
+# The order in which each aggregate is stored, so that a listing needs no sort. A minus sign makes a value descend.
+READING_ORDERS = {
+    "daily_summaries": ("unix_date(date)",),
+    "weekly_summaries": ("year", "week"),
+    "monthly_summaries": ("year", "month"),
+    "hourly_counts": ("unix_date(date)", "trip_hour"),
+    "top_stations": ("year", "month", "-greatest(trips_started, trips_ended)"),
+    ROUTES: ("year", "month", "trip_hour", "-trip_count"),
+    "trip_duration_histogram": ("year", "month", "trip_hour", "duration_minutes_bin"),
+    "duration_band": ("year", "month", "-trip_count"),
+    "return_to_origin": ("year", "month"),
+    "station_demand_supply_gap": ("-abs(net_inflow)",),
+}
 
-def build_analytics_layer(warehouse: Warehouse) -> None:
-    """Replace all analytics tables together. If any fails, the published ones stay as they are."""
-    with warehouse.new_edition(ANALYTICS) as draft:
-        _write_tables(warehouse, draft)
+# A day of the period that an aggregate's row stands for. Week 1 begins on the year's first Sunday.
+DAY_OF_MONTH = "make_date(year, month, 1)"
+DAY_OF_WEEK = "date_add(next_day(make_date(year - 1, 12, 31), 'Sunday'), int(7 * week - 7))"
 
+Store = Callable[[str, DataFrame], None]
 
-def _write_tables(warehouse: Warehouse, draft: str) -> None:
-    """Related tables share one aggregation: three of the whole fact, and one of its latest years."""
-    fact, stations = read_partitioned_fact(warehouse), read_model(warehouse, "dim_stations")
-    measures = summaries.trip_measures(fact)
 
-    def store(table: str, rows: DataFrame) -> None:
-        warehouse.overwrite_table(draft, table, rows)
+def _aggregations(draft: Edition, fact: DataFrame, stations: DataFrame, store: Store) -> list[Callable[[], None]]:
+    """Three passes over `fact`, which between them `store` all aggregates but the routes."""
+    measures = summaries.trip_measures(fact)
 
     def store_summaries(rolled_up: DataFrame, *tables: Callable[[DataFrame], DataFrame]) -> None:
         shared = checkpointed(rolled_up)
-        run_together(warehouse.spark, (partial(store, table.__name__, table(shared)) for table in tables))
+        run_together(draft.spark, (partial(store, table.__name__, table(shared)) for table in tables))
 
     def calendar_tables() -> None:
         store_summaries(
@@ -67,15 +83,78 @@ def _write_tables(warehouse: Warehouse, draft: str) -> None:
         )
 
     def station_tables() -> None:
-        station_months = summaries.top_stations(measures, stations)
-        store("top_stations", station_months)
-        stored = warehouse.load_table(draft, "top_stations", station_months.schema)
-        store("station_demand_supply_gap", summaries.station_demand_supply_gap(stored))
-
-    def route_table() -> None:
-        since = summaries.route_window_start(read_latest_fact_year(warehouse))
-        recent = summaries.trip_measures(fact.where(F.col(FACT_PARTITION) >= F.year(since)))
-        store("route_popularity", summaries.route_popularity(recent, stations, since))
-
-    station_list = partial(store, "station_static", stations)
-    run_together(warehouse.spark, [calendar_tables, duration_tables, station_tables, route_table, station_list])
+        store("top_stations", summaries.top_stations(measures, stations))
+        store("station_demand_supply_gap", summaries.station_demand_supply_gap(draft.read("top_stations")))
+
+    return [calendar_tables, duration_tables, station_tables]
+
+
+def store_routes(
+    draft: Edition,
+    fact_on: Callable[[Days], DataFrame],
+    stations: DataFrame,
+    start: int | None,
+    touched: set[int | None] | None = None,
+) -> None:
+    """Store the route table from day `start` on, by month, given a way to read the fact for some days.
+
+    With `touched`, only those days and the ones that enter the window are aggregated, and only their months written.
+    """
+    window, old_start = Days([] if start is None else [(start, LAST_DAY)]), draft.facts.get("route_window_start")
+    draft.facts["route_window_start"] = start
+
+    def routes_on(days: Days) -> DataFrame:
+        since = F.date_from_unix_date(F.lit(start))
+        return summaries.route_popularity(summaries.trip_measures(fact_on(days)), stations, since)
+
+    if touched is None or start is None or old_start is None:
+        rows, months = routes_on(window), None
+    else:
+        fresh = {day for day in touched if day is not None and day >= start}
+        redone = Days([*Days.of(fresh).spans, (start, old_start - 1)])
+        months = set(map(month_of, fresh))
+        if start != old_start:
+            months |= {month for month in draft.periods(ROUTES) if month <= month_of(max(start, old_start))}
+        date = "make_date(year, month, day)"
+        unchanged = draft.read(ROUTES, months).where(window.have_date(date) & ~redone.have_date(date))
+        rows = unchanged.union(routes_on(redone))
+    draft.replace(ROUTES, rows, "year * 100 + month", order=READING_ORDERS[ROUTES], instead_of=months)
+
+
+def build_analytics_layer(warehouse: Warehouse, touched: set[int | None] | None = None) -> None:
+    """Replace all analytics tables together. If any fails, the published ones stay as they are.
+
+    `touched` lists the start days, None for undated trips, on which the fact has changed since the tables were built.
+    Only the weeks and months of those days are then aggregated; the small tables carry their other rows over.
+    """
+    core = warehouse.published(CORE)
+    trips, stations = StoredTrips.fact(core), core.read("dim_stations")
+    weeks, months = (Days.of(touched or set(), span) for span in (week_span, month_span))
+    fact = core.read("fact_trips") if touched is None else trips.on(Days(weeks.spans + months.spans, months.undated))
+
+    with warehouse.new_edition(ANALYTICS) as draft:
+
+        def store(table: str, rows: DataFrame) -> None:
+            if touched is not None:
+                is_redone = weeks.have_date(DAY_OF_WEEK) if "week" in rows.columns else months.have_date(DAY_OF_MONTH)
+                rows = draft.read(table).where(~is_redone).union(rows.where(is_redone))
+            draft.replace(table, rows, order=READING_ORDERS[table])
+
+        def route_table() -> None:
+            store_routes(draft, trips.on, stations, trips.route_window_start(), touched)
+
+        station_list = partial(draft.replace, "station_static", stations)
+        run_together(warehouse.spark, [*_aggregations(draft, fact, stations, store), route_table, station_list])
+        draft.facts["delivery"] = core.facts["delivery"]
+    register(draft)
+
+
+def with_stored_positions(stored: DataFrame) -> DataFrame:
+    """A table just as it was read, with each row's `position` from 1. Files follow each other by period and name."""
+    file = F.col("file")
+    period, task = (F.regexp_extract(file, r"period=(-?\d+)/part-(\d+)[^/]*$", n).cast("long") for n in (1, 2))
+    rows = stored.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index"))
+    rows_before = F.sum("count").over(Window.orderBy(period, task, file)) - F.col("count")
+    files = rows.groupBy(file).count().select(file, rows_before.alias("rows_before"))
+    position = F.col("rows_before") + F.col("row_index") + 1
+    return rows.join(files, "file").select(position.alias("position"), *stored.columns)

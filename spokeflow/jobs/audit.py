@@ -9,23 +9,22 @@ from spokeflow.functions.dates import calendar
 from spokeflow.functions.numbers import total
 from spokeflow.jobs.analytics import TRIP_COUNT_COLUMNS
 from spokeflow.jobs.load import read_raw
-from spokeflow.jobs.models import MODEL_KINDS, publish_staging, read_latest_fact_year, read_model
+from spokeflow.jobs.models import MODEL_KINDS, publish_staging, read_model
+from spokeflow.jobs.stored_trips import StoredTrips
 from spokeflow.operators.star import dated_trips
 from spokeflow.operators.suites import model_constraints
-from spokeflow.operators.summaries import route_window_start
-from spokeflow.sources.inputs import STATIONS, TRIPS
-from spokeflow.sources.warehouse import ANALYTICS, Warehouse
+from spokeflow.sources.warehouse import ANALYTICS, CORE, Warehouse
 
 
 def check_models(warehouse: Warehouse) -> DataFrame:
     """The not-null and uniqueness tests on the stored star schema, and on staging views of the stored raw tables."""
-    publish_staging(warehouse, read_raw(warehouse, TRIPS), read_raw(warehouse, STATIONS))
+    publish_staging(*read_raw(warehouse))
     return model_constraints({model: read_model(warehouse, model) for model in MODEL_KINDS})
 
 
 def _expected_counts(warehouse: Warehouse) -> dict[str, Column]:
     """For each aggregate table, how many of the valid, dated trips it is meant to count."""
-    since = route_window_start(read_latest_fact_year(warehouse))
+    since = F.date_from_unix_date(F.lit(StoredTrips.fact(warehouse.published(CORE)).route_window_start()))
     by_period = "hourly_counts", "daily_summaries", "weekly_summaries", "monthly_summaries"
     return {
         **dict.fromkeys(by_period, F.count("rental_id")),
@@ -40,7 +39,7 @@ def reconcile_analytics(warehouse: Warehouse) -> DataFrame:
 
     They differ after files were lost or changed, and while a closed gate keeps the analytics behind the fact.
     """
-    counts = _expected_counts(warehouse)
+    counts, analytics = _expected_counts(warehouse), warehouse.published(ANALYTICS)
     expected = (
         dated_trips(read_model(warehouse, "fact_trips"))
         .groupBy(*calendar("trip_start", "year"))
@@ -49,7 +48,7 @@ def reconcile_analytics(warehouse: Warehouse) -> DataFrame:
     )
 
     def published(table: str) -> DataFrame:
-        rows = warehouse.load_table(ANALYTICS, table, f"year bigint, {TRIP_COUNT_COLUMNS[table]} bigint")
+        rows = analytics.read(table).select("year", TRIP_COUNT_COLUMNS[table])
         return rows.toDF("year", "table_trips").withColumn("table_name", F.lit(table))
 
     return (

@@ -2,20 +2,22 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
 from spokeflow.jobs.concurrency import run_together
 from spokeflow.operators import durations, stations, trends, utilization
 from spokeflow.operators.routes import route_matrix
-from spokeflow.sources.scratch import checkpointed
 from spokeflow.sources.warehouse import ANALYTICS, DASHBOARD, Warehouse
 
 
 @dataclass(frozen=True)
 class DashboardSettings:
-    """What a viewer can choose. `flow_month` is given like 202305; None means the last twelve months."""
+    """What a viewer can choose. `flow_month` is given like 202305; None means the last twelve months.
+
+    Without `band_year`, the duration bands are shown for every year and for all together.
+    """
 
     route_hour: int = utilization.MORNING_PEAK_HOUR
     flow_hour: int = utilization.MORNING_PEAK_HOUR
@@ -27,53 +29,72 @@ class DashboardSettings:
     matrix_size: int = 10
     quietest_stations: int = 10
     flow_stations: int = 10
+    band_year: int | None = None
 
 
 def panels(warehouse: Warehouse, settings: DashboardSettings) -> dict[str, Callable[[], DataFrame]]:
-    """For each panel, a function that gives its data."""
+    """For each panel, a function that gives its data. Each opens only the analytics tables that it needs."""
+    published = warehouse.published(ANALYTICS)
     daily, hourly, station_months, routes, listed = (
-        warehouse.load_table(ANALYTICS, table)
+        cache(partial(published.read, table))
         for table in ("daily_summaries", "hourly_counts", "top_stations", "route_popularity", "station_static")
     )
-    observations = durations.hourly_durations(hourly)
-    flows = utilization.hourly_net_flow(routes, settings.flow_hour, settings.flow_month)
-    docks = checkpointed(utilization.dock_utilization(flows, listed))
+
+    def observations() -> DataFrame:
+        return durations.hourly_durations(hourly())
+
+    def docks() -> DataFrame:
+        month = settings.flow_month
+        chosen = routes() if month is None else published.read("route_popularity", [month])
+        return utilization.dock_utilization(utilization.hourly_net_flow(chosen, settings.flow_hour, month), listed())
+
     return {
-        "yearly_trends": partial(trends.yearly_trends, daily),
-        "overview_kpis": partial(trends.overview_kpis, daily),
-        "year_over_year": partial(trends.year_over_year, daily),
-        "monthly_trend": partial(trends.monthly_trend, daily, settings.trend_years),
-        "quarter_hour_profile": partial(trends.quarter_hour_profile, hourly),
-        "available_periods": partial(trends.available_periods, observations, routes),
-        "station_kpis": partial(stations.station_kpis, station_months, listed),
-        "area_coverage_kpis": partial(stations.area_coverage_kpis, station_months),
-        "top_stations_by_daily_traffic": partial(
-            stations.top_stations_by_daily_traffic, station_months, daily, settings.busiest_stations
+        "yearly_trends": lambda: trends.yearly_trends(daily()),
+        "overview_kpis": lambda: trends.overview_kpis(daily()),
+        "year_over_year": lambda: trends.year_over_year(daily()),
+        "monthly_trend": lambda: trends.monthly_trend(daily(), settings.trend_years),
+        "quarter_hour_profile": lambda: trends.quarter_hour_profile(hourly()),
+        "available_periods": lambda: trends.available_periods(observations(), routes()),
+        "station_kpis": lambda: stations.station_kpis(station_months(), listed()),
+        "area_coverage_kpis": lambda: stations.area_coverage_kpis(station_months()),
+        "top_stations_by_daily_traffic": lambda: stations.top_stations_by_daily_traffic(
+            station_months(), daily(), settings.busiest_stations
         ),
-        "top_areas": partial(stations.top_areas, station_months, settings.busiest_areas),
-        "top_stations_per_area": partial(
-            stations.top_stations_per_area, station_months, settings.busiest_areas, settings.markers_per_area
+        "top_areas": lambda: stations.top_areas(station_months(), settings.busiest_areas),
+        "top_stations_per_area": lambda: stations.top_stations_per_area(
+            station_months(), settings.busiest_areas, settings.markers_per_area
         ),
-        "route_matrix": partial(route_matrix, routes, settings.route_hour, settings.matrix_size),
-        "least_used_stations": partial(utilization.least_used_stations, routes, listed, settings.quietest_stations),
-        "duration_kpis": partial(durations.duration_kpis, observations),
-        "duration_band_distribution": partial(durations.duration_band_distribution, observations),
-        "duration_box_stats": partial(durations.duration_box_stats, observations),
-        "duration_by_hour": partial(durations.duration_by_hour, observations),
-        "top_imbalanced_stations": partial(utilization.top_imbalanced_stations, docks, settings.flow_stations),
-        "top_utilized_stations": partial(utilization.top_utilized_stations, docks, settings.flow_stations),
+        "route_matrix": lambda: route_matrix(routes(), settings.route_hour, settings.matrix_size),
+        "least_used_stations": lambda: utilization.least_used_stations(routes(), listed(), settings.quietest_stations),
+        "duration_kpis": lambda: durations.duration_kpis(observations()),
+        "duration_band_distribution": lambda: durations.duration_band_distribution(observations(), settings.band_year),
+        "duration_box_stats": lambda: durations.duration_box_stats(observations()),
+        "duration_by_hour": lambda: durations.duration_by_hour(observations()),
+        "top_imbalanced_stations": lambda: utilization.top_imbalanced_stations(docks(), settings.flow_stations),
+        "top_utilized_stations": lambda: utilization.top_utilized_stations(docks(), settings.flow_stations),
     }
 
 
+def answer(warehouse: Warehouse, panel: str, settings: DashboardSettings = DashboardSettings()) -> DataFrame:
+    """One panel's data from the published analytics tables. No trip is read and nothing is stored.
+
+    Raises `ValueError` for an unknown panel, and `IncompleteTable` if no analytics have been published.
+    """
+    offered = panels(warehouse, settings)
+    if panel not in offered:
+        raise ValueError(f"Unknown panel {panel!r}; choose from {', '.join(offered)}")
+    return offered[panel]()
+
+
 def refresh_dashboard_data(
     warehouse: Warehouse, landmarks: DataFrame, settings: DashboardSettings = DashboardSettings()
 ) -> list[str]:
     """Replace every panel's dataset and the map's landmarks, all together. Returns the names of the datasets."""
     datasets = {**panels(warehouse, settings), "landmarks": lambda: landmarks}
+    with warehouse.new_edition(DASHBOARD) as draft:
 
-    def store(draft: str, name: str) -> None:
-        warehouse.overwrite_table(draft, name, datasets[name]())
+        def store(name: str) -> None:
+            draft.replace(name, datasets[name]())
 
-    with warehouse.new_edition(DASHBOARD) as draft:
-        run_together(warehouse.spark, [partial(store, draft, name) for name in datasets])
+        run_together(warehouse.spark, [partial(store, name) for name in datasets])
     return list(datasets)

@@ -1,154 +1,118 @@
-"""Keeping the trips and their summaries current from the update feed, without a full rebuild."""
+"""Keeping the trips and their summaries current from the update feed, at a cost that follows the batch."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from spokeflow.functions.dates import utc_date, year_month
+from spokeflow.functions.dates import month_sql, utc_date
+from spokeflow.functions.days import Days
+from spokeflow.functions.joins import with_id_among, within_range_of
+from spokeflow.jobs.analytics import store_routes
+from spokeflow.jobs.concurrency import run_together
+from spokeflow.jobs.stored_trips import StoredTrips
 from spokeflow.operators import staging, star, summaries
 from spokeflow.operators.updates import latest_versions, newer_than_stored, unassignable_updates
-from spokeflow.sources import folders
-from spokeflow.sources.inputs import SCHEMAS, TRIPS, UPDATES
-from spokeflow.sources.monthly import MonthlyTable
-from spokeflow.sources.warehouse import CURRENT, IncompleteTable, Warehouse
+from spokeflow.sources.editions import Edition
+from spokeflow.sources.inputs import TRIP_COLUMNS
+from spokeflow.sources.scratch import checkpointed
+from spokeflow.sources.warehouse import CURRENT, Warehouse
 
-STORED_TRIP_SCHEMA = StructType([*SCHEMAS[TRIPS], StructField("update_id", LongType())])
+STORED_TRIPS = "trips"
+QUARANTINE = "quarantined_updates"
+START_MONTH = month_sql("start_date")
 
 
-class Quarantine:
-    """Updates that name no rental, each kept once for someone to look at."""
+def add_unseen(draft: Edition, table: str, updates: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """Add to a table, once each, the `updates` whose id it does not hold yet, and return those updates."""
+    unseen, is_new = updates.dropDuplicates(["update_id"]), table not in draft.tables
+    if not is_new:
+        unseen = unseen.join(within_range_of(draft.read(table), updates, "update_id"), "update_id", "anti")
+    unseen = checkpointed(unseen)
+    if is_new or not unseen.isEmpty():
+        draft.upsert(table, unseen.select(*columns), key=[], period=month_sql("exported_at"))
+    return unseen
 
-    def __init__(self, warehouse: Warehouse, layer: str):
-        path = warehouse.path(layer, "quarantined_updates")
-        self.table = MonthlyTable(warehouse.spark, path, SCHEMAS[UPDATES], utc_date("exported_at"))
 
-    def take_from(self, updates: DataFrame) -> None:
-        """Add those of `updates` that cannot be merged and are not here yet."""
-        self.table.recover()
-        unseen = unassignable_updates(updates).join(self.table.read(), "update_id", "left_anti").distinct()
-        self.table.upsert(unseen, ["update_id"], key_fixes_month=True)
+def merge_updates(draft: Edition, table: str, updates: DataFrame, **stamps: int) -> set[int | None]:
+    """Write the versions that are newer than a table's rentals, with any `stamps` as further columns.
+
+    Updates without a rental are quarantined. Returns the start days that rentals leave or enter, None for no date.
+    """
+    stored = draft.read(table)
+    if "update_id" not in stored.columns:
+        stored = stored.withColumn("update_id", F.lit(None).cast("long"))
+    add_unseen(draft, QUARANTINE, unassignable_updates(updates))
+    offered = checkpointed(latest_versions(updates.select(*TRIP_COLUMNS, "update_id")))
+    day = F.unix_date(utc_date("start_date")).alias("day")
+    known = checkpointed(with_id_among(stored, offered, "rental_id").select("rental_id", "update_id", day).distinct())
+    winners = newer_than_stored(offered, known)
+    days = winners.select(day).union(known.join(winners, "rental_id", "semi").select("day")).distinct().collect()
+    if days:
+        stamped = {name: F.lit(value).cast("long") for name, value in stamps.items()}
+        draft.upsert(table, winners.withColumns(stamped), ["rental_id"])
+    return {row.day for row in days}
 
 
 class Summary(Protocol):
-    """A table derived from the stored trips."""
+    """Stores a table that is derived from the trips: for the `touched` start days, or whole if that is None."""
+
+    def __call__(self, draft: Edition, trips: StoredTrips, touched: set[int | None] | None) -> None: ...
+
+
+def daily_summaries(draft: Edition, trips: StoredTrips, touched: set[int | None] | None) -> None:
+    """`daily_summaries`. A touched day is summarised again, since extremes cannot be corrected by subtraction."""
+    days = Days.of(touched or set())
+    raw_trips = draft.read(trips.table) if touched is None else trips.on(days)
+    rows = summaries.daily_summaries(summaries.trip_measures(star.unlabelled_facts(staging.convert_times(raw_trips))))
+    if touched is not None:
+        rows = draft.read("daily_summaries").where(~days.have_date("date")).union(rows)
+    draft.replace("daily_summaries", rows, gather=True)
 
-    def rebuild(self, trips: MonthlyTable) -> None:
-        """Compute the whole table anew."""
 
-    def refresh(self, trips: MonthlyTable, months: list[int]) -> None:
-        """Catch up with a change of the trips that start in `months`."""
+def route_popularity(raw_stations: DataFrame) -> Summary:
+    """`route_popularity`, whose window follows the latest trip forwards or back."""
+    stations = staging.stg_cycle_stations(raw_stations)
 
+    def store(draft: Edition, trips: StoredTrips, touched: set[int | None] | None) -> None:
+        def fact_on(days: Days) -> DataFrame:
+            return star.unlabelled_facts(staging.stg_cycle_hire(trips.on(days), stations))
 
+        store_routes(draft, fact_on, stations, trips.route_window_start(), touched)
+
+    return store
+
+
+@dataclass(frozen=True)
 class TripStore:
     """The raw trips by start month, each with the `update_id` that last replaced it, and their summaries.
 
-    A change counts as done only once all summaries have caught up, so a stop cannot leave them behind.
+    Trips, summaries and quarantine change in one step, so a stop leaves all of them as they were.
     """
 
-    def __init__(self, warehouse: Warehouse, summaries_kept: Sequence[Summary] = ()):
-        path, start_date = warehouse.path(CURRENT, "trips"), utc_date("start_date")
-        self.table = MonthlyTable(warehouse.spark, path, STORED_TRIP_SCHEMA, start_date, self._refresh_summaries)
-        self.quarantine = Quarantine(warehouse, CURRENT)
-        self._summaries = summaries_kept
-        self._loaded_marker = f"{path}/_LOADED"
+    warehouse: Warehouse
+    summaries_kept: Sequence[Summary] = ()
 
     def load(self, raw_trips: DataFrame) -> None:
         """Start afresh from a full copy of the trips."""
-        self.table.overwrite(raw_trips.select(*SCHEMAS[TRIPS].names, F.lit(None).cast("long").alias("update_id")))
-        for summary in self._summaries:
-            summary.rebuild(self.table)
-        folders.touch(self.table.spark, self._loaded_marker)
+        with self.warehouse.new_edition(CURRENT) as draft:
+            rows = raw_trips.select(*TRIP_COLUMNS, F.lit(None).cast("long").alias("update_id"))
+            draft.replace(STORED_TRIPS, rows, START_MONTH, gather=True)
+            self._summarise(draft, None)
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a batch of updates. The outcome is the same however the feed is split, ordered or repeated."""
-        if not folders.exists(self.table.spark, self._loaded_marker):
-            raise IncompleteTable(f"{self.table.path} has not been loaded completely; load it before merging")
-        self.table.recover()
-        self.quarantine.take_from(updates)
-        versions = latest_versions(updates).select(STORED_TRIP_SCHEMA.names)
-        self.table.upsert(newer_than_stored(versions, self.table.read_range_of(updates, "rental_id")), ["rental_id"])
-
-    def _refresh_summaries(self, months: list[int]) -> None:
-        for summary in self._summaries:
-            summary.refresh(self.table, months)
-
-
-class DailySummaries:
-    """`daily_summaries` of the stored trips."""
-
-    SCHEMA = (
-        "date date, year bigint, month bigint, weekday bigint, trip_count bigint, "
-        "avg_duration_minutes double, min_duration_minutes double, max_duration_minutes double"
-    )
-
-    def __init__(self, warehouse: Warehouse):
-        path = warehouse.path(CURRENT, "daily_summaries")
-        self.table = MonthlyTable(warehouse.spark, path, self.SCHEMA, F.col("date"))
-
-    def rebuild(self, trips: MonthlyTable) -> None:
-        """Summarise all trips."""
-        self.table.overwrite(self._summarise(trips.read()))
-
-    def refresh(self, trips: MonthlyTable, months: list[int]) -> None:
-        """Summarise the changed months again, since a minimum or maximum cannot be corrected by subtraction."""
-        self.table.replace_months(self._summarise(trips.read(months)), months)
-
-    @staticmethod
-    def _summarise(raw_trips: DataFrame) -> DataFrame:
-        fact = star.unlabelled_facts(staging.convert_times(raw_trips))
-        return summaries.daily_summaries(summaries.trip_measures(fact))
-
-
-def _day_and_month(rows: DataFrame, date: Column) -> Row | None:
-    """An aggregated date as its epoch `day` and its `month`; None without dated rows."""
-    found = rows.agg(F.unix_date(date).alias("day"), year_month(date).alias("month")).first()
-    return None if found.day is None else found
-
-
-def _window_start(trips: MonthlyTable) -> Row | None:
-    """Where the route table begins. Only the latest month that has trips needs to be read."""
-    start = F.add_months(F.max(trips.date), -summaries.ROUTE_WINDOW_MONTHS)
-    for month in sorted(trips.months(), reverse=True):
-        if found := _day_and_month(trips.read([month]), start):
-            return found
-    return None
-
-
-class RoutePopularity:
-    """`route_popularity` of the stored trips, whose window follows the latest trip forwards or back."""
-
-    SCHEMA = (
-        "year bigint, month bigint, day bigint, trip_hour bigint, "
-        "start_station_id bigint, start_station_name string, start_station_area string, "
-        "end_station_id bigint, end_station_name string, end_station_area string, "
-        "trip_count bigint, avg_duration_minutes double"
-    )
-
-    def __init__(self, warehouse: Warehouse, raw_stations: DataFrame):
-        path = warehouse.path(CURRENT, "route_popularity")
-        self.table = MonthlyTable(warehouse.spark, path, self.SCHEMA, F.make_date("year", "month", "day"))
-        self._stations = staging.stg_cycle_stations(raw_stations)
-
-    def rebuild(self, trips: MonthlyTable) -> None:
-        """Summarise the whole window."""
-        self.table.overwrite(self._summarise(trips, trips.months(), _window_start(trips)))
-
-    def refresh(self, trips: MonthlyTable, months: list[int]) -> None:
-        """Redo the changed months within the window, and those that the window's start has moved across."""
-        start, old_start = _window_start(trips), _day_and_month(self.table.read(), F.min(self.table.date))
-        stale = all_months = trips.months() | self.table.months()
-        if start and old_start:
-            stale = {month for month in months if month >= start.month}
-            if start != old_start:
-                first, last = sorted((start.month, old_start.month))
-                stale |= {month for month in all_months if first <= month <= last}
-        self.table.replace_months(self._summarise(trips, stale, start), stale)
-
-    def _summarise(self, trips: MonthlyTable, months: set[int], start: Row | None) -> DataFrame:
-        raw_trips = trips.read([month for month in months if start and month >= start.month])
-        fact = star.unlabelled_facts(staging.stg_cycle_hire(raw_trips, self._stations))
-        since = F.date_from_unix_date(F.lit(start.day if start else None))
-        return summaries.route_popularity(summaries.trip_measures(fact), self._stations, since)
+        with self.warehouse.new_edition(CURRENT) as draft:
+            if touched := merge_updates(draft, STORED_TRIPS, updates):
+                self._summarise(draft, touched)
+
+    def read(self, table: str = STORED_TRIPS) -> DataFrame:
+        """The trips, a summary or the quarantine, as published."""
+        return self.warehouse.load_table(CURRENT, table)
+
+    def _summarise(self, draft: Edition, touched: set[int | None] | None) -> None:
+        trips = StoredTrips.raw(draft, STORED_TRIPS)
+        run_together(draft.spark, [partial(summary, draft, trips, touched) for summary in self.summaries_kept])

@@ -6,36 +6,55 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from spokeflow.jobs.concurrency import run_together
-from spokeflow.sources.folders import temporary_folder
-from spokeflow.sources.inputs import SCHEMAS
+from spokeflow.sources import folders
+from spokeflow.sources.editions import Edition
+from spokeflow.sources.inputs import SCHEMAS, STATIONS, TRIPS
 from spokeflow.sources.shards import DEFAULT_FORMAT, export_shards, read_shards
 from spokeflow.sources.warehouse import RAW, Warehouse
 
 
-def load_replace(warehouse: Warehouse, table: str, shards: str, file_format: str = DEFAULT_FORMAT) -> None:
+def _begun_note(warehouse: Warehouse) -> str:
+    return f"{warehouse.root}/{RAW}/_BEGUN"
+
+
+def begun_delivery(warehouse: Warehouse) -> int:
+    """The number of the delivery whose load was begun last, or 0. That load may not have finished."""
+    return int(folders.read_text(warehouse.spark, _begun_note(warehouse)) or 0)
+
+
+def load_replace(draft: Edition, table: str, shards: str, file_format: str = DEFAULT_FORMAT) -> None:
     """Replace a raw table with all the shards in a folder or matching a pattern."""
-    warehouse.overwrite_table(RAW, table, read_shards(warehouse.spark, shards, SCHEMAS[table], file_format))
+    draft.replace(table, read_shards(draft.spark, shards, SCHEMAS[table], file_format))
 
 
-def load_raw_tables(warehouse: Warehouse, sources: Mapping[str, DataFrame], file_format: str = DEFAULT_FORMAT) -> None:
-    """Export every source as shards, then load them in place of the raw table of the same name.
+def load_raw_tables(
+    warehouse: Warehouse,
+    sources: Mapping[str, DataFrame],
+    file_format: str = DEFAULT_FORMAT,
+    delivery: int | None = None,
+) -> None:
+    """Export every source as shards, then load them in place of the raw tables of the same names, all at once.
 
-    Each run exports to a new folder, so it never meets shards of another. No table is touched until all
-    exports have succeeded.
+    Each run exports to a new folder, so it never meets shards of another. `delivery` defaults to the next number.
     """
-    spark = warehouse.spark
-    with temporary_folder(spark, f"{warehouse.root}/transfer", "export") as folder:
+    spark, delivery = warehouse.spark, delivery or warehouse.delivery(RAW) + 1
+    folders.write_text(spark, _begun_note(warehouse), str(delivery))
+    transfer = folders.temporary_folder(spark, f"{warehouse.root}/transfer", "export")
+    with warehouse.new_edition(RAW) as draft, transfer as folder:
 
         def export(table: str) -> None:
             export_shards(sources[table].select(SCHEMAS[table].names), f"{folder}/{table}", file_format)
 
         def load(table: str) -> None:
-            load_replace(warehouse, table, f"{folder}/{table}", file_format)
+            load_replace(draft, table, f"{folder}/{table}", file_format)
 
         for step in (export, load):
             run_together(spark, [partial(step, table) for table in sources])
+        # Merged updates count as further deliveries, each of which notes the start days that it touches.
+        draft.facts = {"delivery": delivery, "loaded_delivery": delivery, "touched_days": []}
 
 
-def read_raw(warehouse: Warehouse, table: str) -> DataFrame:
-    """A raw table under its declared schema."""
-    return warehouse.load_table(RAW, table, SCHEMAS[table])
+def read_raw(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The raw trips and stations of one delivery, under their declared schemas."""
+    raw = warehouse.published(RAW)
+    return raw.read(TRIPS).select(SCHEMAS[TRIPS].names), raw.read(STATIONS)

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.functions.days import Days
+from spokeflow.functions.joins import with_id_among
 from spokeflow.jobs.concurrency import run_together
 from spokeflow.operators import staging, star
-from spokeflow.sources.folders import partition_values
+from spokeflow.sources.editions import Edition
+from spokeflow.sources.scratch import checkpointed
 from spokeflow.sources.warehouse import CORE, Warehouse
 
 VIEW, TABLE = "view", "table"
@@ -16,57 +19,62 @@ MODEL_KINDS = {
     "dim_stations": TABLE,
     "dim_dates": TABLE,
 }
+CORE_TABLES = tuple(model for model, kind in MODEL_KINDS.items() if kind == TABLE)
 
 # Years let the route table skip old trips, and are few enough to be written without a shuffle.
-FACT_PARTITION = "start_year"
+FACT_PERIOD = "year(trip_start)"
 
 
-def materialize(warehouse: Warehouse, model: str, rows: DataFrame, partition_by: str | None = None) -> None:
-    """Publish a model as the session view or stored table that it is meant to be, replacing the last one."""
-    if MODEL_KINDS[model] == VIEW:
-        rows.createOrReplaceTempView(model)
-    else:
-        warehouse.overwrite_table(CORE, model, rows, partition_by)
+def register(edition: Edition) -> None:
+    """Let SQL in this session read each published table of a layer by its name."""
+    for table in edition.tables:
+        edition.read(table).createOrReplaceTempView(table)
 
 
-def publish_staging(warehouse: Warehouse, raw_trips: DataFrame, raw_stations: DataFrame) -> tuple[DataFrame, DataFrame]:
+def publish_staging(raw_trips: DataFrame, raw_stations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Publish the two staging views in this session, and return the staged trips and stations."""
     stations = staging.stg_cycle_stations(raw_stations)
     trips = staging.stg_cycle_hire(raw_trips, stations)
-    materialize(warehouse, "stg_cycle_stations", stations)
-    materialize(warehouse, "stg_cycle_hire", trips)
+    stations.createOrReplaceTempView("stg_cycle_stations")
+    trips.createOrReplaceTempView("stg_cycle_hire")
     return trips, stations
 
 
-def build_star_schema(warehouse: Warehouse, raw_trips: DataFrame, raw_stations: DataFrame) -> None:
-    """Publish all five models."""
-    trips, stations = publish_staging(warehouse, raw_trips, raw_stations)
-    fact = star.fact_trips(trips, stations).withColumn(FACT_PARTITION, F.year("trip_start"))
-    run_together(
-        warehouse.spark,
-        [
-            lambda: materialize(warehouse, "fact_trips", fact, FACT_PARTITION),
-            lambda: materialize(warehouse, "dim_stations", star.dim_stations(stations)),
-            lambda: materialize(warehouse, "dim_dates", star.dim_dates(trips)),
-        ],
-    )
-
-
-def read_partitioned_fact(warehouse: Warehouse) -> DataFrame:
-    """The stored fact with its partition column."""
-    return warehouse.load_table(CORE, "fact_trips", f"{star.FACT_SCHEMA}, {FACT_PARTITION} int")
-
-
-def read_latest_fact_year(warehouse: Warehouse) -> DataFrame:
-    """The stored trips of the latest start year. The year comes from the folder names, so no other is read."""
-    years = partition_values(warehouse.spark, warehouse.path(CORE, "fact_trips"), FACT_PARTITION)
-    return read_partitioned_fact(warehouse).where(F.col(FACT_PARTITION).isin(years[-1:]))
+def build_star_schema(warehouse: Warehouse, raw_trips: DataFrame, raw_stations: DataFrame, delivery: int = 0) -> None:
+    """Publish all five models under their names. The three tables are replaced together, as those of `delivery`."""
+    trips, stations = publish_staging(raw_trips, raw_stations)
+    with warehouse.new_edition(CORE) as draft:
+        run_together(
+            warehouse.spark,
+            [
+                lambda: draft.replace("fact_trips", star.fact_trips(trips, stations), FACT_PERIOD),
+                lambda: draft.replace("dim_stations", star.dim_stations(stations)),
+                lambda: draft.replace("dim_dates", star.dim_dates(trips)),
+            ],
+        )
+        draft.facts["delivery"] = delivery
+    register(draft)
+
+
+def _dates_of(fact: DataFrame) -> DataFrame:
+    return star.dim_dates(fact.withColumnsRenamed({"trip_start_ts": "start_date", "trip_end_ts": "end_date"}))
+
+
+def correct_star_schema(warehouse: Warehouse, rentals: DataFrame, delivery: int) -> None:
+    """Put raw `rentals`, one row each, in place of their rows in the fact, and add or drop the dates concerned."""
+    with warehouse.new_edition(CORE) as draft:
+        stations = draft.read("dim_stations")
+        corrected = checkpointed(star.fact_trips(staging.stg_cycle_hire(rentals, stations), stations))
+        dates = _dates_of(corrected.unionByName(with_id_among(draft.read("fact_trips"), corrected, "rental_id")))
+        days = Days.of({day for (day,) in dates.select(F.unix_date("date")).collect()})
+        draft.upsert("fact_trips", corrected, ["rental_id"])
+        on_those_days = draft.read("fact_trips").where(days.have_date("trip_start") | days.have_date("trip_end"))
+        other_dates = draft.read("dim_dates").where(~days.have_date("date"))
+        draft.replace("dim_dates", other_dates.union(_dates_of(on_those_days)).distinct())
+        draft.facts["delivery"] = delivery
+    register(draft)
 
 
 def read_model(warehouse: Warehouse, model: str) -> DataFrame:
     """A published model. The views are those that this session published last."""
-    if MODEL_KINDS[model] == VIEW:
-        return warehouse.spark.table(model)
-    if model == "fact_trips":
-        return read_partitioned_fact(warehouse).drop(FACT_PARTITION)
-    return warehouse.load_table(CORE, model)
+    return warehouse.spark.table(model) if MODEL_KINDS[model] == VIEW else warehouse.load_table(CORE, model)

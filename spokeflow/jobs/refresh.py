@@ -1,4 +1,7 @@
-"""The hourly job: load, validate, build the star schema, gate, and publish the analytics tables."""
+"""The hourly job: load, validate, build the star schema, gate, and publish the analytics tables.
+
+Every layer records the delivery it was built from, and is only ever built from a layer that has the latest one.
+"""
 
 import logging
 from collections.abc import Iterator
@@ -6,17 +9,22 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spokeflow.jobs.analytics import build_analytics_layer
-from spokeflow.jobs.load import load_raw_tables, read_raw
-from spokeflow.jobs.models import build_star_schema
+from spokeflow.jobs.analytics import ANALYTICS_TABLES, build_analytics_layer
+from spokeflow.jobs.incremental import merge_updates
+from spokeflow.jobs.load import begun_delivery, load_raw_tables, read_raw
+from spokeflow.jobs.models import CORE_TABLES, build_star_schema, correct_star_schema, publish_staging
 from spokeflow.jobs.validation import GateClosed, ValidationRun, failed_rules, quality_gate
+from spokeflow.sources.editions import Edition, IncompleteTable
 from spokeflow.sources.inputs import STATIONS, TRIPS, read_source
 from spokeflow.sources.shards import DEFAULT_FORMAT
-from spokeflow.sources.warehouse import Warehouse
+from spokeflow.sources.warehouse import ANALYTICS, CORE, CURRENT, RAW, Warehouse
 
 log = logging.getLogger(__name__)
 
+TABLES = {RAW: (TRIPS, STATIONS), CORE: CORE_TABLES, ANALYTICS: ANALYTICS_TABLES}
+
 
 class StepFailed(RuntimeError):
     """A step of the refresh raised the error given as the cause. Later steps did not run."""
@@ -36,7 +44,7 @@ class RefreshReport:
 
     @property
     def published(self) -> bool:
-        """Whether the analytics tables were replaced."""
+        """Whether the analytics tables show the latest delivery."""
         return not self.failed_staging_rules
 
 
@@ -49,7 +57,43 @@ def _step(name: str) -> Iterator[None]:
         raise StepFailed(name) from error
 
 
-def _gate_and_publish(run: ValidationRun, raw_failures: tuple[str, ...] = ()) -> RefreshReport:
+def _update_core(warehouse: Warehouse, raw: Edition) -> None:
+    built, delivery = warehouse.delivery(CORE), raw.facts["delivery"]
+    if built < raw.facts["loaded_delivery"]:
+        build_star_schema(warehouse, *read_raw(warehouse), delivery)
+    else:
+        publish_staging(*read_raw(warehouse))
+        correct_star_schema(warehouse, raw.read(TRIPS).where(F.col("delivery") > built), delivery)
+
+
+def _update_analytics(warehouse: Warehouse, raw: Edition) -> None:
+    built = warehouse.delivery(ANALYTICS)
+    if built < raw.facts["loaded_delivery"]:
+        build_analytics_layer(warehouse)
+    elif built < raw.facts["delivery"]:
+        build_analytics_layer(warehouse, {day for day, delivery in raw.facts["touched_days"] if delivery > built})
+
+
+def _loaded(warehouse: Warehouse) -> Edition:
+    raw = warehouse.published(RAW)
+    if raw.facts.get("delivery", 0) < max(begun_delivery(warehouse), 1):
+        raise IncompleteTable(f"The latest delivery has not reached {raw.folder}; refresh from its source")
+    return raw
+
+
+def resume(warehouse: Warehouse, rebuild_analytics: bool = False) -> RefreshReport:
+    """Bring every layer that lags behind the raw tables up to their delivery. The gate applies as ever.
+
+    This finishes a refresh wherever it was stopped, unless its delivery was never loaded, which is refused.
+    `rebuild_analytics` replaces those tables even if they are current, as is needed after files were lost.
+    """
+    with _step("read raw tables"):
+        raw, run, raw_failures = _loaded(warehouse), ValidationRun.begin(warehouse), ()
+    if warehouse.delivery(CORE) != raw.facts["delivery"]:
+        with _step("validate raw trips"):
+            raw_failures = failed_rules(run.validate_raw_trips(*read_raw(warehouse)))
+        with _step("build star schema"):
+            _update_core(warehouse, raw)
     with _step("validate staged trips"):
         staging_results = run.validate_stored_fact()
     try:
@@ -58,37 +102,59 @@ def _gate_and_publish(run: ValidationRun, raw_failures: tuple[str, ...] = ()) ->
         log.warning("Run %d leaves the analytics tables as they are. %s", run.number, closed)
         return RefreshReport(run.number, raw_failures, closed.rules)
     with _step("build analytics layer"):
-        build_analytics_layer(run.warehouse)
+        if rebuild_analytics:
+            build_analytics_layer(warehouse)
+        else:
+            _update_analytics(warehouse, raw)
     return RefreshReport(run.number, raw_failures)
 
 
-def resume_from_core(warehouse: Warehouse) -> RefreshReport:
-    """Finish a refresh that had built the star schema. The gate applies as ever."""
-    return _gate_and_publish(ValidationRun.begin(warehouse))
-
-
-def resume_from_raw(warehouse: Warehouse) -> RefreshReport:
-    """Finish a refresh that had loaded the raw tables, without copying the sources again."""
-    with _step("validate raw trips"):
-        raw = read_raw(warehouse, TRIPS), read_raw(warehouse, STATIONS)
-        run = ValidationRun.begin(warehouse)
-        raw_failures = failed_rules(run.validate_raw_trips(*raw))
-    with _step("build star schema"):
-        build_star_schema(warehouse, *raw)
-    return _gate_and_publish(run, raw_failures)
-
-
 def refresh_from(
-    warehouse: Warehouse, trips: DataFrame, stations: DataFrame, transfer_format: str = DEFAULT_FORMAT
+    warehouse: Warehouse,
+    trips: DataFrame,
+    stations: DataFrame,
+    transfer_format: str = DEFAULT_FORMAT,
+    delivery: int | None = None,
 ) -> RefreshReport:
-    """Rebuild a warehouse from one delivery. Every step replaces its tables whole, so a rerun repairs a stop."""
+    """Rebuild a warehouse from one delivery. Each layer is replaced at once, so a rerun repairs a stop.
+
+    A scheduler can number its deliveries in rising order. A retry with the same `delivery` then skips the layers that
+    are done, and a delivery older than the stored one is refused.
+    """
     with _step("load raw tables"):
-        load_raw_tables(warehouse, {TRIPS: trips, STATIONS: stations}, transfer_format)
-    return resume_from_raw(warehouse)
+        stored = warehouse.published(RAW).facts
+        if delivery is None or delivery > stored.get("delivery", 0):
+            load_raw_tables(warehouse, {TRIPS: trips, STATIONS: stations}, transfer_format, delivery)
+        elif delivery != stored.get("loaded_delivery"):
+            raise ValueError(f"Delivery {delivery} is not newer than the stored one")
+    return resume(warehouse)
 
 
-def full_refresh(spark: SparkSession, source: str, target: str, transfer_format: str = DEFAULT_FORMAT) -> RefreshReport:
+def full_refresh(
+    spark: SparkSession, source: str, target: str, transfer_format: str = DEFAULT_FORMAT, delivery: int | None = None
+) -> RefreshReport:
     """Rebuild the warehouse in folder `target` from the input tables in folder `source`."""
     with _step("read sources"):
         trips, stations = read_source(spark, source, TRIPS), read_source(spark, source, STATIONS)
-    return refresh_from(Warehouse(spark, target), trips, stations, transfer_format)
+    return refresh_from(Warehouse(spark, target), trips, stations, transfer_format, delivery)
+
+
+def incremental_refresh(warehouse: Warehouse, updates: DataFrame) -> RefreshReport:
+    """Merge updates into a refreshed warehouse as its next delivery, and redo only the periods that they touch.
+
+    The touched days stay on record, so the first run that passes the gate also publishes what was held back.
+    Updates that were applied before change no table.
+    """
+    with _step("merge updates"), warehouse.new_edition(RAW) as draft:
+        delivery = _loaded(warehouse).facts["delivery"] + 1
+        if days := merge_updates(draft, TRIPS, updates, delivery=delivery):
+            touched = dict(draft.facts["touched_days"]) | dict.fromkeys(days, delivery)
+            draft.facts.update(delivery=delivery, touched_days=list(touched.items()))
+    return resume(warehouse)
+
+
+def compact(warehouse: Warehouse) -> None:
+    """Fold merged updates into the trip tables' own files. No table's rows change, but reading them gets cheaper."""
+    for layer in (RAW, CORE, CURRENT):
+        with warehouse.new_edition(layer) as draft:
+            draft.compact()

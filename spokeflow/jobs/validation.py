@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.jobs.models import read_model
 from spokeflow.operators import staging, suites
-from spokeflow.operators.quality import Rule, validate_suite
+from spokeflow.operators.quality import Rule, validate_suite, with_samples
 from spokeflow.sources.folders import partition_values
 from spokeflow.sources.warehouse import QUALITY, Warehouse
 
@@ -36,6 +36,10 @@ def quality_gate(results: DataFrame) -> None:
         raise GateClosed(failures)
 
 
+def _history_path(warehouse: Warehouse) -> str:
+    return f"{warehouse.root}/{QUALITY}/{HISTORY_TABLE}"
+
+
 @dataclass(frozen=True)
 class ValidationRun:
     """One numbered run. Each suite's results are added to the history once and never changed."""
@@ -46,14 +50,15 @@ class ValidationRun:
     @classmethod
     def begin(cls, warehouse: Warehouse) -> "ValidationRun":
         """The run after the last one in the warehouse's history."""
-        earlier = partition_values(warehouse.spark, warehouse.path(QUALITY, HISTORY_TABLE), "run_number")
+        earlier = partition_values(warehouse.spark, _history_path(warehouse), "run_number")
         return cls(warehouse, max(earlier, default=0) + 1)
 
     def record(self, suite: str, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-        """Judge `rows`, store the results with the time, and return them. A failed rule raises nothing."""
+        """Judge `rows`, store the results with the time and offending samples, and return them. Nothing is raised."""
         results = validate_suite(rows, rules)
-        path = f"{self.warehouse.path(QUALITY, HISTORY_TABLE)}/run_number={self.number}/suite={suite}"
-        results.withColumn("run_time", F.current_timestamp()).write.mode("errorifexists").parquet(path)
+        path = f"{_history_path(self.warehouse)}/run_number={self.number}/suite={suite}"
+        recorded = with_samples(results, rows, rules).withColumn("run_time", F.current_timestamp())
+        recorded.write.mode("errorifexists").parquet(path)
         return self.warehouse.spark.read.schema(results.schema).parquet(path)
 
     def validate_raw_trips(self, raw_trips: DataFrame, raw_stations: DataFrame) -> DataFrame:
@@ -72,6 +77,13 @@ class ValidationRun:
 
 
 def read_history(warehouse: Warehouse) -> DataFrame:
-    """Every stored rule result, with its `run_time`, `run_number` and `suite`."""
-    history = warehouse.spark.read.parquet(warehouse.path(QUALITY, HISTORY_TABLE))
+    """Every stored rule result, with its `samples`, `run_time`, `run_number` and `suite`."""
+    history = warehouse.spark.read.parquet(_history_path(warehouse))
     return history.withColumn("run_number", F.col("run_number").cast("long"))
+
+
+def read_sample_history(warehouse: Warehouse) -> DataFrame:
+    """The offending values that each run kept for each rule. The deliveries themselves may be long gone."""
+    return read_history(warehouse).select(
+        "run_number", "suite", "rule", "column_name", F.inline("samples"), "unexpected_count", "success"
+    )

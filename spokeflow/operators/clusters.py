@@ -38,15 +38,16 @@ def _distance(point: Column | str, other: Column | str) -> Column:
 
 
 def _assign(profiles: DataFrame, k: int) -> DataFrame:
-    """Add `cluster_id` from the best of a few k-means runs. Each goes on until no station moves."""
+    """Add `cluster_id` from the best of a few k-means runs. Only runs that ended with no station moving count."""
     if k < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     profiles = profiles.withColumn("features", array_to_vector(F.col("profile")))
     k_means = KMeans(predictionCol="cluster_id", k=k, initSteps=k, maxIter=MAX_ITERATIONS, tol=0.0)
     models = (k_means.setSeed(seed).fit(profiles) for seed in range(MAX_ATTEMPTS))
-    candidates = list(islice((model for model in models if all(model.summary.clusterSizes)), RUNS_COMPARED))
+    settled = (model for model in models if model.summary.numIter < MAX_ITERATIONS and all(model.summary.clusterSizes))
+    candidates = list(islice(settled, RUNS_COMPARED))
     if not candidates:
-        raise RuntimeError(f"K-means left one of {k} clusters empty in each of {MAX_ATTEMPTS} attempts")
+        raise RuntimeError(f"K-means did not settle on {k} filled clusters in any of {MAX_ATTEMPTS} attempts")
     return min(candidates, key=lambda model: model.summary.trainingCost).transform(profiles)
 
 

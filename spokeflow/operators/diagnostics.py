@@ -4,26 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.dates import MICROS_PER_SECOND, calendar, utc_date
-from spokeflow.functions.joins import look_up, prefilter
+from spokeflow.functions.joins import look_up
 from spokeflow.functions.names import name_key
 from spokeflow.functions.numbers import percent
-from spokeflow.operators.quality import check_unique
 from spokeflow.operators.spelling import closest_station
 from spokeflow.operators.staging import SIDES, repair_station_key, stations_by_name
 from spokeflow.operators.timelines import Running
-from spokeflow.sources.scratch import checkpointed
 
 
 def duplicate_rentals(raw_trips: DataFrame) -> DataFrame:
     """Rental ids in more than one row. They are `conflicting` unless all their rows are exact copies.
 
-    The repeated ids are found from the id column alone, so that whole rows need be shuffled only for those.
+    Rows are read once, and only their id and a digest of 128 bits are shuffled.
     """
-    repeated = checkpointed(check_unique(raw_trips, "rental_id").select("rental_id"))
+    # A hash passes over nulls, so the flags are needed to tell (1, null) from (null, 1).
+    values = [part for name in raw_trips.columns for part in (F.col(name).isNull(), F.col(name))]
+    digest = (F.xxhash64(F.lit(seed), *values).alias(f"digest_{seed}") for seed in (1, 2))
     return (
-        prefilter(raw_trips, repeated)
-        .where(F.col("rental_id").isNotNull())
-        .groupBy(raw_trips.columns)
+        raw_trips.where(F.col("rental_id").isNotNull())
+        .groupBy("rental_id", *digest)
         .count()
         .groupBy("rental_id")
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))

@@ -6,6 +6,7 @@ Training works on one row per route and kind of day, so its cost does not grow w
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.dates import hour_of, is_weekend
 from spokeflow.operators.routes import MORNING_RUSH, ROUTE, with_distance
-from spokeflow.operators.star import MAX_TRIP_SECONDS, MIN_TRIP_SECONDS, routed_trips
+from spokeflow.operators.star import MAX_TRIP_SECONDS, MIN_TRIP_SECONDS, dated_trips, routed_trips
 from spokeflow.sources.scratch import checkpointed, counted_lookup
 
 TEST_DAYS = 90
@@ -84,11 +85,26 @@ class DurationModel:
         )
 
 
-def trip_duration_model(fact: DataFrame, stations: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
-    """The trips of the last `test_days` dates, with the duration predicted by a model of all earlier trips."""
-    trips = routed_trips(fact)
-    day = F.unix_date("trip_start")
-    is_test = day > (trips.agg(F.max(day)).first()[0] or 0) - test_days
-    model = DurationModel.fit(trips.where(~is_test), stations)
-    predictions = model.predict(trips.where(is_test), stations)
+def _latest_day(trips: DataFrame) -> int | None:
+    return trips.agg(F.unix_date(F.max("trip_start"))).first()[0]
+
+
+def trip_duration_model(
+    fact_between: Callable[..., DataFrame], stations: DataFrame, test_days: int = TEST_DAYS
+) -> DataFrame:
+    """The trips of the last `test_days` dates, with the duration predicted by a model of all earlier trips.
+
+    `fact_between` gives the fact from a `first` start date or up to a `last` one, so that scans can skip the rest.
+    """
+
+    def days_before(day: int, days: int) -> Column:
+        return F.date_from_unix_date(F.lit(day - days))
+
+    # The latest start needs no stations, and nearly always the latest trip with both stations is close to it.
+    latest_start = _latest_day(dated_trips(fact_between())) or 0
+    last_day = _latest_day(routed_trips(fact_between(first=days_before(latest_start, test_days))))
+    if last_day is None:
+        last_day = _latest_day(routed_trips(fact_between())) or 0
+    model = DurationModel.fit(routed_trips(fact_between(last=days_before(last_day, test_days))), stations)
+    predictions = model.predict(routed_trips(fact_between(first=days_before(last_day, test_days - 1))), stations)
     return predictions.select("rental_id", "trip_start_ts", *ROUTE, "duration", "predicted_seconds")

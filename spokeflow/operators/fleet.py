@@ -3,48 +3,37 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, midnight_micros
+from spokeflow.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, epoch_hour, wide
 from spokeflow.functions.joins import look_up
-from spokeflow.functions.numbers import per_dock
+from spokeflow.functions.numbers import int_div, per_dock
 from spokeflow.operators.medians import exact_median
-from spokeflow.operators.star import valid_trips
+from spokeflow.operators.star import dated_trips
 from spokeflow.operators.timelines import Running, daily_balance
 from spokeflow.sources.scratch import checkpointed
 
-# About 73,000 years. Beyond this, as at the ends of the 64-bit range, a time is a placeholder for "unknown",
-# and sums or differences of it would overflow.
-FARTHEST_MICROS = 2**61
 
+def rides(fact: DataFrame) -> DataFrame:
+    """The valid trips with a bike and both times, as `bike_id`, `start` in epoch microseconds, `duration` and `ride`.
 
-def _is_known(timestamp: str) -> Column:
-    return F.unix_micros(timestamp).between(-FARTHEST_MICROS, FARTHEST_MICROS)
-
-
-def _timed_trips(fact: DataFrame) -> DataFrame:
-    return valid_trips(fact).where(_is_known("trip_start_ts"))
-
-
-def consecutive_rides(fact: DataFrame) -> DataFrame:
-    """Where and when each bike was left by one ride and found by its next. Stations may be null.
-
-    Rides are valid trips with a bike and an end time. Of those that share bike and start time one counts:
-    the latest end wins, then the smallest start and end station, nulls last.
+    Of a bike's values of `ride` the greatest is the one that counts at its latest start: the latest end wins, then
+    the smallest start and end station, nulls last. The ids are inverted to that end.
     """
-    trips = (
-        _timed_trips(fact)
-        .where(F.col("bike_id").isNotNull() & _is_known("trip_end_ts"))
-        .withColumn("start", F.unix_micros("trip_start_ts"))
-    )
-    # The greatest of these is the ride that counts at the latest start. Inverting the ids makes the smallest win.
+    start = F.unix_micros("trip_start_ts").alias("start")
     ride = F.struct(
-        "start",
+        start,
         "trip_end_ts",
         F.bitwise_not("start_station_id").alias("inverted_origin"),
         F.bitwise_not("end_station_id").alias("inverted_destination"),
     )
+    ridden = dated_trips(fact).dropna(subset=["bike_id", "trip_end_ts"])
+    return ridden.select("bike_id", start, "duration", ride.alias("ride"))
+
+
+def consecutive_rides(fact: DataFrame) -> DataFrame:
+    """Where and when each bike was left by one ride and found by its next. Stations may be null."""
     return (
-        Running("bike_id", "start", ride, F.max)
-        .per_instant(trips)
+        Running("bike_id", "start", F.col("ride"), F.max)
+        .per_instant(rides(fact))
         .where(F.col("before").isNotNull())
         .select(
             "bike_id",
@@ -63,7 +52,7 @@ def bike_relocations(fact: DataFrame) -> DataFrame:
 
 def station_dwell_times(fact: DataFrame) -> DataFrame:
     """How long bikes stand at each station between being returned and rented there again."""
-    micros = F.unix_micros("found_at") - F.unix_micros("left_at")
+    micros = (wide(F.unix_micros("found_at")) - F.unix_micros("left_at")).cast("double")
     stays = checkpointed(
         consecutive_rides(fact)
         .where((F.col("from_station_id") == F.col("to_station_id")) & (micros >= 0))
@@ -80,14 +69,20 @@ def station_dwell_times(fact: DataFrame) -> DataFrame:
     )
 
 
-def _departure_and_arrival() -> tuple[Column, Column]:
-    """A trip's span in epoch microseconds. Its duration is trusted over its end time."""
-    departure = F.unix_micros("trip_start_ts")
-    return departure, departure + F.col("duration") * MICROS_PER_SECOND
+def _spans(fact: DataFrame) -> DataFrame:
+    """Each valid trip's `departure` and `arrival` in microseconds since the clock `hour` of its start.
+
+    Its duration is trusted over its end time. In this form not even the last timestamp overflows.
+    """
+    departure = F.pmod(F.unix_micros("trip_start_ts"), F.lit(MICROS_PER_HOUR))
+    arrival = departure + F.col("duration") * MICROS_PER_SECOND
+    hour = epoch_hour("unix_micros(trip_start_ts)")
+    return dated_trips(fact).withColumns({"hour": hour, "departure": departure, "arrival": arrival})
 
 
-def _event(instant: Column, change: int, *fields: Column) -> Column:
-    return F.struct(*fields, instant.alias("instant"), F.lit(change).alias("change"))
+def _event(since_hour: Column, change: int, *fields: Column) -> Column:
+    hour, micros = F.col("hour") + int_div(since_hour, MICROS_PER_HOUR), since_hour % MICROS_PER_HOUR
+    return F.struct(*fields, hour.alias("hour"), micros.alias("micros"), F.lit(change).alias("change"))
 
 
 def peak_concurrent_trips(fact: DataFrame) -> DataFrame:
@@ -95,30 +90,26 @@ def peak_concurrent_trips(fact: DataFrame) -> DataFrame:
 
     A trip that runs past midnight starts afresh on the next date, which makes all dates independent.
     """
-    departure, arrival = _departure_and_arrival()
-    spans = _timed_trips(fact).select(
-        departure.alias("departure"),
-        arrival.alias("arrival"),
-        (midnight_micros(F.col("trip_start")) + MICROS_PER_DAY).alias("midnight"),
-    )
-    departure, arrival, midnight = map(F.col, spans.columns)
+    arrival, midnight = F.col("arrival"), (24 - F.pmod("hour", F.lit(24))) * MICROS_PER_HOUR
     events = F.array(
-        _event(departure, 1),
+        _event(F.col("departure"), 1),
         _event(F.when(arrival > midnight, midnight), 1),
         _event(F.when(arrival != midnight, arrival), -1),
     )
-    days = daily_balance(spans.select(F.inline(events)).where(F.col("instant").isNotNull()))
-    return days.select("date", F.col("highest").alias("peak_trips"), F.timestamp_micros("highest_at").alias("peak_at"))
+    days = daily_balance(_spans(fact).select(F.inline(events)).where(F.col("hour").isNotNull()))
+    return days.select("date", F.col("highest").alias("peak_trips"), F.col("highest_at").alias("peak_at"))
 
 
 def dock_events(fact: DataFrame) -> DataFrame:
-    """A `change` of -1 for every bike taken from a resolved station and +1 for every one returned, at `instant`."""
-    departure, arrival = _departure_and_arrival()
+    """A `change` of -1 for every bike taken from a resolved station and +1 for every one returned.
+
+    It happens `micros` into a clock `hour` that is counted from the epoch.
+    """
     events = F.array(
-        _event(departure, -1, F.col("start_station_id").alias("station_id")),
-        _event(arrival, 1, F.col("end_station_id").alias("station_id")),
+        _event(F.col("departure"), -1, F.col("start_station_id").alias("station_id")),
+        _event(F.col("arrival"), 1, F.col("end_station_id").alias("station_id")),
     )
-    return _timed_trips(fact).select(F.inline(events)).where(F.col("station_id").isNotNull())
+    return _spans(fact).select(F.inline(events)).where(F.col("station_id").isNotNull())
 
 
 def station_daily_swing(fact: DataFrame, stations: DataFrame) -> DataFrame:

@@ -205,29 +205,49 @@ def suite_summary(results: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def unexpected_samples(rows: DataFrame, rules: Sequence[Rule], n: int = 20) -> DataFrame:
-    """The values of each rule's `n` smallest rejected rows, counted within that sample, beside the rule's total."""
+def _rejected_values(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     marked, flags = _mark_rejections(rows, rules)
     offences = [
         F.struct(*_describe(position, rule), F.col(rule.column).alias("unexpected_value"), flag.alias("rejected"))
         for position, (rule, flag) in enumerate(zip(rules, flags))
     ]
-    values = (
+    return (
         marked.where(reduce(or_, flags))
         .select(F.inline(F.array(*offences)))
         .where("rejected")
         .groupBy("position", "rule", "column_name", "unexpected_value")
         .count()
     )
-    totals = values.groupBy("position").agg(F.sum("count").alias("unexpected_count"))
+
+
+def _smallest(values: DataFrame, n: int) -> DataFrame:
     places_left = n - F.sum("count").over(Window.partitionBy("position").orderBy("rank")) + F.col("count")
-    return (
-        top_per_group(values, ["position"], n, "unexpected_value")
-        .withColumn("sample_count", F.least("count", places_left))
-        .where(F.col("sample_count") > 0)
-        .join(totals, "position")
-        .select("rule", "column_name", "unexpected_value", "sample_count", "unexpected_count")
+    sample = top_per_group(values, ["position"], n, "unexpected_value")
+    return sample.withColumn("sample_count", F.least("count", places_left)).where(F.col("sample_count") > 0)
+
+
+def unexpected_samples(rows: DataFrame, rules: Sequence[Rule], n: int = 20) -> DataFrame:
+    """The values of each rule's `n` smallest rejected rows, counted within that sample, beside the rule's total."""
+    values = _rejected_values(rows, rules)
+    totals = values.groupBy("position").agg(F.sum("count").alias("unexpected_count"))
+    samples = _smallest(values, n).join(totals, "position")
+    return samples.select("rule", "column_name", "unexpected_value", "sample_count", "unexpected_count")
+
+
+def with_samples(results: DataFrame, rows: DataFrame, rules: Sequence[Rule], n: int = 20) -> DataFrame:
+    """The `results` of `validate_suite` with those same values and counts as a list `samples`.
+
+    The rules must differ in kind or column. All that `NotNull` rejects is null, so its column is not read again.
+    """
+    nulls = F.struct(F.lit(None).alias("unexpected_value"), F.least("unexpected_count", F.lit(n)).alias("sample_count"))
+    on_values = [rule for rule in rules if not isinstance(rule, NotNull)] or rules
+    samples = (
+        _smallest(_rejected_values(rows, on_values), n)
+        .groupBy("position", "rule", "column_name")
+        .agg(F.sort_array(F.collect_list(F.struct("unexpected_value", "sample_count"))).alias("samples"))
     )
+    found = F.when(F.col("unexpected_count") > 0, F.coalesce("samples", F.array(nulls))).alias("samples")
+    return results.join(samples, ["rule", "column_name"], "left").select(*results.columns, found)
 
 
 def key_profile(rows: DataFrame, key: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Where people ride. A route is an ordered pair of resolved stations."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,8 +52,17 @@ def route_matrix(routes: DataFrame, hour: int = MORNING_PEAK_HOUR, n: int = 10)
 
 
 def wide_route_matrix(routes: DataFrame, hour: int = MORNING_PEAK_HOUR, n: int = 10) -> DataFrame:
-    """`route_matrix` with one row per origin and one column per destination, in name order."""
-    return checkpointed(route_matrix(routes, hour, n)).groupBy(_ORIGIN).pivot(_DESTINATION).sum("trip_count")
+    """`route_matrix` with one row per origin and one column per destination, in name order.
+
+    Stored columns must differ by more than case, so a name that would clash with an earlier one gets " (2)" and so on.
+    """
+    wide = checkpointed(route_matrix(routes, hour, n)).groupBy(_ORIGIN).pivot(_DESTINATION).sum("trip_count")
+    names = {}
+    for name in wide.columns:
+        options = (name if number == 1 else f"{name} ({number})" for number in count(1))
+        free = next(option for option in options if option.casefold() not in names)
+        names[free.casefold()] = free
+    return wide.toDF(*names.values())
 
 
 def top_routes(fact: DataFrame, stations: DataFrame, n: int = 10) -> DataFrame:

@@ -1,8 +1,9 @@
 """When stations ran empty or full, and how many rentals and returns that cost.
 
 The trips hold no dock counts, so each station's stock is rebuilt from where every bike stood between two
-rides. A bike that turns up elsewhere is taken to have been moved halfway through the wait. Bikes are unseen
-before their first ride and after their last, so stock is understated at both ends of the data.
+rides. A bike that turns up elsewhere is taken to have been moved halfway through the wait, and one that is never
+ridden again to be collected after `RETIRED_AFTER_DAYS`. Bikes are unseen before their first ride, so stock is
+understated at the start of the data. Where sensors report the docks, `dock_status` needs no such assumptions.
 
 Demand is measured while a station could serve it, as a share of the whole network's rentals in that part of the
 day. The same share of the network's rentals during a shortage is what was lost. Season, weekday and weather
@@ -12,10 +13,11 @@ are thereby allowed for.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.functions.dates import MICROS_PER_HOUR, epoch_hour
+from spokeflow.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, epoch_hour, nearest_micros, wide
 from spokeflow.functions.joins import look_up
 from spokeflow.functions.numbers import int_div, total
-from spokeflow.operators.fleet import consecutive_rides
+from spokeflow.operators.fleet import consecutive_rides, rides
+from spokeflow.operators.star import in_service, service_spans
 from spokeflow.operators.timelines import Running
 from spokeflow.sources.scratch import checkpointed, counted_lookup
 
@@ -26,40 +28,64 @@ DAY_PARTS = {
     "evening": range(16, 20),
     "night": (*range(20, 24), *range(0, 6)),
 }
-EMPTY, FULL, AVAILABLE = "empty", "full", "available"
+EMPTY, FULL, AVAILABLE, CLOSED = "empty", "full", "available", "closed"
+RETIRED_AFTER_DAYS = 30
 # This many imagined trips, at the pace that ignores shortages, steady the estimate for stations with few real ones.
 PRIOR_TRIPS = 10
+# An estimate is weak with fewer trips behind it, or if the station could serve for a smaller share of the demand.
+MIN_OBSERVED_TRIPS = 30
+MIN_OPEN_SHARE = 0.5
 
 _SHORTAGE = ["station_id", "is_empty"]
 
 
-def stock_changes(fact: DataFrame) -> DataFrame:
-    """Per station and `instant`: the `change` of its stock by riders and vans, and its `rentals` and `returns`."""
-    left, found = F.unix_micros("left_at"), F.unix_micros("found_at")
-    halfway = F.when(~F.col("from_station_id").eqNullSafe(F.col("to_station_id")), left + int_div(found - left, 2))
+def _last_stays(fact: DataFrame) -> tuple[DataFrame, Column]:
+    """Where and when each bike was left for the last time, and the instant at which the data ends."""
+    arrival = nearest_micros(wide(F.col("start")) + F.col("duration") * MICROS_PER_SECOND)
+    bikes = checkpointed(rides(fact).groupBy("bike_id").agg(F.max("ride").alias("ride"), F.max(arrival).alias("end")))
+    station = F.bitwise_not("ride.inverted_destination").alias("from_station_id")
+    data_end = F.lit(bikes.agg(F.max("end")).first()[0]).cast("long")
+    return bikes.select(station, F.col("ride.trip_end_ts").alias("left_at")), data_end
 
-    def change(station: str, instant: Column, bikes: int, by_rider: bool) -> Column:
+
+def stock_changes(fact: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per station and `instant`: the `change` of its stock by riders and vans, and its `rentals` and `returns`.
+
+    Each station also has a row when it `opens`, when it `closes`, and at the end of the data, which `is_end` marks.
+    """
+    last_stays, data_end = _last_stays(fact)
+    left, found, spans = F.unix_micros("left_at"), F.unix_micros("found_at"), service_spans(stations)
+    halfway = F.when(~F.col("from_station_id").eqNullSafe(F.col("to_station_id")), int_div(wide(left) + found, 2))
+    collected = F.when(found.isNull(), F.try_add(left, F.lit(RETIRED_AFTER_DAYS * 24 * MICROS_PER_HOUR)))
+
+    def change(station: str, instant: Column, bikes: int = 0, by_rider: bool = False) -> Column:
         fields = {"station_id": F.col(station), "instant": instant, "change": bikes, "by_rider": by_rider}
         return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
-    changes = F.array(
-        change("from_station_id", left, 1, True),
-        change("from_station_id", halfway, -1, False),
-        change("to_station_id", halfway, 1, False),
-        change("to_station_id", found, -1, True),
+    moves = F.array(
+        change("from_station_id", left, 1, by_rider=True),
+        change("from_station_id", F.coalesce(halfway, collected), -1),
+        change("to_station_id", halfway, 1),
+        change("to_station_id", found, -1, by_rider=True),
     )
+    marks = F.array([change("station_id", instant) for instant in (F.col("opens"), F.col("closes"), data_end)])
+    served = in_service(F.col("instant")).cast("long")
     return (
         consecutive_rides(fact)
         .where(left <= found)
-        .select(F.inline(changes))
-        .dropna(subset=["station_id", "instant"])
+        .unionByName(last_stays, allowMissingColumns=True)
+        .select(F.inline(moves))
+        .union(spans.select(F.inline(marks)))
+        .where(F.col("station_id").isNotNull() & (F.col("instant") <= data_end))
         .groupBy("station_id", "instant")
         .agg(
             F.sum("change").alias("change"),
             F.count_if(F.col("by_rider") & (F.col("change") < 0)).alias("rentals"),
             F.count_if(F.col("by_rider") & (F.col("change") > 0)).alias("returns"),
         )
-        .withColumn("hour", epoch_hour("instant"))
+        .transform(look_up, spans, "station_id")
+        .withColumns({"rentals": F.col("rentals") * served, "returns": F.col("returns") * served})
+        .withColumns({"hour": epoch_hour("instant"), "is_end": F.col("instant") == data_end})
     )
 
 
@@ -76,35 +102,42 @@ def _network_clock(changes: DataFrame) -> DataFrame:
     return hours.withColumns({f"before_{part}": F.sum(part).over(so_far) - F.col(part) for part in DAY_PARTS})
 
 
-def _state(stock: Column) -> Column:
-    """More bikes than docks is no shortage: it shows that the station still accepted returns."""
-    return F.when(stock == 0, EMPTY).when(stock == F.col("docks_count"), FULL).otherwise(AVAILABLE)
+def _state(stock: Column, instant: Column) -> Column:
+    """More bikes than docks is no shortage: it shows that the station still accepted returns.
+
+    The state is null until the first bike has been seen at the station.
+    """
+    by_stock = F.when(stock == 0, EMPTY).when(stock == F.col("docks_count"), FULL).otherwise(AVAILABLE)
+    return F.when(stock.isNotNull(), F.when(in_service(instant), by_stock).otherwise(CLOSED))
 
 
 def _spells(changes: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each station's periods of one `state`, with the network's rentals during them per part of the day."""
-    stock_before = F.coalesce("before", F.lit(0))
-    hour_passed = F.pmod("instant", F.lit(MICROS_PER_HOUR)) / MICROS_PER_HOUR
+    """Each station's periods of one `state` while in service, with the network's rentals per part of the day."""
+    instant = F.col("instant")
+    is_end = instant == changes.where("is_end").agg(F.max(instant)).scalar()
+    stock = F.coalesce(F.col("before") + F.col("now"), "before", "now")
+    hour_passed = F.pmod(instant, F.lit(MICROS_PER_HOUR)) / MICROS_PER_HOUR
     readings = [(F.col(f"before_{part}") + F.col(part) * hour_passed).alias(part) for part in DAY_PARTS]
     turns = checkpointed(
-        Running("station_id", "instant", F.col("change"), F.sum)
+        Running("station_id", "instant", F.nullif("change", F.lit(0)), F.sum)
         .per_instant(changes)
-        .transform(look_up, stations.select("station_id", "docks_count"), "station_id")
-        .withColumn("state", _state(stock_before + F.col("now")))
-        .where(F.col("state") != _state(stock_before))
+        .transform(look_up, service_spans(stations), "station_id")
+        .withColumns({"state": _state(stock, instant), "is_end": is_end})
+        .where(~F.col("state").eqNullSafe(_state(F.col("before"), wide(instant) - 1)) | F.col("is_end"))
         .withColumn("hour", epoch_hour("instant"))
         .join(counted_lookup(_network_clock(changes)), "hour", "left")
-        .select("station_id", "instant", "state", *readings)
+        .select("station_id", "instant", "state", "is_end", *readings)
     )
     return (
-        Running("station_id", "instant", F.struct("instant", "state", *DAY_PARTS), F.max)
+        Running("station_id", "instant", F.struct("instant", "state", "is_end", *DAY_PARTS), F.max)
         .per_instant(turns)
-        .where(F.col("before").isNotNull())
+        .where(F.col("before.state") != CLOSED)
         .select(
             "station_id",
             "before.state",
             F.timestamp_micros("before.instant").alias("began_at"),
             F.timestamp_micros("instant").alias("ended_at"),
+            (F.col("now.is_end") & (F.col("now.state") == F.col("before.state"))).alias("ongoing"),
             *((F.col(f"now.{part}") - F.col(f"before.{part}")).alias(part) for part in DAY_PARTS),
         )
     )
@@ -135,13 +168,21 @@ def _demand_shares(changes: DataFrame, spells: DataFrame) -> DataFrame:
         estimate = F.try_divide(trips + PRIOR_TRIPS, F.col(f"open_{part}") + prior_opportunities)
         return F.coalesce(estimate, F.lit(0.0)).alias(f"share_{part}")
 
-    return served.join(opportunities, _SHORTAGE).select(*_SHORTAGE, *map(share, DAY_PARTS))
+    trips, open_demand, demand = (sum(F.col(f"{of}_{part}") for part in DAY_PARTS) for of in ("served", "open", "all"))
+    weak = (trips < MIN_OBSERVED_TRIPS) | (open_demand < MIN_OPEN_SHARE * demand)
+    evidence = trips.alias("observed_trips"), weak.alias("weak_estimate")
+    return served.join(opportunities, _SHORTAGE).select(*_SHORTAGE, *map(share, DAY_PARTS), *evidence)
 
 
 def unmet_demand_estimate(fact: DataFrame, stations: DataFrame) -> DataFrame:
-    """One row per period in which a station was 'empty' or 'full', with the rentals or returns it lost."""
-    changes = checkpointed(stock_changes(fact))
+    """One row per period in which a station in service was 'empty' or 'full', with the rentals or returns it lost.
+
+    An `ongoing` period ends only because the data does, with the last arrival. `observed_trips` is the number of the
+    station's rentals or returns on which the estimate rests, and `weak_estimate` warns if it is mostly extrapolation.
+    """
+    changes = checkpointed(stock_changes(fact, stations))
     spells = checkpointed(_spells(changes, stations))
+    micros = wide(F.unix_micros("ended_at")) - F.unix_micros("began_at")
     lost = F.coalesce(sum(F.col(part) * F.col(f"share_{part}") for part in DAY_PARTS), F.lit(0.0))
     return (
         spells.where(F.col("state") != AVAILABLE)
@@ -152,8 +193,11 @@ def unmet_demand_estimate(fact: DataFrame, stations: DataFrame) -> DataFrame:
             "state",
             "began_at",
             "ended_at",
-            ((F.unix_micros("ended_at") - F.unix_micros("began_at")) / MICROS_PER_HOUR).alias("hours"),
+            (micros.cast("double") / MICROS_PER_HOUR).alias("hours"),
+            "ongoing",
             F.when(F.col("state") == EMPTY, lost).otherwise(0.0).alias("lost_rentals"),
             F.when(F.col("state") == FULL, lost).otherwise(0.0).alias("lost_returns"),
+            "observed_trips",
+            "weak_estimate",
         )
     )

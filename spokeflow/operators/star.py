@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.dates import calendar, date_of
+from spokeflow.functions.dates import calendar, date_of, midnight_micros
 from spokeflow.functions.geo import is_usable_position
 from spokeflow.functions.joins import as_lookup
 from spokeflow.functions.names import full_area
@@ -14,22 +14,10 @@ from spokeflow.operators.staging import SIDES, STATION_ATTRIBUTES
 MIN_TRIP_SECONDS = 60
 MAX_TRIP_SECONDS = 14_400
 
-FACT_TYPES = {
-    "rental_id": "bigint",
-    "trip_start": "date",
-    "trip_end": "date",
-    "trip_start_ts": "timestamp",
-    "trip_end_ts": "timestamp",
-    "duration": "bigint",
-    "bike_id": "bigint",
-    "start_station_id": "bigint",
-    "start_station_name": "string",
-    "start_station_area": "string",
-    "end_station_id": "bigint",
-    "end_station_name": "string",
-    "end_station_area": "string",
-}
-FACT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FACT_TYPES.items())
+FACT_COLUMNS = (
+    *("rental_id", "trip_start", "trip_end", "trip_start_ts", "trip_end_ts", "duration", "bike_id"),
+    *(f"{side}_station_{field}" for side in SIDES for field in ("id", "name", "area")),
+)
 
 
 def dim_stations(staged_stations: DataFrame) -> DataFrame:
@@ -47,6 +35,17 @@ def docked_stations(stations: DataFrame) -> DataFrame:
     return stations.where(F.col("docks_count") > 0).select("station_id", "station_name", "docks_count")
 
 
+def service_spans(stations: DataFrame) -> DataFrame:
+    """Id and docks of each station, and the epoch microseconds at which it `opens` and `closes`; null if unknown."""
+    opens, closes = midnight_micros(F.col("install_date")), midnight_micros(F.date_add("removal_date", 1))
+    return stations.select("station_id", "docks_count", opens.alias("opens"), closes.alias("closes"))
+
+
+def in_service(instant: Column) -> Column:
+    """Whether an instant lies within the row's span from `service_spans`, which includes the day of removal."""
+    return ~F.coalesce((instant < F.col("opens")) | (instant >= F.col("closes")), F.lit(False))
+
+
 def dim_dates(staged_trips: DataFrame) -> DataFrame:
     """Every date on which a trip started or ended, and one null row if any such time is missing."""
     both_dates = [date_of(f"{side}_date") for side in SIDES]
@@ -104,7 +103,7 @@ def fact_trips(staged_trips: DataFrame, stations: DataFrame) -> DataFrame:
         station_name=F.col("station_name"),
         station_area=full_area("station_name"),
     )
-    return labelled.select(*FACT_TYPES)
+    return labelled.select(*FACT_COLUMNS)
 
 
 def has_valid_duration(min_seconds: int = MIN_TRIP_SECONDS, max_seconds: int = MAX_TRIP_SECONDS) -> Column:

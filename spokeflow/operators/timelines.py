@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_hour, utc_date
+from spokeflow.functions.dates import MICROS_PER_DAY, date_of_hour, timestamp_in_hour
 from spokeflow.functions.numbers import int_div
 
 # With more hot keys than this, all keys are sliced rather than listed.
@@ -94,35 +94,34 @@ class Running:
 
 
 def daily_balance(events: DataFrame, *keys: str) -> DataFrame:
-    """Follow a balance that starts every date at 0 and moves by `change` at `instant`, in slices of an hour.
+    """Follow a balance that starts every date at 0 and moves by `change` at `micros` into a clock `hour`.
 
     Changes at one instant apply together. Returns, per `keys` and `date`, the `lowest` and `highest`
-    balance after any instant, the first instant `highest_at` of the highest, and the `closing` balance.
+    balance after any instant, the first timestamp `highest_at` of the highest, and the `closing` balance.
     """
-    steps = events.groupBy(*keys, "instant").agg(F.sum("change").alias("change"))
+    steps = events.groupBy(*keys, "hour", "micros").agg(F.sum("change").alias("change"))
     # Time comes first in both windows, because a sort is fastest when its first column has many values.
-    within_hour = Window.partitionBy("hour", *keys).orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
+    within_hour = Window.partitionBy("hour", *keys).orderBy("micros").rowsBetween(Window.unboundedPreceding, 0)
     within_date = Window.partitionBy("date", *keys).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
     hours = (
-        steps.withColumn("hour", epoch_hour("instant"))
-        .withColumn("balance", F.sum("change").over(within_hour))
+        steps.withColumn("balance", F.sum("change").over(within_hour))
         .groupBy("hour", *keys)
         .agg(
             F.sum("change").alias("change"),
             F.min("balance").alias("lowest"),
             F.max("balance").alias("highest"),
-            F.max_by("instant", F.struct("balance", -F.col("instant"))).alias("highest_at"),
+            F.max_by("micros", F.struct("balance", -F.col("micros"))).alias("micros"),
         )
     )
-    highest = F.col("opening") + F.col("highest")
+    highest, highest_at = F.col("opening") + F.col("highest"), timestamp_in_hour(F.col("hour"), F.col("micros"))
     return (
-        hours.withColumn("date", utc_date(f"hour * {MICROS_PER_HOUR}"))
+        hours.withColumn("date", date_of_hour("hour"))
         .withColumn("opening", F.sum("change").over(within_date) - F.col("change"))
         .groupBy("date", *keys)
         .agg(
             F.min(F.col("opening") + F.col("lowest")).alias("lowest"),
             F.max(highest).alias("highest"),
-            F.max_by("highest_at", F.struct(highest, -F.col("highest_at"))).alias("highest_at"),
+            F.max_by(highest_at, F.struct(highest, -F.col("hour"))).alias("highest_at"),
             F.sum("change").alias("closing"),
         )
     )

@@ -1,28 +1,23 @@
 """The feed of new, late and corrected rentals. Each update is a whole rental, and the highest `update_id` counts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.dates import MICROS_PER_HOUR, calendar, utc_date
-from spokeflow.functions.joins import prefilter
+from spokeflow.functions.joins import with_id_among
 from spokeflow.functions.numbers import total
 from spokeflow.sources.scratch import checkpointed
 
 
-def with_updates_appended(raw_trips: DataFrame, updates: DataFrame) -> DataFrame:
-    """A full delivery from a source that only appends: the earlier trips plus every exported row, unmerged."""
-    return raw_trips.unionByName(updates.select(raw_trips.columns))
-
-
-def latest_versions(updates: DataFrame) -> DataFrame:
-    """Each rental's current row, and as `version_count` its number of distinct updates. Works on streams."""
-    fields = [column for column in updates.columns if column != "rental_id"]
+def latest_versions(updates: DataFrame, **figures: Column) -> DataFrame:
+    """Each rental's current row. Any `figures`, aggregates over all its rows, are added or replace their column."""
+    fields = [column for column in updates.columns if column not in ("rental_id", *figures)]
+    latest = F.max_by(F.struct(*fields), "update_id").alias("latest")
     return (
         updates.where(F.col("rental_id").isNotNull())
-        .dropDuplicates(["update_id"])
         .groupBy("rental_id")
-        .agg(F.max_by(F.struct(*fields), "update_id").alias("latest"), F.count("*").alias("version_count"))
-        .select("rental_id", "latest.*", "version_count")
+        .agg(latest, *(figure.alias(name) for name, figure in figures.items()))
+        .select("rental_id", "latest.*", *figures)
     )
 
 
@@ -66,13 +61,8 @@ def update_impact(raw_trips: DataFrame, updates: DataFrame) -> DataFrame:
         return rows.withColumn("date", utc_date("start_date")).select("rental_id", *calendar("date", "year", "month"))
 
     versions = checkpointed(by_month(latest_versions(updates.select("update_id", "rental_id", "start_date"))))
-    # Counting before the join folds all copies of a rental into one row per month.
-    replaced = checkpointed(
-        by_month(prefilter(raw_trips, versions.select("rental_id")))
-        .groupBy("rental_id", "year", "month")
-        .count()
-        .join(versions, "rental_id", "left_semi")
-    )
+    concerned = by_month(with_id_among(raw_trips, versions, "rental_id"))
+    replaced = checkpointed(concerned.groupBy("rental_id", "year", "month").count())
     known = replaced.select("rental_id", F.lit(True).alias("is_known")).distinct()
     arriving, corrected = F.count("rental_id"), F.count("is_known")
     return (

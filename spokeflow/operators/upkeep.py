@@ -1,6 +1,8 @@
 """What needs a technician or more hardware: silent stations, unwanted bikes, and too few docks or bikes."""
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.functions.dates import calendar
@@ -12,24 +14,29 @@ from spokeflow.sources.scratch import checkpointed
 
 # A bike that is back in its station this soon was not ridden anywhere.
 FALSE_START_SECONDS = 180
+# The accepted chance that a whole work list has an entry although nothing is broken.
+FALSE_ALARM_CHANCE = 0.01
+
 
+def _daily_departures(fact: DataFrame) -> DataFrame:
+    """Departures per station and `day`. Starts on day 0 come from a reset clock."""
+    day, station = F.unix_date("trip_start").alias("day"), F.col(ROUTE[0]).alias("station_id")
+    return dated_trips(fact).where((day > 0) & station.isNotNull()).groupBy(station, day).count()
 
-def _daily_traffic(fact: DataFrame) -> DataFrame:
-    """Departures plus arrivals per station and start `day`. Starts on day 0 come from a reset clock."""
-    day = F.unix_date("trip_start").alias("day")
-    ends = dated_trips(fact).select(day, F.explode(F.array(*ROUTE)).alias("station_id"))
-    return ends.where((F.col("day") > 0) & F.col("station_id").isNotNull()).groupBy("station_id", "day").count()
 
+def station_outages(fact: DataFrame, false_alarm_chance: float = FALSE_ALARM_CHANCE) -> DataFrame:
+    """Runs of days without departures that a station's share of the network's departures cannot explain.
 
-def station_outages(fact: DataFrame, min_expected: float = 10) -> DataFrame:
-    """Runs of days without traffic in which a station's share of the network would have been `min_expected` or more.
+    A run in which x departures were expected stays silent by chance with probability exp(-x). One could begin after
+    every active day of every station, so `p_value` is that probability times their number. Arrivals are no further
+    evidence, because each is tied to a departure of the same bike.
 
     Silence is measured in the network's traffic rather than in days, so a quiet season or a missing delivery
     raises no alarm. The share is taken from the station's first day on. An `ongoing` run lasts to the end of the
     data. After the first aggregation no window holds more than one row per calendar day.
     """
-    active = checkpointed(_daily_traffic(fact))
-    last_day, all_traffic = map(F.lit, active.agg(F.max("day"), F.sum("count")).first())
+    active = checkpointed(_daily_departures(fact))
+    last_day, all_traffic, runs_tested = map(F.lit, active.agg(F.max("day"), F.sum("count"), F.count("*")).first())
     so_far = F.sum("traffic").over(Window.orderBy("day"))
     network = (
         active.groupBy("day")
@@ -48,17 +55,27 @@ def station_outages(fact: DataFrame, min_expected: float = 10) -> DataFrame:
             F.date_from_unix_date(F.col("day") + 1).alias("first_idle_date"),
             F.date_from_unix_date(last_idle_day).alias("last_idle_date"),
             (last_idle_day - F.col("day")).cast("long").alias("idle_days"),
-            (F.sum("count").over(station).cast("double") * missed / since_first_day).alias("expected_traffic"),
+            (F.sum("count").over(station).cast("double") * missed / since_first_day).alias("expected_departures"),
             next_day.isNull().alias("ongoing"),
         )
-        .where((F.col("idle_days") > 0) & (F.col("expected_traffic") >= min_expected))
+        .withColumn("p_value", runs_tested * F.exp(-F.col("expected_departures")))
+        .where((F.col("idle_days") > 0) & (F.col("p_value") <= false_alarm_chance))
     )
 
 
-def suspect_bikes(fact: DataFrame, n: int = 20) -> DataFrame:
-    """The `n` bikes whose false starts most exceed what the fleet's rate gives for their rentals.
+def _log_poisson_tail(count: Column, mean: Column) -> Column:
+    """A close upper bound on the log probability of `count` or more events; null unless that exceeds their mean.
+
+    It is the probability of `count` itself by Stirling's formula, times a geometric series for all higher counts.
+    """
+    at_count = count - mean - count * F.log(count / mean) - F.log(2 * math.pi * count) / 2
+    return F.when(count > mean, at_count - F.log(1 - mean / (count + 1)))
+
+
+def suspect_bikes(fact: DataFrame, n: int = 20, false_alarm_chance: float = FALSE_ALARM_CHANCE) -> DataFrame:
+    """Up to `n` bikes with more false starts than the fleet's rate can explain; none in a sound fleet.
 
-    `score` is the excess in standard deviations. Taking square roots keeps it fair to bikes with few rentals.
+    `p_value` bounds the chance that any bike of a fleet this large would show such an excess at equal rates.
     """
     is_false_start = (F.col(ROUTE[0]) == F.col(ROUTE[1])) & F.col("duration").between(0, FALSE_START_SECONDS)
     bikes = checkpointed(
@@ -66,11 +83,14 @@ def suspect_bikes(fact: DataFrame, n: int = 20) -> DataFrame:
         .groupBy("bike_id")
         .agg(F.count("*").alias("rentals"), F.count_if(is_false_start).alias("false_starts"))
     )
-    fleet_rate = bikes.agg(F.sum("false_starts") / F.sum("rentals")).scalar()
-    scored = bikes.withColumn("expected_false_starts", F.col("rentals") * fleet_rate).withColumn(
-        "score", 2 * (F.sqrt("false_starts") - F.sqrt("expected_false_starts"))
+    fleet_size, fleet_rate = map(F.lit, bikes.agg(F.count("*"), F.sum("false_starts") / F.sum("rentals")).first())
+    log_tail = _log_poisson_tail(F.col("false_starts"), F.col("expected_false_starts"))
+    suspects = (
+        bikes.withColumn("expected_false_starts", F.col("rentals") * fleet_rate.cast("double"))
+        .withColumn("p_value", fleet_size * F.exp(log_tail))
+        .where(F.col("p_value") <= false_alarm_chance)
     )
-    return top(scored.where(F.col("score") > 0), n, F.desc("score"), "bike_id")
+    return top(suspects, n, log_tail, "bike_id")
 
 
 def fleet_utilization(fact: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.functions.dates import MICROS_PER_DAY, midnight_micros
+from spokeflow.functions.dates import last_micros, midnight_micros
 from spokeflow.operators import staging, star, summaries
 from spokeflow.sources.inputs import STATIONS, TRIPS, read_source
 
@@ -29,7 +29,7 @@ def resolved_trips(
     if first is not None:
         trips = trips.where(F.col("start_date") >= midnight_micros(first))
     if last is not None:
-        trips = trips.where(F.col("start_date") < midnight_micros(last) + MICROS_PER_DAY)
+        trips = trips.where(F.col("start_date") <= last_micros(last))
     return star.unlabelled_facts(staging.stg_cycle_hire(trips, stations)), stations
 
 

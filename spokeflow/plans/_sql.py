@@ -1,5 +1,7 @@
 """Fragments that many of the SQL statements share."""
 
+import re
+
 
 def trim(text: str) -> str:
     """The text without Unicode white space at either end."""
@@ -36,7 +38,8 @@ def distance_km(one: str, other: str) -> str:
 
 def on_trips(trips: str, statement: str) -> str:
     """A statement applied to the result of `trips` instead of the raw trip table."""
-    return f"WITH other_trips AS ({trips}) SELECT * FROM ({statement.replace('cycle_hire_raw', 'other_trips')})"
+    redirected = re.sub("(?<!')cycle_hire_raw", "other_trips", statement)
+    return f"WITH other_trips AS ({trips}) SELECT * FROM ({redirected})"
 
 
 MEAN_MINUTES = rounded("sum(duration)", "60 * count(*)")

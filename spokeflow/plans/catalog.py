@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from spokeflow.plans import (
     analytics,
     diagnostics,
+    dock_status,
     durations,
     estimates,
     exploration,
@@ -17,6 +18,7 @@ from spokeflow.plans import (
     quality,
     refresh,
     routes,
+    serving,
     stations,
     streams,
     trends,
@@ -26,6 +28,7 @@ from spokeflow.plans import (
 
 _MODULES = (
     refresh,
+    serving,
     models,
     analytics,
     exploration,
@@ -35,6 +38,7 @@ _MODULES = (
     routes,
     utilization,
     fleet,
+    dock_status,
     upkeep,
     quality,
     diagnostics,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.operators import clusters, duration_model, forecasts, sketches
-from spokeflow.plans._inputs import resolved_trips, timed_trips
+from spokeflow.plans._inputs import resolved_trips, station_list, timed_trips
 
 
 def approx_active_bikes_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,8 @@ def station_demand_forecast(spark: SparkSession, data_dir: str, backtest: bool =
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips of the last ninety days, with durations predicted from stations and start time."""
-    return duration_model.trip_duration_model(*resolved_trips(spark, data_dir))
+    stations = station_list(spark, data_dir)
+    return duration_model.trip_duration_model(lambda **bounds: resolved_trips(spark, data_dir, **bounds)[0], stations)
 
 
 def station_usage_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeflow.jobs.incremental import DailySummaries, RoutePopularity, Summary, TripStore
+from spokeflow.jobs.incremental import Summary, TripStore, daily_summaries, route_popularity
 from spokeflow.operators import updates
 from spokeflow.plans._sql import on_trips
 from spokeflow.plans.analytics import DAILY_SUMMARIES_SQL, ROUTE_POPULARITY_SQL
@@ -46,16 +46,16 @@ GROUP BY 1, 2
 """
 
 
-def _load_and_merge(warehouse: Warehouse, data_dir: str, *summaries: Summary) -> TripStore:
-    store = TripStore(warehouse, summaries)
-    store.load(read_source(warehouse.spark, data_dir, TRIPS))
-    store.merge(read_source(warehouse.spark, data_dir, UPDATES))
+def _load_and_merge(spark: SparkSession, data_dir: str, *summaries: Summary) -> TripStore:
+    store = TripStore(Warehouse.in_scratch(spark), summaries)
+    store.load(read_source(spark, data_dir, TRIPS))
+    store.merge(read_source(spark, data_dir, UPDATES))
     return store
 
 
 def upsert_trip_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trip table after new, late and corrected rentals have been merged into it."""
-    return _load_and_merge(Warehouse.in_scratch(spark), data_dir).table.read()
+    return _load_and_merge(spark, data_dir).read()
 
 
 UPSERT_TRIP_UPDATES_SQL = """
@@ -69,11 +69,8 @@ QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY update_id DESC) = 1
 
 
 def incremental_daily_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily summaries after only the months that the updates touch have been redone."""
-    warehouse = Warehouse.in_scratch(spark)
-    summary = DailySummaries(warehouse)
-    _load_and_merge(warehouse, data_dir, summary)
-    return summary.table.read()
+    """The stored daily summaries after only the days that the updates touch have been redone."""
+    return _load_and_merge(spark, data_dir, daily_summaries).read("daily_summaries")
 
 
 INCREMENTAL_DAILY_SUMMARIES_SQL = on_trips(UPSERT_TRIP_UPDATES_SQL, DAILY_SUMMARIES_SQL)
@@ -81,10 +78,8 @@ INCREMENTAL_DAILY_SUMMARIES_SQL = on_trips(UPSERT_TRIP_UPDATES_SQL, DAILY_SUMMAR
 
 def incremental_route_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored twelve-month route table after new days were added, corrections applied and old days dropped."""
-    warehouse = Warehouse.in_scratch(spark)
-    summary = RoutePopularity(warehouse, read_source(spark, data_dir, STATIONS))
-    _load_and_merge(warehouse, data_dir, summary)
-    return summary.table.read()
+    routes = route_popularity(read_source(spark, data_dir, STATIONS))
+    return _load_and_merge(spark, data_dir, routes).read("route_popularity")
 
 
 INCREMENTAL_ROUTE_POPULARITY_SQL = on_trips(UPSERT_TRIP_UPDATES_SQL, ROUTE_POPULARITY_SQL)

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.functions.dates import calendar
-from spokeflow.jobs.validation import RAW_SUITE, STAGING_SUITE, ValidationRun, failed_rules, read_history
+from spokeflow.jobs.validation import RAW_SUITE, STAGING_SUITE, ValidationRun, failed_rules
 from spokeflow.operators import quality, staging, suites
-from spokeflow.operators.updates import with_updates_appended
 from spokeflow.plans._inputs import resolved_trips, station_list
 from spokeflow.plans.models import STG_CYCLE_HIRE_SQL
-from spokeflow.sources.inputs import RULE_VALUES, RULES, STATIONS, TRIP_COLUMNS, TRIPS, UPDATES, read_source
+from spokeflow.sources.inputs import RULE_VALUES, RULES, STATIONS, TRIP_COLUMNS, TRIPS, read_source
 from spokeflow.sources.warehouse import Warehouse
 
 # Rule, column, share that must pass, and the condition on which a row is rejected.
@@ -159,17 +158,6 @@ GROUP BY suite, element_count
 """
 
 
-def validation_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the trips, then the next delivery with the updates appended, and summarise the stored history."""
-    warehouse = Warehouse.in_scratch(spark)
-    trips, stations = read_source(spark, data_dir, TRIPS), read_source(spark, data_dir, STATIONS)
-    for delivery in (trips, with_updates_appended(trips, read_source(spark, data_dir, UPDATES))):
-        run = ValidationRun.begin(warehouse)
-        run.validate_raw_trips(delivery, stations)
-        run.validate_staged_trips(delivery, stations)
-    return quality.suite_summary(read_history(warehouse), "run_number", "suite", "run_time")
-
-
 def validate_rule_suites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the raw trips by the rules that users have saved, frozen station id sets included."""
     return suites.validate_rule_suites(*(read_source(spark, data_dir, table) for table in (TRIPS, RULES, RULE_VALUES)))
@@ -214,14 +202,19 @@ def unexpected_samples(spark: SparkSession, data_dir: str, n: int = 20) -> DataF
     return quality.unexpected_samples(read_source(spark, data_dir, TRIPS), rules, n)
 
 
-UNEXPECTED_SAMPLES_SQL = " UNION ALL ".join(
-    f"""
-    SELECT '{rule}' AS rule, '{column}' AS column_name, unexpected_value, count(*) AS sample_count, unexpected_count
-    FROM (
-        SELECT {column} AS unexpected_value, count(*) OVER () AS unexpected_count
-        FROM cycle_hire_raw WHERE {rejected} ORDER BY 1 LIMIT 20
+def _samples_sql(rows: str, *rules: tuple) -> str:
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{rule}' AS rule, '{column}' AS column_name, unexpected_value, count(*) AS sample_count, unexpected_count
+        FROM (
+            SELECT {column} AS unexpected_value, count(*) OVER () AS unexpected_count
+            FROM ({rows}) WHERE {rejected} ORDER BY 1 LIMIT 20
+        )
+        GROUP BY unexpected_value, unexpected_count
+        """
+        for rule, column, _, rejected in rules
     )
-    GROUP BY unexpected_value, unexpected_count
-    """
-    for rule, column, _, rejected in _RAW_RULES
-)
+
+
+UNEXPECTED_SAMPLES_SQL = _samples_sql("FROM cycle_hire_raw", *_RAW_RULES)
+STAGED_SAMPLES_SQL = _samples_sql(STG_CYCLE_HIRE_SQL, *_STAGING_RULES)

@@ -1,30 +1,29 @@
 """Trial runs of the batch jobs: each fills a new warehouse in the shared folder and reports what was stored."""
 
-from collections.abc import Iterable
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeflow.functions.dates import calendar
 from spokeflow.functions.numbers import total
 from spokeflow.jobs import analytics, audit, dashboard, load, models, refresh
 from spokeflow.operators import suites
 from spokeflow.operators.quality import key_profile
-from spokeflow.operators.updates import with_updates_appended
 from spokeflow.operators.utilization import MORNING_PEAK_HOUR
 from spokeflow.plans import analytics as summaries
 from spokeflow.plans import durations, routes, stations, trends, utilization
 from spokeflow.plans._sql import on_trips
+from spokeflow.plans._trials import labels, union, with_analytics, with_star_schema
+from spokeflow.plans.incremental import UPSERT_TRIP_UPDATES_SQL
 from spokeflow.plans.models import DATED_TRIPS_SQL, DIM_DATES_SQL, DIM_STATIONS_SQL, FACT_TRIPS_SQL, STG_CYCLE_HIRE_SQL
 from spokeflow.plans.quality import VALIDATE_STAGED_TRIPS_SQL
 from spokeflow.sources.inputs import LANDMARKS, STATIONS, TRIPS, UPDATES, read_source
 from spokeflow.sources.shards import DEFAULT_FORMAT
-from spokeflow.sources.warehouse import ANALYTICS, CORE, DASHBOARD, RAW, Warehouse
+from spokeflow.sources.warehouse import ANALYTICS, CORE, DASHBOARD, Warehouse
 
 _RAW_SQL = {"cycle_hire_raw": "FROM cycle_hire_raw", "cycle_stations_raw": "FROM cycle_stations_raw"}
-_STAGING_SQL = {"stg_cycle_hire": STG_CYCLE_HIRE_SQL, "stg_cycle_stations": DIM_STATIONS_SQL}
-_CORE_SQL = {"fact_trips": FACT_TRIPS_SQL, "dim_stations": DIM_STATIONS_SQL, "dim_dates": DIM_DATES_SQL}
-_ANALYTICS_SQL = {
+STAGING_SQL = {"stg_cycle_hire": STG_CYCLE_HIRE_SQL, "stg_cycle_stations": DIM_STATIONS_SQL}
+CORE_SQL = {"fact_trips": FACT_TRIPS_SQL, "dim_stations": DIM_STATIONS_SQL, "dim_dates": DIM_DATES_SQL}
+ANALYTICS_SQL = {
     "daily_summaries": summaries.DAILY_SUMMARIES_SQL,
     "weekly_summaries": summaries.WEEKLY_SUMMARIES_SQL,
     "monthly_summaries": summaries.MONTHLY_SUMMARIES_SQL,
@@ -61,28 +60,13 @@ _DASHBOARD_SQL = {
 }
 
 
-def _union(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
-def _labels(**values: object) -> list[Column]:
-    return [F.lit(value).alias(name) for name, value in values.items()]
-
-
 def _measure(warehouse: Warehouse, layer: str, table: str, trip_column: str | None = None) -> DataFrame:
     """One row: a stored table's `row_count`, and as `trip_total` the sum of `trip_column`."""
-    # Counting needs no columns, so the table's own schema is not looked up.
-    rows = warehouse.load_table(layer, table, f"{trip_column or 'unused'} bigint")
+    rows = warehouse.load_table(layer, table)
     trips = total(trip_column) if trip_column else F.lit(None).cast("long")
     return rows.agg(F.count("*").alias("row_count"), trips.alias("trip_total"))
 
 
-def _with_star_schema(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.in_scratch(spark)
-    models.build_star_schema(warehouse, read_source(spark, data_dir, TRIPS), read_source(spark, data_dir, STATIONS))
-    return warehouse
-
-
 def load_raw_tables(spark: SparkSession, data_dir: str, transfer_format: str = DEFAULT_FORMAT) -> DataFrame:
     """The raw trip table after a load and a reload through transfer files, which must leave one exact copy."""
     warehouse = Warehouse.in_scratch(spark)
@@ -97,10 +81,10 @@ LOAD_RAW_TABLES_SQL = "SELECT * FROM cycle_hire_raw"
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the two staging views and the three star schema tables, and count their rows and keys."""
-    warehouse = _with_star_schema(spark, data_dir)
-    return _union(
+    warehouse = with_star_schema(spark, data_dir)
+    return union(
         key_profile(models.read_model(warehouse, model), suites.MODEL_KEYS[model]).select(
-            *_labels(model=model, kind=kind), "row_count", "distinct_keys", "null_keys"
+            *labels(model=model, kind=kind), "row_count", "distinct_keys", "null_keys"
         )
         for model, kind in models.MODEL_KINDS.items()
     )
@@ -112,19 +96,19 @@ BUILD_STAR_SCHEMA_SQL = " UNION ALL ".join(
            count(*) - count(key) AS null_keys
     FROM (SELECT #1 AS key FROM ({rows}))
     """
-    for kind, statements in (("view", _STAGING_SQL), ("table", _CORE_SQL))
+    for kind, statements in (("view", STAGING_SQL), ("table", CORE_SQL))
     for model, rows in statements.items()
 )
 
 
 def model_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the models and run their twelve not-null and uniqueness tests."""
-    warehouse = _with_star_schema(spark, data_dir)
+    warehouse = with_star_schema(spark, data_dir)
     return suites.model_constraints({model: models.read_model(warehouse, model) for model in models.MODEL_KINDS})
 
 
 def _failures_sql(model: str, column: str, rule: str) -> str:
-    rows = (_STAGING_SQL | _CORE_SQL)[model]
+    rows = (STAGING_SQL | CORE_SQL)[model]
     failing = f"WHERE {column} IS NULL" if rule == "not_null" else f"GROUP BY 1 HAVING count({column}) > 1"
     return f"""
     SELECT '{model}' AS model, '{column}' AS column_name, '{rule}' AS rule, count(*) AS failures,
@@ -150,10 +134,9 @@ MODEL_CONSTRAINTS_SQL = " UNION ALL ".join(
 
 def build_analytics_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the eleven analytics tables from a stored star schema, without a gate, and report their totals."""
-    warehouse = _with_star_schema(spark, data_dir)
-    analytics.build_analytics_layer(warehouse)
-    return _union(
-        _measure(warehouse, ANALYTICS, table, trip_column).select(*_labels(table_name=table), "*")
+    warehouse = with_analytics(spark, data_dir)
+    return union(
+        _measure(warehouse, ANALYTICS, table, trip_column).select(*labels(table_name=table), "*")
         for table, trip_column in analytics.TRIP_COUNT_COLUMNS.items()
     )
 
@@ -165,15 +148,13 @@ BUILD_ANALYTICS_LAYER_SQL = " UNION ALL ".join(
            {"NULL" if table == "station_static" else _TRIP_TOTAL}::BIGINT AS trip_total
     FROM ({rows})
     """
-    for table, rows in _ANALYTICS_SQL.items()
+    for table, rows in ANALYTICS_SQL.items()
 )
 
 
 def reconcile_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the analytics tables, and check year by year that each counts the trips of the stored fact."""
-    warehouse = _with_star_schema(spark, data_dir)
-    analytics.build_analytics_layer(warehouse)
-    return audit.reconcile_analytics(warehouse)
+    return audit.reconcile_analytics(with_analytics(spark, data_dir))
 
 
 _ROUTE_WINDOW = "trip_start >= (SELECT make_timestamp(max(start_date))::DATE - INTERVAL 1 YEAR FROM cycle_hire_raw)"
@@ -182,7 +163,7 @@ RECONCILE_ANALYTICS_SQL = " UNION ALL ".join(
     SELECT '{table}' AS table_name, year, fact_trips, coalesce(counted, 0)::BIGINT AS table_trips,
            fact_trips = table_trips AS success
     FROM (SELECT year(trip_start) AS year, count(*) FILTER ({counts}) AS fact_trips FROM ({DATED_TRIPS_SQL}) GROUP BY 1)
-    LEFT JOIN (SELECT year, {_TRIP_TOTAL} AS counted FROM ({_ANALYTICS_SQL[table]}) GROUP BY 1) USING (year)
+    LEFT JOIN (SELECT year, {_TRIP_TOTAL} AS counted FROM ({ANALYTICS_SQL[table]}) GROUP BY 1) USING (year)
     """
     for counts, *tables in (
         ("rental_id IS NOT NULL", "daily_summaries", "weekly_summaries", "monthly_summaries", "hourly_counts"),
@@ -216,10 +197,9 @@ def refresh_dashboard_data(
         quietest_stations=n,
         flow_stations=n,
     )
-    warehouse = _with_star_schema(spark, data_dir)
-    analytics.build_analytics_layer(warehouse)
+    warehouse = with_analytics(spark, data_dir)
     datasets = dashboard.refresh_dashboard_data(warehouse, read_source(spark, data_dir, LANDMARKS), settings)
-    return _union(_measure(warehouse, DASHBOARD, name).select(*_labels(dataset=name), "row_count") for name in datasets)
+    return union(_measure(warehouse, DASHBOARD, name).select(*labels(dataset=name), "row_count") for name in datasets)
 
 
 REFRESH_DASHBOARD_DATA_SQL = " UNION ALL ".join(
@@ -235,53 +215,69 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     def describe(layer: str, table: str) -> DataFrame:
         published = layer != ANALYTICS or report.published
         size = _measure(warehouse, layer, table) if published else spark.sql("SELECT bigint(NULL) AS row_count")
-        return size.select(*_labels(table_name=table, layer=layer, published=published), "row_count")
+        return size.select(*labels(table_name=table, layer=layer, published=published), "row_count")
 
-    core_tables = [model for model, kind in models.MODEL_KINDS.items() if kind == models.TABLE]
-    layers = {RAW: (TRIPS, STATIONS), CORE: core_tables, ANALYTICS: analytics.ANALYTICS_TABLES}
-    return _union(describe(layer, table) for layer, tables in layers.items() for table in tables)
+    return union(describe(layer, table) for layer, tables in refresh.TABLES.items() for table in tables)
 
 
-_TABLE_SIZES = " UNION ALL ".join(
+TABLE_SIZES_SQL = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, '{layer}' AS layer, count(*) AS size FROM ({rows})"
-    for layer, statements in (("raw", _RAW_SQL), ("core", _CORE_SQL), ("analytics", _ANALYTICS_SQL))
+    for layer, statements in (("raw", _RAW_SQL), ("core", CORE_SQL), ("analytics", ANALYTICS_SQL))
     for table, rows in statements.items()
 )
 FULL_REFRESH_SQL = f"""
 SELECT table_name, layer, published, CASE WHEN published THEN size END AS row_count
 FROM (
     SELECT *, layer <> 'analytics' OR (SELECT bool_and(success) FROM ({VALIDATE_STAGED_TRIPS_SQL})) AS published
-    FROM ({_TABLE_SIZES})
+    FROM ({TABLE_SIZES_SQL})
 )
 """
 
 
-def gated_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh from the trips, then from the next delivery with the updates appended, on one warehouse.
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh from the trips, merge the updates, and count each star schema and analytics table month by month.
 
-    Returns the stored monthly summaries with the `published_run` they stem from: a delivery that fails
-    validation leaves the earlier ones in place. There are no rows if neither run passed.
+    `published_run` is 1 for analytics that the gate kept from following the updates, and otherwise 2.
     """
     warehouse = Warehouse.in_scratch(spark)
-    trips, listed = read_source(spark, data_dir, TRIPS), read_source(spark, data_dir, STATIONS)
-    deliveries = trips, with_updates_appended(trips, read_source(spark, data_dir, UPDATES))
-    reports = [refresh.refresh_from(warehouse, delivery, listed) for delivery in deliveries]
-    run = max((report.run_number for report in reports if report.published), default=None)
-    if run is None:
-        monthly = summaries.monthly_summaries(spark, data_dir).limit(0)
-    else:
-        monthly = warehouse.load_table(ANALYTICS, "monthly_summaries")
-    return monthly.withColumn("published_run", F.lit(run).cast("long"))
-
-
-SECOND_DELIVERY_SQL = "FROM cycle_hire_raw UNION ALL SELECT * EXCLUDE (update_id, exported_at) FROM cycle_hire_updates"
-GATED_RERUN_SQL = f"""
-SELECT * FROM (
-    SELECT *, 1::BIGINT AS published_run FROM ({summaries.MONTHLY_SUMMARIES_SQL})
-    UNION ALL SELECT *, 2 FROM ({on_trips(SECOND_DELIVERY_SQL, summaries.MONTHLY_SUMMARIES_SQL)})
+    refresh.full_refresh(spark, data_dir, warehouse.root)
+    report = refresh.incremental_refresh(warehouse, read_source(spark, data_dir, UPDATES))
+
+    def dated_rows(table: str, rows: DataFrame, run: int) -> DataFrame:
+        rows = rows.select(calendar("trip_start", "year", "month")) if table == "fact_trips" else rows
+        columns = {"year": "year", "month": "month", "trips": analytics.TRIP_COUNT_COLUMNS.get(table)}
+        values = (f"bigint({column if column in rows.columns else 'NULL'}) {name}" for name, column in columns.items())
+        return rows.selectExpr(f"'{table}' table_name", *values, f"{run}L published_run")
+
+    editions = (warehouse.published(CORE), 2), (warehouse.published(ANALYTICS), 2 if report.published else 1)
+    run = F.max("published_run").alias("published_run")
+    return (
+        union(dated_rows(table, layer.read(table), number) for layer, number in editions for table in layer.tables)
+        .groupBy("table_name", "year", "month")
+        .agg(F.count("*").alias("row_count"), F.sum("trips").alias("trip_total"), run)
+    )
+
+
+def _monthly_counts_sql(table: str, rows: str) -> str:
+    months = {
+        "fact_trips": "year(trip_start) AS year, month(trip_start) AS month",
+        "weekly_summaries": "year, NULL::BIGINT AS month",
+        **dict.fromkeys(("dim_stations", "station_static"), "NULL::BIGINT AS year, NULL::BIGINT AS month"),
+    }
+    return f"""
+    SELECT '{table}' AS table_name, {months.get(table, "year, month")}, count(*) AS row_count,
+           {_TRIP_TOTAL if analytics.TRIP_COUNT_COLUMNS.get(table) else "NULL"}::BIGINT AS trip_total
+    FROM ({rows}) GROUP BY 2, 3
+    """
+
+
+_CORE_COUNTS, _ANALYTICS_COUNTS = (
+    " UNION ALL ".join(_monthly_counts_sql(*table) for table in layer.items()) for layer in (CORE_SQL, ANALYTICS_SQL)
 )
-WHERE published_run = CASE
-    WHEN (SELECT bool_and(success) FROM ({on_trips(SECOND_DELIVERY_SQL, VALIDATE_STAGED_TRIPS_SQL)})) THEN 2
-    WHEN (SELECT bool_and(success) FROM ({VALIDATE_STAGED_TRIPS_SQL})) THEN 1
-END
+GATE_OPEN_SQL = f"SELECT bool_and(success) FROM ({VALIDATE_STAGED_TRIPS_SQL})"
+_MERGE_PASSES = on_trips(UPSERT_TRIP_UPDATES_SQL, GATE_OPEN_SQL)
+INCREMENTAL_REFRESH_SQL = f"""
+SELECT *, 2::BIGINT AS published_run FROM ({on_trips(UPSERT_TRIP_UPDATES_SQL, _CORE_COUNTS)})
+UNION ALL SELECT *, 2 FROM ({on_trips(UPSERT_TRIP_UPDATES_SQL, _ANALYTICS_COUNTS)}) WHERE ({_MERGE_PASSES})
+UNION ALL SELECT *, 1 FROM ({_ANALYTICS_COUNTS}) WHERE NOT ({_MERGE_PASSES}) AND ({GATE_OPEN_SQL})
 """

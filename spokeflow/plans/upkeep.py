@@ -10,15 +10,17 @@ from spokeflow.plans.fleet import STATION_DAILY_SWING_SQL
 from spokeflow.plans.models import DATED_TRIPS_SQL, DIM_STATIONS_SQL, FACT_TRIPS_SQL
 
 
-def station_outages(spark: SparkSession, data_dir: str, min_expected: float = 10) -> DataFrame:
-    """When stations fell silent although their usual share of the traffic would have brought `min_expected` trips."""
+def station_outages(
+    spark: SparkSession, data_dir: str, false_alarm_chance: float = upkeep.FALSE_ALARM_CHANCE
+) -> DataFrame:
+    """When stations had no departures for longer than their usual share of the traffic can explain."""
     fact, _ = resolved_trips(spark, data_dir)
-    return upkeep.station_outages(fact, min_expected)
+    return upkeep.station_outages(fact, false_alarm_chance)
 
 
 STATION_OUTAGES_SQL = f"""
 WITH ends AS (
-    SELECT * FROM (SELECT trip_start AS date, unnest([start_station_id, end_station_id]) AS id FROM ({DATED_TRIPS_SQL}))
+    SELECT trip_start AS date, start_station_id AS id FROM ({DATED_TRIPS_SQL})
     WHERE id IS NOT NULL AND date > DATE '1970-01-01'
 ),
 network AS (SELECT date, count(*) AS traffic FROM ends GROUP BY 1),
@@ -28,21 +30,23 @@ silences AS (
            coalesce(seen_again - 1, max(date) OVER ()) AS last_idle_date
     FROM (SELECT DISTINCT * FROM ends)
 )
-SELECT * FROM (
+SELECT * EXCLUDE (runs_tested), runs_tested * exp(-expected_departures) AS p_value FROM (
     SELECT id AS station_id, seen + 1 AS first_idle_date, last_idle_date, last_idle_date - seen AS idle_days,
            own_traffic * (SELECT sum(traffic) FROM network WHERE date > seen AND date <= last_idle_date)
-               / (SELECT sum(traffic) FROM network WHERE date >= opened) AS expected_traffic,
-           seen_again IS NULL AS ongoing
+               / (SELECT sum(traffic) FROM network WHERE date >= opened) AS expected_departures,
+           seen_again IS NULL AS ongoing, (SELECT count(*) FROM silences) AS runs_tested
     FROM silences JOIN stations USING (id)
 )
-WHERE expected_traffic >= 10
+WHERE p_value <= 0.01
 """
 
 
-def suspect_bikes(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """The `n` bikes that riders hand straight back unusually often, to be inspected first."""
+def suspect_bikes(
+    spark: SparkSession, data_dir: str, n: int = 20, false_alarm_chance: float = upkeep.FALSE_ALARM_CHANCE
+) -> DataFrame:
+    """Up to `n` bikes that riders hand straight back more often than chance explains, to be inspected first."""
     fact, _ = resolved_trips(spark, data_dir)
-    return upkeep.suspect_bikes(fact, n)
+    return upkeep.suspect_bikes(fact, n, false_alarm_chance)
 
 
 SUSPECT_BIKES_SQL = f"""
@@ -53,12 +57,14 @@ WITH bikes AS (
     WHERE COLUMNS('bike_id|duration|station_id') IS NOT NULL
     GROUP BY 1
 )
-SELECT row_number() OVER (ORDER BY score DESC, bike_id) AS rank, *
+SELECT row_number() OVER (ORDER BY log_tail, bike_id) AS rank, bike_id, rentals, k AS false_starts,
+       mean AS expected_false_starts, (SELECT count(*) FROM bikes) * exp(log_tail) AS p_value
 FROM (
-    SELECT *, 2 * (sqrt(false_starts) - sqrt(expected_false_starts)) AS score
-    FROM (SELECT *, rentals * (sum(false_starts) OVER () / sum(rentals) OVER ()) AS expected_false_starts FROM bikes)
+    SELECT *, CASE WHEN k > mean THEN k - mean + k * ln(mean / k) - ln(sqrt(2 * pi() * k) * (1 - mean / (k + 1))) END
+        AS log_tail
+    FROM (SELECT *, false_starts AS k, rentals * (sum(false_starts) OVER () / sum(rentals) OVER ()) AS mean FROM bikes)
 )
-WHERE score > 0
+WHERE (SELECT count(*) FROM bikes) * exp(log_tail) <= 0.01
 QUALIFY rank <= 20
 """
 

@@ -6,24 +6,14 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at `path`."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file, unless it exists."""
-    file_system, location = _locate(spark, path)
-    file_system.createNewFile(location)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    # On a local disk checksums lie in files of their own, and would fail a reader who meets a write halfway.
+    if file_system.getUri().getScheme() == "file" and (underlying := file_system.getChildFileSystems()):
+        file_system = underlying[0]
+    return file_system, location
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -48,10 +38,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
-    """The non-null values, ascending, for which a table has a folder `column=VALUE`. No data is read."""
+    """The values, ascending, for which a table has a folder `column=VALUE`. No data is read."""
     file_system, pattern = _locate(spark, f"{path}/{column}=*")
     values = (folder.getPath().getName().removeprefix(f"{column}=") for folder in file_system.globStatus(pattern) or [])
-    return sorted(int(value) for value in values if value != _NULL_PARTITION)
+    return sorted(map(int, values))
+
+
+def first_file(spark: SparkSession, folder: str) -> str:
+    """The first name among a folder's Parquet files; empty if there are none. Spark never uses a name twice."""
+    file_system, pattern = _locate(spark, f"{folder}/*.parquet")
+    files = file_system.globStatus(pattern)
+    return files[0].getPath().getName() if files else ""
 
 
 def unique_path(parent: str, purpose: str) -> str:

@@ -13,13 +13,14 @@ STATIONS = "cycle_stations_raw"
 LANDMARKS = "landmarks"
 RULES = "quality_rules"
 RULE_VALUES = "quality_rule_values"
+DOCK_STATUS = "dock_status"
 
 
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
-# Durations are seconds; start_date, end_date and exported_at are epoch microseconds.
+# Durations are seconds; start_date, end_date, exported_at and read_at are epoch microseconds.
 _TRIP_TYPES = {
     "rental_id": LongType(),
     "duration": LongType(),
@@ -59,6 +60,9 @@ SCHEMAS = {
         mostly=DoubleType(),
     ),
     RULE_VALUES: _schema(rule_id=LongType(), station_id=LongType()),
+    DOCK_STATUS: _schema(
+        reading_id=LongType(), station_id=LongType(), read_at=LongType(), bikes=LongType(), free_docks=LongType()
+    ),
 }
 
 

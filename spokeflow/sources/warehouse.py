@@ -1,13 +1,12 @@
-"""The folder in which the jobs keep their tables, as plain Parquet under `ROOT/LAYER/TABLE`."""
+"""The folder in which the jobs keep their tables, as Parquet under `ROOT/LAYER/TABLE`."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from spokeflow.sources import folders
+from spokeflow.sources.editions import Edition
 from spokeflow.sources.scratch import scratch_path
 
 RAW = "raw"
@@ -18,61 +17,41 @@ QUALITY = "quality"
 CURRENT = "current"
 LIVE = "live"
 
-# People read these layers while they are being rebuilt, so each alternates between two subfolders.
-SERVED_LAYERS = (ANALYTICS, DASHBOARD)
-SLOTS = ("blue", "green")
-
-
-class IncompleteTable(RuntimeError):
-    """A table is missing, or the job that was replacing it did not finish."""
-
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Names, replaces and reads the tables below one root folder."""
+    """Reads and replaces the layers below one root folder.
+
+    `before_publishing` is called with a layer's name when its new tables are written but not yet visible. By raising,
+    it keeps the old ones in place: a scheduler can so enforce a deadline or check that it still holds its lock.
+    """
 
     spark: SparkSession
     root: str
+    before_publishing: Callable[[str], None] | None = None
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
-    def path(self, layer: str, table: str) -> str:
-        """The folder of a table; in a served layer, that of the edition published last."""
-        if layer in SERVED_LAYERS:
-            edition, slot = max(self._editions(layer))
-            if not edition:
-                raise IncompleteTable(f"Nothing has been published in {self.root}/{layer} yet")
-            layer = slot
-        return f"{self.root}/{layer}/{table}"
+    def published(self, layer: str) -> Edition:
+        """A layer as it stands now. Tables read through the result belong together, whatever is published later."""
+        return Edition(self.spark, f"{self.root}/{layer}")
 
-    def overwrite_table(self, layer: str, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Replace all that the table holds with `rows`."""
-        path = self.path(layer, table)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path, partitionBy=partition_by)
-        # Clusters may be set up to leave this marker out.
-        folders.touch(self.spark, f"{path}/_SUCCESS")
+    def load_table(self, layer: str, table: str) -> DataFrame:
+        """A published table. Raises `IncompleteTable` if there is none."""
+        return self.published(layer).read(table)
 
-    def load_table(self, layer: str, table: str, schema: StructType | str | None = None) -> DataFrame:
-        """A table written by `overwrite_table`. The remains of a stopped write are refused."""
-        path = self.path(layer, table)
-        if not folders.exists(self.spark, f"{path}/_SUCCESS"):
-            raise IncompleteTable(f"{path} has not been written completely; run its job again")
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
+    def delivery(self, layer: str) -> int:
+        """The number of the delivery from which a layer's tables were built, or 0."""
+        return self.published(layer).facts.get("delivery", 0)
 
     @contextmanager
-    def new_edition(self, layer: str) -> Iterator[str]:
-        """A draft of a served layer, to be used as the layer's name while writing all of its tables.
-
-        When the block completes, readers switch to all new tables at once. Until then, and if it fails,
-        they keep the old ones.
-        """
-        (_, draft), (published, _) = sorted(self._editions(layer))
+    def new_edition(self, layer: str) -> Iterator[Edition]:
+        """A layer to be changed. Readers switch to all changes when the block completes, and to none if it fails."""
+        draft = self.published(layer)
         yield draft
-        folders.write_text(self.spark, f"{self.root}/{draft}/_EDITION", str(published + 1))
-
-    def _editions(self, layer: str) -> list[tuple[int, str]]:
-        slots = [f"{layer}/{slot}" for slot in SLOTS]
-        return [(int(folders.read_text(self.spark, f"{self.root}/{slot}/_EDITION") or 0), slot) for slot in slots]
+        if self.before_publishing:
+            self.before_publishing(layer)
+        draft.publish()

@@ -6,7 +6,7 @@ None has a watermark, because rentals come months late and must still count. Sta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.dates import MICROS_PER_HOUR, epoch_hour
+from spokeflow.functions.dates import timestamp_in_hour
 from spokeflow.functions.joins import look_up
 from spokeflow.functions.numbers import per_dock
 from spokeflow.operators.fleet import dock_events
@@ -15,8 +15,11 @@ from spokeflow.operators.suites import HAS_END_STATION, HAS_RENTAL_ID, HAS_START
 
 
 def station_hourly_flow(fact: DataFrame, stations: DataFrame) -> DataFrame:
-    """Arrivals, departures and net flow per station and clock hour. An arrival counts when it happens."""
-    hour_start = F.timestamp_micros(epoch_hour("instant") * MICROS_PER_HOUR)
+    """Arrivals, departures and net flow per station and clock hour. An arrival counts when it happens.
+
+    An hour that begins outside the range of timestamps is counted under the nearer end of that range.
+    """
+    hour_start = timestamp_in_hour(F.col("hour"))
     return (
         dock_events(fact)
         .groupBy("station_id", hour_start.alias("hour_start"))

@@ -8,41 +8,42 @@ Without `interval`, such as "1 minute", a job works off the files that are there
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from spokeflow.functions.dates import date_of, utc_date
-from spokeflow.jobs.incremental import Quarantine
-from spokeflow.jobs.models import FACT_PARTITION
+from spokeflow.functions.dates import month_sql
+from spokeflow.functions.joins import with_id_among
+from spokeflow.jobs.incremental import QUARANTINE, START_MONTH, add_unseen
 from spokeflow.operators import staging, star, summaries
 from spokeflow.operators.updates import latest_versions, unassignable_updates
+from spokeflow.sources.editions import Edition
 from spokeflow.sources.inputs import STATIONS, TRIP_COLUMNS, TRIPS, UPDATES, read_source, stream_source
-from spokeflow.sources.monthly import MonthlyTable
 from spokeflow.sources.warehouse import LIVE, Warehouse
 from spokeflow.streaming import aggregates
 
+BATCHES_PER_COMPACTION = 32
+FACT_PARTITION = "start_year"
+
 
 @dataclass(frozen=True)
 class LiveTable:
-    """The running queries of a job, and a way to `read` its table as it now stands."""
+    """The running query of a job, and a way to `read` its table as it now stands."""
 
-    queries: Sequence[StreamingQuery]
+    query: StreamingQuery
     read: Callable[[], DataFrame]
 
     def wait(self) -> DataFrame:
-        """Wait until the job ends, and return the table. If one query fails, all stop and its error is raised."""
+        """Wait until the job ends, and return the table. If the job fails, its error is raised."""
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
+            self.query.awaitTermination()
         finally:
             self.stop()
         return self.read()
 
     def stop(self) -> None:
         """Stop the job. It can be resumed later."""
-        for query in self.queries:
-            query.stop()
+        self.query.stop()
 
 
 def _start(writer: DataStreamWriter, warehouse: Warehouse, table: str, interval: str | None) -> StreamingQuery:
@@ -50,26 +51,38 @@ def _start(writer: DataStreamWriter, warehouse: Warehouse, table: str, interval:
     return writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{table}").start()
 
 
-def _keep_current(
+def _per_batch(
     changes: DataFrame,
     warehouse: Warehouse,
     name: str,
     interval: str | None,
-    *,
-    key: Sequence[str],
-    date: Column,
-    key_fixes_month: bool = True,
+    apply: Callable[[Edition, DataFrame], None],
 ) -> LiveTable:
-    """After each batch, upsert the rows of an aggregation that the batch has changed."""
-    table = MonthlyTable(warehouse.spark, warehouse.path(LIVE, name), changes.schema, date)
+    """Publish what `apply` makes of each batch, and now and then fold the batches into the stored months."""
+    layer = f"{LIVE}/{name}"
+    no_rows = warehouse.spark.createDataFrame([], changes.schema).limit(0)
+
+    def store(batch: DataFrame, _batch_id: int | None = None) -> None:
+        with warehouse.new_edition(layer) as draft:
+            # A batch comes in a session without adaptive execution. The union moves it to the table's session,
+            # where writes are rebalanced into well-sized files.
+            apply(draft, no_rows.unionByName(batch))
+            draft.compact(BATCHES_PER_COMPACTION)
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        # A batch comes in a session without adaptive execution. The union moves it to the table's session,
-        # where writes are rebalanced into well-sized files.
-        table.upsert(table.read(months=[]).unionByName(batch), key, key_fixes_month)
+    def read() -> DataFrame:
+        if not query.isActive and not warehouse.published(layer).tables:
+            store(no_rows)
+        return warehouse.load_table(layer, name)
 
-    writer = changes.writeStream.outputMode("update").foreachBatch(upsert)
-    return LiveTable([_start(writer, warehouse, name, interval)], table.read)
+    query = _start(changes.writeStream.outputMode("update").foreachBatch(store), warehouse, name, interval)
+    return LiveTable(query, read)
+
+
+def _keep_current(
+    changes: DataFrame, warehouse: Warehouse, name: str, interval: str | None, key: Sequence[str], month: str
+) -> LiveTable:
+    """After each batch, upsert the rows of an aggregation that the batch has changed."""
+    return _per_batch(changes, warehouse, name, interval, lambda draft, rows: draft.upsert(name, rows, key, month))
 
 
 def _stations(warehouse: Warehouse, source: str) -> DataFrame:
@@ -85,10 +98,10 @@ def fact_trips(warehouse: Warehouse, source: str, interval: str | None = None) -
     stations = _stations(warehouse, source)
     fact = star.fact_trips(_staged_trips(warehouse, source, stations), stations)
     fact = fact.withColumn(FACT_PARTITION, F.year("trip_start"))
-    path = warehouse.path(LIVE, "fact_trips")
+    path = f"{warehouse.root}/{LIVE}/fact_trips"
     writer = fact.writeStream.format("parquet").partitionBy(FACT_PARTITION).option("path", path)
     return LiveTable(
-        [_start(writer, warehouse, "fact_trips", interval)],
+        _start(writer, warehouse, "fact_trips", interval),
         lambda: warehouse.spark.read.schema(fact.schema).parquet(path).drop(FACT_PARTITION),
     )
 
@@ -97,7 +110,7 @@ def hourly_counts(warehouse: Warehouse, source: str, interval: str | None = None
     """Trips and mean duration per date and hour, late trips included."""
     fact = star.unlabelled_facts(staging.convert_times(stream_source(warehouse.spark, source, TRIPS)))
     counts = summaries.hourly_counts(summaries.trip_measures(fact))
-    return _keep_current(counts, warehouse, "hourly_counts", interval, key=["date", "trip_hour"], date=F.col("date"))
+    return _keep_current(counts, warehouse, "hourly_counts", interval, ["date", "trip_hour"], "year * 100 + month")
 
 
 def station_flow(warehouse: Warehouse, source: str, interval: str | None = None) -> LiveTable:
@@ -105,38 +118,43 @@ def station_flow(warehouse: Warehouse, source: str, interval: str | None = None)
     stations = _stations(warehouse, source)
     flows = aggregates.station_hourly_flow(star.unlabelled_facts(_staged_trips(warehouse, source, stations)), stations)
     key = ["station_id", "hour_start"]
-    return _keep_current(flows, warehouse, "station_flow", interval, key=key, date=date_of("hour_start"))
+    return _keep_current(flows, warehouse, "station_flow", interval, key, month_sql("unix_micros(hour_start)"))
 
 
 def bike_positions(warehouse: Warehouse, source: str, interval: str | None = None) -> LiveTable:
     """Every bike's last known station. Retired bikes stay in old months, which are not rewritten."""
     stations = _stations(warehouse, source)
     positions = aggregates.bike_positions(star.unlabelled_facts(_staged_trips(warehouse, source, stations)), stations)
-    date = date_of("docked_at")
-    return _keep_current(
-        positions, warehouse, "bike_positions", interval, key=["bike_id"], date=date, key_fixes_month=False
-    )
+    month = month_sql("unix_micros(docked_at)")
+    return _keep_current(positions, warehouse, "bike_positions", interval, ["bike_id"], month)
 
 
 def quality_monitor(warehouse: Warehouse, source: str, interval: str | None = None) -> LiveTable:
     """The verdict on every export of the update feed."""
     updates = stream_source(warehouse.spark, source, UPDATES)
     verdicts = aggregates.export_verdicts(updates, _stations(warehouse, source))
-    date = date_of("export_time")
-    return _keep_current(verdicts, warehouse, "quality_monitor", interval, key=["export_time"], date=date)
+    month = month_sql("unix_micros(export_time)")
+    return _keep_current(verdicts, warehouse, "quality_monitor", interval, ["export_time"], month)
+
+
+def _apply_updates(draft: Edition, batch: DataFrame) -> None:
+    unseen = add_unseen(draft, "seen_updates", batch, columns=("update_id", "exported_at"))
+    add_unseen(draft, QUARANTINE, unassignable_updates(unseen))
+    versions = unseen.select(*TRIP_COLUMNS, "update_id", "exported_at", F.lit(1).alias("version_count"))
+    if "latest_rentals" in draft.tables:
+        versions = versions.unionByName(with_id_among(draft.read("latest_rentals"), unseen, "rental_id"))
+    current = latest_versions(versions, version_count=F.sum("version_count"))
+    draft.upsert("latest_rentals", current, ["rental_id"], START_MONTH)
 
 
 def latest_rentals(warehouse: Warehouse, source: str, interval: str | None = None) -> LiveTable:
-    """Each rental's current version in the update feed. Updates without a rental go to the layer's quarantine."""
+    """Each rental's current version in the update feed. Updates without a rental are quarantined beside it.
+
+    The stream keeps no state. A stored ledger of update ids changes together with the table, so an update counts
+    once however often it is delivered or its batch is replayed.
+    """
     updates = stream_source(warehouse.spark, source, UPDATES)
-    versions = latest_versions(updates).select(*TRIP_COLUMNS, "update_id", "exported_at", "version_count")
-    date = utc_date("start_date")
-    rentals = _keep_current(
-        versions, warehouse, "latest_rentals", interval, key=["rental_id"], date=date, key_fixes_month=False
-    )
-    quarantine = Quarantine(warehouse, LIVE)
-    writer = unassignable_updates(updates).writeStream.foreachBatch(lambda rows, _batch_id: quarantine.take_from(rows))
-    return LiveTable([*rentals.queries, _start(writer, warehouse, "quarantined_updates", interval)], rentals.read)
+    return _per_batch(updates, warehouse, "latest_rentals", interval, _apply_updates)
 
 
 JOBS = {

@@ -1,8 +1,9 @@
 """Input tables for the tests. All stations, trips and the damage done to their names are made up."""
 
 import random
+from datetime import date
 
-from spokeflow.sources.inputs import LANDMARKS, RULE_VALUES, RULES, STATIONS, TRIPS, UPDATES
+from spokeflow.sources.inputs import DOCK_STATUS, LANDMARKS, RULE_VALUES, RULES, STATIONS, TRIPS, UPDATES
 from tests.support import micros, station, trip, update
 
 NO_BREAK_SPACE, WIDE_SPACE, COMBINING_ACUTE, BICYCLE = map(chr, (0xA0, 0x3000, 0x301, 0x1F6B2))
@@ -46,7 +47,7 @@ _AWKWARD_STATIONS = [
     station(9, "  ", 8, 46.78, -27.38),
     station(10, f'{BICYCLE} "Quoted"\r\nSt. Mary`s, North', -3, 0.0, -27.4),
     station(11, "Long " * 700 + "Walk, South", 25, float("nan"), -27.4),
-    station(12, "Ab", 8, 46.77, -27.44),
+    station(12, "Ab", 8, 46.77, -27.44) | {"install_date": date(2024, 2, 2), "removal_date": date(2024, 2, 3)},
     station(2**40, "Far Id, South", 8, 46.76, -27.42),
 ]
 _DURATIONS = [None, -60, 0, 59, 60, 89, 90, 150, 299, 300, 900, 901, 1800, 2700, 3600, 3601, 14400, 14401, 86401]
@@ -84,6 +85,16 @@ def _messy_trip(rng: random.Random, stations: list[dict], rental_id: int, last_d
     return row | {column: None for column in ("rental_id", "bike_id", "end_date") if rng.random() < 0.03}
 
 
+def _messy_reading(rng: random.Random, reading_id: int) -> dict:
+    time = micros("2024-02-01") + rng.randrange(200) * 1_800_000_000
+    return {
+        "reading_id": reading_id,
+        "station_id": rng.choice([1, 1, 1, 2, 12, 12, 999, None]),
+        "read_at": rng.choice([time] * 20 + [0, None]),
+        **{count: rng.choice([0, 0, 0, 3, 3, 3, 3, -1, None]) for count in ("bikes", "free_docks")},
+    }
+
+
 def messy(seed: int = 1, size: int = 3000) -> dict[str, list[dict]]:
     """All tables, small but dense with nulls, repeats, ties, boundary values, and a hot bike and station."""
     rng = random.Random(seed)
@@ -115,10 +126,12 @@ def messy(seed: int = 1, size: int = 3000) -> dict[str, list[dict]]:
         ("e", "NOT_NULL", "bike_id", None, None, None),
     ]
     rule_fields = "rule_id", "suite_name", "rule_type", "column_name", "min_value", "max_value", "mostly"
+    readings = [_messy_reading(rng, n) for n in range(size // 4)]
     return {
         TRIPS: trips,
         UPDATES: updates,
         STATIONS: stations,
+        DOCK_STATUS: readings + readings[::9],
         LANDMARKS: [dict(number=n, name=f"Sight {n}", latitude=a, longitude=b) for n, (a, b) in enumerate(sights)],
         RULES: [dict(zip(rule_fields, (rule_id, *rule))) for rule_id, rule in enumerate(rules)],
         RULE_VALUES: [{"rule_id": 6, "station_id": value} for value in (1, 1, None, 20, -1)],

@@ -37,26 +37,33 @@ def test_audits_find_a_repeated_key_and_lost_files_and_resuming_restores_the_fil
     assert cli.main(["audit", "core", *target]) == cli.EXIT_AUDIT_FAILED
     assert "2 of 12 checks failed" in capsys.readouterr().out
 
-    for path in tmp_path.glob("analytics/*/duration_band/*.parquet"):
+    for path in tmp_path.glob("analytics/duration_band/*/*/*.parquet"):
         path.unlink()
     assert cli.main(["audit", "analytics", *target]) == cli.EXIT_AUDIT_FAILED
     report = capsys.readouterr().out
     assert "duration_band" in report and "1 of 10 checks failed" in report
 
-    assert cli.main(["resume", "core", *target]) == 0
+    assert cli.main(["resume", "--rebuild-analytics", *target]) == 0
     assert cli.main(["audit", "analytics", *target]) == 0
 
 
-def test_all_jobs_share_one_warehouse(spark, inputs, tmp_path):
+def test_all_jobs_share_one_warehouse(spark, inputs, tmp_path, capsys):
     source = inputs([trip(1, "2022-01-01 17:00")], cycle_hire_updates=[update(1, trip(2, "2022-01-01 18:00"))])
     dashboard = "dashboard --flow-hour 17 --flow-stations 1"
     for command in ("refresh", dashboard, "load-trips", "merge-updates", "stream fact_trips"):
         assert cli.main([*command.split(), "--source", source, "--target", str(tmp_path)]) == 0
 
     def stored(layer: str, table: str, column: str) -> list[tuple]:
-        return rows_of(spark.read.parquet(Warehouse(spark, str(tmp_path)).path(layer, table)), column)
+        return rows_of(Warehouse(spark, str(tmp_path)).load_table(layer, table), column)
 
     assert stored("analytics", "daily_summaries", "trip_count") == [(1,)]
     assert stored("dashboard", "top_imbalanced_stations", "utilization_net") == [(-0.1,)]
     assert stored("current", "daily_summaries", "trip_count") == [(2,)]
-    assert stored("live", "fact_trips", "rental_id") == [(1,)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "live" / "fact_trips")), "rental_id") == [(1,)]
+
+    target = ["--target", str(tmp_path)]
+    assert cli.main(["update", "--source", source, *target]) == cli.main(["compact", *target]) == 0
+    assert cli.main(["query", "top_utilized_stations", "--set", "flow_hour=18", *target]) == 0
+    assert "Alder Road, North (10 docks)" in capsys.readouterr().out
+    assert cli.main(["sql", "SELECT sum(trip_count) * 111 FROM daily_summaries", *target]) == 0
+    assert "222" in capsys.readouterr().out

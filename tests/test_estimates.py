@@ -1,12 +1,14 @@
 """Estimates are as accurate as they claim to be, and models never see the period they are judged on."""
 
 import random
+from datetime import date
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from spokeflow.operators import clusters
 from spokeflow.plans import estimates, fleet, models
 from tests.support import micros, rows_of, run_sql, sample_dir, station, trip
 
@@ -179,13 +181,30 @@ def test_shortages_follow_riders_and_vans(spark, inputs):
     rides = [(1, "08:00", 2, 1), (1, "11:00", 1, 2), (2, "13:00", 2, 1), (2, "18:00", 2, 2)]
     trips = [trip(1, f"2022-01-01 {start}", 3600, a, b, bike_id=bike) for bike, start, a, b in rides * 2]
     folder = inputs([*trips, trip(9, None), trip(9, "2022-01-01", bike_id=None)], [station(1, "A", 1), station(2, "B")])
-    assert rows_of(fleet.unmet_demand_estimate(spark, folder), "began_at", "station_id", "state", "hours") == [
-        (micros("2022-01-01 09:00"), 1, "full", 2),
-        (micros("2022-01-01 11:00"), 1, "empty", 3),
-        (micros("2022-01-01 14:00"), 1, "full", 2),
+    shortages = fleet.unmet_demand_estimate(spark, folder)
+    assert rows_of(shortages, "began_at", "station_id", "state", "hours", "ongoing", "observed_trips") == [
+        (micros("2022-01-01 09:00"), 1, "full", 2, False, 2),
+        (micros("2022-01-01 11:00"), 1, "empty", 3, False, 1),
+        (micros("2022-01-01 14:00"), 1, "full", 2, False, 2),
+        (micros("2022-01-01 16:00"), 1, "empty", 3, True, 1),
     ]
 
 
+def test_no_shortage_falls_outside_a_stations_service_dates(spark, inputs):
+    rides = [("01 08:00", 2, 1), ("02 08:00", 1, 2), ("09 08:00", 2, 2)]
+    service = {"install_date": date(2022, 1, 4), "removal_date": date(2022, 1, 5)}
+    folder = inputs([trip(1, f"2022-01-{at}", 3600, *ends) for at, *ends in rides], [station(1, "A") | service])
+    shortages = rows_of(fleet.unmet_demand_estimate(spark, folder), "began_at", "ended_at", "ongoing", "weak_estimate")
+    assert shortages == [(micros("2022-01-04"), micros("2022-01-06"), False, True)]
+
+
+def test_clustering_that_does_not_settle_is_an_error(spark, handmade_dir, monkeypatch):
+    monkeypatch.setattr(clusters, "MAX_ITERATIONS", 1)
+    monkeypatch.setattr(clusters, "MAX_ATTEMPTS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        estimates.station_usage_clusters(spark, handmade_dir)
+
+
 def test_lost_demand_is_recovered_from_the_trips_that_took_place(spark, inputs):
     # A made-up scheme in which every wish is known, also those that met an empty or full station.
     rng = random.Random(5)

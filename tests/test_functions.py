@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokeflow.functions import bands, dates, geo, names, numbers
+from spokeflow.functions.days import Days, month_of, month_span, week_span
 from tests.support import EPOCH
 
 
@@ -63,3 +64,10 @@ def test_distances_across_the_date_line_and_the_globe(spark):
     pairs = [(0.0, 179.5, 0.0, -179.5), (46.8, -27.4, -46.8, 152.6), (1.0, 1.0, 1.0, 1.0), (1.0, None, 1.0, 1.0)]
     found = evaluate(spark, "a double, b double, c double, d double", pairs, geo.distance_km(*"abcd"))
     assert found == [pytest.approx(6371 * math.pi / 180), pytest.approx(6371 * math.pi), 0, None]
+
+
+def test_days_merge_into_spans_and_widen_to_weeks_and_months():
+    leap_day = (date(2024, 2, 29) - date(1970, 1, 1)).days
+    assert Days([(5, 9), (1, 2), (3, 3), (6, 7), (20, 19)]).spans == [(1, 3), (5, 9)]
+    assert (month_of(leap_day), month_of(-1), month_of(dates.LAST_DAY)) == (202402, 196912, 29424701)
+    assert (month_span(leap_day), week_span(leap_day)) == ((leap_day - 28, leap_day), (leap_day - 4, leap_day + 2))

@@ -2,44 +2,51 @@
 
 import itertools
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from spokeflow.functions.dates import utc_date
-from spokeflow.jobs.incremental import DailySummaries, RoutePopularity, TripStore
+from spokeflow.jobs import refresh
+from spokeflow.jobs.incremental import QUARANTINE, STORED_TRIPS, TripStore, daily_summaries, route_popularity
 from spokeflow.plans import incremental
-from spokeflow.sources import folders
+from spokeflow.plans._sql import on_trips
+from spokeflow.plans.refresh import ANALYTICS_SQL, CORE_SQL
+from spokeflow.sources.editions import Edition, IncompleteTable
 from spokeflow.sources.inputs import STATIONS, TRIPS, UPDATES, read_source
-from spokeflow.sources.monthly import MonthlyTable
-from spokeflow.sources.warehouse import IncompleteTable, Warehouse
+from spokeflow.sources.warehouse import ANALYTICS, CORE, RAW, Warehouse
 from tests.support import assert_same, rows_of, run_sql, trip, update
 
 
+def data_files(root: Path) -> set[Path]:
+    return set(root.rglob("*.parquet"))
+
+
+def rows_in(files: set[Path], table: str) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in files if path.parts[-4] == table)
+
+
 class Kept:
     """The trips of an input folder, loaded into a warehouse with both summaries."""
 
     def __init__(self, spark, folder: str, root: Path):
-        warehouse = Warehouse(spark, str(root))
-        self.folder, self.root, self.updates = folder, root, read_source(spark, folder, UPDATES)
-        self.daily = DailySummaries(warehouse)
-        self.routes = RoutePopularity(warehouse, read_source(spark, folder, STATIONS))
-        self.store = TripStore(warehouse, [self.daily, self.routes])
+        self.folder, self.updates = folder, read_source(spark, folder, UPDATES)
+        routes = route_popularity(read_source(spark, folder, STATIONS))
+        self.store = TripStore(Warehouse(spark, str(root)), [daily_summaries, routes])
         self.store.load(read_source(spark, folder, TRIPS))
 
-    def data_files(self) -> set[Path]:
-        return set(self.root.glob("*/*/year_month=*/*.parquet"))
-
     def assert_up_to_date(self) -> None:
-        expectations = [
-            (self.store, incremental.UPSERT_TRIP_UPDATES_SQL),
-            (self.daily, incremental.INCREMENTAL_DAILY_SUMMARIES_SQL),
-            (self.routes, incremental.INCREMENTAL_ROUTE_POPULARITY_SQL),
-            (self.store.quarantine, "SELECT DISTINCT * FROM cycle_hire_updates WHERE rental_id IS NULL"),
-        ]
-        for kept, statement in expectations:
-            assert_same(kept.table.read(), run_sql(self.folder, statement))
+        expectations = {
+            STORED_TRIPS: incremental.UPSERT_TRIP_UPDATES_SQL,
+            "daily_summaries": incremental.INCREMENTAL_DAILY_SUMMARIES_SQL,
+            "route_popularity": incremental.INCREMENTAL_ROUTE_POPULARITY_SQL,
+            QUARANTINE: "SELECT DISTINCT * FROM cycle_hire_updates WHERE rental_id IS NULL",
+        }
+        for table, statement in expectations.items():
+            assert_same(self.store.read(table), run_sql(self.folder, statement))
 
 
 TWO_YEARS = [trip(n, f"{2021 + n // 24}-{n // 2 % 12 + 1:02}-{10 + n % 2 * 10}") for n in range(48)]
@@ -50,20 +57,23 @@ def test_batches_may_come_in_any_order_and_again(spark, messy_dir, tmp_path):
     for batch in ("update_id >= 100", "update_id < 60", "update_id BETWEEN 40 AND 120"):
         kept.store.merge(kept.updates.where(batch))
     kept.assert_up_to_date()
-    files = kept.data_files()
+    files = data_files(tmp_path)
     kept.store.merge(kept.updates)
-    assert kept.data_files() == files
+    assert data_files(tmp_path) == files
 
 
-def test_only_the_months_that_a_trip_leaves_and_enters_are_rewritten(spark, inputs, tmp_path):
+def test_a_merge_writes_only_its_batch_and_compaction_only_the_months_concerned(spark, inputs, tmp_path):
     kept = Kept(spark, inputs(TWO_YEARS, cycle_hire_updates=[update(1, trip(0, "2022-06-01"))]), tmp_path)
-    before = kept.data_files()
+    loaded = data_files(tmp_path)
     kept.store.merge(kept.updates)
     kept.assert_up_to_date()
-    assert {(path.parts[-3], path.parts[-2][-6:]) for path in before ^ kept.data_files()} == {
-        *itertools.product(["trips", "daily_summaries"], ["202101", "202206"]),
-        ("route_popularity", "202206"),
-    }
+    merged = data_files(tmp_path)
+    assert (rows_in(merged - loaded, STORED_TRIPS), rows_in(merged - loaded, "route_popularity")) == (1, 3)
+
+    refresh.compact(kept.store.warehouse)
+    assert {path.parts[-2] for path in data_files(tmp_path) - merged} == {"period=202101", "period=202206"}
+    assert not any("changes" in path for path in kept.store.read().inputFiles())
+    kept.assert_up_to_date()
 
 
 @pytest.mark.parametrize(
@@ -83,43 +93,75 @@ def test_summaries_equal_a_rebuild(spark, inputs, tmp_path, trips, changes):
     kept.assert_up_to_date()
 
 
-@pytest.mark.parametrize("notes_before_the_stop", range(6))
-def test_a_merge_can_be_stopped_between_any_two_steps(spark, inputs, tmp_path, monkeypatch, notes_before_the_stop):
+def test_a_merge_that_is_stopped_after_any_write_changes_nothing(spark, inputs, tmp_path):
     trips = [trip(1, "2021-05-01"), trip(2, "2022-01-01"), trip(3, "2022-02-01"), trip(4, "2022-02-02")]
-    changes = [update(1, trip(2, "2022-06-01")), update(2, trip(3, "2022-02-03"))]
+    changes = [update(1, trip(2, "2022-06-01")), update(2, trip(3, "2022-02-03")), update(3, trip(None, None))]
     kept = Kept(spark, inputs(trips, cycle_hire_updates=changes), tmp_path)
-    write_text, notes = folders.write_text, itertools.count()
-
-    def stop_in_time(*arguments):
-        if next(notes) == notes_before_the_stop:
-            raise OSError("stopped")
-        write_text(*arguments)
-
-    monkeypatch.setattr(folders, "write_text", stop_in_time)
-    with pytest.raises(OSError, match="stopped"):
-        kept.store.merge(kept.updates)
+    writes = {QUARANTINE: "upsert", STORED_TRIPS: "upsert", "daily_summaries": "replace", "route_popularity": "replace"}
+    before = {table: rows_of(kept.store.read(table)) for table in writes if table != QUARANTINE}
+
+    def stopping_after(write, stopped_table):
+        def write_and_stop(self, table, *arguments, **layout):
+            write(self, table, *arguments, **layout)
+            if table == stopped_table:
+                raise OSError("stopped")
+
+        return write_and_stop
+
+    for table, method in writes.items():
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(Edition, method, stopping_after(getattr(Edition, method), table))
+            kept.store.merge(kept.updates)
+        assert {name: rows_of(kept.store.read(name)) for name in before} == before
     kept.store.merge(kept.updates)
     kept.assert_up_to_date()
 
 
-def test_a_month_lost_while_it_was_being_replaced_is_still_read_and_then_restored(spark, tmp_path, monkeypatch):
-    schema = "key long, day string"
-    table = MonthlyTable(spark, str(tmp_path / "table"), schema, F.to_date("day"))
-    table.overwrite(spark.createDataFrame([(1, "2022-01-01"), (2, "2022-01-02"), (3, None)], schema))
+def test_outdated_folders_and_a_note_that_was_cut_short_never_show(spark, tmp_path):
+    def change(*rows):
+        draft = Edition(spark, str(tmp_path))
+        draft.upsert("table", spark.createDataFrame(rows, "key long, month int"), ["key"], "month")
+        draft.compact()
+        draft.publish()
+        return rows_of(Edition(spark, str(tmp_path)).read("table"))
 
-    def lose_the_month(*_):
-        for path in (tmp_path / "table").glob("year_month=202201/*.parquet"):
-            path.unlink()
-        raise OSError("stopped")
+    assert change((1, 1), (2, 2), (3, None)) == [(1, 1), (2, 2), (3, None)]
+    assert change((4, 1)) == [(1, 1), (2, 2), (3, None), (4, 1)]
+    assert change((1, 2), (4, None)) == [(1, 2), (2, 2), (3, None), (4, None)]
+    note = tmp_path / "_green.json"
+    note.write_text(note.read_text()[:-1])
+    assert rows_of(Edition(spark, str(tmp_path)).read("table")) == [(1, 1), (2, 2), (3, None), (4, 1)]
 
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(MonthlyTable, "_write", lose_the_month)
-        table.upsert(spark.createDataFrame([(2, "2022-01-09")], schema), ["key"])
 
-    expected = [(1, "2022-01-01"), (2, "2022-01-09"), (3, None)]
-    assert rows_of(table.read()) == expected
-    table.recover()
-    assert rows_of(spark.read.parquet(table.path), "key", "day") == expected
+def test_updates_held_back_by_the_gate_or_a_stop_are_published_by_the_next_good_run(spark, inputs, tmp_path):
+    breaking = [update(1, trip(5, "2022-01-01", origin=None)), update(2, trip(6, "2021-07-31 23:55", origin=None))]
+    mending = [update(3, trip(5, "2022-01-02")), update(4, trip(6, None)), update(5, trip(99, "2023-02-01"))]
+    trips = [*TWO_YEARS, trip(50, "2021-12-31"), trip(51, "2021-04-30"), trip(52, "2021-05-01"), trip(53, "2022-01-01")]
+    folder = inputs(trips, cycle_hire_updates=[*breaking, *mending, update(0, trip(52, "2021-05-01", 900))])
+    warehouse, updates = Warehouse(spark, str(tmp_path)), read_source(spark, folder, UPDATES)
+
+    def stop_before_core(layer: str) -> None:
+        if layer == CORE:
+            raise OSError("stopped")
+
+    refresh.full_refresh(spark, folder, warehouse.root)
+    built = data_files(tmp_path)
+    assert not refresh.incremental_refresh(warehouse, updates.where("update_id <= 2")).published
+    assert data_files(tmp_path / ANALYTICS) <= built
+    assert [rows_in(data_files(tmp_path) - built, table) for table in (TRIPS, "fact_trips")] == [3, 3]
+
+    with pytest.raises(refresh.StepFailed):
+        refresh.incremental_refresh(replace(warehouse, before_publishing=stop_before_core), updates)
+    refresh.compact(warehouse)
+    assert refresh.resume(warehouse).published
+    for layer, statements in ((CORE, CORE_SQL), (ANALYTICS, ANALYTICS_SQL)):
+        for table, statement in statements.items():
+            rebuilt = run_sql(folder, on_trips(incremental.UPSERT_TRIP_UPDATES_SQL, statement))
+            assert_same(warehouse.load_table(layer, table), rebuilt)
+
+    files = [data_files(tmp_path / layer) for layer in (RAW, CORE, ANALYTICS)]
+    assert refresh.incremental_refresh(warehouse, updates).published
+    assert [data_files(tmp_path / layer) for layer in (RAW, CORE, ANALYTICS)] == files
 
 
 def test_the_dry_run_foretells_how_each_month_changes(spark, messy_dir):

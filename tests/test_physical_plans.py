@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokeflow.functions.dates import utc_date
+from spokeflow.functions.days import Days
 from spokeflow.functions.joins import BROADCAST_LIMIT_SETTING
-from spokeflow.operators import staging, star
+from spokeflow.operators import staging, star, updates
 from spokeflow.operators.timelines import Running
 from spokeflow.plans import analytics, diagnostics, exploration, models, routes, stations, utilization
 from spokeflow.plans.catalog import QUERIES
@@ -78,7 +79,9 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert scan.endswith("struct<rental_id:bigint,duration:bigint,start_date:bigint>")
 
 
-@pytest.mark.parametrize("query", [analytics.route_popularity, stations.station_traffic_in_range])
+@pytest.mark.parametrize(
+    "query", [analytics.route_popularity, stations.station_traffic_in_range, QUERIES["trip_duration_model"]]
+)
 def test_date_bounds_reach_the_scan(plan_of, query):
     (scan,) = trip_scans(plan_of(query))
     assert "GreaterThanOrEqual(start_date," in scan
@@ -119,9 +122,24 @@ def test_stations_are_broadcast_only_while_they_are_small(plan_of):
     assert "Broadcast" not in plan_of(models.fact_trips, {**NO_BROADCASTS, BROADCAST_LIMIT_SETTING: "100"})
 
 
-def test_repeated_rental_ids_are_broadcast_only_while_they_are_few(plan_of):
-    assert re.search("BroadcastHashJoin .* LeftSemi", plan_of(diagnostics.duplicate_rentals))
-    assert "Join" not in plan_of(diagnostics.duplicate_rentals, {BROADCAST_LIMIT_SETTING: "100"})
+def test_duplicates_are_found_in_one_scan_without_shuffling_names(plan_of):
+    plan = plan_of(diagnostics.duplicate_rentals, NO_BROADCASTS)
+    above_the_first_shuffle = plan.rpartition("Exchange")[0]
+    assert len(trip_scans(plan)) == 1 and "station_name" not in above_the_first_shuffle
+
+
+def test_the_dry_run_skips_trips_outside_the_ids_of_the_updates(plan_of, monkeypatch):
+    monkeypatch.setattr(updates, "checkpointed", lambda rows: rows)
+    scans = trip_scans(plan_of(QUERIES["update_impact"], NO_BROADCASTS))
+    assert scans and all("GreaterThanOrEqual(rental_id" in own and "LessThanOrEqual(rental_id" in own for own in scans)
+
+
+def test_chosen_days_reach_the_scan(plan_of):
+    def on_some_days(session, folder):
+        return read_source(session, folder, TRIPS).where(Days.of({1, 2, 9, None}).have_instant("start_date"))
+
+    (scan,) = trip_scans(plan_of(on_some_days))
+    assert "And(GreaterThanOrEqual(start_date,86400000000),LessThanOrEqual(start_date,259199999999))" in scan
 
 
 def test_hot_keys_are_split_in_every_join_when_stations_are_too_many_to_broadcast(plan_of):

@@ -4,9 +4,7 @@ from spokeflow.jobs.validation import GateClosed, quality_gate
 from spokeflow.operators import quality, suites
 from spokeflow.operators.quality import Between, InSet, NotNull, Unique
 from spokeflow.plans import quality as queries
-from spokeflow.plans._sql import on_trips
-from spokeflow.plans.refresh import SECOND_DELIVERY_SQL
-from tests.support import assert_same, rows_of, run_sql, sample_dir, trip
+from tests.support import assert_same, rows_of, run_sql, trip
 
 
 @pytest.fixture
@@ -78,13 +76,3 @@ def test_many_saved_rules_are_judged_over_several_scans(spark, messy_dir, monkey
 
 def test_no_saved_rules_give_no_results(spark, handmade_dir):
     assert rows_of(queries.validate_rule_suites(spark, handmade_dir)) == []
-
-
-def test_the_history_keeps_every_run(spark):
-    folder = sample_dir("sf0.01")
-    history = queries.validation_history(spark, folder)
-    statements = queries.SUITE_SUMMARY_SQL, on_trips(SECOND_DELIVERY_SQL, queries.SUITE_SUMMARY_SQL)
-    for run, statement in enumerate(statements, 1):
-        assert_same(history.where(f"run_number = {run}").drop("run_number", "run_time"), run_sql(folder, statement))
-    times = [time for _, _, time in rows_of(history, "run_number", "suite", "run_time")]
-    assert len(times) == 4 and times == sorted(times)

@@ -1,20 +1,22 @@
 """The batch jobs: what they store, what they leave alone, and how they restart."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from spokeflow.jobs import audit, load, refresh
+from spokeflow.jobs import audit, load, names, refresh
 from spokeflow.jobs.analytics import ANALYTICS_TABLES
-from spokeflow.jobs.dashboard import DashboardSettings, panels, refresh_dashboard_data
+from spokeflow.jobs.dashboard import DashboardSettings, answer, refresh_dashboard_data
 from spokeflow.jobs.models import read_model
-from spokeflow.jobs.validation import read_history
+from spokeflow.jobs.validation import read_history, read_sample_history
 from spokeflow.plans.catalog import QUERIES, sql_of
+from spokeflow.sources.editions import Edition, IncompleteTable
 from spokeflow.sources.inputs import LANDMARKS, STATIONS, TRIPS, read_source
 from spokeflow.sources.shards import TRANSFER_FORMATS, export_shards
-from spokeflow.sources.warehouse import ANALYTICS, CORE, DASHBOARD, RAW, IncompleteTable, Warehouse
-from tests.support import assert_same, rows_of, run_sql, sample_dir, trip, update
+from spokeflow.sources.warehouse import ANALYTICS, CORE, DASHBOARD, RAW, Warehouse
+from tests.support import assert_same, rows_of, run_sql, sample_dir, trip
 
 
 @pytest.fixture
@@ -35,14 +37,14 @@ def test_every_transfer_format_keeps_rows_exactly(spark, warehouse, messy_dir, f
     sources = {table: read_source(spark, messy_dir, table) for table in (TRIPS, STATIONS)}
     load.load_raw_tables(warehouse, {name: rows.select("*", F.lit(1)) for name, rows in sources.items()}, file_format)
     for table, rows in sources.items():
-        assert_same(load.read_raw(warehouse, table), rows)
+        assert_same(warehouse.load_table(RAW, table), rows)
 
 
 def test_shards_of_a_stopped_run_are_neither_loaded_nor_removed(spark, warehouse, handmade_dir):
     trips, transfer = read_source(spark, handmade_dir, TRIPS), Path(warehouse.root, "transfer")
     export_shards(trips, str(transfer / "export-stopped" / TRIPS))
     load.load_raw_tables(warehouse, {TRIPS: trips})
-    assert_same(load.read_raw(warehouse, TRIPS), trips)
+    assert_same(warehouse.load_table(RAW, TRIPS), trips)
     assert [folder.name for folder in transfer.iterdir()] == ["export-stopped"]
 
 
@@ -51,7 +53,7 @@ def test_a_failed_export_is_reported_and_leaves_the_raw_tables(spark, warehouse,
     load.load_raw_tables(warehouse, {TRIPS: trips})
     with pytest.raises(refresh.StepFailed, match="load raw tables"):
         refresh.refresh_from(warehouse, trips.limit(1), stations.withColumn("id", F.raise_error("lost").cast("long")))
-    assert_same(load.read_raw(warehouse, TRIPS), trips)
+    assert_same(warehouse.load_table(RAW, TRIPS), trips)
 
 
 def test_a_missing_source_is_reported(spark, warehouse, tmp_path):
@@ -91,6 +93,7 @@ def test_dashboard_settings_reach_their_panels(spark, refreshed):
         matrix_size=3,
         quietest_stations=7,
         flow_stations=5,
+        band_year=2021,
     )
     arguments = {
         "monthly_trend": (1,),
@@ -98,11 +101,45 @@ def test_dashboard_settings_reach_their_panels(spark, refreshed):
         "top_stations_per_area": (2, 4),
         "least_used_stations": (7,),
         "route_matrix": (12, 3),
+        "duration_band_distribution": (2021,),
         "top_utilized_stations": (17, 202207, 5),
     }
-    chosen = panels(refreshed, settings)
     for name, values in arguments.items():
-        assert_same(chosen[name](), QUERIES[name](spark, sample_dir("sf0.001"), *values))
+        assert_same(answer(refreshed, name, settings), QUERIES[name](spark, sample_dir("sf0.001"), *values))
+
+
+def test_a_question_reads_only_the_tables_and_months_that_it_needs(refreshed, warehouse):
+    files = answer(refreshed, "top_imbalanced_stations", DashboardSettings(flow_month=202207)).inputFiles()
+    folders = {(Path(file).parts[-4], Path(file).parts[-2]) for file in files}
+    assert folders == {("route_popularity", "period=202207"), ("station_static", "period=0")}
+    with pytest.raises(ValueError, match="Unknown panel"):
+        answer(refreshed, "weather")
+    with pytest.raises(IncompleteTable):
+        answer(warehouse, "top_areas")
+
+
+def test_the_listed_answers_equal_those_from_the_trips(spark):
+    folder = sample_dir("sf0.001")
+    answers = rows_of(QUERIES["answer_dashboard_questions"](spark, folder), "panel", "item", "value")
+    for panel, arguments, *columns in [
+        ("top_stations_by_daily_traffic", (25,), "station_name", "avg_daily_traffic"),
+        ("top_areas", (10,), "station_area", "total_trips"),
+        ("route_matrix", (17,), "start_station_name", "trip_count"),
+        ("duration_band_distribution", (2023,), "duration_band", "pct"),
+        ("top_imbalanced_stations", (17, 202305, 20), "station_label", "utilization_net"),
+        ("top_utilized_stations", (17, None, 5), "station_label", "utilization_total"),
+    ]:
+        expected = rows_of(QUERIES[panel](spark, folder, *arguments), *columns)
+        assert [row[1:] for row in answers if row[0] == panel] == expected != []
+
+
+def test_a_later_session_finds_the_published_tables_by_name(spark, refreshed, tmp_path):
+    later = Warehouse(spark.newSession(), refreshed.root)
+    statement = "SELECT count(*) FROM fact_trips UNION SELECT count(*) FROM stg_cycle_hire"
+    assert rows_of(names.run_sql(later, statement)) == [(refreshed.load_table(RAW, TRIPS).count(),)]
+    assert all(map(later.spark.catalog.tableExists, names.LAYER_OF))
+    names.register_tables(replace(later, root=str(tmp_path)))
+    assert not any(map(later.spark.catalog.tableExists, names.LAYER_OF))
 
 
 def test_a_bad_delivery_changes_no_analytics_file_and_a_good_one_replaces_them(spark, warehouse, inputs):
@@ -115,30 +152,26 @@ def test_a_bad_delivery_changes_no_analytics_file_and_a_good_one_replaces_them(s
     blocked = refresh.full_refresh(spark, inputs([trip(None, "2022-02-01")]), warehouse.root)
     assert (blocked.published, blocked.failed_staging_rules) == (False, ("not_null(rental_id)",))
     assert analytics_files() == before
-    assert rows_of(read_model(warehouse, "fact_trips"), "rental_id") == [(None,)]
+    assert rows_of(spark.table("fact_trips"), "rental_id") == [(None,)]
+    assert rows_of(spark.table("monthly_summaries"), "year") == [(2021,)]
 
     assert refresh.full_refresh(spark, inputs([trip(3, "2023-03-01")]), warehouse.root).published
-    assert rows_of(warehouse.load_table(ANALYTICS, "monthly_summaries")) == [(2023, 3, 1, 10.0, 10.0)]
+    assert rows_of(spark.table("monthly_summaries")) == [(2023, 3, 1, 10.0, 10.0)]
     assert rows_of(read_history(warehouse).groupBy("run_number").count()) == [(1, 9), (2, 9), (3, 9)]
-
-
-def test_a_second_delivery_that_passes_is_published(spark, inputs):
-    folder = inputs([trip(1, "2022-01-01")], cycle_hire_updates=[update(1, trip(1, "2022-01-02", 1200))])
-    assert rows_of(QUERIES["gated_rerun"](spark, folder)) == [(2022, 1, 2, 15.0, 10.0, 2)]
+    assert rows_of(read_sample_history(warehouse)) == [(2, "staging", "not_null", "rental_id", None, 1, 1, False)]
 
 
 def refresh_until(stopped_table: str, warehouse: Warehouse, source: str) -> None:
     """Run a refresh that is stopped when part of one table has been written."""
-    overwrite_table = Warehouse.overwrite_table
+    replace_table = Edition.replace
 
-    def stop_midway(self, layer, table, rows, *partition_by):
-        overwrite_table(self, layer, table, rows.limit(1) if table == stopped_table else rows, *partition_by)
+    def stop_midway(self, table, rows, *period, **layout):
+        replace_table(self, table, rows.limit(1) if table == stopped_table else rows, *period, **layout)
         if table == stopped_table:
-            Path(self.path(layer, table), "_SUCCESS").unlink()
             raise OSError("stopped")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(refresh.StepFailed):
-        patch.setattr(Warehouse, "overwrite_table", stop_midway)
+        patch.setattr(Edition, "replace", stop_midway)
         refresh.full_refresh(warehouse.spark, source, warehouse.root)
 
 
@@ -154,36 +187,43 @@ def test_a_rerun_repairs_a_write_that_was_stopped(spark, warehouse, inputs, laye
     assert not any(warehouse.load_table(ANALYTICS, name).isEmpty() for name in ANALYTICS_TABLES)
 
 
-def test_readers_keep_all_old_analytics_tables_when_a_rebuild_is_stopped(spark, warehouse, inputs):
-    refresh.full_refresh(spark, inputs([trip(1, "2021-01-01")]), warehouse.root)
-    refresh_until("daily_summaries", warehouse, inputs([trip(2, "2022-01-01")]))
-    for table in ("daily_summaries", "hourly_counts", "route_popularity"):
-        assert rows_of(warehouse.load_table(ANALYTICS, table), "year") == [(2021,)]
-
-
-@pytest.mark.parametrize(
-    "stopped_table, resume, kept_layer",
-    [("fact_trips", refresh.resume_from_raw, RAW), ("daily_summaries", refresh.resume_from_core, CORE)],
-)
-def test_a_resumed_refresh_keeps_the_completed_layer(warehouse, inputs, stopped_table, resume, kept_layer):
-    refresh_until(stopped_table, warehouse, inputs([trip(1, "2022-01-01"), trip(2, "2023-01-01"), trip(3, None)]))
-    kept_files = set(Path(warehouse.root, kept_layer).rglob("*"))
-    assert resume(warehouse).published
-    assert set(Path(warehouse.root, kept_layer).rglob("*")) == kept_files
-    assert rows_of(warehouse.load_table(ANALYTICS, "route_popularity"), "year", "trip_count") == [(2022, 1), (2023, 1)]
+def test_readers_keep_each_old_layer_until_it_is_replaced_and_resuming_finds_its_place(spark, warehouse, inputs):
+    def trips_seen() -> list[int]:
+        analytics = ((ANALYTICS, table) for table in ("daily_summaries", "hourly_counts", "route_popularity"))
+        return [warehouse.load_table(*table).count() for table in [(RAW, TRIPS), (CORE, "fact_trips"), *analytics]]
 
+    def stop_before_analytics(layer: str) -> None:
+        if layer == ANALYTICS:
+            raise OSError("stopped")
 
-def test_resuming_refuses_a_layer_that_is_not_complete(warehouse, inputs):
-    refresh_until("fact_trips", warehouse, inputs([trip(1, "2022-01-01"), trip(2, "2023-01-01")]))
+    refresh.full_refresh(spark, inputs([trip(1, "2021-01-01")]), warehouse.root)
+    source = inputs([trip(1, "2022-01-01"), trip(2, "2023-01-01"), trip(3, None)])
+    refresh_until(TRIPS, warehouse, source)
+    assert trips_seen() == [1, 1, 1, 1, 1]
     with pytest.raises(refresh.StepFailed) as failure:
-        refresh.resume_from_core(warehouse)
+        refresh.resume(warehouse)
     assert isinstance(failure.value.__cause__, IncompleteTable)
 
+    refresh_until("fact_trips", warehouse, source)
+    assert trips_seen() == [3, 1, 1, 1, 1]
+    kept_files = set(Path(warehouse.root, RAW).rglob("*"))
+    with pytest.raises(refresh.StepFailed, match="build analytics layer"):
+        refresh.resume(replace(warehouse, before_publishing=stop_before_analytics))
+    assert trips_seen() == [3, 3, 1, 1, 1]
+
+    kept_files |= set(Path(warehouse.root, CORE).rglob("*"))
+    assert refresh.resume(warehouse).published
+    assert {path for layer in (RAW, CORE) for path in Path(warehouse.root, layer).rglob("*")} == kept_files
+    assert rows_of(warehouse.load_table(ANALYTICS, "route_popularity"), "year", "trip_count") == [(2022, 1), (2023, 1)]
+    assert [warehouse.delivery(layer) for layer in refresh.TABLES] == [2, 2, 2]
+    with pytest.raises(refresh.StepFailed, match="load raw tables"):
+        refresh.full_refresh(spark, source, warehouse.root, delivery=1)
+
 
 def test_resuming_does_not_pass_a_closed_gate_and_the_audit_shows_the_lag(spark, warehouse, inputs):
     refresh.full_refresh(spark, inputs([trip(1, "2021-01-01")]), warehouse.root)
     refresh.full_refresh(spark, inputs([trip(2, "2022-01-01"), trip(None, "2022-01-01")]), warehouse.root)
-    assert refresh.resume_from_core(warehouse).failed_staging_rules == ("not_null(rental_id)",)
+    assert refresh.resume(warehouse).failed_staging_rules == ("not_null(rental_id)",)
     reconciled = audit.reconcile_analytics(warehouse)
     assert rows_of(reconciled.where(F.col("table_name").isin("daily_summaries", "duration_band"))) == [
         ("daily_summaries", 2021, 0, 1, False),

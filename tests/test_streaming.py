@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from spokeflow.jobs.incremental import Quarantine
+from spokeflow.jobs.incremental import QUARANTINE
 from spokeflow.plans.catalog import sql_of
+from spokeflow.sources.editions import Edition
 from spokeflow.sources.inputs import STATIONS, TRIPS, UPDATES
-from spokeflow.sources.monthly import MonthlyTable
 from spokeflow.sources.warehouse import LIVE, Warehouse
 from spokeflow.streaming import live
 from tests import datasets
@@ -31,20 +31,22 @@ def forget_last_commit(warehouse: Warehouse) -> None:
 
 
 @pytest.mark.parametrize("table", live.JOBS)
-def test_late_files_restarts_and_replays(inputs, warehouse, table):
+def test_late_files_restarts_and_replays(inputs, warehouse, monkeypatch, table):
+    monkeypatch.setattr(live, "BATCHES_PER_COMPACTION", 3)
     tables = datasets.messy(seed=2, size=600)
     source = inputs(stations=tables[STATIONS])
     for delivery in range(3):
         for feed in (TRIPS, UPDATES):
             add_file(source, feed, tables[feed][delivery::3])
-        result = live.JOBS[table](warehouse, source).wait()
-        assert_same(result, run_sql(source, sql_of(f"stream_{table}")))
+        job = live.JOBS[table](warehouse, source)
+        assert_same(job.wait(), run_sql(source, sql_of(f"stream_{table}")))
         if delivery == 1:
             forget_last_commit(warehouse)
     if table == "latest_rentals":
         unassignable = run_sql(source, "SELECT DISTINCT * FROM cycle_hire_updates WHERE rental_id IS NULL")
         assert unassignable.num_rows
-        assert_same(Quarantine(warehouse, LIVE).table.read(), unassignable)
+        assert_same(warehouse.load_table(f"{LIVE}/{table}", QUARANTINE), unassignable)
+        assert job.query.lastProgress["stateOperators"] == []
 
 
 def test_a_small_month_is_stored_as_one_file(inputs, warehouse):
@@ -68,7 +70,7 @@ def test_a_failed_write_is_raised_and_made_good_on_restart(inputs, warehouse, mo
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(MonthlyTable, "_write", fail)
+        patch.setattr(Edition, "publish", fail)
         live.hourly_counts(warehouse, source).wait()
     add_file(source, TRIPS, [trip(2, "2022-01-01 08:30")])
     assert rows_of(live.hourly_counts(warehouse, source).wait(), "trip_hour", "trip_count") == [(8, 2)]
@@ -81,7 +83,7 @@ def test_with_an_interval_the_job_keeps_following_its_input(inputs, warehouse):
     def wait_until_bike_is_at(station_id: int) -> None:
         deadline = time.monotonic() + 120
         while True:
-            positions.queries[0].processAllAvailable()
+            positions.query.processAllAvailable()
             if rows_of(positions.read(), "bike_id", "station_id") == [(1, station_id)]:
                 return
             assert time.monotonic() < deadline

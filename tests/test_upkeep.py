@@ -1,14 +1,15 @@
 """Outages, suspect bikes and sizing on made-up schemes in which the right answer is known."""
 
+import random
 from datetime import date
 
 import pytest
 
 from spokeflow.plans import routes, upkeep
-from tests.support import rows_of, trip
+from tests.support import micros, rows_of, station, trip
 
 
-def round_trips(station_id: int, days, per_day: int = 2) -> list[dict]:
+def round_trips(station_id: int, days, per_day: int = 3) -> list[dict]:
     return [trip(None, f"2022-03-{day:02} 12:00", 600, station_id, station_id) for day in days] * per_day
 
 
@@ -22,21 +23,37 @@ def test_a_silent_station_is_reported_but_not_a_new_or_quiet_one_or_a_missing_de
         *round_trips(5, [2, 18], per_day=1),
         trip(None, 0, 600, 4, 4),
     ]
-    outages = upkeep.station_outages(spark, inputs(trips)).drop("expected_traffic")
+    outages = upkeep.station_outages(spark, inputs(trips)).drop("expected_departures", "p_value")
     assert rows_of(outages) == [
         (2, date(2022, 3, 5), date(2022, 3, 10), 6, False),
         (3, date(2022, 3, 16), date(2022, 3, 30), 15, True),
     ]
 
 
-def test_many_false_starts_outrank_a_single_one_on_a_rarely_used_bike(spark, inputs):
-    def rentals(bike_id: int, ridden: int, handed_back: int) -> list[dict]:
-        ride, false_start = (trip(None, "2022-03-01", 180, 1, end, bike_id=bike_id) for end in (2, 1))
-        return [ride] * ridden + [false_start] * handed_back
+def sound_scheme() -> list[dict]:
+    """A hundred days in which all 40 stations work and all 300 bikes are handed back equally often."""
+    rng, trips = random.Random(7), []
+    for _ in range(9_000):
+        start = micros("2022-01-01") + rng.randrange(100 * 86_400) * 1_000_000
+        origin, destination = rng.sample(range(40), 2)
+        trips.append(trip(None, start, 180, origin, origin if rng.random() < 0.05 else destination))
+        trips[-1]["bike_id"] = rng.randrange(300)
+    return trips
 
-    folder = inputs([*rentals(1, 0, 1), *rentals(2, 11, 9), *rentals(3, 177, 2)])
-    suspects = rows_of(upkeep.suspect_bikes(spark, folder), "rank", "bike_id", "expected_false_starts")
-    assert suspects == [(1, 2, pytest.approx(1.2)), (2, 1, pytest.approx(0.06))]
+
+def test_chance_alone_sends_no_technician_out(spark, inputs):
+    folder = inputs(sound_scheme(), [station(n, None) for n in range(40)])
+    assert rows_of(upkeep.suspect_bikes(spark, folder)) == rows_of(upkeep.station_outages(spark, folder)) == []
+
+
+def test_a_bad_bike_and_an_outage_stand_out_from_chance(spark, inputs):
+    outage = range(micros("2022-02-01"), micros("2022-02-15"))
+    trips = [row for row in sound_scheme() if row["start_station_id"] != 7 or row["start_date"] not in outage]
+    trips += [trip(None, "2022-03-01", 180, 1, 1, bike_id=bike_id) for bike_id in [5] * 12 + [999]]
+    folder = inputs(trips, [station(n, None) for n in range(40)])
+    assert rows_of(upkeep.suspect_bikes(spark, folder), "rank", "bike_id") == [(1, 5)]
+    ((station_id, first, last, *_),) = rows_of(upkeep.station_outages(spark, folder))
+    assert station_id == 7 and first <= date(2022, 2, 1) and last >= date(2022, 2, 14)
 
 
 def test_a_bike_is_in_use_once_per_day(spark, inputs):

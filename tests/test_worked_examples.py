@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from spokeflow.functions.dates import FIRST_DAY, FIRST_MICROS, LAST_DAY, LAST_MICROS
 from spokeflow.operators import staging
 from spokeflow.operators.exploration import YEAR_10000_MICROS
 from spokeflow.operators.stations import station_capacity_kpis
@@ -17,6 +18,7 @@ from spokeflow.plans import (
     models,
     routes,
     stations,
+    streams,
     trends,
     utilization,
 )
@@ -156,11 +158,31 @@ def test_trips_under_way_at_midnight_count_on_both_dates(spark, inputs):
     ]
 
 
-@pytest.mark.parametrize("query", [fleet.station_dwell_times, fleet.peak_concurrent_trips, fleet.station_daily_swing])
-def test_placeholder_times_count_as_unknown_instead_of_overflowing(spark, inputs, query):
-    trips = [trip(1, "2022-01-01 08:00", origin=1, destination=2), trip(2, "2022-01-01 09:00", origin=2, destination=1)]
-    placeholders = [trip(3, None, start_date=time, end_date=time) for time in (-(2**63), 2**63 - 1)]
-    assert rows_of(query(spark, inputs(trips + placeholders))) == rows_of(query(spark, inputs(trips))) != []
+def test_a_ride_with_the_last_possible_end_keeps_its_place_between_the_others(spark, inputs):
+    middle = trip(2, "2022-01-01 09:00", origin=2, destination=3, end_date=LAST_MICROS)
+    folder = inputs([trip(1, "2022-01-01 08:00"), middle, trip(3, "2022-01-01 10:00", origin=3, destination=4)])
+    assert rows_of(fleet.bike_relocations(spark, folder)) == []
+    assert rows_of(fleet.station_dwell_times(spark, folder)) == [(2, 1, 3000, 3000, 3000)]
+
+
+def test_trips_at_both_ends_of_time_count_without_overflow(spark, inputs):
+    first = trip(1, None, 3600, 1, 2, start_date=FIRST_MICROS, end_date=FIRST_MICROS)
+    folder = inputs([first, trip(2, None, 3600, 2, 1, start_date=LAST_MICROS, end_date=LAST_MICROS)])
+    assert rows_of(fleet.station_dwell_times(spark, folder), "station_id", "max_seconds") == [(2, 2**64 / 1e6)]
+    peaks = fleet.peak_concurrent_trips(spark, folder).selectExpr("unix_date(date)", "peak_trips", "peak_at")
+    assert rows_of(peaks) == [(FIRST_DAY, 1, FIRST_MICROS), (LAST_DAY, 1, LAST_MICROS)]
+    swings = fleet.station_daily_swing(spark, folder).selectExpr("station_id", "unix_date(date)", "closing_balance")
+    assert rows_of(swings) == [(1, FIRST_DAY, -1), (1, LAST_DAY, 1), (2, FIRST_DAY, 1), (2, LAST_DAY, -1)]
+    assert rows_of(streams.stream_station_flow(spark, folder), "net_flow") == [(-1,), (-1,), (1,), (1,)]
+    assert rows_of(fleet.unmet_demand_estimate(spark, folder)) == []
+
+
+def test_destinations_that_differ_only_by_case_can_be_stored_side_by_side(spark, inputs, tmp_path):
+    trips = [trip(1, "2022-01-01 08:00", origin=1, destination=end) for end in (1, 2, 2)]
+    wide = routes.wide_route_matrix(spark, inputs(trips, [station(1, "Twin"), station(2, "TWIN")]))
+    wide.write.parquet(str(tmp_path / "wide"))
+    stored = spark.read.parquet(str(tmp_path / "wide")).first()
+    assert stored.asDict() == {"start_station_name": "Twin", "TWIN": 2, "Twin (2)": 1}
 
 
 def test_an_overlap_is_found_across_months_and_absurd_values_do_not_overflow(spark, inputs):
