@@ -1,8 +1,8 @@
 """Signatures of licenses and of other statements about rights, strongest kind of evidence first.
 
 A line holds a label, keywords and a regular expression. Texts are matched as lower-case words joined by single
-spaces, with British "licence" read as "license", so that "GPL-3.0" is "gpl 3 0". A rule is tried only on a text that has
-all the words of one of its keyword groups: groups are separated by "|", and the words of a group by "+".
+spaces, with British "licence" read as "license", so that "GPL-3.0" is "gpl 3 0". A rule is tried only on a text that
+has all the words of one of its keyword groups: groups are separated by "|", and the words of a group by "+".
 
 In a pattern, V stands for an optional "version" or "v", and G for a gap of up to four words. The label "-" marks a
 statement that only cancels what it overlaps.

@@ -23,7 +23,7 @@ _SHORTHANDS = str.maketrans({"V": "(version |ver |v ?)?", "G": r"(\S+ ){0,4}"})
 _WORD_BYTES = bytes(value if value > 0x7F or chr(value).isalnum() else 0x20 for value in range(256)).lower()
 
 _DETECTIONS_TYPE = "array<struct<start: long, end: long, label: string, confidence: double>>"
-_DETECTIONS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "label": pa.string(), "confidence": "double"}))
+_DETECTIONS = pa.list_(pa.struct({"start": "int64", "end": "int64", "label": "string", "confidence": "double"}))
 _SCAN = pa.struct({"n_words": pa.int64(), "base": _DETECTIONS, "detections": _DETECTIONS})
 
 
@@ -99,7 +99,7 @@ def suppress(hits: Iterable[Hit]) -> list[Hit]:
 
 
 def scan_text(text: bytes) -> tuple[int, list[tuple], list[tuple]]:
-    """A text's number of words, its base phrases and its detections, the last two as (start, end, label, confidence)."""
+    """A text's number of words, and its base phrases and detections as (start, end, label, confidence)."""
     words = text.translate(_WORD_BYTES).split()
     spaced = b" ".join([b"", *words, b""])
     base = [

@@ -170,9 +170,10 @@ def pack_documents(
             while rows := list(islice(pieces, PIECES_PER_BATCH)):
                 yield pa.record_batch([list(column) for column in zip(*rows)], schema)
 
-    ordered = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).sortWithinPartitions("doc_id", "text")
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    ordered = texts.sortWithinPartitions("doc_id", "text").withColumn("task", F.spark_partition_id())
     columns = ", ".join(f"`{name}` long" for name in NUMBER_COLUMNS)
-    return map_batches(ordered.withColumn("task", F.spark_partition_id()), pack, f"{columns}, ids binary")
+    return map_batches(ordered, pack, f"{columns}, ids binary")
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Addresses and numbers whose form proves what they are serve as seeds. The words around any identifier-like token are
 its patterns. A pattern is trusted if most of the different tokens it surrounds are believed to be personal, and a
-token is believed as far as its best trusted pattern. Repeating both steps finds identifiers of forms that no rule names.
+token is believed as far as its best trusted pattern. Repeating both steps finds forms that no rule names.
 """
 
 from collections.abc import Callable
@@ -63,7 +63,7 @@ CANDIDATE_FORM = _Form(
 FORMS = (*SEED_FORMS, CANDIDATE_FORM)
 SEED_KINDS = tuple(form.kind for form in SEED_FORMS)
 # A candidate is a seed as well where the text declares it, as in `password: ...`.
-DECLARATION = r"(?i)(?<!\p{L})(?:password|passwd|secret|token|api.?key|access.?key|ssn|passport|iban)\W{0,3}[:=]\W{0,3}$"
+DECLARATION = r"(?i)(?<!\p{L})(?:password|passwd|secret|token|(?:api|access).?key|ssn|passport|iban)\W{0,3}[:=]\W{0,3}$"
 SLOT = "_"
 NUMBERS_PER_SPAN = 8
 

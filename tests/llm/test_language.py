@@ -33,7 +33,7 @@ def gains_by_hand(word):
         rarest = min(min(own.values()) / own.total() for own in counts.values())
         if known := [feature for feature in features(word, length) if any(own[feature] for own in counts.values())]:
             return [
-                sum(math.log(10 * own[feature] / own.total() / rarest) for feature in known if own[feature]) / len(known)
+                sum(math.log(10 * own[seen] / own.total() / rarest) for seen in known if own[seen]) / len(known)
                 for own in counts.values()
             ]
     return [0.0] * len(SYLLABLES)

@@ -54,7 +54,8 @@ def test_base_phrases_of_odd_rows_equal_brute_force(spark):
     found = licenses.scan_licenses(documents(spark, rows)).drop("text").collect()
     places = [(row.doc_id, row.n_words, [(place.start, place.label) for place in row.base]) for row in found]
     assert unordered(places) == unordered((doc_id, *base_places(text)) for doc_id, text in rows)
-    assert all({place.label for place in row.base} <= {*row.labels} and bool(row.labels) == (row.score > 0) for row in found)
+    assert all({place.label for place in row.base} <= {*row.labels} for row in found)
+    assert all(bool(row.labels) == (row.score > 0) for row in found)
     assert licenses.scan_licenses(documents(spark, [])).collect() == []
 
 

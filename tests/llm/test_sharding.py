@@ -23,7 +23,8 @@ def test_shards_reach_the_target_despite_a_hot_source_and_a_huge_group(spark, mo
     monkeypatch.setattr(sharding, "ROWS_PER_STRIPE", 100)
     chance = random.Random(3)
     texts = [prose(0, 12) if i % 3 == 0 else prose(i // 4, 5 + i // 4 % 20) for i in range(3_000)]
-    rows = [(i, text, "ab"[len(text) % 2], chance.choice(["hot", "hot", f"s{i % 9}", None])) for i, text in enumerate(texts)]
+    sources = ["hot"] * 10 + [None, *"stuvwxyz"]
+    rows = [(i, text, "ab"[len(text) % 2], chance.choice(sources)) for i, text in enumerate(texts)]
     total = sum(len(text) + 16 for text in texts)
     manifest = sharding.assign_shards(documents(spark, rows), ["lang", "source"], target_bytes=total // 7 + 1).collect()
     sizes = shard_bytes(manifest)

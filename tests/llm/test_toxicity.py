@@ -55,7 +55,7 @@ def test_a_word_counts_for_the_first_cue_that_fits():
 
 
 def test_calibration_recovers_the_share_of_toxic_examples():
-    slope, intercept = toxicity.fit_sigmoid(np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1]), np.array([900, 100, 200, 800]))
+    slope, intercept = toxicity.fit_sigmoid(*np.array([[0, 0, 1, 1], [0, 1, 0, 1], [900, 100, 200, 800]]))
     assert 1 / (1 + np.exp([-intercept, -slope - intercept])) == pytest.approx([0.1, 0.8], abs=0.01)
 
 
