@@ -51,8 +51,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def smallest_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """For each linked `node`, the smallest `first_id` that `nodes` gives within its component, as `component_id`."""
+    """`connected_components` with the smallest `first_id` that `nodes` gives within each, as `component_id`."""
     members = connected_components(links)
     firsts = members.join(nodes, "node").groupBy("root").agg(F.min("first_id").alias("component_id"))
     # Straight from the aggregation, `firsts` would keep Spark from splitting a huge component in this join.
-    return members.join(firsts.hint("rebalance"), "root").select("node", "component_id")
+    return members.join(firsts.hint("rebalance"), "root")

@@ -26,6 +26,7 @@ from spokeflow.sources.scratch import checkpointed, counted_lookup
 HASH_SEED = 42
 POSITIONS = 8
 ANCHORS = 4
+MAX_CELL = 256
 SHINGLES_PER_STEP = 65_535
 POSTINGS_PER_STEP = 1 << 20
 ROWS_PER_BATCH = 50_000
@@ -44,8 +45,11 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)), "little", signed=True)
 
 
-def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
-    return pa.array([fingerprint(text, shingle_words) for text in texts.cast(pa.binary()).to_pylist()], pa.int64())
+def _fingerprints(docs: DataFrame, shingle_words: int) -> Column:
+    def compute(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(text, shingle_words) for text in texts.cast(pa.binary()).to_pylist()], pa.int64())
+
+    return over_texts(docs, compute, "long").alias("node")
 
 
 def anchor_sets(min_matches: int) -> dict[int, list[int]]:
@@ -110,7 +114,22 @@ def fingerprint_links(prints: DataFrame, max_distance: int, max_cell: int) -> Da
     return map_groups(cells, CELL, partial(_link_cells, max_distance=max_distance), STAR_SCHEMA, ROWS_PER_BATCH)
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, max_cell: int = 256) -> DataFrame:
+def _groups(docs: DataFrame, shingle_words: int, max_distance: int, max_cell: int = MAX_CELL) -> DataFrame:
+    """Per row: `doc_id`, its fingerprint as `node`, and its group's least fingerprint `root` and `component_id`."""
+    if shingle_words < 1 or not 0 <= max_distance < POSITIONS:
+        raise ValueError("A shingle needs a word, and the distance must leave a byte in common")
+    rows = checkpointed(docs.select("doc_id", _fingerprints(docs, shingle_words)))
+    prints = checkpointed(rows.groupBy("node").agg(F.min("doc_id").alias("first_id")))
+    linked = smallest_ids(prints, fingerprint_links(prints, max_distance, max_cell))
+    classes = prints.join(linked, "node", "left").select(
+        "node", F.coalesce("root", "node").alias("root"), F.coalesce("component_id", "first_id").alias("component_id")
+    )
+    return rows.join(classes.hint("rebalance"), "node")
+
+
+def near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, max_cell: int = MAX_CELL
+) -> DataFrame:
     """One row per input row: `doc_id`, `fingerprint` (64 bits, signed) and `component_id`; no other columns.
 
     Words are split at ASCII white space, with A-Z in lower case. A text shorter than a shingle is one shingle; a null
@@ -118,33 +137,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Repeated rows stay. A null id takes part but never names a component, so `component_id` is null only if all its
     ids are. `max_cell` is the size from which a cell is divided, and has no effect on the result.
     """
-    if shingle_words < 1 or not 0 <= max_distance < POSITIONS:
-        raise ValueError("A shingle needs a word, and the distance must leave a byte in common")
-    hashed = over_texts(docs, partial(_fingerprints, shingle_words=shingle_words), "long")
-    rows = checkpointed(docs.select("doc_id", hashed.alias("node")))
-    prints = checkpointed(rows.groupBy("node").agg(F.min("doc_id").alias("first_id")))
-    linked = smallest_ids(prints, fingerprint_links(prints, max_distance, max_cell))
-    classes = prints.join(linked, "node", "left").select("node", F.coalesce("component_id", "first_id").alias("least"))
-    return rows.join(classes.hint("rebalance"), "node").select(
-        "doc_id", F.col("node").alias("fingerprint"), F.col("least").alias("component_id")
-    )
+    groups = _groups(docs, shingle_words, max_distance, max_cell)
+    return groups.select("doc_id", F.col("node").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, with all its columns.
+    """One row of each group of near duplicates, with all its columns.
 
-    One row stays per id, null being an id like any other: of rows that share one, the least by text and then by a
-    hash of all columns. Only those rows are aggregated, and no text is shuffled while the ids to drop are few.
+    The smallest id stays, nulls last; of rows that share it, the least by fingerprint, text and a hash of all columns.
+    Only rows that share an id are hashed a second time, and no text is shuffled while the ids to drop are few.
     """
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    verdicts = groups.groupBy("doc_id").agg(
-        F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("kept"), F.count("*").alias("n_rows")
-    )
+    groups, leads = _groups(docs, shingle_words, max_distance), F.col("doc_id").eqNullSafe(F.col("component_id"))
+    verdicts = groups.groupBy("doc_id").agg(F.bool_or(leads).alias("kept"), F.count("*").alias("n_rows"))
     exceptions = counted_lookup(verdicts.where(~F.col("kept") | (F.col("n_rows") > 1)))
-    rows = docs.select(F.struct("*").alias("row"))
+    rows = docs.select(F.struct("*").alias("row"), _fingerprints(docs, shingle_words))
     same_id = F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
-    kept, repeated = rows.join(exceptions, same_id, "left_anti"), exceptions.where("kept")
-    if repeated.count():
+    kept, shared_ids = rows.select("row").join(exceptions, same_id, "anti"), exceptions.where("kept")
+    if shared_ids.count():
+        leaders = groups.where(leads).groupBy("root", "doc_id").agg(F.min("node").alias("leader"))
+        contenders = rows.join(shared_ids, same_id, "semi").join(leaders, same_id & (F.col("node") == F.col("leader")))
         least = F.min_by("row", F.struct("row.text", F.xxhash64(F.col("row").cast("string")))).alias("row")
-        kept = kept.union(rows.join(repeated, same_id).groupBy("doc_id").agg(least).select("row"))
+        kept = kept.union(contenders.groupBy("root").agg(least).select("row"))
     return kept.select("row.*")

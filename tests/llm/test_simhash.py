@@ -55,8 +55,8 @@ def test_no_link_is_lost_in_crowded_cells(spark, distance, max_cell):
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     rows = [(3, "a b c"), (2, "A B C"), (2, "A B C"), (7, None), (8, ""), (None, "alone"), (None, "a b c"), (9, "own")]
-    docs = documents(spark, rows)
+    docs = documents(spark, [*rows, (9, "another under the same id"), (None, "Alone")])
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    expected = [(2, "A B C"), (7, None), (None, "alone"), (9, "own")]
+    expected = [(2, "A B C"), (7, None), (None, "Alone"), (9, "own"), (9, "another under the same id")]
     assert unordered(row[:2] for row in kept.collect()) == unordered(expected)
