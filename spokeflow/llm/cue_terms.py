@@ -37,6 +37,22 @@ def _word_usage(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([words.vocabulary, *texts, *sketches], names)
 
 
+def _without_needless_stems(evidence: dict[str, float], margin: float) -> list[str]:
+    """The terms in their order, with a stem in place of those that it covers only if it beats each by `margin`.
+
+    Otherwise "trash" would bring in "tra*", and with it every train and tradition that the examples happen to lack.
+    """
+
+    def stems_of(term: str) -> set[str]:
+        return {term[:length] + STEM_MARK for length in STEM_LENGTHS if length < len(term.removesuffix(STEM_MARK))}
+
+    needless = {
+        stem for term, own in evidence.items() for stem in stems_of(term) if evidence.get(stem, 0) < own + margin
+    }
+    useful = evidence.keys() - needless
+    return [term for term in evidence if term in useful and useful.isdisjoint(stems_of(term))]
+
+
 def select_cues(examples: DataFrame, max_terms: int, min_evidence: float) -> list[str]:
     """The terms that are typical of `examples` whose `toxic` is 1 rather than 0, strongest first.
 
@@ -65,10 +81,11 @@ def select_cues(examples: DataFrame, max_terms: int, min_evidence: float) -> lis
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in sums))
         .where((evidence >= min_evidence) & (F.col("toxic_texts") >= MIN_ODDS_RATIO * odds * F.col("clean_texts")))
-        .orderBy(evidence.desc(), "term")
+        .select("term", evidence.alias("evidence"))
+        .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
     )
-    return [row.term for row in cues.collect()]
+    return _without_needless_stems(dict(cues.collect()), margin=min_evidence / 2)
 
 
 def count_cues(texts: pa.Array, cues: Sequence[str]) -> pa.StructArray:

@@ -59,8 +59,8 @@ def test_calibration_recovers_the_share_of_toxic_examples():
     assert 1 / (1 + np.exp([-intercept, -slope - intercept])) == pytest.approx([0.1, 0.8], abs=0.01)
 
 
-def test_cues_are_the_insults_and_not_the_words_of_a_copied_text(model):
-    counted = count_cues(pa.array([" ".join(INSULTS), "harmless bystander words"]), model.cues).to_pylist()
+def test_cues_are_the_insults_and_neither_their_lookalikes_nor_the_words_of_a_copied_text(model):
+    counted = count_cues(pa.array([" ".join(INSULTS), "harmless bystander grobe"]), model.cues).to_pylist()
     assert [text["n_other"] for text in counted] == [0, 3]
 
 
