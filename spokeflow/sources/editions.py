@@ -21,7 +21,8 @@ from spokeflow.functions.joins import look_up, within_range_of
 from spokeflow.sources import folders
 
 BLUE, GREEN = SLOTS = ("blue", "green")
-# The period of rows that have none.
+# The partition column, which no table may have, and its value for rows without a period.
+PERIOD = "stored_period"
 NO_PERIOD = 0
 
 
@@ -97,9 +98,9 @@ class Edition:
         further expressions. `gather` only brings each period's rows together, and lets Spark split large ones.
         """
         in_use = self._published["tables"].get(table, {}).get("slots", {})
-        arranged = rows.withColumn("period", _period_of(period))
+        arranged = rows.withColumn(PERIOD, _period_of(period))
         if gather:
-            arranged = arranged.hint("rebalance", "period")
+            arranged = arranged.hint("rebalance", PERIOD)
         written = self._write(table, arranged, in_use, order, has_periods=period is not None)
         kept = {} if instead_of is None else {name: in_use[name] for name in in_use if int(name) not in instead_of}
         listing = {"schema": rows.schema.jsonValue(), "period": period, "slots": kept | written}
@@ -138,7 +139,7 @@ class Edition:
         return self._tables[table]
 
     def _path(self, table: str, slot: str, period: int | str) -> str:
-        return f"{self.folder}/{table}/slot={slot}/period={period}"
+        return f"{self.folder}/{table}/slot={slot}/{PERIOD}={period}"
 
     def _changes(self, table: str) -> DataFrame:
         listing, folder = self._tables[table], f"{self.folder}/{table}/changes"
@@ -156,7 +157,7 @@ class Edition:
             placed.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*partitions).parquet(path)
 
         def periods_in(slot: str) -> list[str]:
-            return list(map(str, folders.partition_values(self.spark, f"{root}/slot={slot}", "period")))
+            return list(map(str, folders.partition_values(self.spark, f"{root}/slot={slot}", PERIOD)))
 
         def spare_folders() -> set[tuple[str, str, str]]:
             spare = ((name, slot) for slot in SLOTS for name in periods_in(slot) if in_use.get(name) != slot)
@@ -164,13 +165,13 @@ class Edition:
 
         slot = next((slot for slot in SLOTS if slot not in in_use.values()), None)
         if slot and not has_periods:
-            write(rows.drop("period"), self._path(table, slot, NO_PERIOD), "static")
+            write(rows.drop(PERIOD), self._path(table, slot, NO_PERIOD), "static")
             return {str(NO_PERIOD): slot}
         if slot:
-            write(rows, f"{root}/slot={slot}", "static", "period")
+            write(rows, f"{root}/slot={slot}", "static", PERIOD)
             return dict.fromkeys(periods_in(slot), slot)
         # A spare folder that gets no rows keeps its outdated files, by which it is told from the others.
         outdated, blue = spare_folders(), [int(name) for name in in_use if in_use[name] == BLUE]
-        placed = rows.withColumn("slot", F.when(F.col("period").isin(blue), GREEN).otherwise(BLUE))
-        write(placed, root, "dynamic", "slot", "period")
+        placed = rows.withColumn("slot", F.when(F.col(PERIOD).isin(blue), GREEN).otherwise(BLUE))
+        write(placed, root, "dynamic", "slot", PERIOD)
         return {name: slot for name, slot, _ in spare_folders() - outdated}

@@ -71,7 +71,7 @@ def test_a_merge_writes_only_its_batch_and_compaction_only_the_months_concerned(
     assert (rows_in(merged - loaded, STORED_TRIPS), rows_in(merged - loaded, "route_popularity")) == (1, 3)
 
     refresh.compact(kept.store.warehouse)
-    assert {path.parts[-2] for path in data_files(tmp_path) - merged} == {"period=202101", "period=202206"}
+    assert {path.parts[-2][-6:] for path in data_files(tmp_path) - merged} == {"202101", "202206"}
     assert not any("changes" in path for path in kept.store.read().inputFiles())
     kept.assert_up_to_date()
 

@@ -111,7 +111,7 @@ def test_dashboard_settings_reach_their_panels(spark, refreshed):
 def test_a_question_reads_only_the_tables_and_months_that_it_needs(refreshed, warehouse):
     files = answer(refreshed, "top_imbalanced_stations", DashboardSettings(flow_month=202207)).inputFiles()
     folders = {(Path(file).parts[-4], Path(file).parts[-2]) for file in files}
-    assert folders == {("route_popularity", "period=202207"), ("station_static", "period=0")}
+    assert folders == {("route_popularity", "stored_period=202207"), ("station_static", "stored_period=0")}
     with pytest.raises(ValueError, match="Unknown panel"):
         answer(refreshed, "weather")
     with pytest.raises(IncompleteTable):
