@@ -1,8 +1,8 @@
 """Personal data by bootstrapping (after Brin 1998, and Pantel and Pennacchiotti 2006), in DataFrame functions alone.
 
-Addresses and numbers whose form proves what they are serve as seeds. The words around any identifier-like token are
-its patterns. A pattern is trusted if most of the different tokens it surrounds are believed to be personal, and a
-token is believed as far as its best trusted pattern. Repeating both steps finds forms that no rule names.
+Addresses, numbers and keys whose form proves what they are serve as seeds. The words around any identifier-like token
+are its patterns. A pattern is trusted if most of the different tokens it surrounds are believed to be personal, and
+a token is believed as far as its best trusted pattern. Repeating both steps finds forms that no rule names.
 """
 
 from collections.abc import Callable
@@ -53,16 +53,17 @@ SEED_FORMS = (
     _Form("card", "", r"[0-9](?:[ -]?+[0-9])++", _is_card),
     _Form("phone", "+", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(10, 15)),
 )
+_ACCESS_KEY = r"A[KS]IA[0-9A-Z]{16}|gh[pousr]_\w{30,}|sk-[\w-]{20,}|xox[abprs]-[\w-]{10,}|AIza[\w-]{35}"
+_GROUPED_PHONE = r"(?:\+\d{1,3} )?\(\d{3}\) ?\d{3}[ -]\d{4}(?!\d)"
 # Any other token of six or more characters with a digit or an @ might identify someone, but not a date or a decimal.
 CANDIDATE_FORM = _Form(
     "identifier",
     "",
-    r"(?<![\p{L}\w.@/+-])(?=[A-Za-z_./+-]*+[0-9@])[\w.@/+-]{5,}[A-Za-z0-9]",
+    rf"(?<![\p{{L}}\w.@/+-])(?:{_GROUPED_PHONE}|(?=[A-Za-z_./+-]*+[0-9@]|{_ACCESS_KEY})[\w.@/+-]{{5,}}[A-Za-z0-9])",
     lambda value: ~value.rlike(r"^(?:\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4}|[12]\d{3}-[12]\d{3}|[+-]?\d+\.\d+)$"),
 )
 FORMS = (*SEED_FORMS, CANDIDATE_FORM)
 SEED_KINDS = tuple(form.kind for form in SEED_FORMS)
-# A candidate is a seed as well where the text declares it, as in `password: ...`.
 DECLARATION = r"(?i)(?<!\p{L})(?:password|passwd|secret|token|(?:api|access).?key|ssn|passport|iban)\W{0,3}[:=]\W{0,3}$"
 SLOT = "_"
 NUMBERS_PER_SPAN = 8
@@ -93,6 +94,15 @@ def _found(forms: tuple[_Form, ...]) -> Column:
     return F.when(F.col("text").rlike("[0-9@]"), let(whole_text(), of_all))
 
 
+def _is_evident(candidate: Column, before: Column) -> Column:
+    """Whether a candidate is a seed too: it is declared, as in `password: ...`, or has a well-known form.
+
+    Cards and phone numbers are candidates where another number follows them so closely that it spoils their match.
+    """
+    known_form = candidate.rlike(f"^(?:{_ACCESS_KEY}|{_GROUPED_PHONE})$") | _is_address(candidate)
+    return before.rlike(DECLARATION) | known_form | (candidate.rlike("^[0-9-]+$") & _is_card(candidate))
+
+
 def _patterns(before: Column, after: Column) -> Column:
     """One word on either side, on both, and two words on either side, with the punctuation between them."""
 
@@ -132,7 +142,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         .select(
             *("digest", "start", "end", "kind"),
             F.xxhash64("value").alias("instance"),
-            (~is_candidate | F.col("before").rlike(DECLARATION)).alias("is_seed"),
+            (~is_candidate | _is_evident(F.col("value"), F.col("before"))).alias("is_seed"),
             _patterns(F.col("before"), F.col("after")).alias("patterns"),
         )
     )

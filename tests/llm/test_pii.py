@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from functools import partial
 
 from spokeflow.llm import pii, queries
 from tests.llm.samples import documents, odd_rows, plan_of, sample_rows
@@ -68,6 +69,13 @@ def test_belief_spreads_from_seeds_through_patterns_to_unseen_forms(spark):
     assert sorted(learnt) == sorted([*badges, "QQ/99/41"] * 2 + ["hunter2222"])
 
 
+def test_keys_known_values_and_numbers_that_run_into_each_other_are_redacted(spark):
+    text = f"A {'AKIA' + 'EXAMPLEX' * 2} b +1 (555) 555-0100 4111111111111111 c 4111111111111112 d STAFF-0042."
+    learn = partial(pii.bootstrap, known=spark.sql("SELECT 'STAFF-0042' AS value"))
+    (row,) = pii.redact(pii.find_personal_data(documents(spark, [(1, text)]), learn)).collect()
+    assert row.text == "A [IDENTIFIER] b [IDENTIFIER] [IDENTIFIER] c 4111111111111112 d [IDENTIFIER]."
+
+
 def test_the_sample_equals_brute_force_without_python(spark):
     result = queries.personal_data(spark, sample_dir("sf0.01"))
     assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)
