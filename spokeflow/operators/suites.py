@@ -26,6 +26,7 @@ REQUIRED_COLUMNS = {"stg_cycle_hire": "bike_id", "stg_cycle_stations": "station_
 
 # More rules than this are judged in further scans, which keeps each plan small enough to compile.
 RULES_PER_SCAN = 40
+MAX_SAVED_RULES = 10_000
 
 
 def raw_suite(stations: DataFrame) -> list[Rule]:
@@ -77,6 +78,8 @@ def validate_rule_suites(rows: DataFrame, saved_rules: DataFrame, rule_values: D
     The rules are configuration and are fetched to build the plan; their value sets stay tables.
     """
     columns = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    if saved_rules.count() > MAX_SAVED_RULES:
+        raise ValueError(f"More than {MAX_SAVED_RULES} rules cannot be planned at once; judge them suite by suite")
     applicable = saved_rules.where(F.col("column_name").isin(columns)).collect()
     rules = [(saved.rule_id, rule) for saved in applicable if (rule := _saved_rule(saved, rule_values))]
 
