@@ -73,7 +73,8 @@ def load_raw_tables(spark: SparkSession, data_dir: str, transfer_format: str = D
     sources = {table: read_source(spark, data_dir, table) for table in (TRIPS, STATIONS)}
     for _ in range(2):
         load.load_raw_tables(warehouse, sources, transfer_format)
-    return load.read_raw(warehouse, TRIPS)
+    trips, _ = load.read_raw(warehouse)
+    return trips
 
 
 LOAD_RAW_TABLES_SQL = "SELECT * FROM cycle_hire_raw"
