@@ -63,7 +63,8 @@ def _update_core(warehouse: Warehouse, raw: Edition) -> None:
         build_star_schema(warehouse, *read_raw(warehouse), delivery)
     else:
         publish_staging(*read_raw(warehouse))
-        correct_star_schema(warehouse, raw.read(TRIPS).where(F.col("delivery") > built), delivery)
+        corrections = raw.read(TRIPS, periods=[])
+        correct_star_schema(warehouse, corrections.where(F.col("delivery") > built), delivery)
 
 
 def _update_analytics(warehouse: Warehouse, raw: Edition) -> None:
@@ -155,6 +156,8 @@ def incremental_refresh(warehouse: Warehouse, updates: DataFrame) -> RefreshRepo
 
 def compact(warehouse: Warehouse) -> None:
     """Fold merged updates into the trip tables' own files. No table's rows change, but reading them gets cheaper."""
-    for layer in (RAW, CORE, CURRENT):
+    # Raw corrections stay apart until the star schema has taken them over.
+    core_is_current = warehouse.delivery(CORE) == warehouse.delivery(RAW)
+    for layer in (RAW, CORE, CURRENT) if core_is_current else (CORE, CURRENT):
         with warehouse.new_edition(layer) as draft:
             draft.compact()

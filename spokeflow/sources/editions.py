@@ -131,7 +131,10 @@ class Edition:
                 stored = within_range_of(self.spark.read.schema(concerned.schema).parquet(*paths), concerned, key[0])
                 concerned = concerned.unionByName(look_up(stored, concerned.select(key), key, "left_semi"))
             periods = {found for (found,) in concerned.select(period).distinct().collect()}
-            self.replace(table, self.read(table, periods), listing["period"], gather=True, instead_of=periods)
+            if periods:
+                self.replace(table, self.read(table, periods), listing["period"], gather=True, instead_of=periods)
+            else:
+                listing["batches"] = []
 
     def _listing(self, table: str) -> dict:
         if table not in self._tables:

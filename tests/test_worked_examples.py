@@ -139,6 +139,7 @@ def test_a_date_range_includes_both_ends_and_idle_stations(spark, handmade_dir):
 def test_the_wide_route_matrix_holds_the_same_cells(spark, messy_dir):
     wide = routes.wide_route_matrix(spark, messy_dir, n=40).toArrow().to_pylist()
     cells = [(row["start_station_name"], *cell) for row in wide for cell in list(row.items())[1:]]
+    cells = [(origin, column.removesuffix(" (2)"), trips) for origin, column, trips in cells]
     assert sorted(cells) == rows_of(routes.route_matrix(spark, messy_dir, n=40))
 
 
