@@ -18,14 +18,16 @@ from spokeflow.llm.columns import whole_text
 from spokeflow.sources.folders import write_bytes
 from spokeflow.sources.scratch import scratch_path
 
-SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
+SLICE_BYTES = 3 << 20
 BYTES_PER_ROW = 64
 
 _supplied_contexts = WeakSet()
 _supply_lock = Lock()
 
 
-def supply_library(spark: SparkSession) -> None:
+def _supply_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, once per application.
 
     Nothing is sent if the library itself was loaded from an archive, which spark-submit has then distributed.
@@ -44,6 +46,24 @@ def supply_library(spark: SparkSession) -> None:
         _supplied_contexts.add(spark.sparkContext)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ready a session for Python tasks of this library.
+
+    Unless the session has its own limit, batches are kept small: by default one holds up to 64 MB of text, of which
+    the JVM and Python keep several copies outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _supply_library(spark)
+
+
+def _releasing_memory[T](results: Iterable[T]) -> Iterator[T]:
+    """A task's results. Workers outlive tasks, and would otherwise hold on to the peak of each earlier one."""
+    yield from results
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices, at least one, whose sizes add up to less than `limit` apart from their first item."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
@@ -59,11 +79,11 @@ def over_texts(
     docs: DataFrame, compute: Callable[[pa.Array], pa.Array], result_type: str, source: Column | None = None
 ) -> Column:
     """A column of `docs` that `compute` derives from slices of the texts, or of the non-null column `source`."""
-    supply_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf(result_type)
-    def by_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
+    def by_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _releasing_memory(compute(texts[part]) for texts in batches for part in slices(texts))
 
     return by_slices(whole_text() if source is None else source)
 
@@ -72,8 +92,8 @@ def map_batches(
     rows: DataFrame, transform: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """`mapInArrow` for a function of this library."""
-    supply_library(rows.sparkSession)
-    return rows.mapInArrow(transform, schema)
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: _releasing_memory(transform(batches)), schema)
 
 
 def group_starts(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:

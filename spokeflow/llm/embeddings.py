@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.llm.batches import group_starts, map_groups, runs, supply_library
+from spokeflow.llm.batches import group_starts, map_groups, prepare_workers, runs
 from spokeflow.llm.columns import digest
 from spokeflow.llm.components import smallest_ids, unite
 from spokeflow.sources.scratch import checkpointed, counted_lookup
@@ -138,7 +138,7 @@ def _compare_tiles(members: pa.RecordBatch, threshold: float) -> Iterator[pa.Rec
 
 def _tiles(nodes: DataFrame, forest: Forest, block_size: int) -> DataFrame:
     """Each vector once per leaf. A crowded leaf is dealt into blocks, and any two blocks meet in a tile."""
-    supply_library(nodes.sparkSession)
+    prepare_workers(nodes.sparkSession)
 
     @F.arrow_udf("array<long>")
     def leaves_of(vectors: pa.Array) -> pa.Array:

@@ -28,7 +28,7 @@ POSITIONS = 8
 ANCHORS = 4
 MAX_CELL = 256
 SHINGLES_PER_STEP = 65_535
-POSTINGS_PER_STEP = 1 << 20
+POSTINGS_PER_STEP = 1 << 18
 ROWS_PER_BATCH = 50_000
 CELL = ("anchors", "anchor_bytes")
 

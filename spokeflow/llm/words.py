@@ -1,5 +1,6 @@
 """Texts as arrays of word codes, so that work on spellings is done once per distinct word."""
 
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -97,6 +98,28 @@ def count_words(docs: DataFrame, group: str) -> DataFrame:
     return partial.groupBy(group, "word").agg(F.sum("n").alias("n"))
 
 
+class _Shelf:
+    """A list of byte strings that grows in place. Concatenating arrays instead would leave ever larger holes."""
+
+    def __init__(self):
+        self.data, self._bounds = bytearray(), array("q", [0])
+
+    def __len__(self) -> int:
+        return len(self._bounds) - 1
+
+    def extend(self, values: pa.Array) -> None:
+        data, bounds = unpack(values)
+        self._bounds.frombytes((bounds[1:] + len(self.data)).tobytes())
+        self.data += data.data
+
+    def truncate(self, length: int) -> None:
+        del self.data[self._bounds[length] :], self._bounds[length + 1 :]
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(places).cast(pa.binary())
+
+
 class Memo:
     """Remembers the bytes that `compute` gave for words, in flat arrays that hold millions of them.
 
@@ -106,7 +129,7 @@ class Memo:
 
     def __init__(self, compute: Callable[[list], Iterable[bytes]], max_bytes: int = MEMO_BYTES):
         self._compute, self._max_bytes = compute, max_bytes
-        self._words = self._results = pa.array([], pa.binary())
+        self._words, self._results = _Shelf(), _Shelf()
         self._hashes, self._places = np.empty(0, np.uint32), np.empty(0, np.int32)
 
     def __call__(self, vocabulary: pa.Array) -> pa.Array:
@@ -124,12 +147,13 @@ class Memo:
             places[new] = len(self._words) + np.arange(len(new))
             self._hashes = np.insert(self._hashes, slots, hashes[new])
             self._places = np.insert(self._places, slots, places[new])
-            self._words = pa.concat_arrays([self._words, words.take(new)])
-            self._results = pa.concat_arrays([self._results, computed])
+            self._words.extend(words.take(new))
+            self._results.extend(computed)
         results = self._results.take(places)
-        if self._words.nbytes + self._results.nbytes > self._max_bytes:
+        if len(self._words.data) + len(self._results.data) > self._max_bytes:
             half = len(self._words) // 2
-            self._words, self._results = self._words[:half], self._results[:half]
+            self._words.truncate(half)
+            self._results.truncate(half)
             self._hashes, self._places = self._hashes[self._places < half], self._places[self._places < half]
         return results
 
