@@ -15,7 +15,8 @@ from tests.llm.samples import documents, odd_rows, sample_rows, unordered
 from tests.support import sample_dir
 
 RANK_FILES = ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")
-TEXTS = st.text() | st.text("ab 'sl1.\n\t  \x1cé=-")
+# Libraries know different editions of Unicode, and so disagree on which of the newest code points are letters.
+TEXTS = st.text(st.characters(exclude_categories=["Cn", "Cs"])) | st.text("ab 'sl1.\n\t  \x1cé=-")
 
 
 @cache
