@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.llm.batches import map_groups
-from spokeflow.sources.scratch import checkpointed
+from spokeflow.sources.scratch import checkpointed, counted_lookup
 
 STAR_SCHEMA = "node long, root long"
 LINKS_PER_BATCH = 500_000
@@ -54,5 +54,4 @@ def smallest_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """`connected_components` with the smallest `first_id` that `nodes` gives within each, as `component_id`."""
     members = connected_components(links)
     firsts = members.join(nodes, "node").groupBy("root").agg(F.min("first_id").alias("component_id"))
-    # Straight from the aggregation, `firsts` would keep Spark from splitting a huge component in this join.
-    return members.join(firsts.hint("rebalance"), "root")
+    return members.join(counted_lookup(firsts), "root")

@@ -3,6 +3,9 @@
 Each node of a tree splits by the sign of a random projection, and sends a vector close to the plane both ways. Vectors
 are compared only within a leaf. As the planes do not depend on the data, the chance that a pair shares a leaf depends
 on its angle alone, and the forest is grown just large enough for a given recall at the threshold.
+
+A crowd of near copies fills the same leaves in every tree. Those of its vectors that lie within half the linking angle
+of one pivot all link with each other, so they are counted as a clique and compared only with outsiders.
 """
 
 import math
@@ -120,6 +123,8 @@ def _compare_tiles(members: pa.RecordBatch, threshold: float) -> Iterator[pa.Rec
         values, norms = _matrix(tile["embedding"])
         left, right = (np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("low_block", "high_block"))
         linked = values[left] @ values[right].T / np.outer(norms[left], norms[right]) >= threshold
+        cliques = tile["clique"].to_numpy()
+        linked &= cliques[left, None] != cliques[right]
         if tile["low_block"][0] == tile["high_block"][0]:
             linked = np.triu(linked, 1)
         if not linked.any():
@@ -136,8 +141,8 @@ def _compare_tiles(members: pa.RecordBatch, threshold: float) -> Iterator[pa.Rec
         yield pa.record_batch({"node": nodes, "root": nodes[roots], "n_links": n_links}).filter(n_links > 0)
 
 
-def _tiles(nodes: DataFrame, forest: Forest, block_size: int) -> DataFrame:
-    """Each vector once per leaf. A crowded leaf is dealt into blocks, and any two blocks meet in a tile."""
+def _routed(nodes: DataFrame, forest: Forest) -> DataFrame:
+    """Each vector once per `leaf`, with the list of its `earlier` leaves."""
     prepare_workers(nodes.sparkSession)
 
     @F.arrow_udf("array<long>")
@@ -146,22 +151,77 @@ def _tiles(nodes: DataFrame, forest: Forest, block_size: int) -> DataFrame:
 
     routed = checkpointed(nodes.select("node", "copies", "embedding", leaves_of("embedding").alias("leaves")))
     members = routed.select("*", F.posexplode("leaves").alias("place", "leaf"))
-    crowded = members.groupBy("leaf").agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1")
-    blocks = F.coalesce("blocks", F.lit(1))
+    return members.select("leaf", "node", "copies", "embedding", F.slice("leaves", 1, F.col("place")).alias("earlier"))
+
+
+def _surely_close(one: Column, other: Column, cosine: float) -> Column:
+    """Whether two vectors exceed `cosine` beyond any doubt that rounding, overflow or underflow could leave."""
+
+    def dot(left: Column, right: Column) -> Column:
+        return F.aggregate(F.zip_with(left, right, lambda a, b: a.cast("double") * b), F.lit(0.0), lambda a, b: a + b)
+
+    squares = dot(one, one), dot(other, other)
+    in_range = F.least(*(square.between(1e-100, 1e100) for square in squares))
+    return in_range & (dot(one, other) > (cosine + 1e-9) * F.sqrt(squares[0] * squares[1]))
+
+
+def _cliques(members: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """The `clique`, named by its pivot, of each vector that is close to the pivot of one of its crowded leaves.
+
+    Pivots are drawn by the least hash, so that the leaves of one crowd mostly agree on theirs.
+    """
+    crowded = members.groupBy("leaf").count().where(F.col("count") > block_size)
+    crowds = members.join(counted_lookup(crowded), "leaf", "semi")
+    pivots = crowds.groupBy("leaf").agg(F.min_by(F.struct("node", "embedding"), F.xxhash64("node")).alias("pivot"))
+    return counted_lookup(
+        crowds.join(pivots.hint("rebalance"), "leaf")
+        .where(_surely_close(F.col("embedding"), F.col("pivot.embedding"), math.sqrt((1 + threshold) / 2)))
+        .groupBy("node", "copies")
+        .agg(F.min_by("pivot.node", F.xxhash64("pivot.node")).alias("clique"))
+    )
+
+
+def _tiles(members: DataFrame, block_size: int) -> DataFrame:
+    """A crowded leaf is dealt into blocks. Any two meet in a tile, unless both are from the leaf's largest clique."""
+    in_clique = F.when(F.col("clique").isNotNull(), F.col("count")).otherwise(0)
+    crowded = (
+        members.groupBy("leaf", "clique")
+        .count()
+        .groupBy("leaf")
+        .agg(
+            F.max_by("clique", F.struct(in_clique, "clique")).alias("largest"),
+            F.ceil(F.max(in_clique) / block_size).alias("clique_blocks"),
+            F.ceil((F.sum("count") - F.max(in_clique)) / block_size).alias("plain_blocks"),
+        )
+        .where(F.col("clique_blocks") + F.col("plain_blocks") > 1)
+    )
+    is_inside, plain, lot = F.col("clique") == F.col("largest"), F.col("plain_blocks"), F.xxhash64("node")
+    block = F.when(is_inside, plain + F.pmod(lot, "clique_blocks")).otherwise(F.pmod(lot, plain))
+    n_partners = F.when(is_inside, plain).otherwise(plain + F.col("clique_blocks"))
     return (
         members.join(counted_lookup(crowded), "leaf", "left")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .fillna({"plain_blocks": 1, "clique_blocks": 0})
+        .withColumn("partner", F.explode(F.when(n_partners > 0, F.sequence(F.lit(0), n_partners - 1))))
         .select(
-            *("leaf", "block", "node", "copies", "embedding"),
+            *("leaf", "node", "copies", "embedding", "earlier", block.alias("block")),
+            F.coalesce("clique", F.bitwise_not("node")).alias("clique"),
             F.size("embedding").alias("dimensions"),
-            F.least("block", "other").alias("low_block"),
-            F.greatest("block", "other").alias("high_block"),
-            F.slice("leaves", 1, F.col("place")).alias("earlier"),
+            F.least(block, "partner").alias("low_block"),
+            F.greatest(block, "partner").alias("high_block"),
         )
     )
 
 
+def _links(members: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """Rows whose `n_links` add up to each `node`'s links, and whose `root`s connect all that is linked."""
+    cliques = _cliques(members, threshold, block_size)
+    tiles = _tiles(members.join(cliques.drop("copies"), "node", "left"), block_size)
+    compare = partial(_compare_tiles, threshold=threshold)
+    between = map_groups(tiles, TILE, compare, "node long, root long, n_links long", ROWS_PER_BATCH)
+    sizes = counted_lookup(cliques.groupBy("clique").agg(F.sum("copies").alias("size")))
+    return between.union(cliques.join(sizes, "clique").select("node", "clique", F.col("size") - F.col("copies")))
+
+
 def _has_direction(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
     return finite & F.exists(vector, lambda value: value != 0)
@@ -195,9 +255,8 @@ def near_duplicate_vectors(
         .withColumn("node", F.monotonically_increasing_id())
         .where(F.col("digest").isNotNull())
     )
-    tiles = _tiles(nodes, Forest.sized(nodes.count(), leaf_size, threshold, recall, spill), block_size)
-    compare = partial(_compare_tiles, threshold=threshold)
-    found = checkpointed(map_groups(tiles, TILE, compare, "node long, root long, n_links long", ROWS_PER_BATCH))
+    members = _routed(nodes, Forest.sized(nodes.count(), leaf_size, threshold, recall, spill))
+    found = checkpointed(_links(members, threshold, block_size))
 
     classes = (
         nodes.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")

@@ -30,19 +30,28 @@ def brute_force(ids, values):
     return [(own, int(n) - 1, first, own == first) for own, n, first in zip(ids, linked.sum(1), least)]
 
 
-def test_copies_chains_and_a_crowd_of_near_copies_equal_brute_force(spark):
+def test_copies_chains_and_crowds_of_near_copies_equal_brute_force(spark):
     chance = np.random.default_rng(1)
     plain = units(chance.normal(size=(300, 32)))
     near = turned(chance, plain[:60], 0.93)
     crowd = turned(chance, np.repeat(plain[60:61], 250, axis=0), 0.955)
     parts = [plain, near, turned(chance, near, 0.93), turned(chance, plain[61:99], 0.899), crowd, *[near[:2]] * 40]
-    values = np.concatenate([*parts, 3 * plain[99:105]])
+    tight = turned(chance, np.repeat(plain[[60, 200, 200]], 120, axis=0), 0.99)
+    values = np.concatenate([*parts, tight, tight[::9], 3 * plain[99:105]])
     ids = chance.permutation(len(values)).tolist()
     table = vectors(spark, list(zip(ids, values.tolist())))
     found = embeddings.near_duplicate_vectors(table, recall=1 - 1e-9, leaf_size=32, block_size=64).collect()
     assert unordered(found) == unordered(brute_force(ids, values))
 
 
+def test_a_crowd_of_near_copies_is_counted_without_being_compared(spark, monkeypatch):
+    chance, tiles, compared = np.random.default_rng(3), embeddings._tiles, []
+    monkeypatch.setattr(embeddings, "_tiles", lambda *arguments: compared.append(tiles(*arguments)) or compared[-1])
+    crowd = turned(chance, np.repeat(units(chance.normal(size=(1, 16))), 3_000, axis=0), 1 - 1e-8)
+    found = embeddings.near_duplicate_vectors(vectors(spark, list(enumerate(crowd.tolist())))).collect()
+    assert {(row.n_links, row.component_id) for row in found} == {(2_999, 0)} and compared[0].count() < 3_000
+
+
 @pytest.mark.parametrize("n_vectors", [500, 100_000, 100_000_000])
 def test_pairs_at_the_threshold_share_a_leaf_at_any_size(n_vectors):
     chance = np.random.default_rng(2)
