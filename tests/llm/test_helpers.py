@@ -6,7 +6,7 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spokeflow.llm.batches import map_groups, runs
+from spokeflow.llm.batches import BATCH_BYTES, BATCH_BYTES_SETTING, map_groups, prepare_workers, runs
 from spokeflow.llm.components import connected_components
 from spokeflow.llm.words import Memo, letter_words
 from tests.llm.samples import groups_of
@@ -43,6 +43,14 @@ def test_the_memo_stays_right_when_it_forgets_and_when_hashes_collide():
     assert asked.count("often") == 1
 
 
+def test_batches_are_kept_small_unless_the_session_has_its_own_limit(spark):
+    plain, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(BATCH_BYTES_SETTING, "9000000")
+    for session, limit in ((plain, BATCH_BYTES), (tuned, 9_000_000)):
+        prepare_workers(session)
+        assert session.conf.get(BATCH_BYTES_SETTING) == str(limit)
+
+
 def test_groups_are_never_torn_between_batches(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
