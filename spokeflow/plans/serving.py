@@ -11,7 +11,7 @@ from spokeflow.jobs.models import build_star_schema
 from spokeflow.plans._trials import labels, union, with_analytics
 from spokeflow.plans.refresh import ANALYTICS_SQL, CORE_SQL, STAGING_SQL
 from spokeflow.sources.inputs import STATIONS, TRIPS, read_source
-from spokeflow.sources.warehouse import ANALYTICS, Warehouse
+from spokeflow.sources.warehouse import ANALYTICS, RAW, Warehouse
 
 EVENING_PEAK_HOUR = 17
 SORT_COLUMNS = 4
@@ -21,7 +21,7 @@ def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all models and analytics tables, and list each column with its type and nulls as SQL sees it by name."""
     warehouse = Warehouse.in_scratch(spark)
     load_raw_tables(warehouse, {table: read_source(spark, data_dir, table) for table in (TRIPS, STATIONS)})
-    build_star_schema(warehouse, *read_raw(warehouse))
+    build_star_schema(warehouse, *read_raw(warehouse), warehouse.delivery(RAW))
     build_analytics_layer(warehouse)
     names.register_tables(warehouse)
 
