@@ -1,4 +1,5 @@
 import hashlib
+import unicodedata
 from functools import cache
 
 import numpy as np
@@ -15,8 +16,7 @@ from tests.llm.samples import documents, odd_rows, sample_rows, unordered
 from tests.support import sample_dir
 
 RANK_FILES = ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")
-# Libraries know different editions of Unicode, and so disagree on which of the newest code points are letters.
-TEXTS = st.text(st.characters(exclude_categories=["Cn", "Cs"])) | st.text("ab 'sl1.\n\t  \x1cé=-")
+TEXTS = st.text() | st.text("ab 'sl1.\n\t  \x1cé=-")
 
 
 @cache
@@ -45,6 +45,12 @@ def test_any_text_gets_the_librarys_ids(texts, file_name):
     assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in found] == [*map(library(file_name).encode_ordinary, texts)]
 
 
+def test_characters_from_the_newest_editions_of_unicode_get_the_librarys_ids():
+    newest = [sign for sign in map(chr, range(0, 0x40000, 29)) if unicodedata.category(sign) == "Cn"]
+    texts = [f"{sign}'s a{sign}1 {sign}!\n" for sign in newest]
+    assert encoder(RANK_FILES[0]).encode(pa.array(texts)).to_pylist() == [*map(packed, texts)]
+
+
 def test_lookahead_stays_short_in_endless_words_even_if_states_are_forgotten():
     transducer, longest_token = Transducer(Merges(ranks()), max_arcs=50), max(map(len, ranks()))
     for unit in ("a", "ab", "=", "-", "0", "theinternational", "漢"):

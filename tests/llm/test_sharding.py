@@ -37,6 +37,14 @@ def test_shards_reach_the_target_despite_a_hot_source_and_a_huge_group(spark, mo
     assert sum(len(langs) > 1 for langs in langs_of_shard.values()) <= 2
 
 
+def test_a_row_that_is_repeated_beyond_the_size_of_a_shard_is_divided(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "ROWS_PER_STRIPE", 100)
+    rows = [(i, prose(i, 6)) for i in range(600)] + [(7, prose(7, 6))] * 600 + [(None, None)] * 1_800
+    sizes = shard_bytes(sharding.assign_shards(documents(spark, rows), ["n_chars"], shards=4).collect())
+    assert sizes.total() == sum(len(text or "") + 16 for _, text in rows)
+    assert list(sizes.values()) == pytest.approx([sizes.total() / 4] * 4, rel=0.02)
+
+
 def test_odd_rows_are_written_to_their_shards(spark, tmp_path):
     rows = odd_rows()
     docs = documents(spark, rows)
