@@ -2,6 +2,7 @@
 
 import base64
 import struct
+import unicodedata
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
 from pathlib import Path
@@ -21,6 +22,14 @@ from spokeflow.llm.words import Memo, Words
 
 # The split pattern of GPT-2 and its relatives. No token crosses the border between two matches.
 SPLIT_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The letters and numbers that Unicode 15.1 and 16 added, which Python's own tables may lack.
+RECENT_CHARACTERS = regex.compile(
+    r"[\u1C89\u1C8A\uA7CB-\uA7CD\uA7DA-\uA7DC\U000105C0-\U000105F3\U00010D40-\U00010D65\U00010D6F-\U00010D85"
+    r"\U00010EC2-\U00010EC4\U00011380-\U00011389\U0001138B\U0001138E\U00011390-\U000113B5\U000113B7\U000113D1"
+    r"\U000113D3\U000116D0-\U000116E3\U00011BC0-\U00011BE0\U00011BF0-\U00011BF9\U00013460-\U000143FA"
+    r"\U00016100-\U0001611D\U00016130-\U00016139\U00016D40-\U00016D6C\U00016D70-\U00016D79\U00018CFF"
+    r"\U0001CCF0-\U0001CCF9\U0001E5D0-\U0001E5ED\U0001E5F0-\U0001E5FA\U0002EBF0-\U0002EE5D]"
+)
 IDS_PER_STEP = 4096
 
 
@@ -30,6 +39,18 @@ def read_ranks(path: Path | str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+def split(text: str) -> list[str]:
+    """The matches of the split pattern under Unicode 16, as in `tiktoken`, even if `regex` knows a later edition.
+
+    A code point that was still unassigned then is neither a letter nor a number, and so splits like punctuation.
+    """
+    if text.isascii() or text.isprintable():
+        return SPLIT_PATTERN.findall(text)
+    unknown = (sign for sign in set(text) if unicodedata.category(sign) == "Cn")
+    masked = text.translate({ord(sign): "?" for sign in unknown if not RECENT_CHARACTERS.match(sign)})
+    return [text[match.start() : match.end()] for match in SPLIT_PATTERN.finditer(masked)]
+
+
 def _segments(texts: pa.Array) -> Words:
     """Texts cut at places where the split pattern is sure to cut, and which their ASCII bytes alone reveal.
 
@@ -59,7 +80,7 @@ class Encoder:
 
         def encode_segment(segment: bytes) -> bytes:
             ids = []
-            for match in SPLIT_PATTERN.findall(segment.decode()):
+            for match in split(segment.decode()):
                 ids += transducer.encode(match.encode())
             return struct.pack(f"<{len(ids)}I", *ids)
 
