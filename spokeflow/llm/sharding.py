@@ -120,9 +120,22 @@ def _descend(points: DataFrame, shards: int, tolerance: float) -> DataFrame:
     return points
 
 
+def _with_copy_numbers(rows: DataFrame, max_bytes: float) -> DataFrame:
+    """Add `copy`, which tells rows apart where one id, or null, is repeated beyond `max_bytes`; elsewhere it is null.
+
+    `rows` must be stored, so that a task that is run again gives the same numbers.
+    """
+    keyed = rows.withColumns({"id_hash": F.xxhash64("doc_id"), "copy": F.monotonically_increasing_id()})
+    per_id = keyed.groupBy("id_hash").agg(F.count("*").alias("id_rows"), F.sum("size").alias("id_bytes"))
+    heavy = counted_lookup(per_id.where((F.col("id_rows") > 1) & (F.col("id_bytes") > max_bytes)))
+    copy = F.when(F.col("id_rows").isNotNull(), F.col("copy")).alias("copy")
+    return keyed.join(heavy, "id_hash", "left").select(*rows.columns, copy)
+
+
 def _with_slots(placed: DataFrame, n_rows: int) -> DataFrame:
     """Number each shard's rows in stripes, so that no task has to hold a shard."""
-    striped = placed.withColumn("stripe", F.pmod(F.xxhash64("doc_id", "digest"), F.lit(n_rows // ROWS_PER_STRIPE + 1)))
+    n_stripes = n_rows // ROWS_PER_STRIPE + 1
+    striped = placed.withColumn("stripe", F.pmod(F.xxhash64("doc_id", "digest", "copy"), F.lit(n_stripes)))
     first_slot = F.sum("count").over(Window.partitionBy("shard").orderBy("stripe")) - F.col("count")
     starts = striped.groupBy("shard", "stripe").count().select("shard", "stripe", first_slot.alias("first_slot"))
     place = F.row_number().over(Window.partitionBy("shard", "stripe").orderBy("doc_id", "digest"))
@@ -142,8 +155,8 @@ def assign_shards(
     Give either the number of `shards` or the `target_bytes` of one. A size is the text's UTF-8 bytes, none for null,
     plus 16. Slots count from 0 without gaps. Equal texts take the least of their metadata and share a shard, unless
     together they exceed `max_group_share` of one; such a group may be divided by id. Null metadata sorts first, and
-    ties are broken by the text's digest. Repeated rows get one shard and different slots. Shards stay empty if there
-    are too few rows. No other column is read, and no text is shuffled.
+    ties are broken by the text's digest. Repeated rows get different slots, and one shard unless they alone exceed
+    that share. Shards stay empty if there are too few rows. No other column is read, and no text is shuffled.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1 or not dimensions:
         raise ValueError("Name at least one dimension, and either a positive number of shards or their bytes")
@@ -158,14 +171,15 @@ def assign_shards(
     shards = shards or -(-total // target_bytes)
 
     groups = rows.groupBy("digest").agg(F.sum("size").alias("weight"), *(F.min(axis).alias(axis) for axis in axes))
-    part = F.xxhash64("digest", F.when(F.col("weight") > max_group_share * total / shards, F.col("doc_id")))
+    max_group_bytes = max_group_share * total / shards
+    part = F.xxhash64("digest", F.when(F.col("weight") > max_group_bytes, F.struct("doc_id", "copy")))
     tie = F.shiftleft(F.pmod("digest.high", F.lit(1 << TEXT_BITS)), PART_BITS) + F.pmod(part, F.lit(1 << PART_BITS))
     scaled = (
         F.floor((F.col(axis) - (low or 0)) / (length or 1) * ((1 << COORDINATE_BITS) - 2)) + 1
         for axis, (low, length) in zip(axes, extents)
     )
     keys = F.array([F.shiftleft(F.coalesce(place, F.lit(0)), TIE_BITS) + tie for place in scaled])
-    located = rows.drop(*axes).join(groups.hint("rebalance"), "digest")
+    located = _with_copy_numbers(rows.drop(*axes), max_group_bytes).join(groups.hint("rebalance"), "digest")
     points = checkpointed(located.withColumns({"keys": keys, "node": F.lit(0)}).drop("weight", *axes))
 
     placed = _descend(points, shards, CUT_TOLERANCE * total / shards).withColumnRenamed("node", "shard")
