@@ -91,7 +91,8 @@ def _found(forms: tuple[_Form, ...]) -> Column:
     def of_all(text: Column) -> Column:
         return F.sort_array(F.concat(*(of_form(text, rank, form) for rank, form in enumerate(forms))))
 
-    return F.when(F.col("text").rlike("[0-9@]"), let(whole_text(), of_all))
+    telltale = f"[0-9@]|{_ACCESS_KEY}" if CANDIDATE_FORM in forms else "[0-9@]"
+    return F.when(F.col("text").rlike(telltale), let(whole_text(), of_all))
 
 
 def _is_evident(candidate: Column, before: Column) -> Column:

@@ -76,6 +76,12 @@ def test_keys_known_values_and_numbers_that_run_into_each_other_are_redacted(spa
     assert row.text == "A [IDENTIFIER] b [IDENTIFIER] [IDENTIFIER] c 4111111111111112 d [IDENTIFIER]."
 
 
+def test_an_access_key_is_redacted_in_a_text_without_any_digit(spark):
+    docs = documents(spark, [(1, f"Sign in with {'AKIA' + 'EXAMPLEX' * 2} today"), (2, "A task-force toured ASIA")])
+    found = pii.redact(pii.find_personal_data(docs)).select("doc_id", "text").collect()
+    assert dict(found) == {1: "Sign in with [IDENTIFIER] today", 2: "A task-force toured ASIA"}
+
+
 def test_the_sample_equals_brute_force_without_python(spark):
     result = queries.personal_data(spark, sample_dir("sf0.01"))
     assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)
