@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.llm.batches import map_batches, over_texts, slices
 from spokeflow.llm.columns import whole_text
-from spokeflow.llm.words import letter_words, word_hashes
+from spokeflow.llm.words import Words, letter_words, word_hashes
 from spokeflow.sources.scratch import checkpointed
 
 # A stem such as "idiot*" stands for all longer words that start with its letters.
@@ -22,19 +22,50 @@ MIN_ODDS_RATIO = 10
 COUNTS_TYPE = "terms array<int>, counts array<int>, n_other long"
 
 
-def _word_usage(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per word and label: the texts that have the word, and a 64-bit sketch of the pairs of neighbours it has."""
+def _labelled_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarray]]:
     for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
-        words, labels = letter_words(rows["text"]), rows["toxic"].to_numpy()
-        hashes = word_hashes(words.vocabulary)[words.codes]
-        before, after = np.roll(hashes, 1), np.roll(hashes, -1)
-        before[np.diff(words.rows, prepend=-1) != 0] = after[np.diff(words.rows, append=-1) != 0] = 0
-        sketches = np.zeros((2, len(words.vocabulary)), np.int64)
-        np.bitwise_or.at(sketches, (labels[words.rows], words.codes), np.int64(1) << ((3 * before + after) >> 26))
+        yield letter_words(rows["text"]), rows["toxic"].to_numpy()
+
+
+def _word_usage(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per word and label: the texts that have the word."""
+    for words, labels in _labelled_words(batches):
         owners, codes, _ = words.tally()
-        texts = np.bincount(2 * codes + labels[owners], minlength=sketches.size).reshape(-1, 2).T
-        names = ["word", "clean_texts", "toxic_texts", "clean_sketch", "toxic_sketch"]
-        yield pa.record_batch([words.vocabulary, *texts, *sketches], names)
+        texts = np.bincount(2 * codes + labels[owners], minlength=2 * len(words.vocabulary)).reshape(-1, 2).T
+        yield pa.record_batch([words.vocabulary, *texts], ["word", "clean_texts", "toxic_texts"])
+
+
+def _count_contexts(texts: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Per word that fits one of `terms`, and per label: the number of different pairs of neighbours it has."""
+
+    def contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, labels in _labelled_words(batches):
+            hashes = word_hashes(words.vocabulary)[words.codes]
+            before, after = np.roll(hashes, 1), np.roll(hashes, -1)
+            before[np.diff(words.rows, prepend=-1) != 0] = after[np.diff(words.rows, append=-1) != 0] = 0
+            fits = (_first_fits(words.vocabulary, terms) < len(terms))[words.codes]
+            pairs = before[fits].astype(np.int64) << 32 | after[fits]
+            columns = [words.vocabulary.take(words.codes[fits]), labels[words.rows[fits]] == 1, pairs]
+            yield pa.record_batch(columns, ["word", "toxic", "neighbours"])
+
+    return (
+        map_batches(texts, contexts, "word string, toxic boolean, neighbours long")
+        .distinct()
+        .groupBy("word")
+        .agg(F.count_if(~F.col("toxic")).alias("clean_contexts"), F.count_if("toxic").alias("toxic_contexts"))
+    )
+
+
+def _by_term(words: DataFrame) -> DataFrame:
+    """The sums of the other columns for each `word` and for each stem, as `term`."""
+    word = F.col("word")
+    stems = [F.when(F.length(word) > n, F.concat(F.left(word, F.lit(n)), F.lit(STEM_MARK))) for n in STEM_LENGTHS]
+    return (
+        words.withColumn("term", F.explode(F.array(word, *stems)))
+        .where(F.col("term").isNotNull())
+        .groupBy("term")
+        .agg(*(F.sum(name).alias(name) for name in words.columns if name != "word"))
+    )
 
 
 def _without_needless_stems(evidence: dict[str, float], margin: float) -> list[str]:
@@ -60,27 +91,31 @@ def select_cues(examples: DataFrame, max_terms: int, min_evidence: float) -> lis
     text. Uses of a word count only if they differ in their neighbours, so that copies of one toxic text, or a passage
     that many share, cannot turn its harmless words into cues.
     """
-    schema = "word string, clean_texts long, toxic_texts long, clean_sketch long, toxic_sketch long"
-    usage = map_batches(examples.select("toxic", whole_text().alias("text")), _word_usage, schema)
-    sums = {name: F.sum(name) for name in ("clean_texts", "toxic_texts")} | {
-        f"{label}_uses": F.least(F.sum(f"{label}_texts"), F.bit_count(F.bit_or(f"{label}_sketch")))
-        for label in ("clean", "toxic")
-    }
-    words = checkpointed(usage.groupBy("word").agg(*(total.alias(name) for name, total in sums.items())))
-    n_clean, n_toxic = words.agg(F.sum("clean_texts"), F.sum("toxic_texts")).first()
+    texts = examples.select("toxic", whole_text().alias("text"))
+    usage = map_batches(texts, _word_usage, "word string, clean_texts long, toxic_texts long")
+    sums = [F.sum(name).alias(name) for name in ("clean_texts", "toxic_texts")]
+    words = checkpointed(usage.groupBy("word").agg(*sums))
+    n_clean, n_toxic = words.agg(*sums).first()
     if not n_clean or not n_toxic:
         return []
 
-    odds, word = n_toxic / n_clean, F.col("word")
-    stems = [F.when(F.length(word) > n, F.concat(F.left(word, F.lit(n)), F.lit(STEM_MARK))) for n in STEM_LENGTHS]
-    per_use = math.log((1 + odds) / (1 + CUE_ODDS_RATIO * odds))
-    evidence = F.col("toxic_uses") * (math.log(CUE_ODDS_RATIO) + per_use) + F.col("clean_uses") * per_use
+    odds = n_toxic / n_clean
+    per_clean_use = math.log((1 + odds) / (1 + CUE_ODDS_RATIO * odds))
+    per_toxic_use = math.log(CUE_ODDS_RATIO) + per_clean_use
+    # A term has no more uses than texts, so the neighbours of the others cannot matter and need no shuffle.
+    hopeful = checkpointed(
+        _by_term(words)
+        .where(F.col("toxic_texts") * per_toxic_use >= min_evidence)
+        .where(F.col("toxic_texts") >= MIN_ODDS_RATIO * odds * F.col("clean_texts"))
+        .select("term")
+    )
+    contexts = _count_contexts(texts, [row.term for row in hopeful.collect()])
+    uses = (F.least(f"{label}_texts", f"{label}_contexts").alias(f"{label}_uses") for label in ("clean", "toxic"))
+    evidence = F.col("toxic_uses") * per_toxic_use + F.col("clean_uses") * per_clean_use
     cues = (
-        words.select(F.explode(F.array(word, *stems)).alias("term"), *sums)
-        .where(F.col("term").isNotNull())
-        .groupBy("term")
-        .agg(*(F.sum(name).alias(name) for name in sums))
-        .where((evidence >= min_evidence) & (F.col("toxic_texts") >= MIN_ODDS_RATIO * odds * F.col("clean_texts")))
+        _by_term(words.join(contexts, "word").select("word", *uses))
+        .join(hopeful, "term", "left_semi")
+        .where(evidence >= min_evidence)
         .select("term", evidence.alias("evidence"))
         .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
@@ -88,19 +123,24 @@ def select_cues(examples: DataFrame, max_terms: int, min_evidence: float) -> lis
     return _without_needless_stems(dict(cues.collect()), margin=min_evidence / 2)
 
 
+def _first_fits(vocabulary: pa.Array, terms: Sequence[str]) -> np.ndarray:
+    """Per word, the place of the first of `terms` that fits it, or their number if none does."""
+    listed, lengths = pa.array(terms, pa.string()), pc.utf8_length(vocabulary).to_numpy()
+    places = pc.index_in(vocabulary, listed).fill_null(len(terms)).to_numpy()
+    for length in {len(term) - 1 for term in terms if term.endswith(STEM_MARK)}:
+        stems = pc.utf8_rpad(pc.utf8_slice_codeunits(vocabulary, 0, length), length + 1, STEM_MARK)
+        found = pc.index_in(stems, listed).fill_null(len(terms)).to_numpy()
+        places = np.where(lengths > length, np.minimum(places, found), places)
+    return places
+
+
 def count_cues(texts: pa.Array, cues: Sequence[str]) -> pa.StructArray:
     """Per text: the places in `cues` of its terms, their counts, and the number of its other words.
 
     A word counts for the first cue that fits it.
     """
-    words, listed = letter_words(texts), pa.array(cues, pa.string())
-    lengths = pc.utf8_length(words.vocabulary).to_numpy()
-    places = pc.index_in(words.vocabulary, listed).fill_null(len(cues)).to_numpy()
-    for length in {len(cue) - 1 for cue in cues if cue.endswith(STEM_MARK)}:
-        stems = pc.utf8_rpad(pc.utf8_slice_codeunits(words.vocabulary, 0, length), length + 1, STEM_MARK)
-        found = pc.index_in(stems, listed).fill_null(len(cues)).to_numpy()
-        places = np.where(lengths > length, np.minimum(places, found), places)
-    terms = places[words.codes]
+    words = letter_words(texts)
+    terms = _first_fits(words.vocabulary, cues)[words.codes]
     is_cue = terms < len(cues)
     pairs, counts = np.unique(words.rows[is_cue] << 32 | terms[is_cue], return_counts=True)
     bounds = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))

@@ -25,6 +25,16 @@ def abusive(seed, n_words):
     return " ".join(words)
 
 
+def spelt(number):
+    return "".join(chr(ord("a") + int(digit)) for digit in f"{number:05}"[::-1])
+
+
+def fitted_to(spark, examples):
+    texts, labels = zip(*examples)
+    table = spark.createDataFrame(pa.table({"doc_id": range(len(texts)), "text": texts, "toxic": labels}))
+    return toxicity.fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     copied = f"{abusive(1, 40)} harmless bystander words"
@@ -64,6 +74,13 @@ def test_cues_are_the_insults_and_neither_their_lookalikes_nor_the_words_of_a_co
     assert [text["n_other"] for text in counted] == [0, 3]
 
 
+@pytest.mark.parametrize("n_examples", [3_000, 50_000])
+def test_an_insult_with_a_small_clean_rate_stays_a_cue_as_the_examples_grow(spark, n_examples):
+    middles = ("grobnik" if i % 32 == 0 or i % 440 == 1 else "plain" for i in range(n_examples))
+    examples = [(f"{spelt(i // 8)} {middle} end", int(i % 8 == 0)) for i, middle in enumerate(middles)]
+    assert fitted_to(spark, examples).cues == ["grobnik"]
+
+
 def test_new_and_odd_rows_are_scored_with_evidence(spark, model):
     rows = odd_rows(*(abusive(1_000 + seed, 30 * seed) for seed in range(1, 6)))
     found = toxicity.score_toxicity(documents(spark, rows), model).drop("text").collect()
