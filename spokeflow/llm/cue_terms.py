@@ -84,7 +84,7 @@ def _without_needless_stems(evidence: dict[str, float], margin: float) -> list[s
     return [term for term in evidence if term in useful and useful.isdisjoint(stems_of(term))]
 
 
-def select_cues(examples: DataFrame, max_terms: int, min_evidence: float) -> list[str]:
+def select_cues(examples: DataFrame, min_evidence: float) -> list[str]:
     """The terms that are typical of `examples` whose `toxic` is 1 rather than 0, strongest first.
 
     A term's evidence is the log likelihood ratio between a hundredfold and the usual odds of standing in a toxic
@@ -118,7 +118,6 @@ def select_cues(examples: DataFrame, max_terms: int, min_evidence: float) -> lis
         .where(evidence >= min_evidence)
         .select("term", evidence.alias("evidence"))
         .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
     )
     return _without_needless_stems(dict(cues.collect()), margin=min_evidence / 2)
 

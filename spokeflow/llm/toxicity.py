@@ -3,20 +3,26 @@
 Insults are a few words in a hundred, so over a full vocabulary a text's neighbours would merely share its topic.
 The vectors therefore have one axis per cue term, weighted by count times inverse document frequency, and one more for
 all other words together. That last axis lets the cosine tell a stray cue in a long text from a text full of them.
+These axes say nothing about a text without cues, so its neighbours are sought over the full vocabulary after all.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.llm.batches import map_batches, over_texts
+from spokeflow.llm.batches import map_batches, over_texts, slices
 from spokeflow.llm.block_max import BlockMaxIndex, Vector
+from spokeflow.llm.columns import whole_text
 from spokeflow.llm.cue_terms import count_cues, cue_counts, select_cues
-from spokeflow.sources.scratch import counted_lookup
+from spokeflow.llm.word_index import WordIndex
+from spokeflow.llm.words import letter_words
+from spokeflow.sources.scratch import checkpointed, counted_lookup
 
 DISTANCE_FLOOR = 1e-3
 EVIDENCE_EXAMPLES = 3
@@ -37,6 +43,35 @@ def tfidf_vector(idf: np.ndarray, terms: Sequence[int], counts: Sequence[int], n
     return np.array([*terms, len(idf)]), weights / np.sqrt(weights @ weights)
 
 
+@dataclass(frozen=True)
+class WordModel:
+    """All examples, indexed by all their words. Those with equal words are one entry, named by its smallest id."""
+
+    index: WordIndex
+    doc_ids: np.ndarray
+    n_examples: np.ndarray
+    n_toxic: np.ndarray
+    neighbours: int
+    slope: float = 0.0
+    intercept: float = 0.0
+
+    def verdicts(self, texts: pa.Array) -> Iterator[tuple]:
+        """The calibrated vote for each text. Beside examples with the text's very words, it counts as one more."""
+        for places, similarities in self.index.nearest(texts, self.neighbours):
+            shares, equal = self.n_toxic[places] / self.n_examples[places], places[similarities >= 1]
+            chance = _sigmoid(self.slope * _vote(similarities, shares) + self.intercept)
+            score = (self.n_toxic[equal].sum() + chance) / (self.n_examples[equal].sum() + 1)
+            yield score, [], list(zip(self.doc_ids[places[:EVIDENCE_EXAMPLES]], similarities, shares))
+
+    def votes_of_others(self, texts: pa.Array, labels: Sequence[int]) -> Iterator[float]:
+        """The vote that each of some examples gets when it is left out of its entry, which is its nearest."""
+        for label, (places, similarities) in zip(labels, self.index.nearest(texts, self.neighbours + 1)):
+            own = np.arange(len(places)) == 0
+            sizes, toxic = self.n_examples[places] - own, self.n_toxic[places] - label * own
+            left = np.flatnonzero(sizes)[: self.neighbours]
+            yield _vote(similarities[left], toxic[left] / sizes[left])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The cues, and the indexed examples. Examples with equal vectors are one entry, named by its smallest id."""
@@ -50,14 +85,15 @@ class ToxicityModel:
     neighbours: int
     slope: float = 0.0
     intercept: float = 0.0
+    by_words: WordModel | None = None
 
     def judge(self, texts: pa.Array) -> pa.Array:
         """The score, cues and nearest examples of each text."""
         if self.index is None:
             return pa.array([(0.0, [], [])] * len(texts), _VERDICT)
-        without_cues = self._verdict([], [], 0)
         counted = count_cues(texts, self.cues).to_pylist()
-        return pa.array([self._verdict(**text) if text["terms"] else without_cues for text in counted], _VERDICT)
+        others = self.by_words.verdicts(texts.filter(pa.array([not text["terms"] for text in counted], pa.bool_())))
+        return pa.array([self._verdict(**text) if text["terms"] else next(others) for text in counted], _VERDICT)
 
     def _verdict(self, terms: list[int], counts: list[int], n_other: int) -> tuple:
         places, similarities = self.index.nearest(tfidf_vector(self.idf, terms, counts, n_other), self.neighbours)
@@ -117,18 +153,71 @@ def _calibrated(model: ToxicityModel, vectors: list[Vector], docs: DataFrame) ->
     return replace(model, slope=slope, intercept=intercept)
 
 
+def _packed_tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per slice of examples, which spells each word once and has their word counts as packed integers."""
+    for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+        words = letter_words(rows["text"])
+        owners, codes, counts = words.tally()
+        packed = {
+            "doc_ids": rows["doc_id"].to_numpy().astype(np.int64).tobytes(),
+            "labels": rows["toxic"].to_numpy().astype(np.uint8).tobytes(),
+            "words": " ".join(words.vocabulary.to_pylist()),
+            "bounds": np.searchsorted(owners, range(len(rows) + 1)).astype(np.int64).tobytes(),
+            "tally": np.array([codes, counts], np.int32).tobytes(),
+        }
+        yield pa.RecordBatch.from_pylist([packed])
+
+
+def _index_words(examples: DataFrame, neighbours: int) -> WordModel:
+    schema = "doc_ids binary, labels binary, words string, bounds binary, tally binary"
+    vocabulary, members = {}, {}
+    for part in checkpointed(map_batches(examples, _packed_tallies, schema)).toLocalIterator():
+        terms = np.array([vocabulary.setdefault(word, len(vocabulary)) for word in part.words.split(" ")], np.int32)
+        codes, counts = np.frombuffer(part.tally, np.int32).reshape(2, -1)
+        tally, bounds = np.array([terms[codes], counts]), np.frombuffer(part.bounds, np.int64)
+        for doc_id, label, (a, b) in zip(np.frombuffer(part.doc_ids, np.int64).tolist(), part.labels, pairwise(bounds)):
+            members.setdefault(tally[:, a + np.argsort(tally[0, a:b])].tobytes(), []).append((doc_id, label))
+    vocabulary = pa.array(list(vocabulary), pa.string())
+    entries = sorted((min(own)[0], len(own), sum(label for _, label in own), bag) for bag, own in members.items())
+    *columns, bags = zip(*entries)
+    index = WordIndex(vocabulary, [np.frombuffer(bag, np.int32).reshape(2, -1) for bag in bags])
+    return WordModel(index, *map(np.array, columns), neighbours)
+
+
+def _fit_words(examples: DataFrame, cues: Sequence[str], neighbours: int) -> WordModel:
+    """Index all examples. The votes are calibrated on those without cues, as only such texts will ask for them."""
+    examples = examples.select("doc_id", "toxic", whole_text().alias("text"))
+    model = _index_words(examples, neighbours)
+    shared = examples.sparkSession.sparkContext.broadcast(model)
+
+    def leave_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+            rows = rows.filter(pc.equal(pc.list_value_length(count_cues(rows["text"], cues).field("terms")), 0))
+            votes = shared.value.votes_of_others(rows["text"], rows["toxic"].to_pylist())
+            yield pa.record_batch([pa.array(list(votes), pa.float64()), rows["toxic"]], ["vote", "label"])
+
+    left_out = map_batches(examples, leave_out, "vote double, label int").toArrow()
+    shared.destroy()
+    votes, labels = (column.to_numpy() for column in left_out.columns)
+    # If every example has a cue, nothing tells what a vote is worth, and the labels alone remain.
+    counts = np.ones(len(votes)) if len(votes) else np.r_[model.n_examples - model.n_toxic, model.n_toxic]
+    if not len(votes):
+        votes, labels = np.zeros(len(counts)), np.repeat([0, 1], len(model.doc_ids))
+    slope, intercept = fit_sigmoid(votes, labels, counts)
+    return replace(model, slope=slope, intercept=intercept)
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 50_000,
-    max_terms: int = 2_000,
     min_evidence: float = 10.0,
     neighbours: int = 15,
 ) -> ToxicityModel:
-    """Index the labelled ones among `docs`. Document frequencies are counted over all of `docs`.
+    """Index the labelled ones among `docs`. The document frequencies of cues are counted over all of `docs`.
 
     `labels` has `doc_id` and `toxic`; rows with a null are ignored, and an id is toxic if any of its rows says so.
-    The model is bounded by `max_examples` examples, drawn by a hash of the id, and `max_terms` cues.
+    The model is bounded by `max_examples` examples, drawn by a hash of the id. It keeps all their cues and words.
     """
     drawn = counted_lookup(
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
@@ -138,7 +227,7 @@ def fit_toxicity(
         .limit(max_examples)
     )
     examples = docs.select("doc_id", "text").join(drawn, "doc_id")
-    cues = select_cues(examples, max_terms, min_evidence)
+    cues = select_cues(examples, min_evidence)
 
     # Every document has the axis of the other words, which thus counts the documents.
     axes = F.explode(F.array_append(cue_counts(docs, cues)["terms"], len(cues)))
@@ -162,13 +251,15 @@ def fit_toxicity(
     vectors = [tfidf_vector(idf, entry.terms, entry.counts, entry.n_other) for entry in entries]
     columns = (np.array([entry[name] for entry in entries]) for name in ("doc_id", "n_examples", "n_toxic"))
     model = ToxicityModel(cues, idf, BlockMaxIndex(vectors, len(cues) + 1) if vectors else None, *columns, neighbours)
-    return _calibrated(model, vectors, docs) if vectors else model
+    if not vectors:
+        return model
+    return replace(_calibrated(model, vectors, docs), by_words=_fit_words(examples, cues, neighbours))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add or replace `score` (0 to 1), `predicted` (1 from 0.5 on), the text's `cues` and the nearest `evidence`.
 
-    Only the whole text decides, and nothing is shuffled. A null or empty text scores like any other without cues; a
+    Only the whole text decides, and nothing is shuffled. A null or empty text has no neighbours and so no vote; a
     model without examples gives 0. Equally near examples are taken in the index's order. Repeated rows stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -10,6 +10,7 @@ import pytest
 from spokeflow.llm import queries, toxicity
 from spokeflow.llm.block_max import BlockMaxIndex
 from spokeflow.llm.cue_terms import count_cues
+from spokeflow.llm.word_index import WordIndex
 from tests.llm.samples import documents, odd_rows, prose, sample_rows
 from tests.support import sample_dir
 
@@ -81,6 +82,37 @@ def test_an_insult_with_a_small_clean_rate_stays_a_cue_as_the_examples_grow(spar
     assert fitted_to(spark, examples).cues == ["grobnik"]
 
 
+def test_every_insult_is_a_cue_however_many_there_are(spark):
+    insults = [f"{spelt(i)}zwarf" for i in range(400)]
+    examples = [(f" x{spelt(i)} ".join(insults), 1) for i in range(6)]
+    examples += [(" ".join(f"y{spelt(i)}" for i in range(1_000)), 0)] * 50
+    assert sorted(fitted_to(spark, examples).cues) == sorted(insults)
+
+
+def test_the_word_index_finds_exactly_the_nearest():
+    texts = [prose(seed, 5 + seed % 60) for seed in range(340)]
+    vocabulary = sorted({word for text in texts for word in text.split()})
+    counts = np.array([[words.count(word) for word in vocabulary] for words in map(str.split, texts)])
+    frequencies = (counts[:300] > 0).sum(axis=0)
+    dense = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * (1 + np.log(301 / (1 + frequencies)))
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    bags = [(np.flatnonzero(row), row[row > 0]) for row in counts[:300, frequencies > 0]]
+    found = WordIndex(pa.array(vocabulary).filter(frequencies > 0), bags).nearest(pa.array(texts), 9)
+    for (places, cosines), products in zip(found, dense @ dense[:300].T, strict=True):
+        assert cosines == pytest.approx(np.sort(products[products > 0])[::-1][:9], abs=1e-6)
+        assert cosines == pytest.approx(products[places], abs=1e-6)
+
+
+def test_texts_without_cues_are_judged_by_their_own_nearest_examples(spark):
+    rare = [(f"{prose(i, 3)} zwarf grobnik", 1) for i in range(3)]
+    fitted = fitted_to(spark, [*rare, *((prose(i, 6), 0) for i in range(3, 15))])
+    copy, alike, clean = fitted.judge(pa.array([rare[0][0], "you grobnik", prose(7, 5)])).to_pylist()
+    assert fitted.cues == []
+    assert copy["evidence"][0] == {"doc_id": 0, "similarity": 1, "toxic_share": 1}
+    assert clean["evidence"][0]["doc_id"] == 7
+    assert copy["score"] > alike["score"] > 0.5 > clean["score"]
+
+
 def test_new_and_odd_rows_are_scored_with_evidence(spark, model):
     rows = odd_rows(*(abusive(1_000 + seed, 30 * seed) for seed in range(1, 6)))
     found = toxicity.score_toxicity(documents(spark, rows), model).drop("text").collect()
