@@ -55,16 +55,24 @@ SEED_FORMS = (
 )
 _ACCESS_KEY = r"A[KS]IA[0-9A-Z]{16}|gh[pousr]_\w{30,}|sk-[\w-]{20,}|xox[abprs]-[\w-]{10,}|AIza[\w-]{35}"
 _GROUPED_PHONE = r"(?:\+\d{1,3} )?\(\d{3}\) ?\d{3}[ -]\d{4}(?!\d)"
+_SECRET_NAME = r"(?<!\p{L})(?i:password|passwd|secret|token|(?:api|access).?key|ssn|passport|iban)\W{0,3}[:=]"
+DECLARATION = rf"{_SECRET_NAME}\W{{0,3}}$"
+# A declared token runs up to a space or quote, less the punctuation around it. The first lookbehind only saves time.
+_DECLARED_TOKEN = (
+    rf"(?<=[:=]\W{{0,3}})(?<={_SECRET_NAME}\W{{0,3}})"
+    r"""(?![:=<>(\[{,;])[^\s"'`]*[^\s"'`.,;:>)\]}]"""
+)
 # Any other token of six or more characters with a digit or an @ might identify someone, but not a date or a decimal.
+# A declared token is a candidate whatever it looks like.
 CANDIDATE_FORM = _Form(
     "identifier",
     "",
+    rf"(?<!\w)(?!{_GROUPED_PHONE}){_DECLARED_TOKEN}|"
     rf"(?<![\p{{L}}\w.@/+-])(?:{_GROUPED_PHONE}|(?=[A-Za-z_./+-]*+[0-9@]|{_ACCESS_KEY})[\w.@/+-]{{5,}}[A-Za-z0-9])",
     lambda value: ~value.rlike(r"^(?:\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4}|[12]\d{3}-[12]\d{3}|[+-]?\d+\.\d+)$"),
 )
 FORMS = (*SEED_FORMS, CANDIDATE_FORM)
 SEED_KINDS = tuple(form.kind for form in SEED_FORMS)
-DECLARATION = r"(?i)(?<!\p{L})(?:password|passwd|secret|token|(?:api|access).?key|ssn|passport|iban)\W{0,3}[:=]\W{0,3}$"
 SLOT = "_"
 NUMBERS_PER_SPAN = 8
 
@@ -80,28 +88,34 @@ def _found(forms: tuple[_Form, ...]) -> Column:
     """The accepted matches in `text`, by start and then by form. Null for the many texts that can have none."""
 
     def of_form(text: Column, rank: int, form: _Form) -> Column:
-        def ranked(match: Column) -> Column:
+        def ranked(match: Column, previous: Column) -> Column:
             fields = (match[name].alias(name) for name in ("end", "value", "before", "after"))
             kind = F.lit(form.kind).alias("kind")
-            return F.struct(match["start"].alias("start"), F.lit(rank).alias("rank"), kind, *fields)
+            # The declaration may begin in the previous match, as in `s3_secret: ...`.
+            lead = F.concat_ws("", previous["value"], match["before"])
+            declared = (lead.rlike(DECLARATION) if form is CANDIDATE_FORM else F.lit(False)).alias("declared")
+            return F.struct(match["start"].alias("start"), F.lit(rank).alias("rank"), kind, *fields, declared)
+
+        def accepted(found: Column) -> Column:
+            mentions = F.transform(found, lambda match, place: ranked(match, F.get(found, place - 1)))
+            return F.filter(mentions, lambda mention: mention["declared"] | form.accepts(mention["value"]))
 
-        searched = F.when(text.contains(form.marker), text).otherwise("")
-        return F.transform(F.filter(matches(searched, form.pattern), lambda m: form.accepts(m["value"])), ranked)
+        return let(matches(F.when(text.contains(form.marker), text).otherwise(""), form.pattern), accepted)
 
     def of_all(text: Column) -> Column:
         return F.sort_array(F.concat(*(of_form(text, rank, form) for rank, form in enumerate(forms))))
 
-    telltale = f"[0-9@]|{_ACCESS_KEY}" if CANDIDATE_FORM in forms else "[0-9@]"
+    telltale = f"[0-9@]|{_ACCESS_KEY}|[:=](?<={_SECRET_NAME})" if CANDIDATE_FORM in forms else "[0-9@]"
     return F.when(F.col("text").rlike(telltale), let(whole_text(), of_all))
 
 
-def _is_evident(candidate: Column, before: Column) -> Column:
+def _is_evident(candidate: Column, declared: Column) -> Column:
     """Whether a candidate is a seed too: it is declared, as in `password: ...`, or has a well-known form.
 
     Cards and phone numbers are candidates where another number follows them so closely that it spoils their match.
     """
     known_form = candidate.rlike(f"^(?:{_ACCESS_KEY}|{_GROUPED_PHONE})$") | _is_address(candidate)
-    return before.rlike(DECLARATION) | known_form | (candidate.rlike("^[0-9-]+$") & _is_card(candidate))
+    return declared | known_form | (candidate.rlike("^[0-9-]+$") & _is_card(candidate))
 
 
 def _patterns(before: Column, after: Column) -> Column:
@@ -121,13 +135,17 @@ def _patterns(before: Column, after: Column) -> Column:
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """One row per seed, and per candidate that overlaps none. Values are kept only as the hash `instance`."""
+    """One row per seed, and per candidate that overlaps none. Values are kept only as the hash `instance`.
+
+    A declared candidate gives way only to a seed that covers it, so that no part of a secret is left behind.
+    """
 
     def apart(found: Column, reaches: Column) -> Column:
         def stays(mention: Column, place: Column) -> Column:
             next_start = F.coalesce(F.get(found, place + 1)["start"], mention["end"])
             alone = (reaches[place] <= mention["start"]) & (next_start >= mention["end"])
-            return (mention["kind"] != CANDIDATE_FORM.kind) | alone
+            uncovered = mention["declared"] & (reaches[place] < mention["end"])
+            return (mention["kind"] != CANDIDATE_FORM.kind) | alone | uncovered
 
         return F.filter(found, stays)
 
@@ -143,7 +161,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         .select(
             *("digest", "start", "end", "kind"),
             F.xxhash64("value").alias("instance"),
-            (~is_candidate | _is_evident(F.col("value"), F.col("before"))).alias("is_seed"),
+            (~is_candidate | _is_evident(F.col("value"), F.col("declared"))).alias("is_seed"),
             _patterns(F.col("before"), F.col("after")).alias("patterns"),
         )
     )
@@ -154,23 +172,20 @@ def bootstrap(
     known: DataFrame | None = None,
     min_support: int = 5,
     min_confidence: float = 0.6,
-    hops: int = 3,
 ) -> Bootstrap:
-    """Score patterns and instances in turn, until no instance is added or belief has spread `hops` times.
+    """Score patterns and instances in turn, until no instance is added.
 
     `known` may list more seeds in a column `value`. A pattern's support is the number of different believed instances
     in it, so copies of a text add nothing. Its confidence is their summed belief over one more than the number of all
-    its instances. Belief fades with every hop; `hops` guards against drifting away from the seeds nevertheless.
+    its instances. Belief fades with every hop, so `min_confidence` keeps it from drifting away from the seeds.
     """
-    if hops < 1:
-        raise ValueError("Belief must spread at least once")
     edges = checkpointed(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
     seeds = mentions.where("is_seed").select("instance")
     if known is not None:
         seeds = seeds.union(known.select(F.xxhash64(F.col("value").cast("string"))))
     instances = checkpointed(seeds.distinct().withColumn("confidence", F.lit(1.0)))
     n_believed = instances.count()
-    for _ in range(hops):
+    while True:
         share = F.round(F.sum("confidence") / (F.count("*") + 1), 9)
         patterns = (
             edges.join(instances, "instance", "left")
@@ -182,14 +197,14 @@ def bootstrap(
         instances = instances.union(reached).groupBy("instance").agg(F.max("confidence").alias("confidence"))
         instances, n_before = checkpointed(instances), n_believed
         if (n_believed := instances.count()) == n_before:
-            break
-    return Bootstrap(patterns, instances)
+            return Bootstrap(patterns, instances)
 
 
 def find_personal_data(docs: DataFrame, learn: Callable[[DataFrame], Bootstrap] = bootstrap) -> DataFrame:
     """Add or replace `spans`: `kind`, `start` and `end` in code points, by start and then in the order of `FORMS`.
 
-    All seeds are among them, even where they overlap. A believed candidate is an `identifier` wherever it occurs.
+    All seeds are among them, even where they overlap. A believed candidate is an `identifier` wherever it occurs,
+    but a token that only its declaration makes a candidate, such as a plain word, is one only where it is declared.
     A null or empty text has no spans, and a long one is searched whole. Ids play no part, so null ids and repeated
     rows get the spans of their text. `learn` is `bootstrap`, possibly with other settings. Texts are shuffled only if
     the identifiers are too many to broadcast.

@@ -82,6 +82,30 @@ def test_an_access_key_is_redacted_in_a_text_without_any_digit(spark):
     assert dict(found) == {1: "Sign in with [IDENTIFIER] today", 2: "A task-force toured ASIA"}
 
 
+def test_a_declared_secret_is_redacted_whatever_it_is_made_of(spark):
+    cases = {
+        "password: correcthorsebattery": "password: [IDENTIFIER]",
+        "Use PASSWD=abc, then leave.": "Use PASSWD=[IDENTIFIER], then leave.",
+        '{"api_key": "größe!x","user":"kim"}': '{"api_key": "[IDENTIFIER]","user":"kim"}',
+        "s3_secret = opensesame and token: 3.14159": "s3_secret = [IDENTIFIER] and token: [IDENTIFIER]",
+        "token=abc&to=kim@example.org sent": "token=[IDENTIFIER] sent",
+        "secret: kim@example.org.": "secret: [EMAIL].",
+        "secret: (555) 555-0100 rings": "secret: [IDENTIFIER] rings",
+        "The secretary: nobody knows the password": "The secretary: nobody knows the password",
+    }
+    found = pii.redact(pii.find_personal_data(documents(spark, list(enumerate(cases))))).select("doc_id", "text")
+    assert dict(found.collect()) == dict(enumerate(cases.values()))
+
+
+def test_belief_spreads_for_as_many_hops_as_it_stays_strong(spark):
+    def patterns(hop, member):
+        return [f"{hop} {member // 2}", *(f"{hop + 1} {pair}" for pair in range(20))]
+
+    rows = [(40 * hop + member, hop == 0, patterns(hop, member)) for hop in range(6) for member in range(40)]
+    mentions = spark.createDataFrame(rows, "instance long, is_seed boolean, patterns array<string>")
+    assert pii.bootstrap(mentions).instances.count() == len(rows)
+
+
 def test_the_sample_equals_brute_force_without_python(spark):
     result = queries.personal_data(spark, sample_dir("sf0.01"))
     assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)
