@@ -4,7 +4,8 @@ A word that any language knows costs its negative log frequency in each of them.
 its longest n-grams that some language knows. The language in which a text's words cost least wins.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -15,14 +16,20 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.llm.batches import over_texts, ranges
-from spokeflow.llm.words import count_words, letter_words
+from spokeflow.functions.joins import as_lookup
+from spokeflow.llm.batches import map_batches, over_texts, ranges, slices
+from spokeflow.llm.columns import digest, whole_text
+from spokeflow.llm.words import Words, count_words, letter_words
 from spokeflow.sources.scratch import checkpointed, counted_lookup
 
 UNDETERMINED = "und"
 WHOLE_WORD = 0
-LONGEST_KNOWN_WORD = 48
+LONGEST_COMMON_WORD = 48
 UNKNOWN_RARITY = 10
+# With this lead in evidence over every other language, the score is 1 to the last bit.
+CERTAIN_LEAD = 50
+VERDICT_TYPE = "lang_pred string, score double"
+NUMBERS_PER_VERDICT = 4
 
 
 @dataclass
@@ -52,22 +59,31 @@ class FeatureTable:
 
 @dataclass
 class LanguageModel:
-    """The languages in sorted order, their words, and their n-grams by length."""
+    """The languages in sorted order, their common words, and all their n-grams by length.
+
+    All other words stay in the table `rare_words` (word, language, gain), where none gains over `max_rare_gain`.
+    """
 
     languages: list[str]
     words: FeatureTable
     ngrams: dict[int, FeatureTable]
+    rare_words: DataFrame | None = None
+    max_rare_gain: float = 0.0
 
     @cached_property
     def _word_index(self) -> pd.Index:
         return pd.Index(self.words.features)
 
-    def word_gains(self, words: np.ndarray) -> np.ndarray:
-        """The gain of each word (columns) in each language (rows)."""
+    def word_gains(self, words: np.ndarray, rare: FeatureTable | None = None) -> np.ndarray:
+        """The gain of each word (columns) in each language (rows). `rare` has the rare ones among them."""
         gains = np.zeros((len(self.languages), len(words)))
         places = self._word_index.get_indexer(words)
         self.words.add_gains(gains, np.flatnonzero(places >= 0), places[places >= 0])
         unseen = np.flatnonzero(places < 0)
+        if rare is not None:
+            places = pd.Index(rare.features).get_indexer(words[unseen])
+            rare.add_gains(gains, unseen[places >= 0], places[places >= 0])
+            unseen = unseen[places < 0]
         for length, table in sorted(self.ngrams.items(), reverse=True):
             padded = [f" {word} " for word in words[unseen]]
             sizes = np.fromiter(map(len, padded), np.int64, len(padded))
@@ -85,19 +101,42 @@ class LanguageModel:
             unseen = unseen[n_known == 0]
         return gains
 
-    def predict(self, texts: pa.Array) -> pa.Array:
-        """The best language of each text and the confidence in it."""
-        words = letter_words(texts)
+    def _evidence(self, words: Words, gains: np.ndarray) -> np.ndarray:
+        # Words of one text are not independent, so evidence is taken to grow with the root of their number.
+        totals = np.array([words.total(row) for row in gains]).reshape(len(gains), words.n_texts)
+        return totals / np.sqrt(np.maximum(np.diff(words.bounds), 1))
+
+    def _verdicts(self, words: Words, evidence: np.ndarray) -> list:
         n_words = np.diff(words.bounds)
-        best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        best, score = np.full(words.n_texts, len(self.languages)), np.zeros(words.n_texts)
         if self.languages:
-            gains = self.word_gains(words.vocabulary.to_numpy(zero_copy_only=False))
-            # Words of one text are not independent, so evidence is taken to grow with the root of their number.
-            evidence = np.array([words.total(row) for row in gains]) / np.sqrt(np.maximum(n_words, 1))
             best = np.where(n_words > 0, evidence.argmax(axis=0), best)
             score = np.where(n_words > 0, 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0), score)
-        names = pa.array([*self.languages, UNDETERMINED])
-        return pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "score"])
+        return [pa.array([*self.languages, UNDETERMINED]).take(best), score]
+
+    def predict(self, texts: pa.Array, rare: FeatureTable | None = None) -> pa.Array:
+        """The best language of each text and the confidence in it. `rare` has the rare words of these texts."""
+        words = letter_words(texts)
+        evidence = self._evidence(words, self.word_gains(words.vocabulary.to_numpy(zero_copy_only=False), rare))
+        return pa.StructArray.from_arrays(self._verdicts(words, evidence), ["lang_pred", "score"])
+
+    def screen(self, texts: pa.Array) -> pa.Array:
+        """`predict` without rare words. A text whose language or score they could change lists the words `wanted`."""
+        words = letter_words(texts)
+        spellings = words.vocabulary.to_numpy(zero_copy_only=False)
+        common = self._word_index.get_indexer(spellings) >= 0
+        gains = np.zeros((len(self.languages), len(spellings)))
+        gains[:, common] = self.word_gains(spellings[common])
+        evidence = self._evidence(words, gains)
+
+        # Whether as a rare word or by its n-grams, any other word gains from 0 to `most` in each language.
+        most = max([self.max_rare_gain, *(table.gains.max() for table in self.ngrams.values())])
+        ceilings = evidence + self._evidence(words, most * ~common[None])
+        in_doubt = (ceilings > evidence.max(axis=0) - CERTAIN_LEAD).sum(axis=0) > 1
+        needed = in_doubt[words.rows] & ~common[words.codes]
+        rows, codes, _ = replace(words, rows=words.rows[needed], codes=words.codes[needed]).tally()
+        wanted = pa.ListArray.from_arrays(np.searchsorted(rows, range(len(texts) + 1)), words.vocabulary.take(codes))
+        return pa.StructArray.from_arrays([*self._verdicts(words, evidence), wanted], ["lang_pred", "score", "wanted"])
 
 
 def _ngrams(word: Column, max_length: int) -> Column:
@@ -112,9 +151,9 @@ def fit_languages(
 ) -> LanguageModel:
     """Count the words and n-grams of all texts whose `lang` is not null; repeated rows count each time.
 
-    A language knows a feature that makes up at least `min_frequency` of its features of that kind. The model holds
-    the `max_entries` most frequent of these pairs at most, which bounds what is broadcast; rarer or very long words
-    are scored by their n-grams. An unknown feature counts as ten times rarer than the rarest known of its kind.
+    A language knows every feature it has seen. `min_frequency` and `max_entries` change no result: they choose the
+    common words, which are broadcast with the n-grams, while the others are joined. An unknown feature counts as ten
+    times rarer than the rarest known of its kind.
     """
     words = checkpointed(count_words(docs.where(F.col("lang").isNotNull()), "lang"))
     ngrams = (
@@ -125,33 +164,89 @@ def fit_languages(
     )
     counts = checkpointed(ngrams).union(words.select("lang", F.lit(WHOLE_WORD), "word", "n"))
     totals = counts.groupBy("lang", "kind").agg(F.sum("n").alias("total"))
-    entries = (
-        counts.join(counted_lookup(totals), ["lang", "kind"])
-        .select("lang", "kind", "feature", (F.col("n") / F.col("total")).alias("frequency"))
-        .where((F.col("frequency") >= min_frequency) & (F.length("feature") <= LONGEST_KNOWN_WORD))
-        .orderBy(F.desc("frequency"), "kind", "feature", "lang")
+    frequencies = counts.join(counted_lookup(totals), ["lang", "kind"]).select(
+        "lang", "kind", "feature", (F.col("n") / F.col("total")).alias("frequency")
+    )
+    lowest = frequencies.groupBy("lang", "kind").agg(F.min("frequency").alias("frequency")).collect()
+    languages = sorted({row.lang for row in lowest})
+    rarest = {row.kind: row.frequency for row in sorted(lowest, key=lambda row: -row.frequency)}
+    floors = F.lit([rarest.get(kind, 1.0) for kind in range(max_ngram + 1)])
+    entries = frequencies.withColumns(
+        {
+            "language": F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1,
+            "gain": F.log(UNKNOWN_RARITY * F.col("frequency") / floors[F.col("kind")]),
+        }
+    )
+
+    of_words = entries.where(F.col("kind") == WHOLE_WORD)
+    common = counted_lookup(
+        of_words.where((F.col("frequency") >= min_frequency) & (F.length("feature") <= LONGEST_COMMON_WORD))
+        .orderBy(F.desc("frequency"), "feature")
         .limit(max_entries)
+        .select("feature")
+    )
+    held = (
+        of_words.join(common, "feature", "left_semi")
+        .unionByName(entries.where(F.col("kind") != WHOLE_WORD))
+        .select("kind", "feature", "language", "gain")
         .toArrow()
     )
-    languages = sorted(entries["lang"].unique().to_pylist())
+    rare = of_words.join(common, "feature", "left_anti").select(F.col("feature").alias("word"), "language", "gain")
+    (max_rare_gain,) = rare.agg(F.max("gain")).first()
 
     def table_of(kind: int) -> FeatureTable:
-        own = entries.filter(pc.field("kind") == kind)
+        own = held.filter(pc.field("kind") == kind)
         features = own["feature"].to_numpy().astype(object if kind == WHOLE_WORD else f"<U{kind}")
-        owners = pc.index_in(own["lang"], pa.array(languages, pa.string())).to_numpy()
-        frequencies = own["frequency"].to_numpy()
-        return FeatureTable.of(features, owners, np.log(UNKNOWN_RARITY * frequencies / frequencies.min(initial=1)))
+        return FeatureTable.of(features, own["language"].to_numpy(), own["gain"].to_numpy())
+
+    model = LanguageModel(languages, table_of(WHOLE_WORD), {n: table_of(n) for n in rarest.keys() - {WHOLE_WORD}})
+    return model if max_rare_gain is None else replace(model, rare_words=rare, max_rare_gain=max_rare_gain)
+
 
-    lengths = set(entries["kind"].unique().to_pylist()) - {WHOLE_WORD}
-    return LanguageModel(languages, table_of(WHOLE_WORD), {length: table_of(length) for length in lengths})
+def _rare_table(entries: pa.Array) -> FeatureTable:
+    """The union of lists of (word, language, gain)."""
+    names = ["word", "language", "gain"]
+    distinct = pa.table(entries.flatten().flatten(), names).group_by(names, use_threads=False).aggregate([])
+    return FeatureTable.of(*(distinct[name].to_numpy() for name in names))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add or replace `lang_pred` and `score` (0 to 1), from the whole text alone and without a shuffle.
+    """Add or replace `lang_pred` and `score` (0 to 1), from the whole text alone.
 
     A text that is null or has no letter is `und` with score 0, as is every text if the model learnt nothing. Ties,
     as for a script that no language knows, go to the first language in sorted order. Repeated rows stay.
+    Only the texts whose result a rare word could change are shuffled to meet those words.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    found = over_texts(docs, lambda texts: shared.value.predict(texts), "lang_pred string, score double")
-    return docs.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model, rare_words=None))
+    if model.rare_words is None:
+        found = over_texts(docs, lambda texts: shared.value.predict(texts), VERDICT_TYPE)
+        return docs.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})
+
+    def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+            found = shared.value.predict(rows["text"], _rare_table(rows["entries"]))
+            yield pa.record_batch([*rows["digest"].flatten(), *found.flatten()], ["high", "low", "lang_pred", "score"])
+
+    first = over_texts(docs, lambda texts: shared.value.screen(texts), f"{VERDICT_TYPE}, wanted array<string>")
+    in_doubt = F.size("wanted") > 0
+    screened = checkpointed(
+        docs.select(digest(whole_text()).alias("digest"), whole_text().alias("text"), first.alias("first"))
+        .select("digest", "text", "first.*")
+        .withColumn("text", F.when(in_doubt, F.col("text")))
+    )
+    doubtful = screened.where(in_doubt).dropDuplicates(["digest"])
+    entries = (
+        doubtful.select("digest", F.explode("wanted").alias("word"))
+        .join(model.rare_words.hint("rebalance"), "word")
+        .groupBy("digest")
+        .agg(F.collect_list(F.struct("word", "language", "gain")).alias("entries"))
+    )
+    supplied = doubtful.select("digest", "text").join(entries, "digest", "left")
+    verdicts = checkpointed(
+        map_batches(supplied, settle, f"high long, low long, {VERDICT_TYPE}")
+        .union(screened.where(~in_doubt).select("digest.*", "lang_pred", "score").distinct())
+        .select(F.struct(F.struct("high", "low").alias("digest"), "lang_pred", "score").alias("score"))
+    )
+    lookup, found = as_lookup(verdicts, verdicts.count() * NUMBERS_PER_VERDICT), F.col("score")
+    joined = docs.drop("score").join(lookup, digest(whole_text()) == found["digest"], "left")
+    return joined.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})

@@ -61,6 +61,18 @@ def test_odd_rows_and_an_empty_model(spark, model):
     assert language.identify_languages(documents(spark, []), empty).collect() == []
 
 
+@pytest.mark.parametrize("bound", [{"min_frequency": 0.02}, {"max_entries": 5}])
+def test_words_that_are_not_broadcast_count_all_the_same(spark, model, bound):
+    words = sorted({word for _, text, _ in TRAINING for word in text.split()})
+    rows = odd_rows(*words, *(text for _, text, _ in TRAINING), *(f"{word} " * 900 + "baba" for word in ("ki", "ño")))
+    bounded = language.fit_languages(documents(spark, TRAINING), **bound)
+    found = language.identify_languages(documents(spark, rows), bounded).select("text", "lang_pred", "score").collect()
+    expected = model.predict(pa.array([row.text or "" for row in found])).to_pylist()
+    assert len(found) == len(rows)
+    assert [row.lang_pred for row in found] == [row["lang_pred"] for row in expected]
+    assert [row.score for row in found] == pytest.approx([row["score"] for row in expected], abs=1e-12)
+
+
 def test_held_out_sample_documents_are_recognised(spark):
     truth = {row["doc_id"]: row["lang"] for row in sample_rows("documents")}
     found = queries.language_id(spark, sample_dir("sf0.01")).collect()
