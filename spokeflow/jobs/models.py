@@ -10,6 +10,7 @@ from spokeflow.operators import staging, star
 from spokeflow.sources.editions import Edition
 from spokeflow.sources.scratch import checkpointed
 from spokeflow.sources.warehouse import CORE, Warehouse
+from spokeflow.sources.writers import periods_side_by_side
 
 VIEW, TABLE = "view", "table"
 MODEL_KINDS = {
@@ -43,7 +44,7 @@ def publish_staging(raw_trips: DataFrame, raw_stations: DataFrame) -> tuple[Data
 def build_star_schema(warehouse: Warehouse, raw_trips: DataFrame, raw_stations: DataFrame, delivery: int = 0) -> None:
     """Publish all five models under their names. The three tables are replaced together, as those of `delivery`."""
     trips, stations = publish_staging(raw_trips, raw_stations)
-    with warehouse.new_edition(CORE) as draft:
+    with warehouse.new_edition(CORE) as draft, periods_side_by_side(warehouse.spark):
         run_together(
             warehouse.spark,
             [

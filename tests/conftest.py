@@ -40,3 +40,19 @@ def inputs(tmp_path_factory):
         return write_inputs(tmp_path_factory.mktemp("inputs"), content)
 
     return write
+
+
+@pytest.fixture
+def plain_session(spark):
+    """A session in which, as by default, a task writes one file at a time."""
+    session = spark.newSession()
+    session.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    return session
+
+
+@pytest.fixture
+def sorts_before_writing(plain_session):
+    """Tells whether that session would now sort rows in order to write them by partition."""
+    plain_session.sql("CREATE TABLE by_year (id long, year long) USING parquet PARTITIONED BY (year)")
+    yield lambda: "Sort [" in plain_session.sql("EXPLAIN INSERT INTO by_year SELECT id, id % 3 FROM range(9)").head()[0]
+    plain_session.sql("DROP TABLE by_year")
