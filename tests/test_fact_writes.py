@@ -9,6 +9,7 @@ from tests.support import trip
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 STORING_QUERIES = [
     "answer_dashboard_questions",
+    "build_analytics_layer",
 ]
 
 
