@@ -10,6 +10,7 @@ OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 STORING_QUERIES = [
     "answer_dashboard_questions",
     "build_analytics_layer",
+    "build_star_schema",
 ]
 
 
