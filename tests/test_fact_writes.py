@@ -11,6 +11,7 @@ STORING_QUERIES = [
     "answer_dashboard_questions",
     "build_analytics_layer",
     "build_star_schema",
+    "model_constraints",
 ]
 
 
