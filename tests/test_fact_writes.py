@@ -12,6 +12,7 @@ STORING_QUERIES = [
     "build_analytics_layer",
     "build_star_schema",
     "model_constraints",
+    "ordered_analytics_tables",
 ]
 
 
