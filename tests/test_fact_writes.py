@@ -13,6 +13,7 @@ STORING_QUERIES = [
     "build_star_schema",
     "model_constraints",
     "ordered_analytics_tables",
+    "reconcile_analytics",
 ]
 
 
