@@ -14,6 +14,7 @@ STORING_QUERIES = [
     "model_constraints",
     "ordered_analytics_tables",
     "reconcile_analytics",
+    "refresh_dashboard_data",
 ]
 
 
