@@ -6,7 +6,8 @@ Without `interval`, such as "1 minute", a job works off the files that are there
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from spokeflow.operators.updates import latest_versions, unassignable_updates
 from spokeflow.sources.editions import Edition
 from spokeflow.sources.inputs import STATIONS, TRIP_COLUMNS, TRIPS, UPDATES, read_source, stream_source
 from spokeflow.sources.warehouse import LIVE, Warehouse
+from spokeflow.sources.writers import periods_side_by_side
 from spokeflow.streaming import aggregates
 
 BATCHES_PER_COMPACTION = 32
@@ -28,10 +30,11 @@ FACT_PARTITION = "start_year"
 
 @dataclass(frozen=True)
 class LiveTable:
-    """The running query of a job, and a way to `read` its table as it now stands."""
+    """The running query of a job, and a way to `read` its table as it now stands. Its `settings` end with it."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    settings: ExitStack = field(default_factory=ExitStack)
 
     def wait(self) -> DataFrame:
         """Wait until the job ends, and return the table. If the job fails, its error is raised."""
@@ -43,7 +46,8 @@ class LiveTable:
 
     def stop(self) -> None:
         """Stop the job. It can be resumed later."""
-        self.query.stop()
+        with self.settings:
+            self.query.stop()
 
 
 def _start(writer: DataStreamWriter, warehouse: Warehouse, table: str, interval: str | None) -> StreamingQuery:
@@ -100,10 +104,14 @@ def fact_trips(warehouse: Warehouse, source: str, interval: str | None = None) -
     fact = fact.withColumn(FACT_PARTITION, F.year("trip_start"))
     path = f"{warehouse.root}/{LIVE}/fact_trips"
     writer = fact.writeStream.format("parquet").partitionBy(FACT_PARTITION).option("path", path)
-    return LiveTable(
-        _start(writer, warehouse, "fact_trips", interval),
-        lambda: warehouse.spark.read.schema(fact.schema).parquet(path).drop(FACT_PARTITION),
-    )
+    with ExitStack() as settings:
+        # The sink consults this session for every batch, so the setting must last as long as the job.
+        settings.enter_context(periods_side_by_side(warehouse.spark))
+        return LiveTable(
+            _start(writer, warehouse, "fact_trips", interval),
+            lambda: warehouse.spark.read.schema(fact.schema).parquet(path).drop(FACT_PARTITION),
+            settings.pop_all(),
+        )
 
 
 def hourly_counts(warehouse: Warehouse, source: str, interval: str | None = None) -> LiveTable:

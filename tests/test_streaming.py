@@ -94,3 +94,11 @@ def test_with_an_interval_the_job_keeps_following_its_input(inputs, warehouse):
         wait_until_bike_is_at(3)
     finally:
         positions.stop()
+
+
+def test_the_live_fact_is_written_without_a_sort_until_it_stops(plain_session, sorts_before_writing, inputs, tmp_path):
+    source = inputs([trip(1, "2022-01-01"), trip(2, None), trip(3, "2021-01-01")])
+    job = live.fact_trips(Warehouse(plain_session, str(tmp_path)), source)
+    sorted_while_running = sorts_before_writing()
+    assert rows_of(job.wait(), "rental_id") == [(1,), (2,), (3,)]
+    assert not sorted_while_running and sorts_before_writing()
