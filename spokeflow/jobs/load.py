@@ -3,7 +3,8 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from spokeflow.jobs.concurrency import run_together
 from spokeflow.sources import folders
@@ -27,6 +28,13 @@ def load_replace(draft: Edition, table: str, shards: str, file_format: str = DEF
     draft.replace(table, read_shards(draft.spark, shards, SCHEMAS[table], file_format))
 
 
+def _checksum(rows: DataFrame, table: str) -> Row:
+    """The number of rows and the sums of the halves of their hashes, in any order. The hash alone skips nulls."""
+    columns = [F.col(name) for name in SCHEMAS[table].names]
+    hashes = rows.select(F.xxhash64(*columns, *(column.isNull() for column in columns)).alias("hash"))
+    return hashes.selectExpr("count(*)", "sum(shiftright(hash, 32))", "sum(hash % 2147483648)").first()
+
+
 def load_raw_tables(
     warehouse: Warehouse,
     sources: Mapping[str, DataFrame],
@@ -36,9 +44,20 @@ def load_raw_tables(
     """Export every source as shards, then load them in place of the raw tables of the same names, all at once.
 
     Each run exports to a new folder, so it never meets shards of another. `delivery` defaults to the next number.
+    If a stopped run has already loaded this delivery with the very same rows, its tables are published instead.
     """
     spark, delivery = warehouse.spark, delivery or warehouse.delivery(RAW) + 1
     folders.write_text(spark, _begun_note(warehouse), str(delivery))
+
+    def holds_sources(draft: Edition) -> bool:
+        return (
+            draft.facts.get("loaded_delivery") == draft.facts.get("delivery") == delivery
+            and set(draft.tables) == set(sources)
+            and all(_checksum(draft.read(table), table) == _checksum(rows, table) for table, rows in sources.items())
+        )
+
+    if warehouse.finish_edition(RAW, holds_sources):
+        return
     transfer = folders.temporary_folder(spark, f"{warehouse.root}/transfer", "export")
     with warehouse.new_edition(RAW) as draft, transfer as folder:
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spokeflow.jobs.analytics import ANALYTICS_TABLES, build_analytics_layer
 from spokeflow.jobs.incremental import merge_updates
 from spokeflow.jobs.load import begun_delivery, load_raw_tables, read_raw
-from spokeflow.jobs.models import CORE_TABLES, build_star_schema, correct_star_schema, publish_staging
+from spokeflow.jobs.models import CORE_TABLES, build_star_schema, correct_star_schema, publish_staging, register
 from spokeflow.jobs.validation import GateClosed, ValidationRun, failed_rules, quality_gate
 from spokeflow.sources.editions import Edition, IncompleteTable
 from spokeflow.sources.inputs import STATIONS, TRIPS, read_source
@@ -59,7 +59,10 @@ def _step(name: str) -> Iterator[None]:
 
 def _update_core(warehouse: Warehouse, raw: Edition) -> None:
     built, delivery = warehouse.delivery(CORE), raw.facts["delivery"]
-    if built < raw.facts["loaded_delivery"]:
+    if warehouse.finish_edition(CORE, lambda draft: draft.facts.get("delivery") == delivery):
+        publish_staging(*read_raw(warehouse))
+        register(warehouse.published(CORE))
+    elif built < raw.facts["loaded_delivery"]:
         build_star_schema(warehouse, *read_raw(warehouse), delivery)
     else:
         publish_staging(*read_raw(warehouse))

@@ -11,7 +11,7 @@ read, and are folded in by `compact`.
 import json
 from collections.abc import Collection, Sequence
 from contextlib import suppress
-from copy import deepcopy
+from copy import copy, deepcopy
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,12 +53,27 @@ class Edition:
 
     def publish(self) -> None:
         """Switch all readers to the changed tables at once. Without changes, nothing is written."""
-        note = {"number": self._published["number"], "facts": self.facts, "tables": self._tables}
+        note = self._note()
         if note != self._published:
             note["number"] += 1
             folders.write_text(self.spark, f"{self.folder}/_{SLOTS[note['number'] % 2]}.json", json.dumps(note))
             self._published = deepcopy(note)
 
+    def set_aside(self) -> None:
+        """Note that the changes are complete, so that a later run can `take_up` them. Readers ignore this note."""
+        if self._note() != self._published:
+            folders.write_text(self.spark, self._draft_path(), json.dumps(self._note() | {"files": self._files()}))
+
+    def take_up(self) -> "Edition | None":
+        """The changes that were set aside on top of this edition, unless their files were lost or replaced since."""
+        draft = copy(self)
+        with suppress(json.JSONDecodeError):
+            note = json.loads(folders.read_text(self.spark, self._draft_path()))
+            draft.facts, draft._tables = note["facts"], note["tables"]
+            if note["number"] == self._published["number"] and note["files"] == draft._files():
+                return draft
+        return None
+
     @property
     def tables(self) -> list[str]:
         """The names of the tables."""
@@ -136,6 +151,20 @@ class Edition:
             else:
                 listing["batches"] = []
 
+    def _note(self) -> dict:
+        return {"number": self._published["number"], "facts": self.facts, "tables": self._tables}
+
+    def _draft_path(self) -> str:
+        return f"{self.folder}/_draft.json"
+
+    def _files(self) -> list[list]:
+        """The first file and the size of each folder in use, by which any later write to it or loss shows."""
+        paths = []
+        for table, listing in self._tables.items():
+            paths += [self._path(table, slot, period) for period, slot in listing["slots"].items()]
+            paths += [f"{self.folder}/{table}/changes/batch={batch}" for batch in listing["batches"]]
+        return [[folders.first_file(self.spark, path), folders.stored_bytes(self.spark, path)] for path in paths]
+
     def _listing(self, table: str) -> dict:
         if table not in self._tables:
             raise IncompleteTable(f"{self.folder} has no published table {table}; run the job that builds it")

@@ -51,6 +51,12 @@ def first_file(spark: SparkSession, folder: str) -> str:
     return files[0].getPath().getName() if files else ""
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder; 0 if there is none."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
 def unique_path(parent: str, purpose: str) -> str:
     """A path below `parent` that no other run uses."""
     return f"{parent}/{purpose}-{uuid4().hex}"

@@ -24,6 +24,7 @@ class Warehouse:
 
     `before_publishing` is called with a layer's name when its new tables are written but not yet visible. By raising,
     it keeps the old ones in place: a scheduler can so enforce a deadline or check that it still holds its lock.
+    The new tables then wait for `finish_edition`.
     """
 
     spark: SparkSession
@@ -52,6 +53,18 @@ class Warehouse:
         """A layer to be changed. Readers switch to all changes when the block completes, and to none if it fails."""
         draft = self.published(layer)
         yield draft
+        self._publish(layer, draft)
+
+    def finish_edition(self, layer: str, is_wanted: Callable[[Edition], bool]) -> bool:
+        """Publish the tables that a stopped run wrote in full, if they are still wanted. Tells whether it did."""
+        draft = self.published(layer).take_up()
+        if draft is None or not is_wanted(draft):
+            return False
+        self._publish(layer, draft)
+        return True
+
+    def _publish(self, layer: str, draft: Edition) -> None:
         if self.before_publishing:
+            draft.set_aside()
             self.before_publishing(layer)
         draft.publish()

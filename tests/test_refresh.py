@@ -231,3 +231,45 @@ def test_resuming_does_not_pass_a_closed_gate_and_the_audit_shows_the_lag(spark,
         ("duration_band", 2021, 0, 1, False),
         ("duration_band", 2022, 2, 0, False),
     ]
+
+
+def stopping_before(stopped_layer: str, warehouse: Warehouse) -> Warehouse:
+    def stop(layer: str) -> None:
+        if layer == stopped_layer:
+            raise OSError("stopped")
+
+    return replace(warehouse, before_publishing=stop)
+
+
+def test_a_retry_publishes_the_layers_that_were_written_in_full_without_writing_them_again(spark, warehouse, inputs):
+    source, written = inputs([trip(1, "2022-01-01"), trip(2, "2023-01-01")]), {}
+    for layer in (RAW, CORE):
+        with pytest.raises(refresh.StepFailed):
+            refresh.refresh_from(
+                stopping_before(layer, warehouse), *(read_source(spark, source, table) for table in (TRIPS, STATIONS))
+            )
+        assert warehouse.delivery(layer) == 0
+        written[layer] = set(Path(warehouse.root, layer).rglob("*.parquet"))
+    assert refresh.full_refresh(spark, source, warehouse.root, delivery=1).published
+    assert {layer: set(Path(warehouse.root, layer).rglob("*.parquet")) for layer in written} == written
+    assert [spark.table(name).count() for name in ("stg_cycle_hire", "fact_trips", "daily_summaries")] == [2, 2, 2]
+
+
+@pytest.mark.parametrize("change", ["other rows", "lost file", "overwritten"])
+def test_a_retry_loads_anew_if_the_waiting_tables_are_stale_or_damaged(spark, warehouse, inputs, change):
+    def sources(**ends) -> dict:
+        folder = inputs([trip(1, "2022-01-01", **ends)])
+        return {table: read_source(spark, folder, table) for table in (TRIPS, STATIONS)}
+
+    delivered, other = sources(origin=None, destination=2), sources(origin=2, destination=None)
+    with pytest.raises(OSError):
+        load.load_raw_tables(stopping_before(RAW, warehouse), delivered, delivery=1)
+    if change == "other rows":
+        delivered = other
+    elif change == "lost file":
+        next(Path(warehouse.root, RAW, TRIPS).rglob("*.parquet")).unlink()
+    else:
+        warehouse.published(RAW).replace(TRIPS, other[TRIPS])
+    assert (warehouse.published(RAW).take_up() is not None) == (change == "other rows")
+    load.load_raw_tables(warehouse, delivered, delivery=1)
+    assert_same(warehouse.load_table(RAW, TRIPS), delivered[TRIPS])
