@@ -20,8 +20,8 @@ from spokeflow.llm.batches import map_batches, over_texts, slices
 from spokeflow.llm.block_max import BlockMaxIndex, Vector
 from spokeflow.llm.columns import whole_text
 from spokeflow.llm.cue_terms import count_cues, cue_counts, select_cues
-from spokeflow.llm.word_index import WordIndex
-from spokeflow.llm.words import letter_words
+from spokeflow.llm.word_index import WordIndex, narrowed
+from spokeflow.llm.words import letter_words, places_in
 from spokeflow.sources.scratch import checkpointed, counted_lookup
 
 DISTANCE_FLOOR = 1e-3
@@ -168,19 +168,33 @@ def _packed_tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_pylist([packed])
 
 
+def _packed_bag(terms: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes, str]:
+    """A text's word counts in few bytes, which are equal for texts with equal words."""
+    order, counts = np.argsort(terms), narrowed(counts)
+    return terms[order].tobytes(), counts[order].tobytes(), counts.dtype.char
+
+
+def _unpacked_bag(terms: bytes, counts: bytes, count_type: str) -> Vector:
+    return np.frombuffer(terms, np.int32), np.frombuffer(counts, count_type)
+
+
 def _index_words(examples: DataFrame, neighbours: int) -> WordModel:
     schema = "doc_ids binary, labels binary, words string, bounds binary, tally binary"
-    vocabulary, members = {}, {}
+    vocabulary, members = pa.array([], pa.string()), {}
     for part in checkpointed(map_batches(examples, _packed_tallies, schema)).toLocalIterator():
-        terms = np.array([vocabulary.setdefault(word, len(vocabulary)) for word in part.words.split(" ")], np.int32)
+        words = pa.array(part.words.split(" "), pa.string())
+        terms = places_in(vocabulary, words).astype(np.int32)
+        new = np.flatnonzero(terms == len(vocabulary))
+        terms[new] += np.arange(len(new))
+        vocabulary = pa.concat_arrays([vocabulary, words.take(new)])
         codes, counts = np.frombuffer(part.tally, np.int32).reshape(2, -1)
         tally, bounds = np.array([terms[codes], counts]), np.frombuffer(part.bounds, np.int64)
         for doc_id, label, (a, b) in zip(np.frombuffer(part.doc_ids, np.int64).tolist(), part.labels, pairwise(bounds)):
-            members.setdefault(tally[:, a + np.argsort(tally[0, a:b])].tobytes(), []).append((doc_id, label))
-    vocabulary = pa.array(list(vocabulary), pa.string())
+            members.setdefault(_packed_bag(*tally[:, a:b]), []).append((doc_id, label))
+    pa.default_memory_pool().release_unused()
     entries = sorted((min(own)[0], len(own), sum(label for _, label in own), bag) for bag, own in members.items())
     *columns, bags = zip(*entries)
-    index = WordIndex(vocabulary, [np.frombuffer(bag, np.int32).reshape(2, -1) for bag in bags])
+    index = WordIndex(vocabulary, [_unpacked_bag(*bag) for bag in bags])
     return WordModel(index, *map(np.array, columns), neighbours)
 
 

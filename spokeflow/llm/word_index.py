@@ -1,25 +1,72 @@
 """Exact nearest neighbours among texts, under the cosine of TF-IDF vectors over all their words."""
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
+from spokeflow.llm.batches import ranges, runs
 from spokeflow.llm.block_max import Vector
-from spokeflow.llm.words import letter_words
+from spokeflow.llm.words import Words, letter_words, places_in
 
 COMMON_SHARE = 1 / 10
 PRODUCTS_PER_STEP = 6 << 20
+POSTINGS_PER_STEP = 1 << 18
+ADDITIONS_PER_STEP = 1 << 15
+LANES = 1024
 DECIMALS = 6
+_EPSILON = float(np.finfo(np.float32).eps)
+
+
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 up, in the smallest type that holds them all."""
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+
+def _bounds(sizes: Sequence[int]) -> np.ndarray:
+    return np.r_[0, np.cumsum(sizes, dtype=np.int64)]
+
+
+def _damped(counts: np.ndarray) -> np.ndarray:
+    return 1 + np.log(counts, dtype=float)
+
+
+def _joined(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Slices of `values`, one after another."""
+    parts = map(values.data.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+    return np.frombuffer(b"".join(parts), values.dtype)
+
+
+def _add_at(sums: np.ndarray, places: np.ndarray, values: np.ndarray) -> None:
+    """`np.add.at` in steps whose arrays stay in the processor's cache."""
+    for first in range(0, len(places), ADDITIONS_PER_STEP):
+        np.add.at(sums, places[first : first + ADDITIONS_PER_STEP], values[first : first + ADDITIONS_PER_STEP])
+
+
+def _contenders(rough: np.ndarray, k: int, n_terms: int) -> np.ndarray:
+    """The places that can be among the best `k`, given their sums of `n_terms` products in single precision."""
+
+    def near_the_best(values: np.ndarray, rivals: np.ndarray) -> np.ndarray:
+        least = np.partition(rivals, -k)[-k] if len(rivals) >= k else 0
+        # Single precision only rules out what is farther off than its rounding errors could explain.
+        return (values > max(least * (1 - 2 * (n_terms + 8) * _EPSILON) - 10.0**-DECIMALS, 0)).nonzero()[0]
+
+    # The best of each lane are different texts, so they give a floor without a selection among all texts.
+    lanes = rough[: len(rough) // LANES * LANES].reshape(-1, LANES).max(axis=0, initial=0)
+    places = near_the_best(rough, lanes)
+    return places[near_the_best(rough[places], rough[places])]
 
 
 class WordIndex:
-    """A matrix for the common words, and an inverted list for each of the others. Every word counts either way.
+    """An inverted list for each word, of which those of the common words unfold into a matrix for searching.
 
     Nearly all texts share the common words, so block maxima would rule out no block, and a matrix product reads
     their weights faster than lists. A word weighs 1 + log(count), times its inverse frequency in the indexed texts.
+
+    The lists hold no weights. Each is divided into groups of the texts that have the word equally often, and a
+    group's texts differ in the word's weight only by their norms. Only the lists travel; the rest unfolds on first use.
     """
 
     def __init__(self, vocabulary: pa.Array, bags: Sequence[Vector]):
@@ -27,54 +74,97 @@ class WordIndex:
         frequencies = np.zeros(len(vocabulary) + 1, np.int32)  # The last term stands for any unknown word.
         for terms, _ in bags:
             frequencies[terms] += 1
-        common = frequencies > max(COMMON_SHARE * len(bags), 1)
-        self._vocabulary, self._idf = vocabulary, 1 + np.log((1 + len(bags)) / (1 + frequencies))
-        self._columns = np.where(common, np.cumsum(common) - 1, -1).astype(np.int32)
-        self._matrix = np.zeros((len(bags), common.sum()), np.float32)
-        self._starts = np.r_[0, np.cumsum(frequencies * ~common)]
-        self._owners = np.empty(self._starts[-1], np.min_scalar_type(len(bags)))
-        self._weights = np.empty(self._starts[-1], np.float32)
-        ends = self._starts[:-1].copy()
-        for place, bag in enumerate(bags):
-            terms, weights = self._split(*bag, self._matrix[place])
-            self._owners[ends[terms]], self._weights[ends[terms]] = place, weights
-            ends[terms] += 1
-
-    def _split(self, terms: np.ndarray, counts: np.ndarray, row: np.ndarray) -> Vector:
-        """Write the common words of a text's unit vector into `row`, and return the rest of the vector."""
-        weights, columns = (1 + np.log(counts, dtype=float)) * self._idf[terms], self._columns[terms]
-        weights /= np.sqrt(weights @ weights)
-        row[columns[columns >= 0]] = weights[columns >= 0]
-        return terms[columns < 0], weights[columns < 0]
-
-    def _listed_products(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        starts, ends = self._starts[terms], self._starts[terms + 1]
-        lists = [slice(0), *map(slice, starts.tolist(), ends.tolist())]
-        parts = weights.repeat(ends - starts)
-        parts *= np.concatenate([self._weights[own] for own in lists])
-        return np.bincount(np.concatenate([self._owners[own] for own in lists]), parts, len(self._matrix))
-
-    def nearest(self, texts: pa.Array, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        self._vocabulary, self._frequencies, self._norms = vocabulary, frequencies, np.empty(len(bags))
+        self._common = np.flatnonzero(frequencies > max(COMMON_SHARE * len(bags), 1))
+        self._owners = np.empty(frequencies.sum(), np.min_scalar_type(len(bags)))
+        repeats = np.empty(len(self._owners), np.min_scalar_type(max(counts.max(initial=0) for _, counts in bags)))
+        ends = np.cumsum(frequencies) - frequencies
+        for place, (terms, counts) in enumerate(bags):
+            weights, slots = _damped(counts) * self._idf(terms), ends[terms]
+            self._norms[place] = np.sqrt(weights @ weights) or 1
+            self._owners[slots], repeats[slots], ends[terms] = place, counts, slots + 1
+
+        groups = []
+        for part in runs(frequencies, POSTINGS_PER_STEP):
+            sizes, end = frequencies[part], ends[part.stop - 1]
+            own = slice(end - sizes.sum(), end)
+            keys = np.arange(len(sizes)).repeat(sizes) << 32 | repeats[own]
+            self._owners[own] = self._owners[own][np.argsort(keys, kind="stable")]
+            keys, members = np.unique(keys, return_counts=True)
+            groups.append([*map(narrowed, (np.bincount(keys >> 32, minlength=len(sizes)), keys & 0xFFFFFFFF, members))])
+        n_groups, self._group_counts, members = map(np.concatenate, zip(*groups))
+        self._first_groups, self._starts = narrowed(_bounds(n_groups)), narrowed(_bounds(members))
+        self._text_starts = _bounds([len(terms) for terms, _ in bags])
+
+    def _idf(self, terms: np.ndarray) -> np.ndarray:
+        return 1 + np.log((1 + len(self._norms)) / (1 + self._frequencies[terms]))
+
+    def _groups_of(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The groups in the lists of `terms`, each with its place in `terms` and its weight before the norm."""
+        first, last = (self._first_groups[own].astype(np.int64) for own in (terms, terms + 1))
+        groups, places = ranges(first, last - first), np.arange(len(terms)).repeat(last - first)
+        return groups, places, _damped(self._group_counts[groups]) * self._idf(terms)[places]
+
+    @cached_property
+    def _matrix(self) -> np.ndarray:
+        """The weights of the common words in each text, before the norm."""
+        matrix = np.zeros((len(self._norms), len(self._common)), np.float32)
+        for group, column, weight in zip(*self._groups_of(self._common)):
+            matrix[self._owners[self._starts[group] : self._starts[group + 1]], column] = weight
+        return matrix
+
+    @cached_property
+    def _memberships(self) -> np.ndarray:
+        """The groups that each text is in, one text after another."""
+        sizes, ends = np.diff(self._starts).astype(np.int32), self._text_starts[:-1].copy()
+        memberships = np.empty(len(self._owners), np.min_scalar_type(len(sizes)))
+        for part in runs(sizes, POSTINGS_PER_STEP):
+            owners = self._owners[self._starts[part.start] : self._starts[part.stop]]
+            groups, added = np.arange(part.start, part.stop).repeat(sizes[part]), np.bincount(owners, None, len(ends))
+            memberships[ranges(ends, added)] = groups[np.argsort(owners, kind="stable")]
+            ends += added
+        return memberships
+
+    def _search(
+        self, n_texts: int, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, k: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Compare some texts with all indexed ones in single precision, and then exactly with the contenders."""
+        weights = _damped(counts) * self._idf(terms)
+        weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
+        common, queries = np.isin(terms, self._common), np.zeros((n_texts, len(self._common)), np.float32)
+        queries[rows[common], np.searchsorted(self._common, terms[common])] = weights[common]
+
+        # The matrix stands in for the lists of the common words, which are therefore read as empty.
+        starts, ends = (self._starts[self._first_groups[own]] for own in (terms, terms + ~common))
+        groups, asked, group_weights = self._groups_of(terms)
+        sizes = (self._starts[groups + 1] - self._starts[groups]).astype(np.int64) * ~common[asked]
+        weights, scales = weights[asked], (1 / self._norms).astype(np.float32)
+        products, slots = (weights * group_weights).astype(np.float32), np.full(len(self._starts), -1, np.int32)
+        term_bounds = np.searchsorted(rows, range(n_texts + 1))
+        spans = (pairwise(bounds.tolist()) for bounds in (term_bounds, np.searchsorted(asked, term_bounds)))
+
+        for rough, (a, b), (first, last) in zip(queries @ self._matrix.T, *spans):
+            owners = _joined(self._owners, starts[a:b], ends[a:b])
+            _add_at(rough, owners, products[first:last].repeat(sizes[first:last]))
+            rough *= scales
+            places = _contenders(rough, k, b - a)
+
+            slots[groups[first:last]] = np.arange(first, last)
+            since, until = self._text_starts[places], self._text_starts[places + 1]
+            met = slots.take(_joined(self._memberships, since, until))
+            hits = (met >= first).nonzero()[0]
+            shared, contenders = met[hits], np.arange(len(places)).repeat(until - since)[hits]
+            unit_weights = (group_weights[shared] / self._norms[places][contenders]).astype(np.float32)
+            cosines = np.bincount(contenders, weights[shared] * unit_weights).round(DECIMALS)
+            best = np.argsort(-cosines, kind="stable")[:k]
+            yield places[best], cosines[best]
+
+    def nearest(self, texts: pa.Array | Words, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per text: the places and cosines of the best `k` indexed texts that share a word with it; ties by place."""
-        words = letter_words(texts)
+        words = texts if isinstance(texts, Words) else letter_words(texts)
         rows, codes, counts = words.tally()
-        # Looking up the large vocabulary in the small one spares building a large hash table for every batch.
-        met = pc.index_in(self._vocabulary, words.vocabulary).fill_null(-1).to_numpy()
-        terms = np.full(len(words.vocabulary), len(self._vocabulary))
-        terms[met[met >= 0]] = np.flatnonzero(met >= 0)
-        bags = [(terms[codes[a:b]], counts[a:b]) for a, b in pairwise(np.searchsorted(rows, range(len(texts) + 1)))]
-
-        n_indexed, n_common = self._matrix.shape
-        k, step = min(k, n_indexed), max(PRODUCTS_PER_STEP // max(n_indexed, n_common), 1)
-        # Single precision only rules out what is farther off than its rounding errors could explain.
-        slack = 2 * (n_common + 2) * np.finfo(np.float32).eps + 10.0**-DECIMALS
-        for first in range(0, len(bags), step):
-            queries = np.zeros((len(bags[first : first + step]), n_common))
-            rests = [self._split(*bag, query) for bag, query in zip(bags[first : first + step], queries)]
-            for query, rest, rough in zip(queries, rests, queries.astype(np.float32) @ self._matrix.T):
-                listed = self._listed_products(*rest)
-                rough += listed.astype(np.float32)
-                places = np.flatnonzero(rough > max(np.partition(rough, -k)[-k] - slack, 0))
-                cosines = (self._matrix[places] @ query + listed[places]).round(DECIMALS)
-                best = np.lexsort([places, -cosines])[:k]
-                yield places[best], cosines[best]
+        terms = places_in(self._vocabulary, words.vocabulary)[codes]
+        step = max(PRODUCTS_PER_STEP // max(self._matrix.shape), 1)
+        for first in range(0, words.n_texts, step):
+            own = slice(*np.searchsorted(rows, [first, first + step]))
+            yield from self._search(min(step, words.n_texts - first), rows[own] - first, terms[own], counts[own], k)

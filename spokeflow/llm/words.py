@@ -50,6 +50,11 @@ class Words:
         pairs, counts = np.unique(self.rows << 32 | self.codes, return_counts=True)
         return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
+    def filter(self, wanted: np.ndarray) -> "Words":
+        """The words of the texts for which `wanted` is true. The vocabulary stays as it is."""
+        keep, new_rows = wanted[self.rows], np.cumsum(wanted) - 1
+        return Words(new_rows[self.rows[keep]], self.codes[keep], self.vocabulary, int(wanted.sum()))
+
     def spell(self, per_word: pa.Array) -> pa.Array:
         """Each text as the concatenation of the bytes that `per_word` gives for its words."""
         data, bounds = unpack(per_word.take(self.codes))
@@ -73,6 +78,15 @@ def letter_words(texts: pa.Array) -> Words:
     return Words(np.repeat(spaced.rows, counts), codes, parts.vocabulary, len(texts))
 
 
+def places_in(vocabulary: pa.Array, words: pa.Array) -> np.ndarray:
+    """The place in a large `vocabulary` of each of some `words`; its length for those it lacks, and for repeats."""
+    # Looking up the large vocabulary in the small one spares building a large hash table for every batch.
+    met = pc.index_in(vocabulary, words).fill_null(-1).to_numpy()
+    places = np.full(len(words), len(vocabulary))
+    places[met[met >= 0]] = np.flatnonzero(met >= 0)
+    return places
+
+
 def count_words(docs: DataFrame, group: str) -> DataFrame:
     """How often (`n`) each letter `word` occurs with each value of `group`, a string column without nulls."""
 

@@ -1,3 +1,4 @@
+import pickle
 import random
 import shutil
 import zlib
@@ -139,3 +140,19 @@ def test_held_out_sample_documents_are_judged_well_although_their_labels_lie(spa
     assert np.mean([row.predicted for row in found if truth[row.doc_id]]) >= 0.9
     assert np.mean([row.predicted for row in found if not truth[row.doc_id]]) <= 0.01
     assert np.mean([(row.score - truth[row.doc_id]) ** 2 for row in found]) <= 0.015
+
+
+def test_a_large_word_index_travels_in_few_bytes_and_stays_exact():
+    chance, vocabulary = np.random.default_rng(0), np.array([spelt(i) for i in range(1_500)])
+    counts = chance.geometric(0.7, (3_000, 1_500)) * (chance.random((3_000, 1_500)) < np.geomspace(0.3, 0.01, 1_500))
+    counts[0, -1], counts[2_500] = 70_000, counts[1]
+    index = WordIndex(pa.array(vocabulary), [(np.flatnonzero(row), row[row > 0]) for row in counts])
+    shipped = pickle.dumps(index)
+    assert len(shipped) < 3 * np.count_nonzero(counts)
+
+    dense = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * (1 + np.log(3_001 / (1 + (counts > 0).sum(axis=0))))
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    found = pickle.loads(shipped).nearest(pa.array([" ".join(vocabulary.repeat(row)) for row in counts[:40]]), 9)
+    for (places, cosines), products in zip(found, dense[:40] @ dense.T, strict=True):
+        assert cosines == pytest.approx(np.sort(products)[::-1][:9], abs=1e-6)
+        assert cosines == pytest.approx(products[places], abs=1e-6)
