@@ -133,18 +133,18 @@ def _first_fits(vocabulary: pa.Array, terms: Sequence[str]) -> np.ndarray:
     return places
 
 
-def count_cues(texts: pa.Array, cues: Sequence[str]) -> pa.StructArray:
+def count_cues(texts: pa.Array | Words, cues: Sequence[str]) -> pa.StructArray:
     """Per text: the places in `cues` of its terms, their counts, and the number of its other words.
 
     A word counts for the first cue that fits it.
     """
-    words = letter_words(texts)
+    words = texts if isinstance(texts, Words) else letter_words(texts)
     terms = _first_fits(words.vocabulary, cues)[words.codes]
     is_cue = terms < len(cues)
     pairs, counts = np.unique(words.rows[is_cue] << 32 | terms[is_cue], return_counts=True)
-    bounds = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
+    bounds = np.searchsorted(pairs >> 32, np.arange(words.n_texts + 1))
     lists = [pa.ListArray.from_arrays(bounds, values.astype(np.int32)) for values in (pairs & 0xFFFFFFFF, counts)]
-    n_other = np.bincount(words.rows[~is_cue], minlength=len(texts))
+    n_other = np.bincount(words.rows[~is_cue], minlength=words.n_texts)
     return pa.StructArray.from_arrays([*lists, n_other], ["terms", "counts", "n_other"])
 
 

@@ -156,3 +156,17 @@ def test_a_large_word_index_travels_in_few_bytes_and_stays_exact():
     for (places, cosines), products in zip(found, dense[:40] @ dense.T, strict=True):
         assert cosines == pytest.approx(np.sort(products)[::-1][:9], abs=1e-6)
         assert cosines == pytest.approx(products[places], abs=1e-6)
+
+
+def test_an_example_is_not_searched_for_again_when_it_is_scored(model, monkeypatch):
+    searched, search = [], WordIndex.nearest
+
+    def counting(index, texts, k):
+        for found in search(index, texts, k):
+            searched.append(found)
+            yield found
+
+    monkeypatch.setattr(WordIndex, "nearest", counting)
+    example, respelt = model.judge(pa.array([prose(3, 43), f"{prose(3, 43)} !"])).to_pylist()
+    assert example == respelt and example["evidence"][0]["doc_id"] == 3
+    assert len(searched) == 1
