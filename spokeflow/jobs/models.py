@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.functions.dates import date_of
 from spokeflow.functions.days import Days
 from spokeflow.functions.joins import with_id_among
 from spokeflow.jobs.concurrency import run_together
@@ -10,7 +11,7 @@ from spokeflow.operators import staging, star
 from spokeflow.sources.editions import Edition
 from spokeflow.sources.scratch import checkpointed
 from spokeflow.sources.warehouse import CORE, Warehouse
-from spokeflow.sources.writers import periods_side_by_side
+from spokeflow.sources.writers import periods_side_by_side, within_open_files
 
 VIEW, TABLE = "view", "table"
 MODEL_KINDS = {
@@ -22,7 +23,7 @@ MODEL_KINDS = {
 }
 CORE_TABLES = tuple(model for model, kind in MODEL_KINDS.items() if kind == TABLE)
 
-# Years let the route table skip old trips, and are few enough to be written without a shuffle.
+# Years let the route table skip old trips, and are mostly few enough to be written without a shuffle.
 FACT_PERIOD = "year(trip_start)"
 
 
@@ -45,10 +46,15 @@ def build_star_schema(warehouse: Warehouse, raw_trips: DataFrame, raw_stations:
     """Publish all five models under their names. The three tables are replaced together, as those of `delivery`."""
     trips, stations = publish_staging(raw_trips, raw_stations)
     with warehouse.new_edition(CORE) as draft, periods_side_by_side(warehouse.spark):
+
+        def store_fact() -> None:
+            placed = within_open_files(trips, F.year(date_of("start_date")))
+            draft.replace("fact_trips", star.fact_trips(placed, stations), FACT_PERIOD)
+
         run_together(
             warehouse.spark,
             [
-                lambda: draft.replace("fact_trips", star.fact_trips(trips, stations), FACT_PERIOD),
+                store_fact,
                 lambda: draft.replace("dim_stations", star.dim_stations(stations)),
                 lambda: draft.replace("dim_dates", star.dim_dates(trips)),
             ],

@@ -3,9 +3,11 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokeflow.session import RECOMMENDED_SETTINGS
+from spokeflow.sources.editions import NO_PERIOD, PERIOD
 
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -25,3 +27,19 @@ def periods_side_by_side(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.unset(OPEN_FILES_SETTING)
+
+
+def within_open_files(rows: DataFrame, period: Column) -> DataFrame:
+    """The same `rows`, placed so that no task has to sort an input split to write them by an integer `period`.
+
+    The periods are counted now. The largest stay where they are, as many as a task can write side by side. Any others
+    are shuffled into pieces of Spark's advisory size, which is then the most that a task may have to sort.
+    """
+    # A task turns to sorting as soon as it opens the last file that it is allowed.
+    limit = max(int(rows.sparkSession.conf.get(OPEN_FILES_SETTING)), 1)
+    placed = rows.withColumn(PERIOD, F.coalesce(period, F.lit(NO_PERIOD)))
+    largest = [found for found, _ in placed.groupBy(PERIOD).count().orderBy(F.desc("count"), PERIOD).take(limit)]
+    if len(largest) < limit:
+        return rows
+    stays = F.col(PERIOD).isin(largest[:-1])
+    return placed.where(stays).union(placed.where(~stays).hint("rebalance", PERIOD)).drop(PERIOD)

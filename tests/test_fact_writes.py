@@ -1,10 +1,11 @@
 """The fact is written by year without a sort, also in a session that lacks the recommended settings."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokeflow.plans.catalog import QUERIES
 from spokeflow.sources.editions import Edition
-from tests.support import trip
+from tests.support import assert_same, trip
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 STORING_QUERIES = [
@@ -37,3 +38,41 @@ def test_more_years_than_open_files_lose_no_trip(plain_session, inputs, own_limi
     QUERIES["build_star_schema"](plain_session, inputs([trip(i, f"{2000 + i % 15}-01-01") for i in range(45)]))
     assert sorted(row.rental_id for row in plain_session.table("fact_trips").collect()) == list(range(45))
     assert plain_session.conf.get(OPEN_FILES, None) == own_limit
+
+
+@pytest.fixture
+def stray_years_dir(inputs):
+    """One file with 100 trips of 2021, 20 whose made-up clock faults give each another year, and one without a date."""
+    starts = ["2021-06-01"] * 100 + [f"{year}-01-01" for year in range(1980, 2000)] + [None]
+    return inputs([trip(number, start) for number, start in enumerate(starts)])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "build_analytics_layer",
+    ],
+)
+def test_stray_years_do_not_make_a_task_sort_its_input(plain_session, stray_years_dir, monkeypatch, name):
+    tasks = []
+
+    def stop_at_the_fact(draft, table, rows, period=None):
+        if table == "fact_trips":
+            years = rows.select(F.spark_partition_id().alias("task"), F.expr(period).alias("year"))
+            per_task = years.groupBy("task", "year").count().groupBy("task")
+            tasks.extend(per_task.agg(F.count("*").alias("years"), F.sum("count").alias("trips")).collect())
+            raise OSError("stopped")
+
+    monkeypatch.setattr(Edition, "replace", stop_at_the_fact)
+    with pytest.raises(OSError, match="stopped"):
+        QUERIES[name](plain_session, stray_years_dir)
+    assert max(task.years for task in tasks) < 12
+    assert max(task.trips for task in tasks) == 110
+    assert sum(task.trips for task in tasks) == 121
+
+
+@pytest.mark.parametrize("limit", ["0", "12"])
+def test_stray_years_are_stored_like_all_others(plain_session, stray_years_dir, limit):
+    plain_session.conf.set(OPEN_FILES, limit)
+    QUERIES["build_star_schema"](plain_session, stray_years_dir)
+    assert_same(plain_session.table("fact_trips"), QUERIES["fact_trips"](plain_session, stray_years_dir))
