@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from spokeflow.functions.joins import look_up
+from spokeflow.functions.keys import rows_per_key
 from spokeflow.functions.numbers import percent, total
 from spokeflow.operators.ranking import top_per_group
 
@@ -253,15 +254,11 @@ def with_samples(results: DataFrame, rows: DataFrame, rules: Sequence[Rule], n:
 def key_profile(rows: DataFrame, key: str) -> DataFrame:
     """One row: `row_count`, `distinct_keys`, rows with `null_keys`, and `repeated_keys` found in several rows."""
     filled = F.col(key).isNotNull()
-    return (
-        rows.groupBy(key)
-        .count()
-        .agg(
-            total("count").alias("row_count"),
-            F.count_if(filled).alias("distinct_keys"),
-            total(F.when(~filled, F.col("count"))).alias("null_keys"),
-            F.count_if(filled & (F.col("count") > 1)).alias("repeated_keys"),
-        )
+    return rows_per_key(rows, key).agg(
+        total("count").alias("row_count"),
+        F.count_if(filled).alias("distinct_keys"),
+        total(F.when(~filled, F.col("count"))).alias("null_keys"),
+        F.count_if(filled & (F.col("count") > 1)).alias("repeated_keys"),
     )
 
 
