@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from spokeflow.operators import suites
 from spokeflow.operators.quality import key_profile
 from tests.support import rows_of
 
@@ -17,3 +18,17 @@ def test_the_keys_of_a_large_split_are_dealt_out_before_any_is_held(spark, capsy
     up_to_the_first_shuffle = capsys.readouterr().out.rpartition("Exchange")[2]
     assert ", 3), REPARTITION_BY_NUM" in up_to_the_first_shuffle and "Aggregate" not in up_to_the_first_shuffle
     assert rows_of(profile) == [(1_200_000, 1_199_900, 7, 93)]
+
+
+def test_constraints_deal_out_all_keys_but_those_that_would_swamp_a_task(spark, capsys):
+    keys = one_split(spark, 2_400_000, "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id % 2399970 END")
+    small = spark.sql("SELECT 1 rental_id, 1 bike_id, 1 station_id, 'Quay' station_name, DATE '2021-01-01' date")
+    outcomes = suites.model_constraints({**dict.fromkeys(suites.MODEL_KEYS, small), "fact_trips": keys})
+    outcomes.explain()
+    dealt = capsys.readouterr().out.partition(", 5), REPARTITION_BY_NUM")[2].partition("Range")[0]
+    swamping = spark.sql("SELECT xxhash64(bigint(NULL)), xxhash64(-1L)").first()
+    assert "Filter NOT" in dealt and all(str(digest) in dealt.partition(" IN ")[2] for digest in swamping)
+    assert [row for row in rows_of(outcomes) if not row[-1]] == [
+        ("fact_trips", "rental_id", "not_null", 800_000, False),
+        ("fact_trips", "rental_id", "unique", 11, False),
+    ]
