@@ -1,6 +1,7 @@
-"""Counting by a key that is nearly unique, in tasks that do not grow with the table."""
+"""Grouping by a key that is nearly unique, in tasks that do not grow with the table."""
 
 import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,19 +10,29 @@ ROWS_PER_TASK = 500_000
 SAMPLED_ROWS_PER_TASK = 100
 
 
-def rows_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """Each value of `key`, null included, with the exact `count` of its rows. The table is sized now.
+def tasks_for(*tables: DataFrame) -> int:
+    """The number of tasks that the rows of `tables` call for together. They are counted now."""
+    return math.ceil(sum(table.count() for table in tables) / ROWS_PER_TASK)
+
+
+def group_in_tasks(
+    rows: DataFrame, key: Sequence[str], group: Callable[[DataFrame], DataFrame], tasks: int | None = None
+) -> DataFrame:
+    """The result of `group`, which aggregates `rows` by the columns `key`. Without `tasks`, the table is sized now.
 
     A plain grouping holds every key of an input split in memory, only to find that hardly any repeat. Here the keys
     are first dealt out to as many tasks as their number calls for. Keys that would fill a task alone are still
-    combined before the shuffle. A sample finds those; it decides where a key is counted, never its count.
+    combined before the shuffle. A sample finds those; it decides where a key is aggregated, never its result.
     """
-    keys = rows.select(key)
-    tasks = math.ceil(keys.count() / ROWS_PER_TASK)
+    tasks = tasks_for(rows) if tasks is None else tasks
     if tasks <= 1:
-        return keys.groupBy(key).count()
-    sampled = keys.sample(SAMPLED_ROWS_PER_TASK / ROWS_PER_TASK, seed=0).groupBy(F.xxhash64(key)).count()
+        return group(rows)
+    sampled = rows.select(*key).sample(SAMPLED_ROWS_PER_TASK / ROWS_PER_TASK, seed=0).groupBy(F.xxhash64(*key)).count()
     hot = [digest for digest, _ in sampled.where(F.col("count") >= SAMPLED_ROWS_PER_TASK).collect()]
-    is_hot = F.xxhash64(key).isin(hot)
-    dealt = keys.where(~is_hot).repartition(tasks, key)
-    return dealt.groupBy(key).count().union(keys.where(is_hot).groupBy(key).count())
+    is_hot = F.xxhash64(*key).isin(hot)
+    return group(rows.where(~is_hot).repartition(tasks, *key)).union(group(rows.where(is_hot)))
+
+
+def rows_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """Each value of `key`, null included, with the exact `count` of its rows. The table is sized now."""
+    return group_in_tasks(rows.select(key), [key], lambda keys: keys.groupBy(key).count())

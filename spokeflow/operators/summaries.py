@@ -3,6 +3,7 @@
 Every summary takes *measures*: rows from `trip_measures`, either as they are or already combined by
 `roll_up` at any grain that keeps the summary's keys. One scan of the fact can so feed several tables.
 All measures combine before the shuffle, so a busy station or day costs no more than a quiet one.
+Of the routes, which hardly repeat within an hour, only the very busy ones do.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.bands import band_label, band_of_trip
 from spokeflow.functions.dates import calendar, hour_of
+from spokeflow.functions.keys import group_in_tasks
 from spokeflow.functions.names import local_area
 from spokeflow.functions.numbers import rounded_minutes, rounded_quotient
 from spokeflow.operators.star import label_ends, valid_trips
@@ -215,7 +217,10 @@ def route_rows(measures: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def route_popularity(measures: DataFrame, stations: DataFrame, since: Column) -> DataFrame:
-    """Trips and mean duration per date from `since`, hour, origin and destination. Null ends form groups."""
-    recent = measures.where(F.col("date") >= since)
-    return route_rows(roll_up(recent, "date", "trip_hour", "start_station_id", "end_station_id"), stations)
+def route_popularity(measures: DataFrame, stations: DataFrame, since: Column, tasks: int | None = None) -> DataFrame:
+    """Trips and mean duration per date from `since`, hour, origin and destination. Null ends form groups.
+
+    The trips are dealt out to `tasks` tasks. Without that number, they are counted now to find it.
+    """
+    recent, key = measures.where(F.col("date") >= since), ("date", "trip_hour", "start_station_id", "end_station_id")
+    return route_rows(group_in_tasks(recent, key, lambda rows: roll_up(rows, *key), tasks), stations)
