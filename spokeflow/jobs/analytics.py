@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.dates import LAST_DAY
 from spokeflow.functions.days import Days, month_of, month_span, week_span
+from spokeflow.functions.keys import tasks_for
 from spokeflow.jobs.concurrency import run_together
 from spokeflow.jobs.models import register
 from spokeflow.jobs.stored_trips import StoredTrips
@@ -103,12 +104,13 @@ def store_routes(
     window, old_start = Days([] if start is None else [(start, LAST_DAY)]), draft.facts.get("route_window_start")
     draft.facts["route_window_start"] = start
 
-    def routes_on(days: Days) -> DataFrame:
+    def routes_on(days: Days, tasks: int) -> DataFrame:
         since = F.date_from_unix_date(F.lit(start))
-        return summaries.route_popularity(summaries.trip_measures(fact_on(days)), stations, since)
+        return summaries.route_popularity(summaries.trip_measures(fact_on(days)), stations, since, tasks)
 
     if touched is None or start is None or old_start is None:
-        rows, months = routes_on(window), None
+        tasks = tasks_for(fact_on(window))
+        rows, months = routes_on(window, tasks), None
     else:
         fresh = {day for day in touched if day is not None and day >= start}
         redone = Days([*Days.of(fresh).spans, (start, old_start - 1)])
@@ -117,8 +119,9 @@ def store_routes(
             months |= {month for month in draft.periods(ROUTES) if month <= month_of(max(start, old_start))}
         date = "make_date(year, month, day)"
         unchanged = draft.read(ROUTES, months).where(window.have_date(date) & ~redone.have_date(date))
-        rows = unchanged.union(routes_on(redone))
-    draft.replace(ROUTES, rows, "year * 100 + month", order=READING_ORDERS[ROUTES], instead_of=months)
+        tasks = tasks_for(unchanged, fact_on(redone))
+        rows = unchanged.union(routes_on(redone, tasks))
+    draft.replace(ROUTES, rows, "year * 100 + month", order=READING_ORDERS[ROUTES], tasks=tasks, instead_of=months)
 
 
 def build_analytics_layer(warehouse: Warehouse, touched: set[int | None] | None = None) -> None:

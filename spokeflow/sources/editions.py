@@ -34,6 +34,13 @@ def _period_of(expression: str | None) -> Column:
     return F.coalesce(F.expr(expression or "NULL"), F.lit(NO_PERIOD))
 
 
+def _sorted(rows: DataFrame, keys: Sequence[Column | str], tasks: int) -> DataFrame:
+    if tasks <= 1:
+        return rows.orderBy(*keys)
+    # Spark would size the tasks by compressed bytes, but sorts whole rows. The hash lets tied rows span tasks.
+    return rows.repartitionByRange(tasks, *keys, F.xxhash64(*rows.columns)).sortWithinPartitions(*keys)
+
+
 class Edition:
     """The tables of one folder as last published, with `facts` about them such as the delivery they stem from.
 
@@ -104,19 +111,21 @@ class Edition:
         period: str | None = None,
         *,
         order: Sequence[str] = (),
+        tasks: int = 1,
         gather: bool = False,
         instead_of: Collection[int] | None = None,
     ) -> None:
         """Make `rows` the whole table, or put them in place of the periods `instead_of` and of those they fall in.
 
         `period` is an integer SQL expression, such as a row's month. `order` sorts the table across its files by
-        further expressions. `gather` only brings each period's rows together, and lets Spark split large ones.
+        further expressions; in so many `tasks` of equal size, if that is more than one. `gather` only brings each
+        period's rows together, and lets Spark split large ones.
         """
         in_use = self._published["tables"].get(table, {}).get("slots", {})
         arranged = rows.withColumn(PERIOD, _period_of(period))
         if gather:
             arranged = arranged.hint("rebalance", PERIOD)
-        written = self._write(table, arranged, in_use, order, has_periods=period is not None)
+        written = self._write(table, arranged, in_use, order, tasks, has_periods=period is not None)
         kept = {} if instead_of is None else {name: in_use[name] for name in in_use if int(name) not in instead_of}
         listing = {"schema": rows.schema.jsonValue(), "period": period, "slots": kept | written}
         self._tables[table] = listing | {"key": [], "batches": []}
@@ -179,13 +188,13 @@ class Edition:
         return reader.option("basePath", folder).parquet(*(f"{folder}/batch={batch}" for batch in listing["batches"]))
 
     def _write(
-        self, table: str, rows: DataFrame, in_use: dict[str, str], order: Sequence[str], has_periods: bool
+        self, table: str, rows: DataFrame, in_use: dict[str, str], order: Sequence[str], tasks: int, has_periods: bool
     ) -> dict[str, str]:
         """Write each period to its spare folder, and return the slots of the periods that had rows."""
         root = f"{self.folder}/{table}"
 
         def write(placed: DataFrame, path: str, mode: str, *partitions: str) -> None:
-            placed = placed.orderBy(*partitions, *map(F.expr, order)) if order else placed
+            placed = _sorted(placed, [*partitions, *map(F.expr, order)], tasks) if order else placed
             placed.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*partitions).parquet(path)
 
         def periods_in(slot: str) -> list[str]:

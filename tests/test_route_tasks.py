@@ -1,10 +1,14 @@
-"""The route table is aggregated in tasks that stay small however many trips an input split has."""
+"""The route table is aggregated and sorted in tasks that stay small however many trips an input split has."""
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
+from spokeflow.functions import keys
 from spokeflow.operators import summaries
+from spokeflow.plans.catalog import QUERIES
+from tests.support import station, trip
 
 
 def test_routes_are_dealt_out_before_any_is_held_unless_one_would_swamp_a_task(spark, capsys):
@@ -23,3 +27,31 @@ def test_routes_are_dealt_out_before_any_is_held_unless_one_would_swamp_a_task(s
     assert "Filter" in dealt and "xxhash64" in dealt and "Aggregate" not in dealt
     sizes = routes.groupBy("trip_count", "avg_duration_minutes").count().collect()
     assert sorted(map(tuple, sizes)) == [(2, 10, 350_000), (800_000, 10, 1)]
+
+
+@pytest.fixture
+def many_routes_dir(inputs, monkeypatch):
+    """One file with 600 routes of a month, for tasks of 150 rows. Two thirds of them tie in the stored order."""
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 150)
+    stations = [station(number, f"Quay {number}, Docks") for number in range(1, 21)]
+    starts = [f"2021-06-{1 + i % 30:02} {8 if i < 400 else 5 + i % 2 * 6:02}:00" for i in range(600)]
+    return inputs([trip(i, start, origin=1 + i // 30) for i, start in enumerate(starts)], stations)
+
+
+def assert_routes_were_sorted_in_small_tasks(spark):
+    per_file = spark.table("route_popularity").select(F.input_file_name().alias("file")).groupBy("file").count()
+    sizes = [size for _, size in per_file.collect()]
+    assert sum(sizes) == 600 and len(sizes) == 4 and max(sizes) <= 200
+
+
+def test_tied_routes_are_spread_over_tasks_and_still_stored_in_order(spark, many_routes_dir):
+    stored = QUERIES["ordered_analytics_tables"](spark, many_routes_dir).where("table_name = 'route_popularity'")
+    hours = sorted(map(tuple, stored.select("position", "sort_3").collect()))
+    assert hours == list(enumerate([5] * 100 + [8] * 400 + [11] * 100, 1))
+    assert_routes_were_sorted_in_small_tasks(spark)
+
+
+def test_routes_from_small_tasks_add_up_to_the_fact(spark, many_routes_dir):
+    report = {row.table_name: row for row in QUERIES["reconcile_analytics"](spark, many_routes_dir).collect()}
+    assert report["route_popularity"].table_trips == 600 and all(row.success for row in report.values())
+    assert_routes_were_sorted_in_small_tasks(spark)
