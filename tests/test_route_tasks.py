@@ -55,3 +55,9 @@ def test_routes_from_small_tasks_add_up_to_the_fact(spark, many_routes_dir):
     report = {row.table_name: row for row in QUERIES["reconcile_analytics"](spark, many_routes_dir).collect()}
     assert report["route_popularity"].table_trips == 600 and all(row.success for row in report.values())
     assert_routes_were_sorted_in_small_tasks(spark)
+
+
+def test_the_panels_are_built_on_routes_from_small_tasks(spark, many_routes_dir):
+    sizes = dict(QUERIES["refresh_dashboard_data"](spark, many_routes_dir).collect())
+    assert len(sizes) == 20 and sizes["route_matrix"] == QUERIES["route_matrix"](spark, many_routes_dir).count() > 0
+    assert_routes_were_sorted_in_small_tasks(spark)
