@@ -19,6 +19,8 @@ STEM_MARK = "*"
 STEM_LENGTHS = range(3, 9)
 CUE_ODDS_RATIO = 100
 MIN_ODDS_RATIO = 10
+# A pattern with more letters than this could outgrow the regex engine's cache; all texts are then split instead.
+PATTERN_LETTERS = 8_000
 COUNTS_TYPE = "terms array<int>, counts array<int>, n_other long"
 
 
@@ -124,13 +126,19 @@ def select_cues(examples: DataFrame, min_evidence: float) -> list[str]:
 
 def _first_fits(vocabulary: pa.Array, terms: Sequence[str]) -> np.ndarray:
     """Per word, the place of the first of `terms` that fits it, or their number if none does."""
-    listed, lengths = pa.array(terms, pa.string()), pc.utf8_length(vocabulary).to_numpy()
-    places = pc.index_in(vocabulary, listed).fill_null(len(terms)).to_numpy()
+    # Only the few words that begin like a term are cut into their stems.
+    shared = min((len(term) - 1 for term in terms if term.endswith(STEM_MARK)), default=STEM_LENGTHS[-1])
+    beginnings = pa.array([term[:shared] for term in terms], pa.string())
+    hopeful = np.flatnonzero(pc.is_in(pc.utf8_slice_codeunits(vocabulary, 0, shared), beginnings))
+    words, listed = vocabulary.take(hopeful), pa.array(terms, pa.string())
+    places, lengths = pc.index_in(words, listed).fill_null(len(terms)).to_numpy(), pc.utf8_length(words).to_numpy()
     for length in {len(term) - 1 for term in terms if term.endswith(STEM_MARK)}:
-        stems = pc.utf8_rpad(pc.utf8_slice_codeunits(vocabulary, 0, length), length + 1, STEM_MARK)
+        stems = pc.utf8_rpad(pc.utf8_slice_codeunits(words, 0, length), length + 1, STEM_MARK)
         found = pc.index_in(stems, listed).fill_null(len(terms)).to_numpy()
         places = np.where(lengths > length, np.minimum(places, found), places)
-    return places
+    fits = np.full(len(vocabulary), len(terms), np.int32)
+    fits[hopeful] = places
+    return fits
 
 
 def count_cues(texts: pa.Array | Words, cues: Sequence[str]) -> pa.StructArray:
@@ -148,6 +156,14 @@ def count_cues(texts: pa.Array | Words, cues: Sequence[str]) -> pa.StructArray:
     return pa.StructArray.from_arrays([*lists, n_other], ["terms", "counts", "n_other"])
 
 
+def _cue_bearers(texts: pa.Array, cues: Sequence[str]) -> pa.Array:
+    """`texts`, with an empty one in place of each that cannot hold a cue. Searching is cheaper than splitting."""
+    if sum(map(len, cues)) > PATTERN_LETTERS:
+        return texts
+    spellings = "|".join(cue[:-1] if cue.endswith(STEM_MARK) else f"{cue}(?:[^a-z]|$)" for cue in sorted(cues))
+    return pc.if_else(pc.match_substring_regex(pc.utf8_lower(texts), f"(?:^|[^a-z])(?:{spellings})"), texts, "")
+
+
 def cue_counts(docs: DataFrame, cues: Sequence[str]) -> Column:
-    """`count_cues` as a column of `docs`."""
-    return over_texts(docs, lambda texts: count_cues(texts, cues), COUNTS_TYPE)
+    """`count_cues` as a column of `docs`, except that the words of a text without cues may go uncounted."""
+    return over_texts(docs, lambda texts: count_cues(_cue_bearers(texts, cues), cues), COUNTS_TYPE)

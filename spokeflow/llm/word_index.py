@@ -2,17 +2,21 @@
 
 from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from spokeflow.llm.batches import ranges, runs
 from spokeflow.llm.block_max import Vector
-from spokeflow.llm.words import Words, letter_words, places_in
-
-COMMON_SHARE = 1 / 10
-PRODUCTS_PER_STEP = 6 << 20
+from spokeflow.llm.words import Lexicon, Words, letter_words
+
+TEXTS_PER_BLOCK = 2048
+# One entry of a list takes about as long as so many products within a matrix product.
+PRODUCTS_PER_POSTING = 110
+# Up to this share of a matrix's rows, copying the needed ones is cheaper than multiplying by all.
+COPIED_SHARE = 0.8
+PRODUCTS_PER_STEP = 4 << 20
 POSTINGS_PER_STEP = 1 << 18
 ADDITIONS_PER_STEP = 1 << 15
 LANES = 1024
@@ -26,7 +30,7 @@ def narrowed(numbers: np.ndarray) -> np.ndarray:
 
 
 def _bounds(sizes: Sequence[int]) -> np.ndarray:
-    return np.r_[0, np.cumsum(sizes, dtype=np.int64)]
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
 def _damped(counts: np.ndarray) -> np.ndarray:
@@ -48,25 +52,35 @@ def _add_at(sums: np.ndarray, places: np.ndarray, values: np.ndarray) -> None:
 def _contenders(rough: np.ndarray, k: int, n_terms: int) -> np.ndarray:
     """The places that can be among the best `k`, given their sums of `n_terms` products in single precision."""
 
-    def near_the_best(values: np.ndarray, rivals: np.ndarray) -> np.ndarray:
-        least = np.partition(rivals, -k)[-k] if len(rivals) >= k else 0
+    def floor(rivals: np.ndarray) -> float:
+        least = float(np.partition(rivals, -k)[-k]) if len(rivals) >= k else 0
         # Single precision only rules out what is farther off than its rounding errors could explain.
-        return (values > max(least * (1 - 2 * (n_terms + 8) * _EPSILON) - 10.0**-DECIMALS, 0)).nonzero()[0]
+        return max(least * (1 - 2 * (n_terms + 8) * _EPSILON) - 10.0**-DECIMALS, 0)
+
+    # The best of each lane are different texts, so they give a floor, and only the lanes above it are read again.
+    lanes = rough.reshape(-1, LANES).max(axis=0)
+    least = floor(lanes)
+    places = np.arange(0, len(rough), LANES)[:, None] + (lanes > least).nonzero()[0]
+    places = places[rough.take(places) > least]
+    return places[rough[places] > floor(rough[places])] if len(places) > k else places
+
 
-    # The best of each lane are different texts, so they give a floor without a selection among all texts.
-    lanes = rough[: len(rough) // LANES * LANES].reshape(-1, LANES).max(axis=0, initial=0)
-    places = near_the_best(rough, lanes)
-    return places[near_the_best(rough[places], rough[places])]
+def _kind(frequencies: np.ndarray) -> tuple[int, int]:
+    """A sort key from the frequencies of a text's words. The greatest hints at its language, the sum at its length."""
+    return int(frequencies.max(initial=0)), int(frequencies.sum())
 
 
 class WordIndex:
-    """An inverted list for each word, of which those of the common words unfold into a matrix for searching.
+    """An inverted list for each word, of which the crowded stretches unfold into matrices for searching.
 
     Nearly all texts share the common words, so block maxima would rule out no block, and a matrix product reads
-    their weights faster than lists. A word weighs 1 + log(count), times its inverse frequency in the indexed texts.
+    their weights faster than lists. Which words are common depends on a text's language and length, so alike texts
+    form blocks that each have their own matrix. This decides where a product is computed, never whether it is.
+    A word weighs 1 + log(count), times its inverse frequency in the indexed texts.
 
     The lists hold no weights. Each is divided into groups of the texts that have the word equally often, and a
-    group's texts differ in the word's weight only by their norms. Only the lists travel; the rest unfolds on first use.
+    group's texts differ in the word's weight only by their norms. The groups that a matrix stands in for come last.
+    Only the lists travel; the rest unfolds on first use.
     """
 
     def __init__(self, vocabulary: pa.Array, bags: Sequence[Vector]):
@@ -74,15 +88,23 @@ class WordIndex:
         frequencies = np.zeros(len(vocabulary) + 1, np.int32)  # The last term stands for any unknown word.
         for terms, _ in bags:
             frequencies[terms] += 1
+        self._places = np.array(sorted(range(len(bags)), key=lambda place: _kind(frequencies[bags[place][0]])))
+        bags = [bags[place] for place in self._places]
         self._vocabulary, self._frequencies, self._norms = vocabulary, frequencies, np.empty(len(bags))
-        self._common = np.flatnonzero(frequencies > max(COMMON_SHARE * len(bags), 1))
+        self._blocks = [slice(own[0], own[-1] + 1) for own in batched(range(len(bags)), TEXTS_PER_BLOCK)]
+        self._common = [self._common_in(bags[block]) for block in self._blocks]
         self._owners = np.empty(frequencies.sum(), np.min_scalar_type(len(bags)))
-        repeats = np.empty(len(self._owners), np.min_scalar_type(max(counts.max(initial=0) for _, counts in bags)))
-        ends = np.cumsum(frequencies) - frequencies
-        for place, (terms, counts) in enumerate(bags):
-            weights, slots = _damped(counts) * self._idf(terms), ends[terms]
-            self._norms[place] = np.sqrt(weights @ weights) or 1
-            self._owners[slots], repeats[slots], ends[terms] = place, counts, slots + 1
+        most = int(max(counts.max(initial=0) for _, counts in bags))
+        repeats, ends = np.empty(len(self._owners), np.min_scalar_type(2 * most)), np.cumsum(frequencies) - frequencies
+        for block, common in zip(self._blocks, self._common):
+            # Counts are raised above all others where a matrix will hold them, which puts their groups last.
+            raised = np.zeros(len(frequencies), repeats.dtype)
+            raised[common] = most
+            for owner, (terms, counts) in enumerate(bags[block], block.start):
+                terms = terms.astype(np.intp)
+                weights, slots = _damped(counts) * self._idf(terms), ends[terms]
+                self._norms[owner] = np.sqrt(weights @ weights) or 1
+                self._owners[slots], repeats[slots], ends[terms] = owner, counts + raised[terms], slots + 1
 
         groups = []
         for part in runs(frequencies, POSTINGS_PER_STEP):
@@ -91,80 +113,146 @@ class WordIndex:
             keys = np.arange(len(sizes)).repeat(sizes) << 32 | repeats[own]
             self._owners[own] = self._owners[own][np.argsort(keys, kind="stable")]
             keys, members = np.unique(keys, return_counts=True)
-            groups.append([*map(narrowed, (np.bincount(keys >> 32, minlength=len(sizes)), keys & 0xFFFFFFFF, members))])
-        n_groups, self._group_counts, members = map(np.concatenate, zip(*groups))
+            terms, counts = keys >> 32, keys & 0xFFFFFFFF
+            per_term = (np.bincount(some, minlength=len(sizes)) for some in (terms, terms[counts <= most]))
+            groups.append([*map(narrowed, (*per_term, counts - most * (counts > most), members))])
+        n_groups, self._n_listed, counts, members = map(np.concatenate, zip(*groups))
+        # A count's level is its place among the few different counts.
+        different = np.unique(counts)
+        self._levels, self._level_weights = narrowed(different.searchsorted(counts)), _damped(different)
+        self._level_bits = len(different).bit_length()
         self._first_groups, self._starts = narrowed(_bounds(n_groups)), narrowed(_bounds(members))
         self._text_starts = _bounds([len(terms) for terms, _ in bags])
 
+    def _common_in(self, bags: Sequence[Vector]) -> np.ndarray:
+        """The words for which a row of a matrix over `bags` is cheaper than a list, if texts ask for them as usual."""
+        postings = np.zeros(len(self._frequencies), np.int64)
+        for terms, _ in bags:
+            np.add.at(postings, terms, 1)
+        postings *= self._frequencies
+        return np.flatnonzero(postings > max(len(bags) * len(self._norms) / PRODUCTS_PER_POSTING, 1))
+
     def _idf(self, terms: np.ndarray) -> np.ndarray:
         return 1 + np.log((1 + len(self._norms)) / (1 + self._frequencies[terms]))
 
-    def _groups_of(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The groups in the lists of `terms`, each with its place in `terms` and its weight before the norm."""
-        first, last = (self._first_groups[own].astype(np.int64) for own in (terms, terms + 1))
-        groups, places = ranges(first, last - first), np.arange(len(terms)).repeat(last - first)
-        return groups, places, _damped(self._group_counts[groups]) * self._idf(terms)[places]
+    def _damped_counts(self, entries: np.ndarray) -> np.ndarray:
+        return self._level_weights.take(entries & (1 << self._level_bits) - 1)
 
     @cached_property
-    def _matrix(self) -> np.ndarray:
-        """The weights of the common words in each text, before the norm."""
-        matrix = np.zeros((len(self._norms), len(self._common)), np.float32)
-        for group, column, weight in zip(*self._groups_of(self._common)):
-            matrix[self._owners[self._starts[group] : self._starts[group + 1]], column] = weight
-        return matrix
+    def _lexicon(self) -> Lexicon:
+        return Lexicon(self._vocabulary)
 
     @cached_property
-    def _memberships(self) -> np.ndarray:
-        """The groups that each text is in, one text after another."""
+    def _lists(self) -> pa.Array:
+        """Two views of each term's list, for Arrow to join: the part that is read, and the part that matrices hold."""
+        cuts = np.repeat(self._first_groups, 2)[:-1]
+        cuts[1::2] += self._n_listed
+        offsets = np.multiply(self._starts[cuts], self._owners.itemsize, dtype=np.int64)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self._owners)]
+        return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+
+    @cached_property
+    def _entries(self) -> np.ndarray:
+        """The words of one text after another. An entry is a term, with the level of its count in the lowest bits."""
         sizes, ends = np.diff(self._starts).astype(np.int32), self._text_starts[:-1].copy()
-        memberships = np.empty(len(self._owners), np.min_scalar_type(len(sizes)))
+        entries = np.empty(len(self._owners), np.min_scalar_type(len(self._frequencies) << self._level_bits))
+        terms = np.arange(len(self._frequencies), dtype=entries.dtype).repeat(np.diff(self._first_groups))
+        of_groups = terms << self._level_bits | self._levels
         for part in runs(sizes, POSTINGS_PER_STEP):
             owners = self._owners[self._starts[part.start] : self._starts[part.stop]]
-            groups, added = np.arange(part.start, part.stop).repeat(sizes[part]), np.bincount(owners, None, len(ends))
-            memberships[ranges(ends, added)] = groups[np.argsort(owners, kind="stable")]
+            added = np.bincount(owners, None, len(ends))
+            entries[ranges(ends, added)] = of_groups[part].repeat(sizes[part])[np.argsort(owners, kind="stable")]
             ends += added
-        return memberships
+        return entries
+
+    @cached_property
+    def _matrices(self) -> list[np.ndarray]:
+        """Per block: the weights of its common words in each of its texts, before the norm."""
+        matrices = []
+        for block, common in zip(self._blocks, self._common):
+            bounds, idf = self._text_starts[block.start : block.stop + 1], self._idf(common)
+            sizes, rows_of = np.diff(bounds), np.full_like(self._frequencies, -1)
+            rows_of[common] = np.arange(len(common))
+            matrices.append(np.zeros((len(common), len(sizes)), np.float32))
+            for part in runs(sizes, POSTINGS_PER_STEP):
+                entries = self._entries[bounds[part.start] : bounds[part.stop]]
+                rows = rows_of.take(entries >> self._level_bits)
+                held = (rows >= 0).nonzero()[0]
+                rows, columns = rows[held], np.arange(part.start, part.stop).repeat(sizes[part])[held]
+                matrices[-1][rows, columns] = self._damped_counts(entries[held]) * idf.take(rows)
+        return matrices
+
+    def _multiply(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, sums: np.ndarray) -> None:
+        """Fill `sums` with what the matrices contribute to the products of some texts with all indexed ones."""
+        common = np.unique(np.concatenate(self._common))
+        held, queries = np.isin(terms, common, kind="table"), np.zeros((len(common), len(sums)), np.float32)
+        queries[common.searchsorted(terms[held]), rows[held]] = weights[held]
+        for block, own, matrix in zip(self._blocks, self._common, self._matrices):
+            asking = queries[common.searchsorted(own)]
+            asked = asking.any(axis=1)
+            if asked.sum() < COPIED_SHARE * len(own):
+                asking, matrix = asking[asked], matrix[asked]
+            if len(matrix):
+                np.matmul(asking.T, matrix, out=sums[:, block])
+            else:
+                sums[:, block] = 0
+
+    def _shortlists(
+        self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int, sums: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Compare some texts with all indexed ones in single precision, and give the contenders of each."""
+        self._multiply(rows, terms, weights, sums)
+        n_groups, scales = self._n_listed[terms].astype(np.int64), (1 / self._norms).astype(np.float32)
+        groups = ranges(self._first_groups[terms].astype(np.int64), n_groups)
+        sizes = (self._starts[groups + 1] - self._starts[groups]).astype(np.int64)
+        products = (weights * self._idf(terms)).repeat(n_groups) * self._level_weights.take(self._levels[groups])
+        products, term_bounds = products.astype(np.float32), rows.searchsorted(range(len(sums) + 1))
+        group_bounds = _bounds(n_groups)[term_bounds]
+        for part in runs(np.diff(_bounds(sizes)[group_bounds]), 2 * POSTINGS_PER_STEP):
+            lists = self._lists.take(2 * terms[term_bounds[part.start] : term_bounds[part.stop]])
+            owners = np.frombuffer(lists.buffers()[2] or b"", self._owners.dtype)
+            for row, rough in enumerate(sums[part], part.start):
+                own = slice(group_bounds[row], group_bounds[row + 1])
+                added = products[own].repeat(sizes[own])
+                _add_at(rough, owners[: len(added)], added)
+                owners = owners[len(added) :]
+                rough[: len(scales)] *= scales
+                yield _contenders(rough, k, int(term_bounds[row + 1] - term_bounds[row]))
 
     def _search(
-        self, n_texts: int, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, k: int
+        self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, k: int, sums: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Compare some texts with all indexed ones in single precision, and then exactly with the contenders."""
-        weights = _damped(counts) * self._idf(terms)
+        """Compare some texts exactly with their contenders. `sums` is room to work in, with a row for each text."""
+        idf, slots, wanted = self._idf(terms), np.empty_like(self._frequencies), np.zeros(len(self._frequencies), bool)
+        weights = _damped(counts) * idf
         weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
-        common, queries = np.isin(terms, self._common), np.zeros((n_texts, len(self._common)), np.float32)
-        queries[rows[common], np.searchsorted(self._common, terms[common])] = weights[common]
-
-        # The matrix stands in for the lists of the common words, which are therefore read as empty.
-        starts, ends = (self._starts[self._first_groups[own]] for own in (terms, terms + ~common))
-        groups, asked, group_weights = self._groups_of(terms)
-        sizes = (self._starts[groups + 1] - self._starts[groups]).astype(np.int64) * ~common[asked]
-        weights, scales = weights[asked], (1 / self._norms).astype(np.float32)
-        products, slots = (weights * group_weights).astype(np.float32), np.full(len(self._starts), -1, np.int32)
-        term_bounds = np.searchsorted(rows, range(n_texts + 1))
-        spans = (pairwise(bounds.tolist()) for bounds in (term_bounds, np.searchsorted(asked, term_bounds)))
-
-        for rough, (a, b), (first, last) in zip(queries @ self._matrix.T, *spans):
-            owners = _joined(self._owners, starts[a:b], ends[a:b])
-            _add_at(rough, owners, products[first:last].repeat(sizes[first:last]))
-            rough *= scales
-            places = _contenders(rough, k, b - a)
-
-            slots[groups[first:last]] = np.arange(first, last)
-            since, until = self._text_starts[places], self._text_starts[places + 1]
-            met = slots.take(_joined(self._memberships, since, until))
-            hits = (met >= first).nonzero()[0]
-            shared, contenders = met[hits], np.arange(len(places)).repeat(until - since)[hits]
-            unit_weights = (group_weights[shared] / self._norms[places][contenders]).astype(np.float32)
-            cosines = np.bincount(contenders, weights[shared] * unit_weights).round(DECIMALS)
-            best = np.argsort(-cosines, kind="stable")[:k]
+        shortlists = list(self._shortlists(rows, terms, weights, k, sums))
+        for found, (a, b) in zip(shortlists, pairwise(rows.searchsorted(range(len(sums) + 1)).tolist())):
+            slots[terms[a:b]], wanted[terms[a:b]] = np.arange(a, b), True
+            since, until = self._text_starts[found], self._text_starts[found + 1]
+            entries = _joined(self._entries, since, until)
+            hits = wanted.take(entries >> self._level_bits).nonzero()[0]
+            wanted[terms[a:b]] = False
+            entries, cuts = entries[hits], hits.searchsorted(_bounds(until - since))
+            shared, n_hits = slots.take(entries >> self._level_bits), cuts[1:] - cuts[:-1]
+            unit_weights = self._damped_counts(entries) * idf.take(shared) / self._norms[found].repeat(n_hits)
+            products, places = weights.take(shared) * unit_weights.astype(np.float32), self._places[found]
+            cosines = np.bincount(np.arange(len(found)).repeat(n_hits), products).round(DECIMALS)
+            best = np.lexsort([places, -cosines])[:k]
             yield places[best], cosines[best]
 
     def nearest(self, texts: pa.Array | Words, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per text: the places and cosines of the best `k` indexed texts that share a word with it; ties by place."""
         words = texts if isinstance(texts, Words) else letter_words(texts)
         rows, codes, counts = words.tally()
-        terms = places_in(self._vocabulary, words.vocabulary)[codes]
-        step = max(PRODUCTS_PER_STEP // max(self._matrix.shape), 1)
-        for first in range(0, words.n_texts, step):
-            own = slice(*np.searchsorted(rows, [first, first + step]))
-            yield from self._search(min(step, words.n_texts - first), rows[own] - first, terms[own], counts[own], k)
+        terms, bounds = self._lexicon.places(words.vocabulary)[codes], rows.searchsorted(range(words.n_texts + 1))
+        # Alike texts are searched together, as they leave the same rows of the matrices unread.
+        frequencies, sizes, found = self._frequencies[terms], np.diff(bounds), {}
+        order = sorted(range(words.n_texts), key=lambda text: _kind(frequencies[bounds[text] : bounds[text + 1]]))
+        width = -(-len(self._norms) // LANES) * LANES
+        step = max(PRODUCTS_PER_STEP // max(width, sum(map(len, self._common))), 1)
+        sums = np.zeros((min(step, len(order)), width), np.float32)
+        for some in map(list, batched(order, step)):
+            rows, own = np.arange(len(some)).repeat(sizes[some]), ranges(bounds[some], sizes[some])
+            found.update(zip(some, self._search(rows, terms[own], counts[own], k, sums[: len(some)])))
+        return map(found.get, range(words.n_texts))

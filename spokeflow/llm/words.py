@@ -87,6 +87,31 @@ def places_in(vocabulary: pa.Array, words: pa.Array) -> np.ndarray:
     return places
 
 
+class Lexicon:
+    """Finds words in a large vocabulary by their hashes, where `places_in` would read all of it for each batch."""
+
+    def __init__(self, vocabulary: pa.Array):
+        hashes = np.concatenate([word_hashes(vocabulary[part]) for part in slices(vocabulary)])
+        self._vocabulary, self._places = vocabulary, np.argsort(hashes).astype(np.int32)
+        self._hashes = hashes[self._places]
+        # A hash leads to the first word that has it. The few others are found by their spelling.
+        self._hidden = self._places[1:][self._hashes[1:] == self._hashes[:-1]]
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """The place of each of some different `words`; the vocabulary's length for those it lacks."""
+        hidden = pc.index_in(words, self._vocabulary.take(self._hidden)).fill_null(len(self._hidden))
+        places = np.append(self._hidden, len(self._places))[hidden.to_numpy()]
+        if len(self._places):
+            hashes = word_hashes(words)
+            order = np.argsort(hashes)
+            slots = np.minimum(self._hashes.searchsorted(hashes[order]), len(self._places) - 1)
+            hashed = self._hashes[slots] == hashes[order]
+            order, met = order[hashed], self._places[slots[hashed]]
+            equal = np.asarray(pc.equal(self._vocabulary.take(met), words.take(order)))
+            places[order[equal]] = met[equal]
+        return places
+
+
 def count_words(docs: DataFrame, group: str) -> DataFrame:
     """How often (`n`) each letter `word` occurs with each value of `group`, a string column without nulls."""
 

@@ -8,10 +8,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from spokeflow.llm import queries, toxicity
+from spokeflow.llm import cue_terms, queries, toxicity, word_index
 from spokeflow.llm.block_max import BlockMaxIndex
 from spokeflow.llm.cue_terms import count_cues
 from spokeflow.llm.word_index import WordIndex
+from spokeflow.llm.words import Lexicon
 from tests.llm.samples import documents, odd_rows, prose, sample_rows
 from tests.support import sample_dir
 
@@ -170,3 +171,63 @@ def test_an_example_is_not_searched_for_again_when_it_is_scored(model, monkeypat
     example, respelt = model.judge(pa.array([prose(3, 43), f"{prose(3, 43)} !"])).to_pylist()
     assert example == respelt and example["evidence"][0]["doc_id"] == 3
     assert len(searched) == 1
+
+
+def test_words_that_are_common_only_in_a_rare_language_are_not_read_from_lists(monkeypatch):
+    added, add_at = [], word_index._add_at
+
+    def counting(sums, places, values):
+        added.extend(places)
+        add_at(sums, places, values)
+
+    monkeypatch.setattr(word_index, "_add_at", counting)
+    bags = [(np.arange(5) + 5 * (i % 12 == 0), np.ones(5, int)) for i in range(24_000)]
+    index = WordIndex(pa.array(list("abcdefghij")), bags)
+    ((places, cosines),) = index.nearest(pa.array(["f g h i j"]), 3)
+    assert places.tolist() == [0, 12, 24] and cosines.tolist() == [1, 1, 1]
+    assert not added
+
+
+@pytest.mark.parametrize("texts_per_block", [7, 100, 2_048])
+def test_neither_blocks_nor_steps_change_the_nearest_or_their_order(monkeypatch, texts_per_block):
+    monkeypatch.setattr(word_index, "TEXTS_PER_BLOCK", texts_per_block)
+    monkeypatch.setattr(word_index, "PRODUCTS_PER_STEP", 20_000)
+    monkeypatch.setattr(word_index, "POSTINGS_PER_STEP", 500)
+    chance, vocabulary = np.random.default_rng(1), np.array([spelt(i) for i in range(600)])
+    in_language = np.arange(600) % 3 == chance.choice(3, (1_500, 1), p=[0.7, 0.2, 0.1])
+    used = chance.random((1_500, 600)) < np.geomspace(2, 0.02, 600) * chance.uniform(0.1, 1, (1_500, 1))
+    counts = chance.geometric(0.5, (1_500, 600)) * used * in_language
+    counts[1_400:1_420] = counts[3]
+    index = WordIndex(pa.array(vocabulary), [(np.flatnonzero(row), row[row > 0]) for row in counts])
+
+    dense = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * (1 + np.log(1_501 / (1 + (counts > 0).sum(axis=0))))
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    texts = ["", "unheard", *(" ".join(vocabulary.repeat(row)) for row in counts[:60])]
+    empty, unheard, *found = index.nearest(pa.array(texts), 9)
+    assert len(empty[0]) == len(unheard[0]) == 0
+    for (places, cosines), products in zip(found, (dense[:60] @ dense.T.astype(np.float32)).round(6), strict=True):
+        assert places.tolist() == np.argsort(-products, kind="stable")[:9].tolist()
+        assert cosines.tolist() == products[places].tolist()
+
+
+@pytest.mark.parametrize("vocabulary", [[], [""]])
+def test_examples_without_words_are_near_to_nothing(vocabulary):
+    index = WordIndex(pa.array(vocabulary, pa.string()), [(np.empty(0, np.int32), np.empty(0, np.uint8))])
+    assert [len(places) for places, _ in index.nearest(pa.array(["", "word"]), 3)] == [0, 0]
+    assert list(index.nearest(pa.array([], pa.string()), 3)) == []
+
+
+def test_words_with_equal_hashes_are_told_apart(monkeypatch):
+    monkeypatch.setattr("spokeflow.llm.words.word_hashes", lambda words: np.array(list(map(len, words.to_pylist()))))
+    lexicon = Lexicon(pa.array(["bb", "a", "cc", "dd", "eee"]))
+    assert lexicon.places(pa.array(["dd", "xx", "eee", "", "bb", "long", "cc"])).tolist() == [3, 5, 4, 5, 0, 5, 2]
+
+
+@pytest.mark.parametrize("n_more_cues", [0, 2_000])
+def test_texts_are_split_for_their_cues_whenever_they_hold_one(n_more_cues):
+    cues = ["zwarf", "snurg*", "örk", "k", *(f"{spelt(i)}q" for i in range(n_more_cues))]
+    holding = ["ZWARF", "a\nzwarf\n", "1zwarf_x", "so-Snurgled", "(ÖRK)", "\N{KELVIN SIGN}", "x\N{EM DASH}zwarf"]
+    lacking = ["zwarfs", "unsnurgled", "plain words"]
+    texts = pa.array(holding + lacking)
+    assert [bool(text["terms"]) for text in count_cues(texts, cues).to_pylist()] == [True] * 7 + [False] * 3
+    assert cue_terms._cue_bearers(texts, cues).to_pylist() == holding + (lacking if n_more_cues else [""] * 3)
